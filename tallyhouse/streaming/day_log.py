@@ -1,0 +1,40 @@
+"""Stream state that is looked up by event time, kept as Parquet.
+
+Without a watermark, Spark's state store would hold every event for ever, on the executors. But a batch only
+ever needs the stored rows from around its own times. A log sorted by day lets Parquet's statistics skip all
+others, so a batch costs what its days hold and not what the whole history does.
+"""
+
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.times import day_of
+from tallyhouse.storage.scratch import checkpoint_with
+from tallyhouse.storage.warehouse import Warehouse
+
+
+class DayLog:
+    """An append-only log of rows with the given schema, filed under the day of their column ``time``."""
+
+    def __init__(self, warehouse: Warehouse, name: str, schema: str, time: str):
+        self._table = warehouse.state_log(name, f"{schema}, day date")
+        self._time = time
+
+    def append(self, rows: DataFrame, batch: str) -> None:
+        """Add a batch's rows; a batch that is there already is left alone."""
+        self._table.append(rows.withColumn("day", day_of(self._time)).sortWithinPartitions("day"), batch)
+
+    def around(self, days: list[date]) -> DataFrame:
+        """The logged rows of those days and of the days next to them."""
+        wanted = {day + timedelta(days=shift) for day in days for shift in (-1, 0, 1)}
+        # One parsed expression; ``isin`` would make a call into the JVM for every day.
+        listed = ", ".join(f"date'{day}'" for day in sorted(wanted)) or "null"
+        return self._table.read().where(f"day in ({listed})").drop("day")
+
+
+def pin_batch(rows: DataFrame, time: str) -> tuple[DataFrame, int, list[date]]:
+    """Checkpoint a batch, and find its number of rows and the days that its times fall on."""
+    rows, totals = checkpoint_with(rows, count=F.count("*"), days=F.collect_set(day_of(time)))
+    return rows, totals["count"], totals["days"]
