@@ -1,6 +1,7 @@
 """Dates and times. Timestamps carry no zone and mean UTC; nothing here depends on the session's zone."""
 
-from datetime import datetime, timedelta
+from dataclasses import dataclass
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,6 +9,25 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import ColumnOrName, column
 
 
+@dataclass(frozen=True)
+class Calendar:
+    """The days that the warehouse reports on, both ends included."""
+
+    first: date
+    last: date
+
+    def covers(self, time: ColumnOrName) -> Column:
+        """Whether a date or timestamp lies in the calendar; false for null."""
+        return F.isnotnull(time) & day_of(time).between(self.first, self.last)
+
+
+CALENDAR = Calendar(date(2023, 1, 1), date(2025, 12, 31))
+
+
+def utc_now() -> datetime:
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def instant(moment: datetime) -> Column:
     """A zone-less timestamp literal. ``F.lit`` would read the value in the machine's zone."""
     return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")

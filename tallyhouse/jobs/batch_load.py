@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Sequence
-from datetime import UTC, datetime, timedelta
+from datetime import datetime, timedelta
 from functools import partial
 from typing import NamedTuple
 from uuid import uuid4
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import sum_or_zero
-from tallyhouse.functions.times import instant
+from tallyhouse.functions.times import instant, utc_now
 from tallyhouse.plans.staging import STAGED_ORDER_COLUMNS, valid_orders
 from tallyhouse.schemas import CUSTOMERS, EVENTS, FEEDS, LOADED_AT, ORDERS, PRODUCTS, Feed
 from tallyhouse.session import side_by_side
@@ -35,10 +35,6 @@ class LoadAccount(NamedTuple):
     rows_after: int
 
 
-def utc_now() -> datetime:
-    return datetime.now(UTC).replace(tzinfo=None)
-
-
 def last_delivered(text: DataFrame, feed: Feed) -> tuple[DataFrame, Observation]:
     """The last valid record of each key, and counts of the records that the first action on them will take.
 

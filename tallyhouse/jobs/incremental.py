@@ -10,11 +10,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import instant
+from tallyhouse.functions.times import Calendar, instant
 from tallyhouse.operators.history import ACTION
 from tallyhouse.operators.joins import lookup, with_keys, without_keys
 from tallyhouse.operators.ranking import with_dense_keys
-from tallyhouse.plans.dimensions import CALENDAR, Calendar, current_products
+from tallyhouse.plans.dimensions import current_products
 from tallyhouse.plans.facts import MONTH_KEY, month_key, order_facts_by_id
 from tallyhouse.plans.marts import MART_ORDER, monthly_kpis_by_id
 from tallyhouse.plans.sales import is_sale
@@ -50,32 +50,29 @@ def order_keys(warehouse: Warehouse) -> KeyedTable:
     return warehouse.keyed_table("order_keys", ["order_id"], serial="order_key")
 
 
-def counted_month(calendar: Calendar = CALENDAR) -> Column:
+def counted_month(calendar: Calendar) -> Column:
     """The month in which the mart counts a cleaned version of an order, or null if it doesn't."""
     return F.when(is_valid_order() & is_sale(calendar), month_key(calendar))
 
 
-def write_orders(warehouse: Warehouse, newest: DataFrame, count: int, calendar: Calendar = CALENDAR) -> None:
+def write_orders(warehouse: Warehouse, newest: DataFrame, count: int) -> None:
     """Put the newest RAW rows of ``count`` orders into the live fact; an invalid row removes its order."""
     products = current_products(with_keys(warehouse.read_raw(PRODUCTS), newest, ["product_id"], count))
     facts = order_facts_by_id(clean_orders(newest), products)
-    live_fact(warehouse).merge(
-        facts.select(*LIVE_FACT_COLUMNS, month_key(calendar).alias(MONTH_KEY), (~is_valid_order()).alias(DELETED))
-    )
+    month, removed = month_key(warehouse.calendar).alias(MONTH_KEY), (~is_valid_order()).alias(DELETED)
+    live_fact(warehouse).merge(facts.select(*LIVE_FACT_COLUMNS, month, removed))
 
 
-def refresh_months(warehouse: Warehouse, months: Collection[int], calendar: Calendar = CALENDAR) -> None:
+def refresh_months(warehouse: Warehouse, months: Collection[int]) -> None:
     """Recompute some months of the live mart from their partitions of the live fact, and no others."""
     mart = live_mart(warehouse)
     if months or not mart.exists():
         facts = live_fact(warehouse).read().where(F.col(MONTH_KEY).isin(*months))
-        kpis = monthly_kpis_by_id(facts, warehouse.read_raw(CUSTOMERS), calendar)
+        kpis = monthly_kpis_by_id(facts, warehouse.read_raw(CUSTOMERS), warehouse.calendar)
         mart.replace_partitions(kpis.withColumn(MONTH_KEY, F.col("year") * 100 + F.col("month")), months)
 
 
-def apply_orders(
-    warehouse: Warehouse, arriving: DataFrame, refresh_mart: bool = True, calendar: Calendar = CALENDAR
-) -> tuple[DataFrame, list[int]]:
+def apply_orders(warehouse: Warehouse, arriving: DataFrame, refresh_mart: bool = True) -> tuple[DataFrame, list[int]]:
     """Apply RAW order rows to the live fact and mart, whatever their age.
 
     Returns the ``merge_action`` of each order whose fact row changed, and the months that were affected.
@@ -84,15 +81,15 @@ def apply_orders(
     """
     versions = warehouse.state_table("newest_orders", ["order_id"])
     contest, totals = checkpoint_with(
-        _winners_and_displaced(newest_orders(arriving), versions, calendar),
+        _winners_and_displaced(newest_orders(arriving), versions, warehouse.calendar),
         winners=F.count_if("arrived"),
         months=F.collect_set("counted_month"),
     )
     winners, months = contest.where("arrived"), sorted(totals["months"])
     if totals["winners"] or not versions.exists():
-        write_orders(warehouse, winners, totals["winners"], calendar)
+        write_orders(warehouse, winners, totals["winners"])
         if refresh_mart:
-            refresh_months(warehouse, months, calendar)
+            refresh_months(warehouse, months)
         versions.merge(winners.select(*ORDERS.raw_columns))
     was_valid = F.col("displaced_valid")
     action = F.when(~is_valid_order(), "delete").when(was_valid, "update").otherwise("insert")

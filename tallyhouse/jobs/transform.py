@@ -10,10 +10,8 @@ from tallyhouse.jobs.batch_load import run_batch_load
 from tallyhouse.operators.history import VALID_FROM, History, with_missing_keys
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.dimensions import (
-    CALENDAR,
     CUSTOMER_HISTORY,
     PRODUCT_HISTORY,
-    Calendar,
     current_products,
     customer_versions,
     date_dimension,
@@ -76,19 +74,19 @@ def build_products(warehouse: Warehouse) -> DataFrame:
     return store_versions(warehouse, PRODUCT_HISTORY, product_versions(warehouse.read_raw(PRODUCTS)))
 
 
-def build_dimensions(warehouse: Warehouse, calendar: Calendar = CALENDAR) -> None:
+def build_dimensions(warehouse: Warehouse) -> None:
     """Rebuild the four dimensions."""
     spark, tables = warehouse.spark, analytics_tables(warehouse)
     side_by_side(
         spark,
         partial(build_customers, warehouse),
         partial(build_products, warehouse),
-        lambda: tables["dim_date"].replace(date_dimension(spark, calendar)),
+        lambda: tables["dim_date"].replace(date_dimension(spark, warehouse.calendar)),
         lambda: tables["dim_geography"].replace(geography_dimension(spark)),
     )
 
 
-def build_fact(warehouse: Warehouse, calendar: Calendar = CALENDAR) -> DataFrame:
+def build_fact(warehouse: Warehouse) -> DataFrame:
     """Rebuild ``fact_orders``, partitioned by month, against the stored dimensions."""
     tables = analytics_tables(warehouse)
     customers, products = tables["dim_customers"].read(), tables["dim_products"].read()
@@ -98,25 +96,25 @@ def build_fact(warehouse: Warehouse, calendar: Calendar = CALENDAR) -> DataFrame
         partial(require_one_current_version, products, PRODUCT_HISTORY),
     )
     facts = order_facts(stage_orders(warehouse.read_raw(ORDERS)), customers, products)
-    return tables["fact_orders"].replace(facts.withColumn(MONTH_KEY, month_key(calendar))).drop(MONTH_KEY)
+    return tables["fact_orders"].replace(facts.withColumn(MONTH_KEY, month_key(warehouse.calendar))).drop(MONTH_KEY)
 
 
-def build_star(warehouse: Warehouse, calendar: Calendar = CALENDAR) -> DataFrame:
+def build_star(warehouse: Warehouse) -> DataFrame:
     """Rebuild the dimensions and then the fact, which is returned."""
-    build_dimensions(warehouse, calendar)
-    return build_fact(warehouse, calendar)
+    build_dimensions(warehouse)
+    return build_fact(warehouse)
 
 
-def build_mart_alone(warehouse: Warehouse, calendar: Calendar = CALENDAR) -> DataFrame:
+def build_mart_alone(warehouse: Warehouse) -> DataFrame:
     """Rebuild just the KPI mart, straight from RAW. It needs no history and no keys, so this is one job."""
     orders, products = stage_orders(warehouse.read_raw(ORDERS)), current_products(warehouse.read_raw(PRODUCTS))
-    mart = monthly_kpis_by_id(order_facts_by_id(orders, products), warehouse.read_raw(CUSTOMERS), calendar)
+    mart = monthly_kpis_by_id(order_facts_by_id(orders, products), warehouse.read_raw(CUSTOMERS), warehouse.calendar)
     return warehouse.table("mart_revenue_kpis").replace(mart).orderBy(*MART_ORDER)
 
 
-def build_extract(warehouse: Warehouse, calendar: Calendar = CALENDAR) -> DataFrame:
+def build_extract(warehouse: Warehouse) -> DataFrame:
     """Rebuild ``net_sales``, the flat table for dashboards that don't join."""
-    sales = sales_of(valid_orders(warehouse.read_raw(ORDERS)), calendar)
+    sales = sales_of(valid_orders(warehouse.read_raw(ORDERS)), warehouse.calendar)
     sales = with_segments(with_products(sales, warehouse.read_raw(PRODUCTS)), warehouse.read_raw(CUSTOMERS))
     return warehouse.table("net_sales").replace(sales_extract(sales))
 
@@ -131,24 +129,22 @@ def run_tests(warehouse: Warehouse) -> DataFrame:
     return report
 
 
-def run_transform(warehouse: Warehouse, select: str = "all", calendar: Calendar = CALENDAR) -> None:
+def run_transform(warehouse: Warehouse, select: str = "all") -> None:
     """Run the ``staging``, ``marts`` or ``tests`` part of the rebuild, or ``all`` three in that order."""
     if select not in SELECTIONS:
         raise ValueError(f"select must be one of {SELECTIONS}, not {select!r}")
     if select in ("staging", "all"):
         publish_staging(warehouse)
     if select in ("marts", "all"):
-        warehouse.table("mart_revenue_kpis").replace(monthly_kpis(build_star(warehouse, calendar), calendar))
+        warehouse.table("mart_revenue_kpis").replace(monthly_kpis(build_star(warehouse), warehouse.calendar))
     if select in ("tests", "all"):
         run_tests(warehouse)
 
 
-def run_end_to_end(
-    landing: Landing, warehouse: Warehouse, load_id: str | None = None, calendar: Calendar = CALENDAR
-) -> DataFrame:
+def run_end_to_end(landing: Landing, warehouse: Warehouse, load_id: str | None = None) -> DataFrame:
     """Load the landed feeds, rebuild and test the warehouse, and return the stored mart."""
     run_batch_load(landing, warehouse, load_id)
-    run_transform(warehouse, "all", calendar)
+    run_transform(warehouse)
     return warehouse.table("mart_revenue_kpis").read().orderBy(*MART_ORDER)
 
 

@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.times import CALENDAR, Calendar
 from tallyhouse.learning.regression import fit
 from tallyhouse.operators.joins import lookup
-from tallyhouse.plans.dimensions import CALENDAR, Calendar
 from tallyhouse.plans.sales import CANCELLED, RETURNED, with_products
 from tallyhouse.plans.staging import read_orders
 from tallyhouse.schemas import PRODUCTS

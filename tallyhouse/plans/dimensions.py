@@ -1,13 +1,9 @@
 """The four dimensions: calendar, geography, and customers and products with their history."""
 
-from dataclasses import dataclass
-from datetime import date
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import ColumnOrName
-from tallyhouse.functions.times import date_key, day_of, day_of_week, is_weekend
+from tallyhouse.functions.times import CALENDAR, Calendar, date_key, day_of_week, is_weekend
 from tallyhouse.operators.history import History, versions_of
 from tallyhouse.operators.newest import newest_per_key
 from tallyhouse.plans.staging import clean_customers
@@ -33,21 +29,6 @@ PRODUCT_HISTORY = History(
 )
 
 
-@dataclass(frozen=True)
-class Calendar:
-    """The days that the warehouse reports on, both ends included."""
-
-    first: date
-    last: date
-
-    def covers(self, time: ColumnOrName) -> Column:
-        """Whether a date or timestamp lies in the calendar; false for null."""
-        return F.isnotnull(time) & day_of(time).between(self.first, self.last)
-
-
-CALENDAR = Calendar(date(2023, 1, 1), date(2025, 12, 31))
-
-
 def date_dimension(spark: SparkSession, calendar: Calendar = CALENDAR) -> DataFrame:
     """One row per day of the calendar. Weeks are ISO weeks; no day is marked as a holiday."""
     day = F.date_add(F.lit(calendar.first), F.col("id").cast("int"))

@@ -5,16 +5,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import whole_quotient
 from tallyhouse.functions.money import COST_PERCENT, amount, margin_cents
-from tallyhouse.functions.times import date_key
+from tallyhouse.functions.times import CALENDAR, Calendar, date_key
 from tallyhouse.operators.history import IS_CURRENT, VALID_FROM, VALID_TO, join_as_of
 from tallyhouse.operators.joins import lookup
-from tallyhouse.plans.dimensions import (
-    CALENDAR,
-    Calendar,
-    customer_versions,
-    product_versions,
-    with_geography,
-)
+from tallyhouse.plans.dimensions import customer_versions, product_versions, with_geography
 from tallyhouse.plans.staging import read_orders
 from tallyhouse.schemas import CUSTOMERS, LOADED_AT, PRODUCTS
 from tallyhouse.sources.parquet import read_raw

@@ -7,14 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import cents, margin_cents
+from tallyhouse.functions.times import CALENDAR, Calendar
 from tallyhouse.operators.joins import lookup
-from tallyhouse.plans.dimensions import (
-    CALENDAR,
-    Calendar,
-    current_customers,
-    current_products,
-    with_geography,
-)
+from tallyhouse.plans.dimensions import current_customers, current_products, with_geography
 from tallyhouse.plans.staging import read_orders
 from tallyhouse.schemas import CUSTOMERS, PRODUCTS
 from tallyhouse.sources.parquet import read_raw

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import sum_or_zero
 from tallyhouse.functions.money import amount, cents
-from tallyhouse.plans.dimensions import CALENDAR, Calendar, known_customers, with_geography
+from tallyhouse.functions.times import CALENDAR, Calendar
+from tallyhouse.plans.dimensions import known_customers, with_geography
 from tallyhouse.plans.sales import has_counted_status
 from tallyhouse.plans.staging import clean_orders, has_ids, has_positive_measures, newest_orders, read_orders
 from tallyhouse.schemas import CUSTOMERS, ORDERS, PRODUCTS

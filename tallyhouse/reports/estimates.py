@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import sum_or_zero
 from tallyhouse.functions.sketches import distinct_estimate, distinct_sketch
-from tallyhouse.functions.times import day_of, month_of
-from tallyhouse.plans.dimensions import CALENDAR, Calendar, date_dimension
+from tallyhouse.functions.times import CALENDAR, Calendar, day_of, month_of
+from tallyhouse.plans.dimensions import date_dimension
 from tallyhouse.plans.sales import order_count, read_sales
 from tallyhouse.plans.staging import read_events
 from tallyhouse.schemas import EVENTS, NO_PRODUCT

@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import sum_or_zero
 from tallyhouse.functions.money import amount, cents
-from tallyhouse.functions.times import month_of, seconds_between
+from tallyhouse.functions.times import CALENDAR, Calendar, month_of, seconds_between
 from tallyhouse.operators.history import transitions_of
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.newest import newest_per_key
 from tallyhouse.operators.ranking import exact_median
-from tallyhouse.plans.dimensions import CALENDAR, Calendar
 from tallyhouse.plans.sales import is_sale
 from tallyhouse.plans.staging import ORDER_RANKING, clean_orders, is_valid_order
 from tallyhouse.schemas import LOADED_AT, ORDERS

@@ -6,14 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import sum_or_zero
 from tallyhouse.functions.money import amount, average_amount, percent
 from tallyhouse.functions.times import day_of_week, is_weekend, month_of
-from tallyhouse.plans.sales import (
-    margin_sum,
-    order_count,
-    read_full_sales,
-    read_product_sales,
-    read_sales,
-    revenue_sum,
-)
+from tallyhouse.plans.sales import margin_sum, order_count, read_full_sales, read_product_sales, read_sales, revenue_sum
 
 
 def headline_measures(sales: DataFrame) -> DataFrame:

@@ -8,12 +8,14 @@
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.functions.times import CALENDAR, Calendar
 from tallyhouse.operators.history import History
 from tallyhouse.schemas import Feed
-from tallyhouse.sources.parquet import table_path
+from tallyhouse.sources.parquet import stream_raw, table_path
 from tallyhouse.storage.folders import Folder
 from tallyhouse.storage.scratch import scratch_folder
 from tallyhouse.storage.tables import AppendTable, KeyedTable, SnapshotTable
@@ -23,12 +25,13 @@ class Warehouse:
     """The tables under ``root``.
 
     ``earlier_raw`` is a data folder of RAW tables from before this warehouse existed. Their rows count as
-    part of RAW, and are read where they are.
+    part of RAW, and are read where they are. Orders outside ``calendar`` stay out of the marts.
     """
 
-    def __init__(self, spark: SparkSession, root: str, earlier_raw: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, earlier_raw: str | None = None, calendar: Calendar = CALENDAR):
         self.spark = spark
         self.root = Folder(spark, root)
+        self.calendar = calendar
         self._earlier_raw = earlier_raw
         self._views: set[str] = set()
 
@@ -49,6 +52,12 @@ class Warehouse:
         """The declared columns of a feed's RAW table."""
         return self.raw(feed).read().select(*feed.raw_columns)
 
+    def stream_raw(self, feed: Feed) -> DataFrame:
+        """A feed's RAW rows as a stream: those that are there, then each load as it is appended."""
+        self.raw(feed).folder.create()
+        folders = filter(None, [f"{self.root.path}/raw", self._earlier_raw])
+        return reduce(DataFrame.union, (stream_raw(self.spark, folder, feed) for folder in folders))
+
     def table(self, name: str, partition_by: str | None = None) -> SnapshotTable:
         return SnapshotTable(self.root / f"analytics/{name}", partition_by)
 

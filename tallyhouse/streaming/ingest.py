@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.functions.times import instant
-from tallyhouse.jobs.batch_load import last_delivered, utc_now
+from tallyhouse.functions.times import instant, utc_now
+from tallyhouse.jobs.batch_load import last_delivered
 from tallyhouse.operators.newest import top_per_key
 from tallyhouse.plans.staging import stage_orders
 from tallyhouse.schemas import EVENTS, LOADED_AT, ORDERS

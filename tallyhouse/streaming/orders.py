@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.functions.times import Calendar
 from tallyhouse.jobs.incremental import counted_month, live_fact, live_mart, refresh_months, write_orders
-from tallyhouse.plans.dimensions import CALENDAR, Calendar
 from tallyhouse.plans.facts import MONTH_KEY
 from tallyhouse.plans.marts import MART_ORDER
 from tallyhouse.plans.staging import ORDER_RANKING, clean_orders
@@ -16,7 +16,7 @@ from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.streaming.runner import start_stream
 
 
-def newest_so_far(versions: DataFrame, calendar: Calendar = CALENDAR) -> DataFrame:
+def newest_so_far(versions: DataFrame, calendar: Calendar) -> DataFrame:
     """Each order's newest RAW row so far, and the ``months`` in which any of its versions would count.
 
     On a stream this is one state entry per order, so an arriving row is judged by a point lookup and not by
@@ -32,11 +32,7 @@ def newest_so_far(versions: DataFrame, calendar: Calendar = CALENDAR) -> DataFra
 
 
 def start_order_stream(
-    versions: DataFrame,
-    warehouse: Warehouse,
-    every: str | None = None,
-    refresh_mart: bool = True,
-    calendar: Calendar = CALENDAR,
+    versions: DataFrame, warehouse: Warehouse, every: str | None = None, refresh_mart: bool = True
 ) -> StreamingQuery:
     """Write each touched order's newest version to the live fact, and recompute the months it may be in.
 
@@ -45,12 +41,12 @@ def start_order_stream(
 
     def write(orders: DataFrame, _: str) -> None:
         orders, count = checkpoint_and_count(orders)
-        write_orders(warehouse, orders, count, calendar)
+        write_orders(warehouse, orders, count)
         if refresh_mart:
             months = orders.select(F.explode("months").alias("month")).agg(F.collect_set("month")).first()[0]
-            refresh_months(warehouse, months, calendar)
+            refresh_months(warehouse, months)
 
-    return start_stream(newest_so_far(versions, calendar), warehouse, "live_orders", write, every)
+    return start_stream(newest_so_far(versions, warehouse.calendar), warehouse, "live_orders", write, every)
 
 
 def stream_fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:

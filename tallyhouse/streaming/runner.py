@@ -1,12 +1,12 @@
 """Start a stream whose micro-batches are written by a function, and resume it where it stopped."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from concurrent.futures import Future
-from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.session import session_settings
 from tallyhouse.storage.warehouse import Warehouse
 
 # State that is never expired belongs on disk, and each batch should upload only what it changed.
@@ -34,7 +34,7 @@ def start_stream(
 
     def write(batch: DataFrame, number: int) -> None:
         # Spark turns adaptive execution off for a stream with state; the batch's own joins need it for skew.
-        with _settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+        with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
             write_batch(batch, f"{stream_id.result()}-{number}")
 
     writer = (
@@ -44,22 +44,7 @@ def start_stream(
         .foreachBatch(write)
     )
     spark = rows.sparkSession
-    with _settings(spark, {name: spark.conf.get(name, value) for name, value in _STATE_SETTINGS.items()}):
+    with session_settings(spark, {name: spark.conf.get(name, value) for name, value in _STATE_SETTINGS.items()}):
         query = writer.start()
     stream_id.set_result(query.id)
     return query
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

@@ -62,6 +62,11 @@ def assert_as_stated(result: DataFrame, data_dir: str, name: str) -> None:
     assert_same_rows(actual.to_pylist(), expected.to_pylist())
 
 
+def assert_distinct_keys(result: DataFrame, key: str) -> None:
+    keys = [row[key] for row in rows_of(result)]
+    assert None not in keys and len(set(keys)) == len(keys)
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type)) for field in table.schema]
 
