@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import ColumnOrName, column
 
+EPOCH = datetime(1970, 1, 1)
+
 
 @dataclass(frozen=True)
 class Calendar:
@@ -16,6 +18,12 @@ class Calendar:
     first: date
     last: date
 
+    @property
+    def month_keys(self) -> list[int]:
+        """The calendar's months as the numbers yyyyMM."""
+        first, last = (day.year * 12 + day.month - 1 for day in (self.first, self.last))
+        return [month // 12 * 100 + month % 12 + 1 for month in range(first, last + 1)]
+
     def covers(self, time: ColumnOrName) -> Column:
         """Whether a date or timestamp lies in the calendar; false for null."""
         return F.isnotnull(time) & day_of(time).between(self.first, self.last)

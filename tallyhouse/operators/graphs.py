@@ -1,14 +1,19 @@
 """Connected components and PageRank as loops of joins and aggregates."""
 
-from pyspark.sql import DataFrame
+from itertools import count, pairwise
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import sum_or_zero
 from tallyhouse.operators.joins import lookup
-from tallyhouse.storage.scratch import observed, scratch_table
+from tallyhouse.storage.scratch import checkpoint_with, scratch_table
+
+LINKS_PER_LANE = 100_000
 
-_LINKS_PER_LANE = 100_000
-_STEPS_PER_TABLE = 4
+# A node's score at the start of a pass and after each of its steps.
+_TRAIL = [f"score_{step}" for step in range(7)]
+_EXTRAPOLATED_PASSES = 10
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -54,68 +59,91 @@ def _are_stars(links: DataFrame) -> bool:
     return degrees.where((F.col("points") == 1) & (F.col("degree") > 1)).isEmpty()
 
 
-def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
-    """The ``score`` of each ``node``, for links with a ``source``, ``target`` and positive ``weight``.
+def page_rank(
+    nodes: DataFrame,
+    links: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 1e-3,
+    links_per_lane: int = LINKS_PER_LANE,
+) -> DataFrame:
+    """Add the ``score`` of each ``node``, for links with a ``source``, ``target`` and positive ``weight``.
 
     Scores add up to 1, and each is within the relative ``tolerance`` of its limit. That bound is checked,
-    not assumed: if one step moves no score by more than a share *e* of what a node gets from random jumps,
-    then every score is within a factor of 1 ± *e* of one common multiple of the limit.
+    not assumed: while random jumps bring each node 1, a step that moves no score by more than *e* leaves
+    every score within a factor of 1 ± *e* of its limit.
+
+    The links are partitioned by source once, so that a step shuffles only partial sums of scores. A node with
+    very many links spreads them over lanes, and its score is sent to each lane.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    # A node with very many links spreads them over lanes, and its score is sent to each lane.
     outgoing = links.groupBy(F.col("source").alias("node")).agg(
-        F.sum("weight").alias("total"), F.ceil(F.count("*") / _LINKS_PER_LANE).alias("lanes")
+        F.sum("weight").alias("total"), F.ceil(F.count("*") / links_per_lane).alias("lanes")
     )
-    scores, totals = _stored_scores(
-        lookup(nodes, outgoing, ["node"]).withColumns({"score": F.lit(1.0), "before": F.lit(0.0)})
-    )
-    nodes, count = scores.select("node", "lanes"), totals["count"]
-    if not count:
-        return scores.select("node", "score")
-    shares = (
-        lookup(links.withColumnRenamed("source", "node"), scores, ["node"])
-        .select(
-            "node",
-            F.pmod(F.xxhash64("target"), "lanes").alias("lane"),
-            "target",
-            (F.col("weight") / F.col("total") * damping).alias("share"),
-        )
-        .repartition("node", "lane")
-        .sortWithinPartitions("node", "lane")
-        .persist()
+    numbered, widest = checkpoint_with(
+        nodes.join(outgoing, "node", "left").fillna({"lanes": 1}).withColumn("id", F.monotonically_increasing_id()),
+        lanes=F.max("lanes"),
     )
+    if widest["lanes"] is None:
+        return nodes.withColumn("score", F.lit(0.0))
+    place = ["id", "lane"] if widest["lanes"] > 1 else ["id"]
+    shares = _shares(numbered, links, damping).repartition(*place).sortWithinPartitions(*place).persist()
     try:
-        while True:
-            jump = (totals["mass"] - damping * totals["linked_mass"]) / count
-            for _ in range(_STEPS_PER_TABLE - 1):
-                scores = _step(scores, shares, nodes.withColumn("before", F.lit(0.0)), jump)
-            with_before = scores.select("node", "lanes", F.col("score").alias("before"))
-            scores, totals = _stored_scores(_step(scores, shares, with_before, jump))
-            if totals["moved"] <= jump * tolerance / (2 + tolerance):
-                return scores.select("node", (F.col("score") / totals["mass"]).alias("score"))
+        scores = _converged(numbered.select("id", "lanes", F.lit(1.0).alias(_TRAIL[0])), shares, place, tolerance)
     finally:
         shares.unpersist()
+    return numbered.join(scores, "id").select(*nodes.columns, "score")
 
 
-def _step(scores: DataFrame, shares: DataFrame, nodes: DataFrame, jump: float) -> DataFrame:
-    lanes = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
-    passed_on = shares.join(scores.select("node", lanes, "score"), ["node", "lane"]).select(
-        F.col("target").alias("node"), (F.col("score") * F.col("share")).alias("score")
-    )
-    return (
-        passed_on.unionByName(nodes.withColumn("score", F.lit(jump)), allowMissingColumns=True)
-        .groupBy("node")
-        .agg(F.sum("score").alias("score"), F.max("lanes").alias("lanes"), F.max("before").alias("before"))
+def _shares(numbered: DataFrame, links: DataFrame, damping: float) -> DataFrame:
+    """The share of its source's score that each link passes on, and an empty link from each node to itself.
+
+    That own link keeps the node in the result of a step, and carries along what is known about it.
+    """
+    sources = numbered.select(F.col("node").alias("source"), "id", "total", "lanes")
+    targets = numbered.select(F.col("node").alias("target"), F.col("id").alias("target_id"))
+    passed_on = lookup(lookup(links, sources, ["source"]), targets, ["target"]).select(
+        "id",
+        F.pmod(F.xxhash64("target_id"), "lanes").alias("lane"),
+        "target_id",
+        (F.col("weight") / F.col("total") * damping).alias("share"),
     )
+    own = numbered.selectExpr("id", "0 AS lane", "id AS target_id", "0 AS share", "lanes AS own_lanes")
+    return passed_on.unionByName(own, allowMissingColumns=True)
+
+
+def _converged(scores: DataFrame, shares: DataFrame, place: list[str], tolerance: float) -> DataFrame:
+    moves = [f"({after} - {before})" for before, after in pairwise(_TRAIL)]
+    products = F.expr(f"array({', '.join(f'sum({one} * {other})' for one in moves for other in moves)})")
+    for passes in count(1):
+        for step in range(1, len(_TRAIL)):
+            scores = _step(scores, shares, place, step)
+        scores, totals = checkpoint_with(
+            scores, mass=F.sum(_TRAIL[-1]), moved=F.expr(f"max(abs({moves[-1]}))"), products=products
+        )
+        if totals["moved"] <= tolerance / (2 + tolerance):
+            break
+        # Plain steps always converge; they take over on a graph where extrapolating doesn't help.
+        start = _extrapolated(totals["products"]) if passes <= _EXTRAPOLATED_PASSES else F.col(_TRAIL[-1])
+        scores = scores.select("id", "lanes", start.alias(_TRAIL[0]))
+    return scores.select("id", (F.col(_TRAIL[-1]) / totals["mass"]).alias("score"))
 
 
-def _stored_scores(scores: DataFrame) -> tuple[DataFrame, dict]:
-    scores, observation = observed(
-        scores,
-        count=F.count("*"),
-        mass=F.sum("score"),
-        linked_mass=sum_or_zero(F.when(F.col("lanes").isNotNull(), F.col("score"))),
-        moved=F.max(F.abs(F.col("score") - F.col("before"))),
-    )
-    return scratch_table(scores), observation.get
+def _step(scores: DataFrame, shares: DataFrame, place: list[str], step: int) -> DataFrame:
+    if "lane" in place:
+        scores = scores.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+    trail = (F.expr(f"max(if(own_lanes IS NULL, NULL, {name})) AS {name}") for name in _TRAIL[:step])
+    score = F.expr(f"1 + sum({_TRAIL[step - 1]} * share) AS {_TRAIL[step]}")
+    received = shares.join(scores.hint("merge"), place).groupBy(F.col("target_id").alias("id"))
+    return received.agg(F.max("own_lanes").alias("lanes"), *trail, score)
+
+
+def _extrapolated(products: list[float]) -> Column:
+    """The mix of a pass's scores whose moves cancel best, from the moves' inner products.
+
+    This is reduced rank extrapolation (Sidi, "Vector Extrapolation Methods", 2017). It about halves the steps.
+    """
+    steps = len(_TRAIL) - 1
+    inner = np.reshape(products, (steps, steps))
+    weights = np.linalg.solve(inner + np.eye(steps) * inner.trace() * 1e-13, np.ones(steps))
+    return sum(F.col(name) * float(weight) for name, weight in zip(_TRAIL[1:], weights / weights.sum()))

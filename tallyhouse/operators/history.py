@@ -34,10 +34,15 @@ class History:
         return [self.key, self.id, *self.tracked, VALID_FROM, VALID_TO, IS_CURRENT]
 
 
-def changes_of(observations: DataFrame, key: str, time: str, tracked: Sequence[str]) -> OrderedRows:
-    """Each key's first observation and those that differ from the one before; null equals null."""
-    state = F.struct(*tracked)
-    ordered = OrderedRows.of(observations.select(key, time, *tracked), [key], [time])
+def changes_of(
+    observations: DataFrame, key: str, time: str, tracked: Sequence[str], source: DataFrame | None = None
+) -> OrderedRows:
+    """Each key's first observation and those that differ from the one before; null equals null.
+
+    The keys are scanned beforehand for hot ones: those of ``source``, if the observations are costly to read.
+    """
+    state, source = F.struct(*tracked), observations if source is None else source
+    ordered = OrderedRows.of(observations.select(key, time, *tracked), [key], [time], source)
     return ordered.add(_before=previous(state)).where(~state.eqNullSafe(F.col("_before")))
 
 
@@ -48,9 +53,11 @@ def versions_of(observations: DataFrame, key: str, time: str, tracked: Sequence[
     return runs.select(key, *tracked, F.col(time).alias(VALID_FROM), VALID_TO, is_current)
 
 
-def transitions_of(observations: DataFrame, key: str, time: str, state: str) -> DataFrame:
+def transitions_of(
+    observations: DataFrame, key: str, time: str, state: str, source: DataFrame | None = None
+) -> DataFrame:
     """One row per change of state: ``from_state`` was entered at ``entered_at`` and left at ``left_at``."""
-    runs = changes_of(observations, key, time, [state]).add(entered_at=previous(time)).rows
+    runs = changes_of(observations, key, time, [state], source).add(entered_at=previous(time)).rows
     return runs.where(F.col("_before").isNotNull()).select(
         key,
         F.col("_before")[state].alias("from_state"),
@@ -105,8 +112,9 @@ def join_as_of(rows: DataFrame, versions: DataFrame, key: str, time: str) -> Dat
     start, end = F.col("_version")[VALID_FROM], F.col("_version")[VALID_TO]
     is_valid = (start <= F.col(time)) & (end.isNull() | (F.col(time) < end))
 
-    longest = versions.groupBy(key).count().agg(F.max("count")).first()[0] or 0
-    if longest <= int(rows.sparkSession.conf.get(JOINED_VERSIONS_SETTING, str(DEFAULT_JOINED_VERSIONS))):
+    longest = versions.groupBy(key).count().orderBy(F.desc("count")).first()
+    limit = int(rows.sparkSession.conf.get(JOINED_VERSIONS_SETTING, str(DEFAULT_JOINED_VERSIONS)))
+    if longest is None or longest["count"] <= limit:
         matched = lookup(rows, versions, [key], is_valid)
     else:
         openings = versions.select(key, start.alias(time), F.col("_version").alias("_opened"))

@@ -7,7 +7,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_KEYS = 2_000_000
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], where: Column | None = None) -> DataFrame:
@@ -27,17 +27,16 @@ def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return rows.join(others, equal, "left_anti")
 
 
-def with_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
-    """The rows whose key occurs among the others, of which there are ``count``.
+def narrowed_to(rows: DataFrame, batch: DataFrame, keys: Sequence[str], batch_rows: int) -> DataFrame:
+    """The rows whose key occurs in the batch, and possibly others; meant to go before an exact join.
 
-    While the others are few, their 8-byte key hashes are broadcast and thin out the rows as they are
-    scanned. A small batch thus never causes a large table to be shuffled.
+    The 8-byte key hashes of a small batch are broadcast and thin out the rows as they are scanned, so that it
+    never causes a large table to be shuffled. A batch that is too large for that leaves all rows in.
     """
-    if count <= MAX_BROADCAST_KEYS:
-        hashes = F.broadcast(others.select(F.xxhash64(*keys).alias("_wanted")))
-        rows = rows.join(hashes, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
-    others, equal, _ = _matching(others.select(*keys).distinct(), keys)
-    return rows.join(others, equal, "left_semi")
+    if batch_rows > MAX_BROADCAST_KEYS:
+        return rows
+    hashes = F.broadcast(batch.select(F.xxhash64(*keys).alias("_wanted")))
+    return rows.join(hashes, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
 
 
 def _matching(table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Column, list[str]]:

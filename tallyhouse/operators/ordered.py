@@ -13,21 +13,23 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import ColumnOrName, column
 from tallyhouse.operators.joins import lookup
 from tallyhouse.storage.scratch import checkpoint, checkpoint_and_count, checkpoint_with
 
-SLICE_ROWS_SETTING = "spark.tallyhouse.sliceRows"
-DEFAULT_SLICE_ROWS = 100_000
+# A key is hot if it has more rows than this, and more than the average shuffle partition.
+HOT_ROWS_SETTING = "spark.tallyhouse.hotKeyRows"
+DEFAULT_HOT_ROWS = 100_000
 
 # Slices grow when there would be more than this many, which bounds the sample and both broadcasts.
 MAX_SLICES = 100_000
 
+_SLICES_PER_TASK = 8
 _SAMPLES_PER_SLICE = 20
-_SLICE, _TIE, _WHOLE_TABLE = "_slice", "_tie", "_whole_table"
+_HOT, _SLICE, _TIE, _WHOLE_TABLE = "_hot", "_slice", "_tie", "_whole_table"
 
 
 @dataclass(frozen=True)
@@ -78,28 +80,34 @@ class OrderedRows:
     _rows: DataFrame
     _keys: list[str]
     _order: list[str]
-    _has_hot_keys: bool
+    _is_sliced: bool = False
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedRows":
-        """Checkpoint the rows and slice their large keys. Without keys, the order spans all rows.
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], source: DataFrame | None = None
+    ) -> "OrderedRows":
+        """Checkpoint the rows and slice their hot keys. Without keys, the order spans all rows.
 
-        Rows that tie in ``order`` get an arbitrary but fixed order, so even a pile of copies can be cut.
+        ``source`` is a stored table with at least as many rows of each key. If a scan of its keys finds none
+        hot, nothing is checkpointed and the steps are plain windows.
         """
-        keys, order = list(keys) or [_WHOLE_TABLE], [*order, _TIE]
-        rows = rows.withColumns({_TIE: F.monotonically_increasing_id(), _WHOLE_TABLE: F.lit(True)})
-        rows, count = checkpoint_and_count(rows)
-        preferred = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-        slice_rows = max(preferred, math.ceil(count / MAX_SLICES))
-        if count > slice_rows:
-            cuts, most_cuts = _cuts_of_hot_keys(rows, keys, order, slice_rows)
+        if source is not None and not _overloads_a_task(source, keys):
+            return cls(rows, list(keys), list(order))
+        if not keys:
+            rows, keys = rows.withColumn(_WHOLE_TABLE, F.lit(True)), [_WHOLE_TABLE]
+        # Rows that tie get an arbitrary order, which the checkpoint fixes. Even a pile of copies can then be cut.
+        keys, order = list(keys), [*order, _TIE]
+        rows, count = checkpoint_and_count(rows.withColumn(_TIE, F.monotonically_increasing_id()))
+        hot_rows = _hot_rows(rows.sparkSession, count)
+        if count > hot_rows:
+            cuts, most_cuts = _cuts_of_hot_keys(rows, keys, order, hot_rows)
             if most_cuts:
                 return cls(_with_slices(rows, keys, order, cuts, most_cuts), keys, order, True)
-        return cls(rows.withColumn(_SLICE, F.lit(None).cast("int")), keys, order, False)
+        return cls(rows, keys, order)
 
     @property
     def rows(self) -> DataFrame:
-        return self._rows.drop(_SLICE, _TIE, _WHOLE_TABLE)
+        return self._rows.drop(_HOT, _SLICE, _TIE, _WHOLE_TABLE)
 
     def where(self, condition: Column) -> "OrderedRows":
         """Keep some rows; later steps see only those."""
@@ -107,12 +115,13 @@ class OrderedRows:
 
     def add(self, **functions: Running) -> "OrderedRows":
         """Add one column for each function."""
-        rows, carried = self._rows, {name: F.lit(None) for name in functions}
-        if self._has_hot_keys:
-            rows = lookup(rows, F.broadcast(self._carried(functions)), [*self._keys, _SLICE])
-            carried = {name: F.col("_carried")[name] for name in functions}
-        window = Window.partitionBy(*self._keys, _SLICE).orderBy(*self._order)
-        added = {name: f.combine(f.within_slice(window), carried[name]) for name, f in functions.items()}
+        parts = [*self._keys, _HOT, _SLICE] if self._is_sliced else self._keys
+        window = Window.partitionBy(*parts).orderBy(*self._order)
+        added = {name: function.within_slice(window) for name, function in functions.items()}
+        if not self._is_sliced:
+            return replace(self, _rows=self._rows.withColumns(added))
+        rows = lookup(self._rows, F.broadcast(self._carried(functions)), [*self._keys, _SLICE])
+        added = {name: functions[name].combine(own, F.col("_carried")[name]) for name, own in added.items()}
         return replace(self, _rows=rows.withColumns(added).drop("_carried"))
 
     def _carried(self, functions: dict[str, Running]) -> DataFrame:
@@ -120,36 +129,51 @@ class OrderedRows:
         position = F.struct(*self._order)
         summary = F.struct(*(f.slice_summary(position).alias(name) for name, f in functions.items()))
         window = Window.partitionBy(*self._keys).orderBy(_SLICE)
-        carried = (f.across_slices(F.col("_summary")[n], window).alias(n) for n, f in functions.items())
+        carried = (f.across_slices(F.col("_summary")[name], window).alias(name) for name, f in functions.items())
         return checkpoint(
-            self._rows.where(F.col(_SLICE).isNotNull())
+            self._rows.where(_HOT)
             .groupBy(*self._keys, _SLICE)
             .agg(summary.alias("_summary"))
             .select(*self._keys, _SLICE, F.struct(*carried).alias("_carried"))
         )
 
 
+def _tasks(spark: SparkSession) -> int:
+    return min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_SLICES // _SLICES_PER_TASK)
+
+
+def _hot_rows(spark: SparkSession, count: int) -> int:
+    return max(int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS))), math.ceil(count / _tasks(spark)))
+
+
+def _overloads_a_task(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether a shuffle by the keys would give some task a hot key's worth of rows above its share."""
+    tasks = _tasks(rows.sparkSession)
+    loads = [count for _, count in rows.groupBy(F.pmod(F.hash(*keys), F.lit(tasks))).count().collect()]
+    return max(loads, default=0) - sum(loads) / tasks > _hot_rows(rows.sparkSession, sum(loads))
+
+
 def _cuts_of_hot_keys(
-    rows: DataFrame, keys: list[str], order: list[str], slice_rows: int
+    rows: DataFrame, keys: list[str], order: list[str], hot_rows: int
 ) -> tuple[DataFrame, int | None]:
-    """Sorted positions about ``slice_rows`` apart for each key that is so large, and the most any has."""
+    """The sorted positions at which each hot key is cut, and the most cuts that any has."""
+    slice_rows = math.ceil(hot_rows / _SLICES_PER_TASK)
     stride = min(_SAMPLES_PER_SLICE, slice_rows)
     sample = rows.select(*keys, F.struct(*order).alias("_position")).sample(stride / slice_rows, seed=0)
     cuts, totals = checkpoint_with(
         sample.withColumn("_nth", F.row_number().over(Window.partitionBy(*keys).orderBy("_position")))
         .where(F.col("_nth") % stride == 0)
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("_position")).alias("_cuts")),
+        .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
+        .where(F.size("_cuts") >= _SLICES_PER_TASK),
         most=F.max(F.size("_cuts")),
     )
     return cuts, totals["most"]
 
 
-def _with_slices(
-    rows: DataFrame, keys: list[str], order: list[str], cuts: DataFrame, most_cuts: int
-) -> DataFrame:
-    """Count the cuts at or before each row of a hot key, by binary search. Other rows get a null slice."""
-    rows = lookup(rows, F.broadcast(cuts), keys).withColumn(_SLICE, F.when(F.col("_cuts").isNotNull(), 0))
+def _with_slices(rows: DataFrame, keys: list[str], order: list[str], cuts: DataFrame, most_cuts: int) -> DataFrame:
+    """Count the cuts at or before each row by binary search. A key without cuts is one slice."""
+    rows = lookup(rows, F.broadcast(cuts), keys).withColumns({_HOT: F.isnotnull("_cuts"), _SLICE: F.lit(0)})
     for step in (2**power for power in reversed(range(most_cuts.bit_length()))):
         passed = F.get("_cuts", F.col(_SLICE) + (step - 1)) <= F.struct(*order)
         rows = rows.withColumn(_SLICE, F.col(_SLICE) + F.when(passed, step).otherwise(0))

@@ -1,7 +1,7 @@
 """Operators on times that lie close together.
 
-Each first reduces a key's rows to one per period on the clock, with an aggregate that combines before the
-shuffle. What follows then grows with the length of the calendar, not with the traffic of the busiest key.
+A span sums up a key's rows in one period on the clock, by an aggregate that combines before the shuffle.
+Work on spans grows with the length of the calendar, not with the traffic of the busiest key.
 """
 
 from collections.abc import Sequence
@@ -10,8 +10,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import period_start
-from tallyhouse.operators.joins import lookup
+from tallyhouse.functions.times import EPOCH, instant, period_start
+from tallyhouse.operators.ordered import OrderedRows, last_known
 
 PERIOD, START, END = "period", "span_start", "span_end"
 
@@ -38,29 +38,22 @@ def not_followed_within(
 ) -> DataFrame:
     """The rows for which none of the others has the same key and a time from theirs to ``wait`` later.
 
-    Such a wait touches two periods of its own length. It is enough to look at the last of the others in the
-    row's period and the first in the next, so that each row meets one summary, however busy its key is.
+    Both go on one timeline per key that runs backwards, where each row meets only the next of the others.
     """
-    nothing = F.lit(None).cast("timestamp_ntz")
-    as_own = F.struct(PERIOD, F.col(END).alias("_last"), nothing.alias("_next"))
-    as_next = F.struct(
-        (F.col(PERIOD) - F.lit(wait)).alias(PERIOD), nothing.alias("_last"), F.col(START).alias("_next")
+    marks = others.where(F.isnotnull(other_time)).select(*keys, F.col(other_time).alias("_other_time"))
+    timeline = rows.unionByName(marks, allowMissingColumns=True).withColumns(
+        {"_age": instant(EPOCH) - F.coalesce(time, "_other_time"), "_is_row": F.isnull("_other_time")}
     )
-    summaries = (
-        spans_of(others, keys, other_time, wait)
-        .select(*keys, F.inline(F.array(as_own, as_next)))
-        .groupBy(*keys, PERIOD)
-        .agg(F.max("_last").alias("_last"), F.min("_next").alias("_next"))
-    )
-    followed = (F.col("_last") >= F.col(time)) | (F.col("_next") <= F.col(time) + F.lit(wait))
-    matched = lookup(rows.withColumn(PERIOD, period_start(time, wait)), summaries, [*keys, PERIOD])
-    return matched.where(~followed.eqNullSafe(True)).select(*rows.columns)
+    with_next = OrderedRows.of(timeline, keys, ["_age", "_is_row"]).add(_next=last_known("_other_time")).rows
+    too_late = F.isnull("_next") | (F.col("_next") - F.col(time) > F.lit(wait))
+    return with_next.where(F.col("_is_row") & too_late).select(*rows.columns)
 
 
 def join_nearby(left: DataFrame, right: DataFrame, keys: Sequence[str], distance: timedelta) -> DataFrame:
     """Pair spans of equal, non-null keys that hold times at most ``distance`` apart.
 
     Both sides come from ``spans_of`` with periods of that length, so only neighbouring periods are joined.
+    The right side is tripled for that, and should be the smaller one.
     """
     reach, period = F.lit(distance), F.col(PERIOD)
     right = right.withColumn(PERIOD, F.explode(F.array(period - reach, period, period + reach)))

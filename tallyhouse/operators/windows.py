@@ -1,0 +1,59 @@
+"""Exact distinct counts in sliding windows of time."""
+
+from collections.abc import Sequence
+from datetime import timedelta
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.functions import whole_quotient
+from tallyhouse.functions.times import EPOCH, instant, period_start
+
+_WINDOWS_PER_WORD = 32
+
+
+def distinct_per_window(
+    rows: DataFrame,
+    keys: Sequence[str],
+    item: str,
+    time: str,
+    length: timedelta,
+    slide: timedelta,
+    **conditions: Column,
+) -> DataFrame:
+    """Per key and ``window_start``, the number of distinct items among the rows that meet each condition.
+
+    Copying each row into its windows would multiply the shuffle by ``length / slide``. An item's windows are
+    marked as the bits of a word instead, so that each row is shuffled about once and repeats set no new bit.
+    """
+    overlap, remainder = divmod(length, slide)
+    if remainder or not 1 <= overlap <= _WINDOWS_PER_WORD:
+        raise ValueError(f"a window must be 1 to {_WINDOWS_PER_WORD} whole slides long")
+    seconds = (period_start(time, slide) - instant(EPOCH)).cast("bigint")
+    first_window = whole_quotient(seconds, slide // timedelta(seconds=1)) - (overlap - 1)
+    words = (F.bit_or(F.when(met, F.col("_word")).otherwise(0)).alias(name) for name, met in conditions.items())
+    patterns = (
+        rows.withColumn("_first_window", first_window)
+        .select("*", F.inline(_words(F.col("_first_window"), overlap)))
+        .where(F.col("_word") != 0)
+        .groupBy(*keys, item, "_base")
+        .agg(*words)
+        .groupBy(*keys, "_base", *conditions)
+        .count()
+    )
+    return (
+        patterns.withColumn("_bit", F.explode(F.sequence(F.lit(0), F.lit(_WINDOWS_PER_WORD - 1))))
+        .where(F.getbit(reduce(lambda a, b: a.bitwiseOR(b), map(F.col, conditions)), "_bit") == 1)
+        .groupBy(*keys, (instant(EPOCH) + (F.col("_base") + F.col("_bit")) * F.lit(slide)).alias("window_start"))
+        .agg(*(F.sum(F.getbit(name, "_bit") * F.col("count")).alias(name) for name in conditions))
+    )
+
+
+def _words(first_window: Column, overlap: int) -> Column:
+    """The two words that a run of windows can touch. ``_base`` is the number of a word's first window."""
+    offset = F.pmod(first_window, F.lit(_WINDOWS_PER_WORD)).cast("int")
+    bits = F.call_function("shiftleft", F.lit(2**overlap - 1).cast("bigint"), offset)
+    halves = {0: bits.bitwiseAND(2**_WINDOWS_PER_WORD - 1), _WINDOWS_PER_WORD: F.shiftright(bits, _WINDOWS_PER_WORD)}
+    base = first_window - offset
+    return F.array(*(F.struct((base + shift).alias("_base"), word.alias("_word")) for shift, word in halves.items()))

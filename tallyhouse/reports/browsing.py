@@ -85,8 +85,7 @@ def browse_centrality(events: DataFrame) -> DataFrame:
             F.sum(F.col("moves") * (1 - F.col("inward"))).alias("moves_out"),
         )
     )
-    scores = page_rank(products.select("node"), arrivals.where(F.isnotnull("source")))
-    return products.join(scores, "node").withColumnRenamed("node", "product_id")
+    return page_rank(products, arrivals.where(F.isnotnull("source"))).withColumnRenamed("node", "product_id")
 
 
 def stockout_demand(spark: SparkSession, data_dir: str) -> DataFrame:

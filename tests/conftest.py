@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tallyhouse.operators.history import JOINED_VERSIONS_SETTING
-from tallyhouse.operators.ordered import SLICE_ROWS_SETTING
+from tallyhouse.operators.ordered import HOT_ROWS_SETTING
 from tallyhouse.session import build_session, session_settings
 from tests.shop import awkward_shop, write_tables
 
@@ -51,7 +51,7 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture
 def as_if_huge(spark: SparkSession) -> Iterator[None]:
     """Make small data take the paths meant for hot keys and for tables too large to broadcast."""
-    settings = {SLICE_ROWS_SETTING: "25", JOINED_VERSIONS_SETTING: "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    settings = {HOT_ROWS_SETTING: "25", JOINED_VERSIONS_SETTING: "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with session_settings(spark, settings):
         yield
 
