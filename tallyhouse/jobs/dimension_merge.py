@@ -10,7 +10,7 @@ from tallyhouse.functions.times import instant
 from tallyhouse.jobs.batch_load import last_delivered
 from tallyhouse.jobs.transform import store_versions
 from tallyhouse.operators.history import ACTION, IS_CURRENT, History, snapshot_changes, with_missing_keys
-from tallyhouse.operators.joins import lookup, with_keys
+from tallyhouse.operators.joins import lookup, narrowed_to
 from tallyhouse.plans.dimensions import CUSTOMER_HISTORY, PRODUCT_HISTORY, customer_versions, product_versions
 from tallyhouse.plans.staging import clean_customers
 from tallyhouse.schemas import CUSTOMERS, LOADED_AT, PRODUCTS
@@ -33,7 +33,7 @@ def merge_snapshot(warehouse: Warehouse, history: History, snapshot: DataFrame,
     """
     table = warehouse.dimension(history)
     snapshot, count = checkpoint_and_count(snapshot.select(history.id, *history.tracked))
-    current = with_keys(table.read().where(IS_CURRENT), snapshot, [history.id], count)
+    current = narrowed_to(table.read().where(IS_CURRENT), snapshot, [history.id], count)
     is_late = F.col(ACTION) == "late"
     changes, counts = checkpoint_with(
         with_missing_keys(snapshot_changes(current, snapshot, history, at), history, table.version().last_serial),

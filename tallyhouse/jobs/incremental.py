@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import Calendar, instant
 from tallyhouse.operators.history import ACTION
-from tallyhouse.operators.joins import lookup, with_keys, without_keys
+from tallyhouse.operators.joins import lookup, narrowed_to, without_keys
 from tallyhouse.operators.ranking import with_dense_keys
 from tallyhouse.plans.dimensions import current_products
 from tallyhouse.plans.facts import MONTH_KEY, month_key, order_facts_by_id
@@ -57,7 +57,7 @@ def counted_month(calendar: Calendar) -> Column:
 
 def write_orders(warehouse: Warehouse, newest: DataFrame, count: int) -> None:
     """Put the newest RAW rows of ``count`` orders into the live fact; an invalid row removes its order."""
-    products = current_products(with_keys(warehouse.read_raw(PRODUCTS), newest, ["product_id"], count))
+    products = current_products(narrowed_to(warehouse.read_raw(PRODUCTS), newest, ["product_id"], count))
     facts = order_facts_by_id(clean_orders(newest), products)
     month, removed = month_key(warehouse.calendar).alias(MONTH_KEY), (~is_valid_order()).alias(DELETED)
     live_fact(warehouse).merge(facts.select(*LIVE_FACT_COLUMNS, month, removed))
@@ -101,7 +101,7 @@ def assign_order_keys(warehouse: Warehouse, orders: DataFrame, load_no: int) ->
     table, orders = order_keys(warehouse), orders.select("order_id")
     if table.exists():
         orders, count = checkpoint_and_count(orders)
-        known = with_keys(table.read(), orders, ["order_id"], count)
+        known = narrowed_to(table.read(), orders, ["order_id"], count)
         orders = without_keys(orders, known, ["order_id"])
     keyed = with_dense_keys(orders, ["order_id"], "order_key", after=table.version().last_serial)
     table.merge(keyed.withColumn("load_no", F.lit(load_no)))
@@ -146,7 +146,7 @@ def _winners_and_displaced(arrived: DataFrame, versions: KeyedTable, calendar: C
     displaced_valid = F.lit(False)
     if versions.exists():
         contest, count = checkpoint_and_count(contest)
-        rivals = with_keys(versions.read(), contest, ["order_id"], count)
+        rivals = narrowed_to(versions.read(), contest, ["order_id"], count)
         # An order has at most two rows here. On a full tie the stored one comes first, and nothing changes.
         best_first = Window.partitionBy("order_id").orderBy(*map(F.desc_nulls_first, ORDER_RANKING), "arrived")
         contest = (

@@ -115,13 +115,12 @@ class OrderedRows:
 
     def add(self, **functions: Running) -> "OrderedRows":
         """Add one column for each function."""
-        parts = [*self._keys, _HOT, _SLICE] if self._is_sliced else self._keys
+        rows, parts, carried = self._rows, self._keys, dict.fromkeys(functions, F.lit(None))
+        if self._is_sliced:
+            rows = lookup(rows, F.broadcast(self._carried(functions)), [*self._keys, _SLICE])
+            parts, carried = [*parts, _HOT, _SLICE], {name: F.col("_carried")[name] for name in functions}
         window = Window.partitionBy(*parts).orderBy(*self._order)
-        added = {name: function.within_slice(window) for name, function in functions.items()}
-        if not self._is_sliced:
-            return replace(self, _rows=self._rows.withColumns(added))
-        rows = lookup(self._rows, F.broadcast(self._carried(functions)), [*self._keys, _SLICE])
-        added = {name: functions[name].combine(own, F.col("_carried")[name]) for name, own in added.items()}
+        added = {name: f.combine(f.within_slice(window), carried[name]) for name, f in functions.items()}
         return replace(self, _rows=rows.withColumns(added).drop("_carried"))
 
     def _carried(self, functions: dict[str, Running]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.jobs.transform import store_versions
 from tallyhouse.operators.history import VALID_FROM, versions_of, with_missing_keys
-from tallyhouse.operators.joins import lookup, with_keys
+from tallyhouse.operators.joins import lookup, narrowed_to
 from tallyhouse.plans.dimensions import CUSTOMER_HISTORY
 from tallyhouse.plans.staging import clean_customers
 from tallyhouse.schemas import CUSTOMERS, LOADED_AT
@@ -32,12 +32,12 @@ def start_customer_history(
 
     def write(arrived: DataFrame, batch: str) -> None:
         count = seen.append(arrived, batch)["rows_written"]
-        touched = with_keys(seen.read(), arrived, [history.id], count)
+        touched = narrowed_to(seen.read(), arrived, [history.id], count)
         versions = versions_of(touched, history.id, LOADED_AT, history.tracked)
         if not table.exists():
             store_versions(warehouse, history, versions)
             return
-        stored = checkpoint(with_keys(table.read(), arrived, [history.id], count))
+        stored = checkpoint(narrowed_to(table.read(), arrived, [history.id], count))
         versions = lookup(versions, stored.select(*identity, history.key), identity)
         versions = with_missing_keys(versions, history, table.version().last_serial)
         table.merge(changes_between(stored, versions, table.keys))

@@ -6,15 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.functions.times import period_start
-from tallyhouse.operators.joins import with_keys, without_keys
+from tallyhouse.operators.joins import narrowed_to, without_keys
 from tallyhouse.operators.spans import END, PERIOD, START, join_nearby, spans_of, with_run_numbers
+from tallyhouse.operators.windows import distinct_per_window
 from tallyhouse.plans.staging import clean_events
 from tallyhouse.reports.journeys import VISIT_GAP
 from tallyhouse.schemas import EVENTS, NO_PRODUCT, ORDERS
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.parquet import stream_raw
-from tallyhouse.storage.scratch import checkpoint
+from tallyhouse.storage.scratch import checkpoint, checkpoint_and_count
 from tallyhouse.storage.tables import AppendTable, KeyedTable, changes_between
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.streaming.day_log import DayLog, pin_batch
@@ -32,35 +32,48 @@ def visits_table(warehouse: Warehouse) -> KeyedTable:
     return warehouse.keyed_table("live_visits", ["customer_id", "visit_start"])
 
 
-def start_traffic_windows(
-    raw_events: DataFrame, warehouse: Warehouse, every: str | None = None
-) -> StreamingQuery:
+def start_traffic_windows(raw_events: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Count distinct events and purchases per device in sliding windows of event time.
 
-    The windows that a batch touches are counted afresh from the log, so resent events and repeated batches
-    count once.
+    A batch adds to a window only those events that no earlier copy has put there. As with visits, the table
+    records the batch that it last took, and the events enter the log of seen ones after that.
     """
-    schema = "event_id string, device string, slot timestamp_ntz, is_purchase boolean"
-    sightings, table = DayLog(warehouse, "event_sightings", schema, "slot"), traffic_table(warehouse)
-    starts = [F.col("slot") - F.lit(WINDOW_SLIDE * back) for back in range(WINDOW_LENGTH // WINDOW_SLIDE)]
-    window_start = F.explode(F.array(*starts)).alias("window_start")
+    schema = "event_id string, device string, event_ts timestamp_ntz, is_purchase boolean"
+    seen, table = DayLog(warehouse, "event_sightings", schema, "event_ts"), traffic_table(warehouse)
+    was_seen, is_purchase = F.col("was_seen"), F.col("is_purchase")
 
     def write(events: DataFrame, batch: str) -> None:
-        arrived, count, days = pin_batch(events, "slot")
-        sightings.append(arrived, batch)
-        touched = arrived.select("slot", "device").distinct().select(window_start, "device")
-        nearby = sightings.around(days).select("*", window_start)
-        table.merge(
-            with_keys(nearby, touched, table.keys, count * len(starts))
-            .groupBy("window_start", "device", "event_id")
-            .agg(F.max("is_purchase").alias("is_purchase"))
-            .groupBy("window_start", (F.col("window_start") + F.lit(WINDOW_LENGTH)).alias("window_end"), "device")
-            .agg(F.count("*").alias("event_count"), F.count_if("is_purchase").alias("purchases"))
-        )
-
-    slot = period_start("event_ts", WINDOW_SLIDE).alias("slot")
-    events = clean_events(raw_events).select("event_id", "device", slot, _is_purchase().alias("is_purchase"))
-    return start_stream(events, warehouse, "live_traffic", write, every)
+        arrived, count, days = pin_batch(events, "event_ts")
+        if table.version().label != batch:
+            earlier = narrowed_to(seen.around(days), arrived, ["event_id"], count).withColumn("was_seen", F.lit(True))
+            counts = distinct_per_window(
+                arrived.unionByName(earlier, allowMissingColumns=True),
+                ["device"],
+                "event_id",
+                "event_ts",
+                WINDOW_LENGTH,
+                WINDOW_SLIDE,
+                events=F.lit(True),
+                purchases=is_purchase,
+                seen_events=was_seen,
+                seen_purchases=was_seen & is_purchase,
+            ).select(
+                "window_start",
+                (F.col("window_start") + F.lit(WINDOW_LENGTH)).alias("window_end"),
+                "device",
+                (F.col("events") - F.col("seen_events")).alias("event_count"),
+                (F.col("purchases") - F.col("seen_purchases")).alias("purchases"),
+            )
+            if table.exists():
+                counts, windows = checkpoint_and_count(counts)
+                stored = narrowed_to(table.read(), counts, table.keys, windows)
+                totals = (F.sum(name).alias(name) for name in ("event_count", "purchases"))
+                counts = counts.unionByName(stored).groupBy("window_start", "window_end", "device").agg(*totals)
+            table.merge(counts, batch)
+        seen.append(arrived, batch)
+
+    events = clean_events(raw_events).select("event_id", "device", "event_ts", _is_purchase().alias("is_purchase"))
+    return start_stream(events.where(F.isnotnull("event_ts")), warehouse, "live_traffic", write, every)
 
 
 def start_visits(raw_events: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -76,12 +89,12 @@ def start_visits(raw_events: DataFrame, warehouse: Warehouse, every: str | None
     def write(events: DataFrame, batch: str) -> None:
         fresh, count, days = pin_batch(events.distinct(), "event_ts")
         if table.exists():
-            fresh = checkpoint(without_keys(fresh, with_keys(seen.around(days), fresh, identity, count), identity))
+            fresh = checkpoint(without_keys(fresh, narrowed_to(seen.around(days), fresh, identity, count), identity))
         pieces = spans_of(fresh, ["customer_id"], "event_ts", VISIT_GAP, F.count("*").alias("event_count"))
         if not table.exists():
             table.merge(_joined_up(pieces), batch)
         elif table.version().label != batch:
-            stored = checkpoint(with_keys(table.read(), fresh, ["customer_id"], count))
+            stored = checkpoint(narrowed_to(table.read(), fresh, ["customer_id"], count))
             earlier = stored.withColumnsRenamed({"visit_start": START, "visit_end": END})
             visits = _joined_up(pieces.drop(PERIOD).unionByName(earlier))
             table.merge(changes_between(stored, visits, table.keys), batch)
@@ -112,7 +125,7 @@ def start_purchase_matching(
         matchable = rows.dropna(subset=keys).where(F.col("product_id") != NO_PRODUCT)
         spans = spans_of(matchable, ["event_id", "order_id", *keys], "time", MATCH_DISTANCE)
         arrived, count, days = pin_batch(spans, PERIOD)
-        earlier = with_keys(checkouts.around(days), arrived, keys, count)
+        earlier = narrowed_to(checkouts.around(days), arrived, keys, count)
         found = matches(arrived, arrived.unionByName(earlier)).unionByName(matches(earlier, arrived))
         side_by_side(
             warehouse.spark,
