@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import sum_or_zero
 from tallyhouse.functions.money import amount
-from tallyhouse.learning.regression import fit
+from tallyhouse.learning.regression import learn_probability
 from tallyhouse.plans.sales import read_sales
 from tallyhouse.storage.scratch import checkpoint
 
@@ -20,24 +20,35 @@ VALUE_HORIZON = timedelta(days=180)
 # A sale's weight in the measures of recent buying halves in this many days.
 _SHORT_MEMORY_DAYS, _LONG_MEMORY_DAYS = 45, 150
 
+# A short record says little. Each buyer starts from this pace, and from this many orders of the mean value.
+_PRIOR_PACE, _PRIOR_ORDERS = 2, 20
+
 
 def churn_scores(sales: DataFrame, cutoff: date, horizon: timedelta = CHURN_HORIZON) -> DataFrame:
     """Each earlier buyer's probability of no sale in the horizon after the cutoff, and whether they had none."""
     examples, buyers = _buyers_then_and_now(sales, cutoff, horizon)
     churned = F.col("next_orders") == 0
-    probability = fit(examples, _habits(), churned, "binomial").alias("churn_probability")
+    probability = learn_probability(examples, _habits(), churned).alias("churn_probability")
     return buyers.select("customer_id", "recency_days", churned.alias("churned"), probability)
 
 
 def value_forecasts(sales: DataFrame, cutoff: date, horizon: timedelta = VALUE_HORIZON) -> DataFrame:
-    """Each earlier buyer's expected revenue in the horizon after the cutoff, beside the past and the actual."""
+    """Each earlier buyer's expected revenue in the horizon after the cutoff, beside the past and the actual.
+
+    That is the chance that they buy at all, times their pace, times their usual order value, scaled to fit
+    what the examples went on to spend. A direct fit to revenue would be ruled by the few huge accounts.
+    """
     examples, buyers = _buyers_then_and_now(sales, cutoff, horizon)
-    features = [*_habits(), F.log1p("order_value")]
+    activity = learn_probability(examples, _habits(), F.col("next_orders") > 0) * (F.col("long_pace") + _PRIOR_PACE)
+    orders_per_activity, mean_cents = examples.select(
+        F.try_divide(F.sum("next_orders"), F.sum(activity)), F.sum("cents") / F.sum("orders")
+    ).first()
+    order_cents = (F.col("cents") + _PRIOR_ORDERS * (mean_cents or 0)) / (F.col("orders") + _PRIOR_ORDERS)
     return buyers.select(
         "customer_id",
         amount("past_cents").alias("past_revenue"),
         amount("next_cents").alias("actual_revenue"),
-        fit(examples, features, amount("next_cents"), "poisson").alias("predicted_revenue"),
+        amount(activity * (orders_per_activity or 0) * order_cents).alias("predicted_revenue"),
     )
 
 
@@ -75,7 +86,8 @@ def _standing(day: date, horizon: timedelta) -> Column:
         F.min(F.when(before, age)).alias("recency_days"),
         F.sum(F.when(before, F.pow(0.5, age / _SHORT_MEMORY_DAYS))).alias("short_pace"),
         F.sum(F.when(before, F.pow(0.5, age / _LONG_MEMORY_DAYS))).alias("long_pace"),
-        amount(F.avg(F.when(before, F.col("revenue_cents")))).alias("order_value"),
+        F.count_if(before).alias("orders"),
+        F.sum(F.when(before, F.col("revenue_cents"))).alias("cents"),
         sum_or_zero(F.when(age.between(1, horizon.days), F.col("revenue_cents"))).alias("past_cents"),
         F.count_if(after).alias("next_orders"),
         sum_or_zero(F.when(after, F.col("revenue_cents"))).alias("next_cents"),

@@ -1,4 +1,4 @@
-"""Generalised linear models over column expressions."""
+"""Logistic regression over column expressions."""
 
 from collections.abc import Sequence
 
@@ -13,22 +13,21 @@ _MIN_EXAMPLES_PER_FEATURE = 10
 _RIDGE_PENALTY = 1.0
 
 
-def fit(examples: DataFrame, features: Sequence[Column], label: Column, family: str) -> Column:
-    """Fit a 'binomial' or 'poisson' model to never-null features, and return its prediction as an expression.
+def learn_probability(examples: DataFrame, features: Sequence[Column], outcome: Column) -> Column:
+    """Learn the probability of an outcome from never-null features, and return it as an expression.
 
-    Each fitting step is one distributed pass that sums a small matrix. With too few examples, or labels that
-    are all alike, the prediction is the mean label.
+    The fit takes a handful of distributed passes, each of which sums a small matrix. With too few examples,
+    or outcomes that are all alike, the probability is the outcome's share of the examples.
     """
     examples, labels = checkpoint_with(
-        examples.select(F.array(*features).cast("array<double>").alias("x"), label.cast("double").alias("label")),
+        examples.select(F.array(*features).cast("array<double>").alias("x"), outcome.cast("double").alias("label")),
         count=F.count("*"),
         mean=F.avg("label"),
         varied=F.min("label") < F.max("label"),
     )
     if labels["count"] < _MIN_EXAMPLES_PER_FEATURE * len(features) or not labels["varied"]:
         return F.lit(labels["mean"] or 0.0)
-    learner = GeneralizedLinearRegression(family=family, regParam=_RIDGE_PENALTY / labels["count"], tol=1e-3)
+    learner = GeneralizedLinearRegression(family="binomial", regParam=_RIDGE_PENALTY / labels["count"], tol=1e-3)
     model = learner.fit(examples.withColumn("features", array_to_vector("x")))
     terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients))
-    linear = sum(terms, F.lit(model.intercept))
-    return 1 / (1 + F.exp(-linear)) if family == "binomial" else F.exp(linear)
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import CALENDAR, Calendar
-from tallyhouse.learning.regression import fit
+from tallyhouse.functions.times import Calendar
+from tallyhouse.learning.regression import learn_probability
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.sales import CANCELLED, RETURNED, with_products
 from tallyhouse.plans.staging import read_orders
@@ -18,7 +18,7 @@ from tallyhouse.storage.scratch import checkpoint_with
 _PRIOR_ORDERS = {"category": 10, "customer_id": 15}
 
 
-def return_scores(orders: DataFrame, cutoff: date, calendar: Calendar = CALENDAR) -> DataFrame:
+def return_scores(orders: DataFrame, cutoff: date, calendar: Calendar) -> DataFrame:
     """Learn from staged orders with their products before the cutoff, and score those from the cutoff on.
 
     The logistic model weighs price, discount and the return rates of the category and the customer. A
@@ -41,13 +41,14 @@ def return_scores(orders: DataFrame, cutoff: date, calendar: Calendar = CALENDAR
         record = F.struct(F.count("outcome").alias("orders"), F.count_if(F.col("outcome") == 1).alias("returns"))
         scored = lookup(scored, orders.groupBy(name).agg(record.alias(f"{name}_record")), [name])
         features.append(_log_odds(F.col(f"{name}_record"), prior, totals["rate"] or 0.0))
-    probability = fit(scored.where(F.isnotnull("outcome")), features, F.col("outcome"), "binomial")
+    probability = learn_probability(scored.where(F.isnotnull("outcome")), features, F.col("outcome"))
     return scored.where(F.isnull("outcome")).select("order_id", "returned", probability.alias("return_probability"))
 
 
 def return_prediction(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 7, 1)) -> DataFrame:
     """Score each order from the cutoff on with its probability of being returned."""
-    return return_scores(with_products(read_orders(spark, data_dir), read_raw(spark, data_dir, PRODUCTS)), cutoff)
+    orders = with_products(read_orders(spark, data_dir), read_raw(spark, data_dir, PRODUCTS))
+    return return_scores(orders, cutoff, Calendar.of(spark))
 
 
 def _log_odds(record: Column, prior_orders: int, overall_rate: float) -> Column:
