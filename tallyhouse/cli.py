@@ -10,19 +10,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog import REPORTS
-from tallyhouse.functions.times import CALENDAR, Calendar, instant, utc_now
+from tallyhouse.functions.times import CALENDAR_SETTING, instant, utc_now
 from tallyhouse.jobs.batch_load import run_batch_load
 from tallyhouse.jobs.dimension_merge import merge_customers, merge_products
-from tallyhouse.jobs.incremental import apply_orders
+from tallyhouse.jobs.incremental import apply_orders, assign_order_keys
+from tallyhouse.jobs.publish import publish_reports, publish_views
 from tallyhouse.jobs.transform import SELECTIONS, build_extract, run_end_to_end, run_transform
+from tallyhouse.plans.staging import stage_orders
 from tallyhouse.schemas import CUSTOMERS, EVENTS, FEEDS, LOADED_AT, ORDERS
-from tallyhouse.session import build_session
+from tallyhouse.session import build_session, session_settings
 from tallyhouse.sources.landing import Landing, LandingFiles, LandingTables
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.streaming.customers import start_customer_history
 from tallyhouse.streaming.ingest import start_event_ingest, start_order_ingest
 from tallyhouse.streaming.orders import start_order_stream
-from tallyhouse.streaming.web import start_purchase_matching, start_traffic_windows, start_visits
+from tallyhouse.streaming.purchases import start_purchase_matching
+from tallyhouse.streaming.traffic import start_traffic_windows
+from tallyhouse.streaming.visits import start_visits
 
 _ROWS_SHOWN = 50
 
@@ -44,7 +48,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    return options.run(SparkSession.getActiveSession() or build_session(), options) or 0
+    spark = SparkSession.getActiveSession() or build_session()
+    calendar = {CALENDAR_SETTING: "/".join(map(str, options.calendar))} if options.calendar else {}
+    with session_settings(spark, calendar):
+        return options.run(spark, options) or 0
 
 
 def _load(spark: SparkSession, options: Namespace) -> None:
@@ -89,6 +96,12 @@ def _refresh(spark: SparkSession, options: Namespace) -> None:
     _show(actions.groupBy("merge_action").count())
 
 
+def _number(spark: SparkSession, options: Namespace) -> None:
+    """Give the next free order keys to the staged orders that have none."""
+    warehouse = _warehouse(spark, options)
+    assign_order_keys(warehouse, stage_orders(warehouse.read_raw(ORDERS)), options.load_no)
+
+
 def _ingest(spark: SparkSession, options: Namespace) -> None:
     """Stream newly landed order or event files into RAW."""
     start = _INGEST_STREAMS[options.feed]
@@ -103,32 +116,48 @@ def _follow(spark: SparkSession, options: Namespace) -> None:
 
 def _report(spark: SparkSession, options: Namespace) -> None:
     """Run a report, audit or model on a data folder."""
-    result = REPORTS[options.name](spark, options.data)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        _show(result)
+    _deliver(REPORTS[options.name](spark, options.data), options)
+
+
+def _publish(spark: SparkSession, options: Namespace) -> None:
+    """Run several reports on a data folder, and store them as tables of the warehouse."""
+    publish_reports(_warehouse(spark, options), options.data, options.names)
+
+
+def _sql(spark: SparkSession, options: Namespace) -> None:
+    """Run a Spark SQL query over the warehouse's tables and views."""
+    publish_views(_warehouse(spark, options))
+    _deliver(spark.sql(options.query), options)
+
+
+def _retired(spark: SparkSession, options: Namespace) -> None:
+    """List the files and folders that no table needs any more."""
+    for path in _warehouse(spark, options).retired_paths():
+        print(path)
 
 
 def _parser() -> argparse.ArgumentParser:
-    warehouse, landing, loading, testing, polling = (argparse.ArgumentParser(add_help=False) for _ in range(5))
-    warehouse.add_argument("--warehouse", required=True, help="root folder of the warehouse")
-    warehouse.add_argument("--earlier-raw", help="data folder of existing RAW tables to build on")
-    warehouse.add_argument(
+    groups = (argparse.ArgumentParser(add_help=False) for _ in range(8))
+    common, warehouse, landing, loading, testing, polling, reading, writing = groups
+    common.add_argument(
         "--calendar", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"), help="the days to report on"
     )
+    warehouse.add_argument("--warehouse", required=True, help="root folder of the warehouse")
+    warehouse.add_argument("--earlier-raw", help="data folder of existing RAW tables to build on")
     landing.add_argument("--landing", required=True, help="folder with one subfolder of files for each feed")
     landing.add_argument("--archived", action="store_true", help="the landing folder holds landing_* tables")
     landing.add_argument("--event-arrays", action="store_true", help="event files hold JSON arrays")
     loading.add_argument("--load-id", help="name of the load; repeat it to resume the load after a stop")
     testing.add_argument("--strict", action="store_true", help="exit with status 1 if a test fails")
     polling.add_argument("--every", help="keep polling at this interval, such as '1 minute'")
+    reading.add_argument("--data", required=True, help="folder of RAW tables, such as <warehouse>/raw")
+    writing.add_argument("--output", help="new folder for the result as Parquet; default: print the first rows")
 
     parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, run: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, parents=shared, help=run.__doc__, description=run.__doc__)
+        added = commands.add_parser(name, parents=[*shared, common], help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
         return added
 
@@ -142,12 +171,14 @@ def _parser() -> argparse.ArgumentParser:
     merge.add_argument("--at", type=_utc_time, help="when the changes take effect; default: now")
     refresh = command("refresh", _refresh, warehouse)
     refresh.add_argument("--since", type=_utc_time, help="skip the rows that were loaded before this time")
+    command("number", _number, warehouse).add_argument("load_no", type=int, help="recorded with the new keys")
     command("ingest", _ingest, landing, warehouse, polling).add_argument("feed", choices=_INGEST_STREAMS)
     command("follow", _follow, warehouse, polling).add_argument("table", choices=_LIVE_STREAMS)
-    report = command("report", _report)
-    report.add_argument("name", choices=REPORTS, metavar="NAME", help=", ".join(REPORTS))
-    report.add_argument("--data", required=True, help="folder of RAW tables, such as <warehouse>/raw")
-    report.add_argument("--output", help="new folder for the result as Parquet; default: print the first rows")
+    report_name = {"choices": REPORTS, "metavar": "NAME", "help": ", ".join(REPORTS)}
+    command("report", _report, reading, writing).add_argument("name", **report_name)
+    command("publish", _publish, reading, warehouse).add_argument("names", nargs="+", **report_name)
+    command("sql", _sql, warehouse, writing).add_argument("query")
+    command("retired", _retired, warehouse)
     return parser
 
 
@@ -157,8 +188,7 @@ def _utc_time(text: str) -> datetime:
 
 
 def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
-    calendar = Calendar(*options.calendar) if options.calendar else CALENDAR
-    return Warehouse(spark, options.warehouse, options.earlier_raw, calendar)
+    return Warehouse(spark, options.warehouse, options.earlier_raw)
 
 
 def _landing(spark: SparkSession, options: Namespace) -> Landing:
@@ -172,5 +202,12 @@ def _show_failed_tests(warehouse: Warehouse, options: Namespace) -> int:
     return int(options.strict and not failed.isEmpty())
 
 
+def _deliver(rows: DataFrame, options: Namespace) -> None:
+    if options.output:
+        rows.write.parquet(options.output)
+    else:
+        _show(rows)
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(_ROWS_SHOWN, truncate=False)

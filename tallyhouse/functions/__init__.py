@@ -16,6 +16,14 @@ def sum_or_zero(value: ColumnOrName) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def sort_prefix(*keys: ColumnOrName) -> Column:
+    """A hash to put before text keys that Spark has to sort only to bring equal ones together.
+
+    Ids tend to share their first bytes, and those are all that a sort can compare without fetching the rows.
+    """
+    return F.xxhash64(*keys)
+
+
 def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
     """Integer division towards zero, without a detour through floating point."""
     return F.call_function("div", dividend, F.lit(divisor))

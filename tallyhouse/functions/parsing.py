@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 _INTEGER = r"\A[+-]?\d+\z"
 _NUMBER = r"\A[+-]?(\d++\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 _HOUR_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
-_ZONE = rf"(?:Z|[+-]{_HOUR_MINUTE})"
-_TIME = rf"\A\d{{4}}-\d\d-\d\d(?:[T ]{_HOUR_MINUTE}:[0-5]\d(?:\.\d{{1,6}})?{_ZONE}?)?\z"
+_DAY, _CLOCK = r"\d{4}-\d\d-\d\d", rf"[T ]{_HOUR_MINUTE}:[0-5]\d(?:\.\d{{1,6}})?"
+_UTC_TIME = rf"\A{_DAY}(?:{_CLOCK}Z?)?\z"
+_OFFSET_TIME = rf"\A{_DAY}{_CLOCK}[+-]{_HOUR_MINUTE}\z"
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -34,11 +35,9 @@ def read_flag(text: Column) -> Column:
 
 def read_time(text: Column) -> Column:
     """An ISO date, with an optional time of day and offset, as a UTC timestamp."""
-    local = F.regexp_replace(text, rf"{_ZONE}\z", "").try_cast("timestamp_ntz")
-    offset = F.regexp_substr(text, F.lit(rf"[+-]{_HOUR_MINUTE}\z"))
-    return F.when(
-        text.rlike(_TIME), F.coalesce(local - offset.cast("interval hour to minute"), local)
-    )
+    local, offset = F.left(text, F.length(text) - len("+HH:mm")), F.right(text, F.lit(len("+HH:mm")))
+    shifted = local.try_cast("timestamp_ntz") - offset.try_cast("interval hour to minute")
+    return F.when(text.rlike(_UTC_TIME), text.try_cast("timestamp_ntz")).when(text.rlike(_OFFSET_TIME), shifted)
 
 
 def read_json(text: Column, data_type: str) -> Column:

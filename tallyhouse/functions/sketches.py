@@ -1,4 +1,4 @@
-"""Mergeable summaries for counting distinct values."""
+"""Mergeable summaries of fixed size, for distinct counts and frequent values."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,6 +8,16 @@ from tallyhouse.functions import ColumnOrName, column
 # 2^15 registers: a standard error of 0.6% in at most 32 KB.
 _REGISTER_BITS = 15
 
+# With this many counters, no count is too high by more than 0.035% of all values, and none is too low.
+_COUNTERS = 10_000
+
+_MERGE_LANES = 512
+
+
+def merge_lane() -> Column:
+    """Group by this first when sketching a whole table, or a single task has to merge every task's sketch."""
+    return (F.spark_partition_id() % _MERGE_LANES).alias("lane")
+
 
 def distinct_sketch(value: ColumnOrName) -> Column:
     """Aggregate non-null values into a HyperLogLog sketch. Hashing first admits any type, and empty text."""
@@ -17,3 +27,14 @@ def distinct_sketch(value: ColumnOrName) -> Column:
 def distinct_estimate(sketch: ColumnOrName) -> Column:
     """Aggregate sketches into the estimated number of distinct values in all of them; 0 over none."""
     return F.hll_sketch_estimate(F.hll_union_agg(sketch))
+
+
+def frequency_sketch(value: ColumnOrName) -> Column:
+    """Aggregate values into a sketch that keeps count of the frequent ones."""
+    return F.call_function("approx_top_k_accumulate", column(value), F.lit(_COUNTERS))
+
+
+def frequent_items(sketch: ColumnOrName) -> Column:
+    """Aggregate frequency sketches into an array of each frequent ``item`` with its estimated ``count``."""
+    merged = F.call_function("approx_top_k_combine", column(sketch), F.lit(_COUNTERS))
+    return F.call_function("approx_top_k_estimate", merged, F.lit(_COUNTERS))

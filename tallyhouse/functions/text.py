@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import ColumnOrName
 
 # A word starts after ASCII white space or one of these marks. An apostrophe doesn't start one.
-_WORD_START = r"(?<=[\s\-_.,:;/&])"
+_SEPARATOR = r"[\s\-_.,:;/&]"
 
 
 def upper_code(text: ColumnOrName) -> Column:
@@ -21,8 +21,10 @@ def lower_code(text: ColumnOrName) -> Column:
 
 def title_case(text: ColumnOrName) -> Column:
     """``'at-risk'`` becomes ``'At-Risk'``, where Spark's ``initcap`` would give ``'At-risk'``."""
-    words = F.split(lower_code(text), _WORD_START)
-    return F.array_join(F.transform(words, _capitalised), "")
+    text = lower_code(text)
+    word_by_word = F.array_join(F.transform(F.split(text, f"(?<={_SEPARATOR})"), _capitalised), "")
+    # Splitting is slow, and most names are one word.
+    return F.when(text.rlike(_SEPARATOR), word_by_word).otherwise(_capitalised(text))
 
 
 def _capitalised(word: Column) -> Column:

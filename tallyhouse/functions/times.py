@@ -3,13 +3,17 @@
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import ColumnOrName, column
 
 EPOCH = datetime(1970, 1, 1)
 
+# The first and last day to report on.
+CALENDAR_SETTING = "spark.tallyhouse.calendar"
+DEFAULT_CALENDAR = "2023-01-01/2025-12-31"
+
 
 @dataclass(frozen=True)
 class Calendar:
@@ -18,20 +22,21 @@ class Calendar:
     first: date
     last: date
 
-    @property
-    def month_keys(self) -> list[int]:
-        """The calendar's months as the numbers yyyyMM."""
-        first, last = (day.year * 12 + day.month - 1 for day in (self.first, self.last))
-        return [month // 12 * 100 + month % 12 + 1 for month in range(first, last + 1)]
+    def __post_init__(self) -> None:
+        if self.last < self.first:
+            raise ValueError(f"the calendar ends on {self.last}, before it begins on {self.first}")
+
+    @classmethod
+    def of(cls, spark: SparkSession) -> "Calendar":
+        """The calendar that the session is set to."""
+        first, _, last = spark.conf.get(CALENDAR_SETTING, DEFAULT_CALENDAR).partition("/")
+        return cls(date.fromisoformat(first), date.fromisoformat(last))
 
     def covers(self, time: ColumnOrName) -> Column:
         """Whether a date or timestamp lies in the calendar; false for null."""
         return F.isnotnull(time) & day_of(time).between(self.first, self.last)
 
 
-CALENDAR = Calendar(date(2023, 1, 1), date(2025, 12, 31))
-
-
 def utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 

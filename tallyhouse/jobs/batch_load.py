@@ -10,7 +10,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import sum_or_zero
+from tallyhouse.functions import sort_prefix, sum_or_zero
 from tallyhouse.functions.times import instant, utc_now
 from tallyhouse.plans.staging import STAGED_ORDER_COLUMNS, valid_orders
 from tallyhouse.schemas import CUSTOMERS, EVENTS, FEEDS, LOADED_AT, ORDERS, PRODUCTS, Feed
@@ -41,19 +41,17 @@ def last_delivered(text: DataFrame, feed: Feed) -> tuple[DataFrame, Observation]
     Invalid records are dropped first, so they never hide an earlier valid one. They share one group of the
     same aggregate, which lets a single pass both pick the records and account for all of them.
     """
-    key = F.when(_is_valid(feed), F.col(feed.key)).alias(feed.key)
-    record = F.struct(*DELIVERY_ORDER, *feed.field_names[1:])
+    records = parse_records(text, feed).withColumn(feed.key, F.when(_is_valid(feed), F.col(feed.key)))
+    last = F.max(F.struct(*DELIVERY_ORDER, *feed.field_names[1:])).alias("last")
     groups, counts = observed(
-        parse_records(text, feed).groupBy(key).agg(F.max(record).alias("last"), F.count("*").alias("records")),
+        records.groupBy(sort_prefix(feed.key), feed.key).agg(last, F.count("*").alias("records")),
         records_read=sum_or_zero("records"),
         records_invalid=sum_or_zero(F.when(F.isnull(feed.key), F.col("records"))),
     )
     return groups.where(F.isnotnull(feed.key)).select(feed.key, "last.*"), counts
 
 
-def load_feed(
-    landing: Landing, warehouse: Warehouse, feed: Feed, load_id: str, started: datetime
-) -> LoadAccount:
+def load_feed(landing: Landing, warehouse: Warehouse, feed: Feed, load_id: str, started: datetime) -> LoadAccount:
     """Append one feed's deliveries to its RAW table, unless the load ``load_id`` already has."""
     table = warehouse.raw(feed)
     rows_after, newest_stamp = table.read().agg(F.count("*"), F.max(LOADED_AT)).first()

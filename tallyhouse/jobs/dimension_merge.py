@@ -16,7 +16,7 @@ from tallyhouse.plans.staging import clean_customers
 from tallyhouse.schemas import CUSTOMERS, LOADED_AT, PRODUCTS
 from tallyhouse.sources.landing import Landing, LandingTables
 from tallyhouse.sources.parquet import read_raw
-from tallyhouse.storage.scratch import checkpoint_and_count, checkpoint_with
+from tallyhouse.storage.scratch import checkpoint, checkpoint_with
 from tallyhouse.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -32,8 +32,8 @@ def merge_snapshot(warehouse: Warehouse, history: History, snapshot: DataFrame,
     cannot be placed; it goes to quarantine, and a rebuild from RAW will fit it in.
     """
     table = warehouse.dimension(history)
-    snapshot, count = checkpoint_and_count(snapshot.select(history.id, *history.tracked))
-    current = narrowed_to(table.read().where(IS_CURRENT), snapshot, [history.id], count)
+    snapshot = checkpoint(snapshot.select(history.id, *history.tracked))
+    current = narrowed_to(table.read().where(IS_CURRENT), snapshot, [history.id])
     is_late = F.col(ACTION) == "late"
     changes, counts = checkpoint_with(
         with_missing_keys(snapshot_changes(current, snapshot, history, at), history, table.version().last_serial),

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import Calendar, instant
+from tallyhouse.operators.changes import DELETED
 from tallyhouse.operators.history import ACTION
 from tallyhouse.operators.joins import lookup, narrowed_to, without_keys
 from tallyhouse.operators.ranking import with_dense_keys
@@ -20,8 +21,8 @@ from tallyhouse.plans.marts import MART_ORDER, monthly_kpis_by_id
 from tallyhouse.plans.sales import is_sale
 from tallyhouse.plans.staging import ORDER_RANKING, clean_orders, is_valid_order, newest_orders, read_orders
 from tallyhouse.schemas import CUSTOMERS, LOADED_AT, ORDERS, PRODUCTS
-from tallyhouse.storage.scratch import checkpoint, checkpoint_and_count, checkpoint_with
-from tallyhouse.storage.tables import DELETED, KeyedTable, SnapshotTable
+from tallyhouse.storage.scratch import checkpoint, checkpoint_with
+from tallyhouse.storage.tables import Table
 from tallyhouse.storage.warehouse import Warehouse
 
 LIVE_FACT_COLUMNS = [
@@ -38,16 +39,16 @@ LIVE_FACT_COLUMNS = [
 ]
 
 
-def live_fact(warehouse: Warehouse) -> KeyedTable:
-    return warehouse.keyed_table("live_fact_orders", ["order_id"], partition_by=MONTH_KEY)
+def live_fact(warehouse: Warehouse) -> Table:
+    return warehouse.table("live_fact_orders", ["order_id"], partition_by=MONTH_KEY)
 
 
-def live_mart(warehouse: Warehouse) -> SnapshotTable:
+def live_mart(warehouse: Warehouse) -> Table:
     return warehouse.table("live_revenue_kpis", partition_by=MONTH_KEY)
 
 
-def order_keys(warehouse: Warehouse) -> KeyedTable:
-    return warehouse.keyed_table("order_keys", ["order_id"], serial="order_key")
+def order_keys(warehouse: Warehouse) -> Table:
+    return warehouse.table("order_keys", ["order_id"], serial="order_key")
 
 
 def counted_month(calendar: Calendar) -> Column:
@@ -55,9 +56,9 @@ def counted_month(calendar: Calendar) -> Column:
     return F.when(is_valid_order() & is_sale(calendar), month_key(calendar))
 
 
-def write_orders(warehouse: Warehouse, newest: DataFrame, count: int) -> None:
-    """Put the newest RAW rows of ``count`` orders into the live fact; an invalid row removes its order."""
-    products = current_products(narrowed_to(warehouse.read_raw(PRODUCTS), newest, ["product_id"], count))
+def write_orders(warehouse: Warehouse, newest: DataFrame) -> None:
+    """Put the newest RAW rows of some orders into the live fact; an invalid row removes its order."""
+    products = current_products(narrowed_to(warehouse.read_raw(PRODUCTS), newest, ["product_id"]))
     facts = order_facts_by_id(clean_orders(newest), products)
     month, removed = month_key(warehouse.calendar).alias(MONTH_KEY), (~is_valid_order()).alias(DELETED)
     live_fact(warehouse).merge(facts.select(*LIVE_FACT_COLUMNS, month, removed))
@@ -81,13 +82,13 @@ def apply_orders(warehouse: Warehouse, arriving: DataFrame, refresh_mart: bool =
     """
     versions = warehouse.state_table("newest_orders", ["order_id"])
     contest, totals = checkpoint_with(
-        _winners_and_displaced(newest_orders(arriving), versions, warehouse.calendar),
+        _winners_and_displaced(arriving, versions, warehouse.calendar),
         winners=F.count_if("arrived"),
         months=F.collect_set("counted_month"),
     )
     winners, months = contest.where("arrived"), sorted(totals["months"])
     if totals["winners"] or not versions.exists():
-        write_orders(warehouse, winners, totals["winners"])
+        write_orders(warehouse, winners)
         if refresh_mart:
             refresh_months(warehouse, months)
         versions.merge(winners.select(*ORDERS.raw_columns))
@@ -100,9 +101,7 @@ def assign_order_keys(warehouse: Warehouse, orders: DataFrame, load_no: int) ->
     """Give the next free ``order_key`` to each of the distinct orders that has none, in order of their ids."""
     table, orders = order_keys(warehouse), orders.select("order_id")
     if table.exists():
-        orders, count = checkpoint_and_count(orders)
-        known = narrowed_to(table.read(), orders, ["order_id"], count)
-        orders = without_keys(orders, known, ["order_id"])
+        orders = without_keys(orders, narrowed_to(table.read(), orders, table.keys), table.keys)
     keyed = with_dense_keys(orders, ["order_id"], "order_key", after=table.version().last_serial)
     table.merge(keyed.withColumn("load_no", F.lit(load_no)))
 
@@ -116,9 +115,7 @@ def surrogate_keys(spark: SparkSession, data_dir: str, since: datetime = datetim
     return order_keys(warehouse).read()
 
 
-def fact_orders_upsert(
-    spark: SparkSession, data_dir: str, since: datetime = datetime(2024, 12, 1)
-) -> DataFrame:
+def fact_orders_upsert(spark: SparkSession, data_dir: str, since: datetime = datetime(2024, 12, 1)) -> DataFrame:
     """Apply the order rows loaded since a time to the fact as it stood then; show what became of each order."""
     warehouse = Warehouse.temporary(spark, data_dir)
     earlier, arriving = _before_and_since(warehouse.read_raw(ORDERS), since)
@@ -140,13 +137,12 @@ def mart_kpis_refresh(spark: SparkSession, data_dir: str, since: datetime = date
     return mart.drop(MONTH_KEY).orderBy(*MART_ORDER)
 
 
-def _winners_and_displaced(arrived: DataFrame, versions: KeyedTable, calendar: Calendar) -> DataFrame:
+def _winners_and_displaced(arriving: DataFrame, versions: Table, calendar: Calendar) -> DataFrame:
     """The arrived rows that outrank their order's stored version, and the stored versions that they beat."""
-    contest = arrived.select(*ORDERS.raw_columns, F.lit(True).alias("arrived"))
+    contest = newest_orders(arriving).select(*ORDERS.raw_columns, F.lit(True).alias("arrived"))
     displaced_valid = F.lit(False)
     if versions.exists():
-        contest, count = checkpoint_and_count(contest)
-        rivals = narrowed_to(versions.read(), contest, ["order_id"], count)
+        rivals = narrowed_to(versions.read(), arriving, versions.keys)
         # An order has at most two rows here. On a full tie the stored one comes first, and nothing changes.
         best_first = Window.partitionBy("order_id").orderBy(*map(F.desc_nulls_first, ORDER_RANKING), "arrived")
         contest = (

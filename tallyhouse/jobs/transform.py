@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.jobs.batch_load import run_batch_load
-from tallyhouse.operators.history import VALID_FROM, History, with_missing_keys
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.history import History, with_missing_keys, with_stored_keys
 from tallyhouse.plans.dimensions import (
     CUSTOMER_HISTORY,
     PRODUCT_HISTORY,
@@ -22,11 +21,11 @@ from tallyhouse.plans.facts import MONTH_KEY, month_key, order_facts, order_fact
 from tallyhouse.plans.marts import MART_ORDER, monthly_kpis, monthly_kpis_by_id, sales_extract
 from tallyhouse.plans.sales import sales_of, with_products, with_segments
 from tallyhouse.plans.staging import stage_customers, stage_events, stage_orders, valid_orders
-from tallyhouse.quality.suite import raw_checks, require_one_current_version, star_checks
+from tallyhouse.quality.suite import require_one_current_version, run_suite
 from tallyhouse.schemas import CUSTOMERS, EVENTS, FEEDS, ORDERS, PRODUCTS
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.landing import Landing, LandingTables
-from tallyhouse.storage.tables import SnapshotTable
+from tallyhouse.storage.tables import Table
 from tallyhouse.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -34,14 +33,14 @@ log = logging.getLogger(__name__)
 SELECTIONS = ("staging", "marts", "tests", "all")
 
 
-def analytics_tables(warehouse: Warehouse) -> dict[str, SnapshotTable]:
+def analytics_tables(warehouse: Warehouse) -> dict[str, Table]:
     """The tables of the rebuild by name, each after those that it reads."""
     return {
         "dim_date": warehouse.table("dim_date"),
         "dim_geography": warehouse.table("dim_geography"),
         "dim_customers": warehouse.dimension(CUSTOMER_HISTORY),
         "dim_products": warehouse.dimension(PRODUCT_HISTORY),
-        "fact_orders": warehouse.table("fact_orders", MONTH_KEY),
+        "fact_orders": warehouse.table("fact_orders", partition_by=MONTH_KEY),
         "mart_revenue_kpis": warehouse.table("mart_revenue_kpis"),
     }
 
@@ -55,9 +54,9 @@ def publish_staging(warehouse: Warehouse) -> None:
 
 def store_versions(warehouse: Warehouse, history: History, versions: DataFrame) -> DataFrame:
     """Replace a dimension. Versions that it already had keep their keys, so the stored fact stays valid."""
-    table, identity = warehouse.dimension(history), [history.id, VALID_FROM]
+    table = warehouse.dimension(history)
     if table.exists():
-        versions = lookup(versions, table.read().select(*identity, history.key), identity)
+        versions = with_stored_keys(versions, table.read(), history)
     else:
         versions = versions.withColumn(history.key, F.lit(None).cast("bigint"))
     keyed = with_missing_keys(versions, history, table.version().last_serial)
@@ -121,10 +120,9 @@ def build_extract(warehouse: Warehouse) -> DataFrame:
 
 def run_tests(warehouse: Warehouse) -> DataFrame:
     """Test RAW and the stored star schema, and keep the results in ``dq_report``. Findings undo nothing."""
-    star = {name: t.read() for name, t in analytics_tables(warehouse).items() if name != "mart_revenue_kpis"}
-    results = raw_checks({feed: warehouse.read_raw(feed) for feed in FEEDS}).unionByName(star_checks(**star))
-    results = results.withColumn("passed", F.col("violations") == 0).repartition(1)
-    report = warehouse.table("dq_report").replace(results)
+    star = {name: table.read() for name, table in analytics_tables(warehouse).items() if name != "mart_revenue_kpis"}
+    raw = {feed.raw_table: warehouse.read_raw(feed) for feed in FEEDS}
+    report = warehouse.table("dq_report").replace(run_suite(raw | star).coalesce(1))
     log.info("the test results are in %s", warehouse.table("dq_report").folder.path)
     return report
 

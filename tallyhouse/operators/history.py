@@ -94,6 +94,12 @@ def snapshot_changes(current: DataFrame, snapshot: DataFrame, history: History,
     )
 
 
+def with_stored_keys(versions: DataFrame, stored: DataFrame, history: History) -> DataFrame:
+    """Give each version the key that the stored dimension has for it, or null."""
+    identity = [history.id, VALID_FROM]
+    return lookup(versions, stored.select(*identity, history.key), identity)
+
+
 def with_missing_keys(versions: DataFrame, history: History, after: int) -> DataFrame:
     """Give keys above ``after`` to the versions that have none."""
     keyed = with_unique_keys(versions, [history.id, VALID_FROM], "_new_key", after)

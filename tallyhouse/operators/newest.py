@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions import sort_prefix
+
 
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int, rank: str
@@ -12,10 +14,9 @@ def top_per_key(
     """The first ``limit`` rows of each key, numbered from 1 in the column ``rank``.
 
     Spark applies the limit within each task before it shuffles (``WindowGroupLimit``), so even a key with
-    most of the rows sends only ``limit`` rows per task. The key's hash leads the sort because ids tend to
-    share their first bytes, and those are all that Spark can compare without fetching the rows.
+    most of the rows sends only ``limit`` rows per task.
     """
-    window = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order)
+    window = Window.partitionBy(sort_prefix(*keys), *keys).orderBy(*order)
     return rows.withColumn(rank, F.row_number().over(window)).where(F.col(rank) <= limit)
 
 

@@ -1,6 +1,6 @@
 """Exact distinct counts in sliding windows of time."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 from functools import reduce
 
@@ -20,7 +20,7 @@ def distinct_per_window(
     time: str,
     length: timedelta,
     slide: timedelta,
-    **conditions: Column,
+    conditions: Mapping[str, Column],
 ) -> DataFrame:
     """Per key and ``window_start``, the number of distinct items among the rows that meet each condition.
 

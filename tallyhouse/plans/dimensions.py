@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import CALENDAR, Calendar, date_key, day_of_week, is_weekend
+from tallyhouse.functions.times import Calendar, date_key, day_of_week, is_weekend
 from tallyhouse.operators.history import History, versions_of
 from tallyhouse.operators.newest import newest_per_key
 from tallyhouse.plans.staging import clean_customers
@@ -29,7 +29,7 @@ PRODUCT_HISTORY = History(
 )
 
 
-def date_dimension(spark: SparkSession, calendar: Calendar = CALENDAR) -> DataFrame:
+def date_dimension(spark: SparkSession, calendar: Calendar) -> DataFrame:
     """One row per day of the calendar. Weeks are ISO weeks; no day is marked as a holiday."""
     day = F.date_add(F.lit(calendar.first), F.col("id").cast("int"))
     return spark.range((calendar.last - calendar.first).days + 1, numPartitions=1).select(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import whole_quotient
 from tallyhouse.functions.money import COST_PERCENT, amount, margin_cents
-from tallyhouse.functions.times import CALENDAR, Calendar, date_key
+from tallyhouse.functions.times import Calendar, date_key
 from tallyhouse.operators.history import IS_CURRENT, VALID_FROM, VALID_TO, join_as_of
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.dimensions import customer_versions, product_versions, with_geography
@@ -37,7 +37,7 @@ def gross_margin(cost_basis: str = "list_price", cost_percent: int = COST_PERCEN
     return amount(margin_cents("revenue", "quantity", cost_basis, cost_percent))
 
 
-def month_key(calendar: Calendar = CALENDAR) -> Column:
+def month_key(calendar: Calendar) -> Column:
     """The partition of a stored fact row: its month as yyyyMM, or 0 for all dates outside the calendar."""
     covered = F.col("date_key").between(date_key(F.lit(calendar.first)), date_key(F.lit(calendar.last)))
     return F.when(covered, whole_quotient(F.col("date_key"), 100)).otherwise(0).cast("int")

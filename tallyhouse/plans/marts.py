@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import amount, average_amount, cents, percent
-from tallyhouse.functions.times import CALENDAR, Calendar
+from tallyhouse.functions.times import Calendar
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.dimensions import date_dimension, known_customers
 from tallyhouse.plans.sales import has_counted_status, order_count
@@ -14,7 +14,7 @@ MART_ORDER = ["year", "month", "geography_key"]
 _GRAIN = ["year", "quarter", "month", "month_name", "geography_key"]
 
 
-def monthly_kpis(facts: DataFrame, calendar: Calendar = CALENDAR) -> DataFrame:
+def monthly_kpis(facts: DataFrame, calendar: Calendar) -> DataFrame:
     """Orders, customers, revenue, margin and units per month and geography, from one fact row per order.
 
     Revenue of products without a price has no margin, but stays in the divisor of the margin percentage.
@@ -44,7 +44,7 @@ def monthly_kpis(facts: DataFrame, calendar: Calendar = CALENDAR) -> DataFrame:
     )
 
 
-def monthly_kpis_by_id(facts: DataFrame, raw_customers: DataFrame, calendar: Calendar = CALENDAR) -> DataFrame:
+def monthly_kpis_by_id(facts: DataFrame, raw_customers: DataFrame, calendar: Calendar) -> DataFrame:
     """The same mart from facts that hold ids. The id of a known customer serves as their key."""
     customers = known_customers(raw_customers).withColumn("customer_key", F.col("customer_id"))
     return monthly_kpis(lookup(facts, customers, ["customer_id"]), calendar)

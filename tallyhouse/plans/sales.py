@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import cents, margin_cents
-from tallyhouse.functions.times import CALENDAR, Calendar
+from tallyhouse.functions.times import Calendar
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.dimensions import current_customers, current_products, with_geography
 from tallyhouse.plans.staging import read_orders
@@ -23,12 +23,12 @@ def has_counted_status() -> Column:
     return F.isnotnull("order_status") & ~F.col("order_status").isin(RETURNED, CANCELLED)
 
 
-def is_sale(calendar: Calendar = CALENDAR) -> Column:
+def is_sale(calendar: Calendar) -> Column:
     """Whether a staged order counts as revenue; never null."""
     return has_counted_status() & calendar.covers("order_date")
 
 
-def sales_of(orders: DataFrame, calendar: Calendar = CALENDAR) -> DataFrame:
+def sales_of(orders: DataFrame, calendar: Calendar) -> DataFrame:
     """The sales among staged orders, with their geography and ``revenue_cents``."""
     return with_geography(orders.where(is_sale(calendar))).withColumn("revenue_cents", cents("revenue"))
 
@@ -61,7 +61,7 @@ def margin_sum() -> Column:
 
 def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales of a data folder."""
-    return sales_of(read_orders(spark, data_dir))
+    return sales_of(read_orders(spark, data_dir), Calendar.of(spark))
 
 
 def read_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:

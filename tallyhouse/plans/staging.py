@@ -46,6 +46,11 @@ def is_valid_order() -> Column:
     return has_ids() & has_positive_measures()
 
 
+def is_purchase() -> Column:
+    """Whether a cleaned web event reports a purchase."""
+    return F.col("event_type") == "purchase"
+
+
 def newest_orders(raw_orders: DataFrame) -> DataFrame:
     """The newest RAW row of each order, valid or not."""
     return newest_per_key(raw_orders, ["order_id"], ORDER_RANKING)

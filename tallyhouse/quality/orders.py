@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import sum_or_zero
 from tallyhouse.functions.money import amount, cents
-from tallyhouse.functions.times import CALENDAR, Calendar
+from tallyhouse.functions.times import Calendar
 from tallyhouse.plans.dimensions import known_customers, with_geography
 from tallyhouse.plans.sales import has_counted_status
 from tallyhouse.plans.staging import clean_orders, has_ids, has_positive_measures, newest_orders, read_orders
@@ -17,9 +17,7 @@ from tallyhouse.sources.parquet import read_raw
 REVENUE_TOLERANCE = Decimal("0.01")
 
 
-def orphans(
-    orders: DataFrame, raw_customers: DataFrame, raw_products: DataFrame, calendar: Calendar = CALENDAR
-) -> DataFrame:
+def orphans(orders: DataFrame, raw_customers: DataFrame, raw_products: DataFrame, calendar: Calendar) -> DataFrame:
     """Per dimension, the values of staged orders that it lacks, with the orders and revenue affected.
 
     Orders are summed per value before they meet the dimensions, so a hot id is one row in the join.
@@ -54,7 +52,7 @@ def revenue_mismatches(orders: DataFrame) -> DataFrame:
     return orders.where(differs).select("order_id", "revenue", expected.cast("double").alias("expected_revenue"))
 
 
-def reconcile(raw_orders: DataFrame, calendar: Calendar = CALENDAR) -> DataFrame:
+def reconcile(raw_orders: DataFrame, calendar: Calendar) -> DataFrame:
     """Rows and revenue of RAW by the first rule that keeps them out of the mart, or as 'counted'.
 
     Superseded rows are all rows less the newest ones. That spares numbering every version of an order.
@@ -88,7 +86,7 @@ def reconcile(raw_orders: DataFrame, calendar: Calendar = CALENDAR) -> DataFrame
 def dq_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the customers, products, dates and regions of staged orders that no dimension knows."""
     customers, products = read_raw(spark, data_dir, CUSTOMERS), read_raw(spark, data_dir, PRODUCTS)
-    return orphans(read_orders(spark, data_dir), customers, products)
+    return orphans(read_orders(spark, data_dir), customers, products, Calendar.of(spark))
 
 
 def dq_revenue_identity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,4 +96,4 @@ def dq_revenue_identity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every RAW order row and its revenue on the way to the KPI mart."""
-    return reconcile(read_raw(spark, data_dir, ORDERS))
+    return reconcile(read_raw(spark, data_dir, ORDERS), Calendar.of(spark))

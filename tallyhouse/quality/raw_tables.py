@@ -4,12 +4,13 @@ from collections.abc import Callable
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.sketches import distinct_sketch
+from tallyhouse.functions import sort_prefix, sum_or_zero
+from tallyhouse.functions.sketches import distinct_estimate, distinct_sketch, merge_lane
 from tallyhouse.functions.times import day_of
-from tallyhouse.quality.suite import count_too_long, required_columns
+from tallyhouse.quality.suite import NOT_NULL, count_too_long
 from tallyhouse.schemas import FEEDS, LOADED_AT, Feed
 from tallyhouse.sources.parquet import read_raw
 
@@ -25,7 +26,7 @@ def missing_values(rows: DataFrame, feed: Feed) -> DataFrame:
             F.min(F.when(F.isnull(name), F.col(LOADED_AT))).alias("first_loaded_at"),
             F.max(F.when(F.isnull(name), F.col(LOADED_AT))).alias("last_loaded_at"),
         )
-        for name in required_columns(feed)
+        for name in NOT_NULL[feed.raw_table]
     )
     return rows.select(F.inline(F.array(*findings)))
 
@@ -46,37 +47,46 @@ def text_lengths(rows: DataFrame, feed: Feed) -> DataFrame:
 
 def column_profile(rows: DataFrame, feed: Feed) -> DataFrame:
     """Per column, the exact number of nulls and an estimate of the distinct values, from one scan."""
+    summaries = (
+        F.struct(F.count_if(F.isnull(name)).alias("nulls"), distinct_sketch(name).alias("sketch")).alias(name)
+        for name in feed.raw_columns
+    )
     findings = (
         F.struct(
             F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(F.isnull(name)).alias("null_count"),
-            F.hll_sketch_estimate(distinct_sketch(name)).alias("approx_distinct"),
+            sum_or_zero("rows").alias("row_count"),
+            sum_or_zero(f"{name}.nulls").alias("null_count"),
+            distinct_estimate(f"{name}.sketch").alias("approx_distinct"),
         )
         for name in feed.raw_columns
     )
-    return rows.select(F.inline(F.array(*findings)))
+    return rows.groupBy(merge_lane()).agg(F.count("*").alias("rows"), *summaries).select(F.inline(F.array(*findings)))
 
 
 def repeated_keys(rows: DataFrame, feed: Feed) -> DataFrame:
     """Keys with several rows. One is ``ambiguous`` if different contents share its newest load stamp.
 
-    Each step is an aggregate that combines before its shuffle, so no task sees all rows of a key.
+    Both steps are aggregates that combine before their shuffle, so no task sees all rows of a key. The first
+    gives each distinct content a number, whose value doesn't matter: the newest contents differ if the
+    greatest and the least of their numbers do.
     """
     last_load = F.when(F.count(LOADED_AT) == F.count("*"), F.max(LOADED_AT)).alias("last_load")
-    newest_first = F.struct(F.isnull("last_load"), "last_load")
+
+    def newest_content(sign: int) -> Column:
+        return F.max_by("content", F.struct(F.isnull("last_load"), "last_load", F.col("content") * sign))
+
     return (
         rows.groupBy(*feed.field_names)
         .agg(F.count("*").alias("rows"), last_load)
-        .groupBy(feed.key, "last_load")
-        .agg(F.sum("rows").alias("rows"), F.count("*").alias("contents"))
-        .groupBy(F.col(feed.key).alias("key_value"))
+        .withColumn("content", F.monotonically_increasing_id())
+        .groupBy(sort_prefix(feed.key).alias("prefix"), F.col(feed.key).alias("key_value"))
         .agg(
             F.sum("rows").alias("row_count"),
-            F.sum("contents").alias("distinct_versions"),
-            (F.max_by("contents", newest_first) > 1).alias("ambiguous"),
+            F.count("*").alias("distinct_versions"),
+            (newest_content(1) != newest_content(-1)).alias("ambiguous"),
         )
         .where(F.col("row_count") > 1)
+        .drop("prefix")
     )
 
 

@@ -1,6 +1,9 @@
-"""The constraints that Parquet cannot enforce, as tests that count their violations."""
+"""The constraints that Parquet cannot enforce, as tests that count their violations.
 
-from collections.abc import Mapping
+To add a test, add its column to one of the tables below. All tests of a kind share one pass over the data.
+"""
+
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -8,79 +11,90 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import sum_or_zero
 from tallyhouse.operators.history import IS_CURRENT, History
-from tallyhouse.schemas import CUSTOMERS, ORDERS, Feed, Field
-
-# Columns that staging needs besides the business key.
-_ALSO_REQUIRED = {ORDERS: ["customer_id", "product_id"], CUSTOMERS: ["email"]}
+from tallyhouse.schemas import FEEDS, Feed, Field
+
+# Columns without which staging drops a row.
+NOT_NULL = {
+    "raw_orders": ["order_id", "customer_id", "product_id"],
+    "raw_products": ["product_id"],
+    "raw_customers": ["customer_id", "email"],
+    "raw_web_events": ["event_id"],
+}
+
+# Business keys. In a dimension with history they are unique among the current versions.
+UNIQUE = {
+    "raw_orders": "order_id",
+    "raw_products": "product_id",
+    "raw_customers": "customer_id",
+    "raw_web_events": "event_id",
+    "fact_orders": "order_id",
+    "dim_customers": "customer_id",
+    "dim_products": "product_id",
+}
+
+# The dimension that each key of the fact refers to.
+REFERENCES = {
+    "customer_key": "dim_customers",
+    "product_key": "dim_products",
+    "date_key": "dim_date",
+    "geography_key": "dim_geography",
+}
 
 
 class DataQualityError(Exception):
     """Building on this data would give wrong figures."""
 
 
-def required_columns(feed: Feed) -> list[str]:
-    return [feed.key, *_ALSO_REQUIRED.get(feed, [])]
-
-
 def count_too_long(field: Field) -> Column:
     return F.count_if(F.length(field.name) > field.max_length)
 
 
 def require_one_current_version(dimension: DataFrame, history: History) -> None:
     """Raise if an id has several current versions, since joining to it would count its revenue twice."""
-    if examples := _repeated(dimension.where(IS_CURRENT), history.id).take(3):
+    if examples := _repeated(dimension.where(IS_CURRENT).select(history.id)).take(3):
         ids = ", ".join(repr(row[history.id]) for row in examples)
         raise DataQualityError(f"{history.name} has ids with several current versions, such as {ids}")
 
 
-def raw_checks(raw: Mapping[Feed, DataFrame]) -> DataFrame:
-    """Test RAW for nulls, long text and repeated keys. One scan of a table serves all its row-wise tests."""
-    results = []
-    for feed, rows in raw.items():
-        table = feed.raw_table
-        nulls = [_result("not_null", table, name, F.count_if(F.isnull(name))) for name in required_columns(feed)]
-        lengths = [_result("max_length", table, field.name, count_too_long(field)) for field in feed.text_fields]
-        results += [rows.select(F.inline(F.array(*nulls, *lengths))), _unique(rows, table, feed.key)]
-    return reduce(DataFrame.unionByName, results)
-
-
-def star_checks(
-    fact_orders: DataFrame,
-    dim_customers: DataFrame,
-    dim_products: DataFrame,
-    dim_date: DataFrame,
-    dim_geography: DataFrame,
-) -> DataFrame:
-    """Test the grain of the fact and dimensions, and that every fact row finds its four dimensions."""
-    results = [
-        _unique(fact_orders, "fact_orders", "order_id"),
-        _unique(dim_customers.where(IS_CURRENT), "dim_customers", "customer_id"),
-        _unique(dim_products.where(IS_CURRENT), "dim_products", "product_id"),
-        _relationship(fact_orders, dim_customers, "customer_key"),
-        _relationship(fact_orders, dim_products, "product_key"),
-        _relationship(fact_orders, dim_date, "date_key"),
-        _relationship(fact_orders, dim_geography, "geography_key"),
-    ]
-    return reduce(DataFrame.unionByName, results)
-
-
-def _repeated(rows: DataFrame, name: str) -> DataFrame:
-    return rows.where(F.isnotnull(name)).groupBy(name).count().where(F.col("count") > 1)
-
-
-def _unique(rows: DataFrame, table: str, name: str) -> DataFrame:
-    return _repeated(rows, name).select(F.inline(F.array(_result("unique", table, name, F.count("*")))))
-
-
-def _relationship(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    orphans = facts.groupBy(key).count().join(dimension, key, "left_anti")
-    return orphans.select(F.inline(F.array(_result("relationship", "fact_orders", key, sum_or_zero("count")))))
-
-
-def _result(check: str, table: str, name: str, violations: Column) -> Column:
-    return F.struct(
-        F.lit(check).alias("check_name"),
-        F.lit(table).alias("table_name"),
-        F.lit(name).alias("column_name"),
-        violations.alias("violations"),
-    )
+def run_suite(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per test of the RAW tables and the star schema, given by name, with its ``violations``."""
+    results = [*(_row_tests(tables[feed.raw_table], feed) for feed in FEEDS), _unique(tables), _references(tables)]
+    return reduce(DataFrame.unionByName, results).withColumn("passed", F.col("violations") == 0)
+
+
+def _row_tests(rows: DataFrame, feed: Feed) -> DataFrame:
+    table = feed.raw_table
+    nulls = [("not_null", table, name, F.count_if(F.isnull(name))) for name in NOT_NULL[table]]
+    lengths = [("max_length", table, field.name, count_too_long(field)) for field in feed.text_fields]
+    return _results(rows, nulls + lengths)
+
+
+def _unique(tables: Mapping[str, DataFrame]) -> DataFrame:
+    keys, tests = [], []
+    for test, (table, name) in enumerate(UNIQUE.items()):
+        rows = tables[table].where(IS_CURRENT) if IS_CURRENT in tables[table].columns else tables[table]
+        keys.append(rows.select(F.lit(test).alias("test"), name))
+        tests.append(("unique", table, name, F.count_if(F.col("test") == test)))
+    return _results(_repeated(reduce(DataFrame.union, keys)), tests)
+
+
+def _references(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The fact's keys and the dimensions' meet in one aggregate, where a hot key is one row per task."""
+    keys = tables["fact_orders"].select(F.posexplode(F.array(*REFERENCES)), F.lit(False)).toDF("test", "key", "known")
+    tests = []
+    for test, (name, dimension) in enumerate(REFERENCES.items()):
+        keys = keys.union(tables[dimension].where(F.isnotnull(name)).select(F.lit(test), name, F.lit(True)))
+        tests.append(("relationship", "fact_orders", name, sum_or_zero(F.when(F.col("test") == test, F.col("rows")))))
+    uses = keys.groupBy("test", "key").agg(F.count("*").alias("rows"), F.max("known").alias("known"))
+    return _results(uses.where(~F.col("known")), tests)
+
+
+def _repeated(values: DataFrame) -> DataFrame:
+    return values.dropna().groupBy(*values.columns).count().where(F.col("count") > 1)
+
+
+def _results(rows: DataFrame, tests: Iterable[tuple[str, str, str, Column]]) -> DataFrame:
+    """One row for each test, which is given as its labels and the aggregate that counts its violations."""
+    names = ["check_name", "table_name", "column_name", "violations"]
+    results = (F.struct(*(F.lit(part).alias(name) for part, name in zip(test, names))) for test in tests)
+    return rows.select(F.inline(F.array(*results)))

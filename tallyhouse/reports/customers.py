@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import sum_or_zero
 from tallyhouse.functions.money import amount, cents
 from tallyhouse.functions.text import lower_code
-from tallyhouse.functions.times import month_of
+from tallyhouse.functions.times import Calendar, month_of
 from tallyhouse.operators.graphs import connected_components
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import distribution
@@ -86,18 +86,19 @@ def cohorts(sales: DataFrame) -> DataFrame:
     )
 
 
-def customer_profiles(customers: DataFrame, orders: DataFrame, events: DataFrame) -> DataFrame:
+def customer_profiles(customers: DataFrame, orders: DataFrame, events: DataFrame, calendar: Calendar) -> DataFrame:
     """One row per customer, from staged orders with their products and from staged events.
 
     Both are reduced to one row per customer before they are joined, so a guest account causes no skew.
     """
+    sold = is_sale(calendar)
     favourite = F.when(F.isnotnull("category") & (F.col("sales") > 0), F.struct(-F.col("cents"), "category"))
     purchases = (
         orders.groupBy("customer_id", "category")
         .agg(
-            F.count_if(is_sale()).alias("sales"),
-            sum_or_zero(F.when(is_sale(), cents("revenue"))).alias("cents"),
-            F.max(F.when(is_sale(), F.col("order_date"))).alias("last_sale"),
+            F.count_if(sold).alias("sales"),
+            sum_or_zero(F.when(sold, cents("revenue"))).alias("cents"),
+            F.max(F.when(sold, F.col("order_date"))).alias("last_sale"),
             F.count_if(F.col("order_status") == RETURNED).alias("returns"),
         )
         .groupBy("customer_id")
@@ -166,6 +167,7 @@ def customer_overview(spark: SparkSession, data_dir: str) -> DataFrame:
         current_customers(read_raw(spark, data_dir, CUSTOMERS)),
         with_products(read_orders(spark, data_dir), read_raw(spark, data_dir, PRODUCTS)),
         read_events(spark, data_dir),
+        Calendar.of(spark),
     )
 
 

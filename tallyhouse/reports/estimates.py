@@ -1,13 +1,17 @@
 """Figures from summaries of fixed size, where the exact answer would shuffle every customer, value or URL."""
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import sum_or_zero
-from tallyhouse.functions.sketches import distinct_estimate, distinct_sketch
-from tallyhouse.functions.times import CALENDAR, Calendar, day_of, month_of
+from tallyhouse.functions.sketches import (
+    distinct_estimate,
+    distinct_sketch,
+    frequency_sketch,
+    frequent_items,
+    merge_lane,
+)
+from tallyhouse.functions.times import Calendar, day_of, month_of
 from tallyhouse.plans.dimensions import date_dimension
 from tallyhouse.plans.sales import order_count, read_sales
 from tallyhouse.plans.staging import read_events
@@ -20,7 +24,7 @@ ACTIVE_WINDOWS_DAYS = (1, 7, 30)
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 # An estimated quantile is off by at most one position in this many.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 2000
 
 # A value is frequent if it is in at least one row in this many.
 FREQUENT_ONE_IN = 1000
@@ -48,7 +52,7 @@ def unique_customers(sketches: DataFrame) -> DataFrame:
     )
 
 
-def active_visitors(events: DataFrame, calendar: Calendar = CALENDAR) -> DataFrame:
+def active_visitors(events: DataFrame, calendar: Calendar) -> DataFrame:
     """For every day, the distinct signed-in customers of the last 1, 7 and 30 days, from one sketch per day."""
     days, span = checkpoint_with(
         events.where(F.isnotnull("customer_id") & calendar.covers("event_ts"))
@@ -83,35 +87,23 @@ def order_value_spread(sales: DataFrame) -> DataFrame:
     )
 
 
-def frequent_values(rows: DataFrame, value: Column, one_in: int = FREQUENT_ONE_IN) -> DataFrame:
-    """The non-null values that fill at least one in ``one_in`` of the rows that have a value.
+def traffic_leaders(raw_events: DataFrame) -> DataFrame:
+    """The frequent accounts, products and pages among all loaded event rows.
 
-    A first pass keeps ``2 * one_in`` counters (Karp, Shenker and Papadimitriou, 2003), which no frequent
-    value can escape. A second counts just those candidates, so rare values never reach a shuffle.
+    One scan fills a sketch per column, so that rare values, which are nearly all, never reach a shuffle.
     """
-    values = rows.select(value.alias("value")).dropna()
-    candidates = values.freqItems(["value"], 0.5 / one_in).select(F.explode("value_freqItems").alias("item_value"))
-    counts = (
-        values.join(F.broadcast(candidates), F.col("value") == F.col("item_value"), "left")
-        .groupBy("item_value")
-        .agg(F.count("*").alias("approx_count"))
-    )
-    counts = counts.withColumn("total_count", counts.agg(F.sum("approx_count")).scalar())
-    return counts.where(F.isnotnull("item_value") & (F.col("approx_count") * one_in >= F.col("total_count")))
-
-
-def traffic_leaders(raw_events: DataFrame) -> DataFrame:
-    """The frequent accounts, products and pages among all loaded event rows."""
-    columns = {
-        "customer_id": F.col("customer_id"),
-        "product_id": F.nullif("product_id", F.lit(NO_PRODUCT)),
-        "page_url": F.col("page_url"),
-    }
-    leaders = (
-        frequent_values(raw_events, value).select(F.lit(name).alias("column_name"), "*")
-        for name, value in columns.items()
+    product = F.nullif("product_id", F.lit(NO_PRODUCT)).alias("product_id")
+    return (
+        raw_events.select(merge_lane(), "customer_id", product, "page_url")
+        .unpivot("lane", None, "column_name", "value")
+        .where(F.isnotnull("value"))
+        .groupBy("column_name", "lane")
+        .agg(frequency_sketch("value").alias("sketch"), F.count("*").alias("rows"))
+        .groupBy("column_name")
+        .agg(frequent_items("sketch").alias("items"), F.sum("rows").alias("total_count"))
+        .select("column_name", F.inline("items").alias("item_value", "approx_count"), "total_count")
+        .where(F.col("approx_count") * FREQUENT_ONE_IN >= F.col("total_count"))
     )
-    return reduce(DataFrame.unionByName, leaders)
 
 
 def approx_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +114,7 @@ def approx_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_active_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated daily, weekly and monthly active customers on the site, for every day."""
-    return active_visitors(read_events(spark, data_dir))
+    return active_visitors(read_events(spark, data_dir), Calendar.of(spark))
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,12 +9,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions import sort_prefix
 from tallyhouse.functions.times import month_of
 from tallyhouse.operators.history import join_as_of, versions_of
 from tallyhouse.operators.ordered import OrderedRows, last_known, running_sum
 from tallyhouse.operators.spans import END, START, not_followed_within, spans_of, with_run_numbers
 from tallyhouse.plans.sales import read_sales
-from tallyhouse.plans.staging import read_events, read_orders
+from tallyhouse.plans.staging import is_purchase, read_events, read_orders
 from tallyhouse.schemas import LOADED_AT, NO_PRODUCT, PRODUCTS
 from tallyhouse.sources.parquet import read_raw
 
@@ -22,9 +23,7 @@ VISIT_GAP = timedelta(minutes=30)
 CART_WAIT = timedelta(days=7)
 ATTRIBUTION_REACH = timedelta(days=7)
 TOUCH_TYPES = ("page_view", "search")
-
-# The steps of the funnel in order, each with the event type that reaches it.
-FUNNEL = {"viewed": "page_view", "carted": "add_to_cart", "checked_out": "checkout_start", "purchased": "purchase"}
+FUNNEL_STEPS = ("page_view", "add_to_cart", "checkout_start", "purchase")
 
 # At equal times, the start of a sale's reach comes before the touches and the sale after them.
 _REACH_START, _TOUCH, _SALE = range(3)
@@ -35,20 +34,20 @@ def visits(events: DataFrame, max_gap: timedelta = VISIT_GAP) -> DataFrame:
 
     Events in one period of that length always share a visit, so they are summed before anything is sorted.
     """
-    page = F.struct("event_ts", "event_id", "page_url")
+    page, customer = F.struct("event_ts", "event_id", "page_url"), ["prefix", "customer_id"]
     pieces = spans_of(
-        events.where(F.isnotnull("customer_id")),
-        ["customer_id"],
+        events.where(F.isnotnull("customer_id")).withColumn("prefix", sort_prefix("customer_id")),
+        customer,
         "event_ts",
         max_gap,
         F.count("*").alias("events"),
-        F.count_if(F.col("event_type") == "purchase").alias("purchases"),
+        F.count_if(is_purchase()).alias("purchases"),
         F.min(page).alias("entry"),
         F.max(page).alias("exit"),
     )
     return (
-        with_run_numbers(pieces, ["customer_id"], max_gap, "visit_no")
-        .groupBy("customer_id", "visit_no")
+        with_run_numbers(pieces, customer, max_gap, "visit_no")
+        .groupBy(*customer, "visit_no")
         .agg(
             F.min(START).alias("visit_start"),
             F.max(END).alias("visit_end"),
@@ -57,32 +56,37 @@ def visits(events: DataFrame, max_gap: timedelta = VISIT_GAP) -> DataFrame:
             F.min("entry")["page_url"].alias("entry_url"),
             F.max("exit")["page_url"].alias("exit_url"),
         )
+        .drop("prefix")
     )
 
 
 def funnel(events: DataFrame) -> DataFrame:
     """Sessions that reach each step in order, by the month and device of their first event.
 
-    An event reaches its step if the step before was reached by then; at equal times, earlier steps go first.
+    One pass in time order settles all four steps. A session has carted at its first cart addition after a
+    view. It has checked out if its last checkout isn't earlier than that, and purchased if the same holds
+    for the last checkout that a purchase follows. At equal times, earlier steps go first.
     """
-    events = events.dropna(subset=["session_id", "event_ts"]).select(
-        "session_id",
-        "event_ts",
-        "event_id",
-        "device",
-        F.array_position(F.lit(list(FUNNEL.values())), F.col("event_type")).alias("step"),
-    )
-    ordered, ready = OrderedRows.of(events, ["session_id"], ["event_ts", "step"]), F.lit(True)
-    for step, name in enumerate(FUNNEL, start=1):
-        ordered = ordered.add(**{name: last_known(F.when(ready & (F.col("step") == step), True))})
-        ready = F.col(name)
-    sessions = ordered.rows.groupBy("session_id").agg(
-        F.min(F.struct("event_ts", "event_id", "device")).alias("first"),
-        *(F.max(name).alias(name) for name in FUNNEL),
-    )
+    step = F.array_position(F.lit(list(FUNNEL_STEPS)), F.col("event_type")).alias("step")
+    events = events.select("session_id", "event_ts", "event_id", "device", step)
+    view, cart, checkout, purchase = (F.when(F.col("step") == number, F.col("event_ts")) for number in (1, 2, 3, 4))
+    ordered = OrderedRows.of(events.dropna(subset=["session_id", "event_ts"]), ["session_id"], ["event_ts", "step"])
+    carted_at = F.min(F.when(F.isnotnull("last_view"), cart))
+    reached = {
+        "viewed": F.max(view).isNotNull(),
+        "carted": carted_at.isNotNull(),
+        "checked_out": F.max(checkout) >= carted_at,
+        "purchased": F.max(F.when(purchase.isNotNull(), F.col("last_checkout"))) >= carted_at,
+    }
     return (
-        sessions.groupBy(month_of("first.event_ts").alias("month_start"), "first.device")
-        .agg(F.count("*").alias("sessions"), *(F.count(name).alias(name) for name in FUNNEL))
+        ordered.add(last_view=last_known(view), last_checkout=last_known(checkout))
+        .rows.groupBy("session_id")
+        .agg(
+            F.min(F.struct("event_ts", "event_id", "device")).alias("first"),
+            *(condition.alias(name) for name, condition in reached.items()),
+        )
+        .groupBy(month_of("first.event_ts").alias("month_start"), "first.device")
+        .agg(F.count("*").alias("sessions"), *(F.count_if(name).alias(name) for name in reached))
         .withColumn("conversion_rate", F.col("purchased") / F.col("sessions"))
     )
 
@@ -128,7 +132,7 @@ def last_touches(sales: DataFrame, events: DataFrame, reach: timedelta = ATTRIBU
     last_touch = F.when(touch_count > 0, F.max_by("touch", "kind"))
     return (
         counted.rows.where(~is_touch)
-        .groupBy("order_id", "revenue")
+        .groupBy("customer_id", "order_id", "revenue")
         .agg(touch_count.alias("touch_count"), last_touch.alias("touch"))
         .select("order_id", "revenue", "touch_count", "touch.*")
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import sum_or_zero
 from tallyhouse.functions.money import amount, cents
-from tallyhouse.functions.times import CALENDAR, Calendar, month_of, seconds_between
+from tallyhouse.functions.times import Calendar, month_of, seconds_between
 from tallyhouse.operators.history import transitions_of
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.newest import newest_per_key
@@ -22,7 +22,7 @@ def status_changes(raw_orders: DataFrame) -> DataFrame:
     pair = ["from_state", "to_state"]
     loads = newest_per_key(raw_orders.where(F.isnotnull(LOADED_AT)), ["order_id", LOADED_AT], ORDER_RANKING[1:])
     changes = checkpoint(
-        transitions_of(clean_orders(loads), "order_id", LOADED_AT, "order_status").select(
+        transitions_of(clean_orders(loads), "order_id", LOADED_AT, "order_status", source=raw_orders).select(
             "order_id", *pair, seconds_between("entered_at", "left_at").alias("seconds")
         )
     )
@@ -41,7 +41,7 @@ def status_changes(raw_orders: DataFrame) -> DataFrame:
     )
 
 
-def restatements(raw_orders: DataFrame, calendar: Calendar = CALENDAR) -> DataFrame:
+def restatements(raw_orders: DataFrame, calendar: Calendar) -> DataFrame:
     """Each month's sales as they stood when the month closed, against those that it has now.
 
     All closes are answered in one pass. Only an order's newest row of each month of loading can be the one
@@ -84,4 +84,4 @@ def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late rows, returns and corrections have changed each month's figures since it closed."""
-    return restatements(read_raw(spark, data_dir, ORDERS))
+    return restatements(read_raw(spark, data_dir, ORDERS), Calendar.of(spark))

@@ -1,7 +1,9 @@
 """Folder operations on whichever file system Spark is configured for."""
 
 import json
+from collections.abc import Sequence
 from contextlib import closing
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -12,7 +14,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
@@ -31,15 +33,17 @@ class Folder:
         self.create()
         self._files.deleteOnExit(self._location)
 
-    def names(self, prefix: str) -> list[str]:
+    def names(self, prefix: str = "") -> list[str]:
         """Sorted names of the entries that start with a prefix."""
-        if not self.exists():
-            return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._location))
-        return sorted(name for name in names if name.startswith(prefix))
+        return [entry.getPath().getName() for entry in self._entries(prefix)]
+
+    def last_name(self, prefix: str) -> str | None:
+        """The last of those names, without fetching the others from the JVM."""
+        entries = self._entries(prefix)
+        return entries[-1].getPath().getName() if entries else None
 
     def rename_to(self, target: "Folder") -> None:
-        """Move the folder in one step to a place that must be free."""
+        """Move the folder or file in one step to a place that must be free."""
         if target.exists():
             raise FileExistsError(f"{target.path} was written by another job")
         if not self._files.rename(self._location, target._location):
@@ -49,6 +53,15 @@ class Folder:
         with closing(self._files.create((self / name)._location, False)) as file:
             file.write(json.dumps(content).encode())
 
+    def publish_json(self, name: str, content: dict) -> None:
+        """Write a new file that no reader can see before it is complete."""
+        hidden = f"_{uuid4().hex}"
+        self.write_json(hidden, content)
+        (self / hidden).rename_to(self / name)
+
     def read_json(self, name: str) -> dict:
         with closing(self._files.open((self / name)._location)) as file:
             return json.loads(bytes(file.readAllBytes()))
+
+    def _entries(self, prefix: str) -> Sequence:
+        return self._files.globStatus((self / f"{prefix}*")._location) or []

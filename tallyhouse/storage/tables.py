@@ -1,43 +1,31 @@
-"""Parquet tables whose writes happen completely or not at all.
+"""Parquet tables whose writes take effect completely or not at all.
 
-Every write goes to a hidden folder and is published by one rename, together with a small receipt. Published
-files are never changed or removed, so a stopped job leaves the table as it was, and a DataFrame that was
-read earlier keeps its rows. Each table takes one writer at a time.
+Written files are never changed or removed, so a stopped job leaves the table as it was, and a DataFrame that
+was read earlier keeps its rows. Each table takes one writer at a time.
 """
 
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.joins import without_keys
+from tallyhouse.operators.changes import DELETED, with_changes
 from tallyhouse.operators.newest import newest_per_key
 from tallyhouse.sources.parquet import read_parquet
 from tallyhouse.storage.folders import Folder
 from tallyhouse.storage.scratch import observed
 
-DELETED = "_deleted"
 MAX_CHANGE_SETS = 8
 
 _RECEIPT = "_receipt.json"
-
-
-def _write_hidden(
-    table: Folder, rows: DataFrame, partition_by: str | None = None, **totals: Column
-) -> tuple[Folder, dict]:
-    hidden = table / f"_pending-{uuid4().hex}"
-    if partition_by:
-        rows = rows.hint("rebalance", F.col(partition_by))
-    rows, observation = observed(rows, rows_written=F.count("*"), **totals)
-    rows.write.parquet(hidden.path, partitionBy=partition_by)
-    return hidden, observation.get
+_LOAD, _WRITE, _VERSION = "load-", "write=", "version-"
 
 
 class AppendTable:
-    """A table that only grows, by one folder for each named load.
+    """A plain Parquet folder that only grows. Each named load is written hidden and then renamed into it.
 
     ``earlier_rows`` is the path of existing Parquet data that counts as part of the table without being
     copied into it.
@@ -52,20 +40,28 @@ class AppendTable:
         self.folder.create()
         return read_parquet(self.folder.spark, self.schema, *self._paths)
 
+    def read_loads(self, *load_ids: str) -> DataFrame:
+        return read_parquet(self.folder.spark, self.schema, *(self._load(load_id).path for load_id in load_ids))
+
+    def load_ids(self) -> list[str]:
+        return [name.removeprefix(_LOAD) for name in self.folder.names(_LOAD)]
+
     def receipt(self, load_id: str) -> dict | None:
         """What was recorded when the load was appended, or None if it hasn't been."""
         load = self._load(load_id)
         return load.read_json(_RECEIPT) if load.exists() else None
 
-    def append(self, rows: DataFrame, load_id: str, counts: Observation | None = None) -> dict:
+    def append(self, rows: DataFrame, load_id: str, notes: Observation | None = None) -> dict:
         """Append the rows, matching columns by name, unless this load is there already.
 
-        Returns the load's receipt: ``rows_written`` and whatever ``counts`` observed on the way.
+        Returns the load's receipt: ``rows_written`` and whatever ``notes`` observed on the way.
         """
         if receipt := self.receipt(load_id):
             return receipt
-        hidden, receipt = _write_hidden(self.folder, rows.to(StructType.fromDDL(self.schema)))
-        receipt = {**receipt, **(counts.get if counts else {})}
+        hidden = self.folder / f"_pending-{uuid4().hex}"
+        rows, written = observed(rows.to(StructType.fromDDL(self.schema)), rows_written=F.count("*"))
+        rows.write.parquet(hidden.path)
+        receipt = written.get | (notes.get if notes else {})
         hidden.write_json(_RECEIPT, receipt)
         hidden.rename_to(self._load(load_id))
         return receipt
@@ -73,41 +69,46 @@ class AppendTable:
     def _load(self, load_id: str) -> Folder:
         if not load_id or set(load_id) & set("/:"):
             raise ValueError(f"load id {load_id!r} cannot name a folder")
-        return self.folder / f"load-{load_id}"
+        return self.folder / f"{_LOAD}{load_id}"
 
 
 @dataclass(frozen=True)
 class Version:
-    """The receipt of one state of a table. Its folders are relative to the table's."""
+    """One state of a table: the folders that hold its rows, and the rows in each set of later changes."""
 
     number: int = 0
     schema: dict | None = None
+    keys: list[str] = field(default_factory=list)
     folders: list[str] = field(default_factory=list)
     rows_at_rewrite: int = 0
     change_sets: dict[str, int] = field(default_factory=dict)
     last_serial: int = 0
     label: str | None = None
 
-    @property
-    def name(self) -> str:
-        return f"version={self.number:010d}"
 
+class Table:
+    """A table that is replaced as a whole, by partition or by key.
 
-class SnapshotTable:
-    """A table that is replaced as a whole or by partition; readers see the last published version.
+    Each write goes to a new folder and takes effect with a small version file that lists the folders to read.
+    No data is moved for that, so it is as safe on an object store as on a file system.
 
-    ``partition_by`` names an integer column. ``serial`` names a column of generated keys, whose greatest
-    value so far is kept in ``version().last_serial``.
+    ``keys`` identify a row for ``merge``, and ``partition_by`` names an integer column. ``serial`` names a
+    column of generated keys, whose greatest value so far is kept in ``version().last_serial``. Readers need
+    none of the three.
     """
 
-    def __init__(self, folder: Folder, partition_by: str | None = None, serial: str | None = None):
+    def __init__(
+        self, folder: Folder, keys: Sequence[str] = (), partition_by: str | None = None, serial: str | None = None
+    ):
         self.folder = folder
+        self.keys = list(keys)
         self.partition_by = partition_by
         self.serial = serial
+        self._versions = folder / "_versions"
 
     def version(self) -> Version:
-        names = self.folder.names("version=")
-        return Version(**(self.folder / names[-1]).read_json(_RECEIPT)) if names else Version()
+        name = self._versions.last_name(_VERSION)
+        return Version(**self._versions.read_json(name)) if name else Version()
 
     def exists(self) -> bool:
         return self.version().number > 0
@@ -120,75 +121,31 @@ class SnapshotTable:
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make the rows the table's whole content, and return them as stored."""
-        hidden, version, count = self._write(rows, self.version(), label, self.partition_by)
-        folders = self._data_folders(hidden, version)
-        version = replace(
-            version, schema=rows.schema.jsonValue(), folders=folders, rows_at_rewrite=count, change_sets={}
-        )
-        self._publish(hidden, version)
+        version, folders, count = self._write(rows, self.version(), label, self.partition_by)
+        schema = rows.schema.jsonValue()
+        version = replace(version, schema=schema, folders=folders, rows_at_rewrite=count, change_sets={})
+        self._publish(version)
         return self._read(version)
 
     def replace_partitions(self, rows: DataFrame, values: Iterable[int]) -> None:
         """Make the rows the content of the given partitions, even if that leaves some empty."""
+        if self.keys or not self.partition_by:
+            raise ValueError(f"{self.folder.path} is not replaced by partition")
         replaced = {f"{self.partition_by}={value}" for value in values}
-        hidden, version, _ = self._write(rows, self.version(), None, self.partition_by)
-        if strays := set(hidden.names(f"{self.partition_by}=")) - replaced:
+        version, folders, _ = self._write(rows, self.version(), None, self.partition_by)
+        if strays := {folder.split("/")[-1] for folder in folders} - replaced:
             raise ValueError(f"rows lie outside the partitions to replace: {sorted(strays)}")
         kept = [folder for folder in version.folders if folder.split("/")[-1] not in replaced]
-        folders = kept + self._data_folders(hidden, version)
-        self._publish(hidden, replace(version, schema=rows.schema.jsonValue(), folders=folders))
-
-    def retired_folders(self) -> list[str]:
-        """Older versions that the current one doesn't need, for an operator to archive or expire."""
-        version = self.version()
-        needed = {version.name, *version.change_sets, *(folder.split("/")[0] for folder in version.folders)}
-        older = (name for name in self.folder.names("version=") if name < version.name)
-        return [f"{self.folder.path}/{name}" for name in older if name not in needed]
-
-    def _read(self, version: Version) -> DataFrame:
-        schema = StructType.fromJson(version.schema)
-        return self._scan(version.folders, schema).select(*schema.names)
-
-    def _scan(self, folders: Iterable[str], schema: StructType) -> DataFrame:
-        reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
-        return reader.parquet(*(f"{self.folder.path}/{folder}" for folder in folders))
-
-    def _write(
-        self, rows: DataFrame, current: Version, label: str | None, partition_by: str | None
-    ) -> tuple[Folder, Version, int]:
-        hidden, totals = _write_hidden(self.folder, rows, partition_by, serial=F.max(self.serial or F.lit(0)))
-        last_serial = max(current.last_serial, totals["serial"] or 0)
-        version = replace(current, number=current.number + 1, last_serial=last_serial, label=label)
-        return hidden, version, totals["rows_written"]
-
-    def _data_folders(self, hidden: Folder, version: Version) -> list[str]:
-        if not self.partition_by:
-            return [version.name]
-        return [f"{version.name}/{partition}" for partition in hidden.names(f"{self.partition_by}=")]
-
-    def _publish(self, hidden: Folder, version: Version) -> None:
-        hidden.write_json(_RECEIPT, asdict(version))
-        hidden.rename_to(self.folder / version.name)
-
-
-class KeyedTable(SnapshotTable):
-    """A table with one row per key that takes inserts, updates and deletes.
-
-    A merge writes only the changed rows, and readers lay them over the stored ones. Every few merges the
-    change sets are combined; the table itself is rewritten only when they reach a quarter of its size.
-    """
-
-    def __init__(
-        self, folder: Folder, keys: Sequence[str], partition_by: str | None = None, serial: str | None = None
-    ):
-        super().__init__(folder, partition_by, serial)
-        self.keys = list(keys)
+        self._publish(replace(version, schema=rows.schema.jsonValue(), folders=kept + folders))
 
     def merge(self, changes: DataFrame, label: str | None = None) -> None:
         """Store one row per key, or remove the key where the optional ``_deleted`` column is true.
 
-        ``label`` is recorded with the new version, for a job to recognise work that it has already done.
+        Only the changes are written, and readers lay them over the stored rows. ``label`` is recorded with
+        the new version, for a job to recognise work that it has already done.
         """
+        if not self.keys:
+            raise ValueError(f"{self.folder.path} has no keys to merge on")
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
         version = self.version()
@@ -200,7 +157,17 @@ class KeyedTable(SnapshotTable):
             version = self.version()
         self._add_change_set(changes, version, label)
 
+    def retired_paths(self) -> list[str]:
+        """What older versions and stopped writes have left behind, for an operator to archive or expire."""
+        version = self.version()
+        needed = {folder.split("/")[0] for folder in (*version.folders, *version.change_sets)}
+        under_way = _numbered(_WRITE, version.number + 1)
+        writes = (name for name in self.folder.names(_WRITE) if name < under_way and name not in needed)
+        files = (name for name in self._versions.names(_VERSION) if name < _numbered(_VERSION, version.number))
+        return [f"{self.folder.path}/{name}" for name in writes] + [f"{self._versions.path}/{name}" for name in files]
+
     def _compact(self, version: Version) -> None:
+        """Combine the change sets into one, or into the table once they reach a quarter of its size."""
         if 4 * sum(version.change_sets.values()) >= version.rows_at_rewrite:
             self.replace(self._read(version), version.label)
         else:
@@ -208,35 +175,43 @@ class KeyedTable(SnapshotTable):
 
     def _add_change_set(self, changes: DataFrame, current: Version, label: str | None) -> None:
         schema = StructType.fromJson(current.schema).toNullable().add(DELETED, "boolean")
-        hidden, version, count = self._write(changes.to(schema), current, label, None)
-        added = {version.name: count} if count else {}
-        self._publish(hidden, replace(version, change_sets={**version.change_sets, **added}))
+        version, (folder,), count = self._write(changes.to(schema), current, label, None)
+        self._publish(replace(version, change_sets=version.change_sets | ({folder: count} if count else {})))
+
+    def _write(
+        self, rows: DataFrame, current: Version, label: str | None, partition_by: str | None
+    ) -> tuple[Version, list[str], int]:
+        """Write rows for the version after ``current``. Returns that version, their folders and their number."""
+        name = f"{_numbered(_WRITE, current.number + 1)}-{uuid4().hex}"
+        if partition_by:
+            rows = rows.hint("rebalance", F.col(partition_by))
+        rows, written = observed(rows, count=F.count("*"), serial=F.max(self.serial or F.lit(0)))
+        rows.write.parquet(f"{self.folder.path}/{name}", partitionBy=partition_by)
+        totals, folders = written.get, [name]
+        if partition_by:
+            folders = [f"{name}/{partition}" for partition in (self.folder / name).names(f"{partition_by}=")]
+        last_serial = max(current.last_serial, totals["serial"] or 0)
+        version = replace(current, number=current.number + 1, keys=self.keys, last_serial=last_serial, label=label)
+        return version, folders, totals["count"]
+
+    def _publish(self, version: Version) -> None:
+        self._versions.publish_json(f"{_numbered(_VERSION, version.number)}.json", asdict(version))
+
+    def _read(self, version: Version) -> DataFrame:
+        schema = StructType.fromJson(version.schema)
+        rows = self._scan(version.folders, schema).select(*schema.names)
+        return with_changes(rows, self._net_changes(version), version.keys) if version.change_sets else rows
 
     def _net_changes(self, version: Version) -> DataFrame:
         changes = self._scan(version.change_sets, StructType.fromJson(version.schema).add(DELETED, "boolean"))
         if len(version.change_sets) > 1:
-            changes = newest_per_key(changes, self.keys, ["version"])
-        return changes.drop("version")
+            changes = newest_per_key(changes, version.keys, ["write"])
+        return changes.drop("write")
 
-    def _read(self, version: Version) -> DataFrame:
-        stored = super()._read(version)
-        if not version.change_sets:
-            return stored
-        changes = self._net_changes(version)
-        upserts = changes.where(~F.col(DELETED)).drop(DELETED)
-        return without_keys(stored, changes, self.keys).unionByName(upserts)
-
-
-def changes_between(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """What to merge into a keyed table to turn its ``old`` rows into the ``new`` ones."""
-    row = F.struct(*old.columns)
-    both = old.select(*keys, row.alias("old")).unionByName(
-        new.select(*keys, row.alias("new")), allowMissingColumns=True
-    )
-    return (
-        both.groupBy(*keys)
-        .agg(F.max("old").alias("old"), F.max("new").alias("new"))
-        .where(~F.col("old").eqNullSafe(F.col("new")))
-        .select(F.coalesce("new", "old").alias("row"), F.isnull("new").alias(DELETED))
-        .select("row.*", DELETED)
-    )
+    def _scan(self, folders: Iterable[str], schema: StructType) -> DataFrame:
+        reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
+        return reader.parquet(*(f"{self.folder.path}/{folder}" for folder in folders))
+
+
+def _numbered(prefix: str, number: int) -> str:
+    return f"{prefix}{number:010d}"

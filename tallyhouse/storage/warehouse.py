@@ -1,7 +1,7 @@
 """The folder layout of one warehouse.
 
     raw/<table>.parquet/   what was loaded, append-only; usable as the data folder of every report
-    analytics/<table>/     dimensions, facts and marts
+    analytics/<table>/     dimensions, facts, marts and published reports
     quarantine/<table>/    rejected input, kept for repair
     state/<table>/         what incremental and streaming jobs remember
     streams/<job>/         progress of the streams
@@ -12,26 +12,26 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.times import CALENDAR, Calendar
+from tallyhouse.functions.times import Calendar
 from tallyhouse.operators.history import History
 from tallyhouse.schemas import Feed
 from tallyhouse.sources.parquet import stream_raw, table_path
 from tallyhouse.storage.folders import Folder
 from tallyhouse.storage.scratch import scratch_folder
-from tallyhouse.storage.tables import AppendTable, KeyedTable, SnapshotTable
+from tallyhouse.storage.tables import AppendTable, Table
 
 
 class Warehouse:
     """The tables under ``root``.
 
     ``earlier_raw`` is a data folder of RAW tables from before this warehouse existed. Their rows count as
-    part of RAW, and are read where they are. Orders outside ``calendar`` stay out of the marts.
+    part of RAW, and are read where they are.
     """
 
-    def __init__(self, spark: SparkSession, root: str, earlier_raw: str | None = None, calendar: Calendar = CALENDAR):
+    def __init__(self, spark: SparkSession, root: str, earlier_raw: str | None = None):
         self.spark = spark
         self.root = Folder(spark, root)
-        self.calendar = calendar
+        self.calendar = Calendar.of(spark)
         self._earlier_raw = earlier_raw
         self._views: set[str] = set()
 
@@ -58,16 +58,18 @@ class Warehouse:
         folders = filter(None, [f"{self.root.path}/raw", self._earlier_raw])
         return reduce(DataFrame.union, (stream_raw(self.spark, folder, feed) for folder in folders))
 
-    def table(self, name: str, partition_by: str | None = None) -> SnapshotTable:
-        return SnapshotTable(self.root / f"analytics/{name}", partition_by)
+    def table(
+        self, name: str, keys: Sequence[str] = (), partition_by: str | None = None, serial: str | None = None
+    ) -> Table:
+        """An analytics table. Its name is enough to read it."""
+        return Table(self.root / f"analytics/{name}", keys, partition_by, serial)
 
-    def keyed_table(
-        self, name: str, keys: Sequence[str], partition_by: str | None = None, serial: str | None = None
-    ) -> KeyedTable:
-        return KeyedTable(self.root / f"analytics/{name}", keys, partition_by, serial)
+    def table_names(self) -> list[str]:
+        """The analytics tables that have been built."""
+        return [name for name in (self.root / "analytics").names() if self.table(name).exists()]
 
-    def dimension(self, history: History) -> KeyedTable:
-        return self.keyed_table(history.name, [history.key], serial=history.key)
+    def dimension(self, history: History) -> Table:
+        return self.table(history.name, [history.key], serial=history.key)
 
     def quarantine(self, name: str, schema: str) -> AppendTable:
         return AppendTable(self.root / f"quarantine/{name}", schema)
@@ -75,12 +77,17 @@ class Warehouse:
     def state_log(self, name: str, schema: str) -> AppendTable:
         return AppendTable(self.root / f"state/{name}", schema)
 
-    def state_table(self, name: str, keys: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.root / f"state/{name}", keys)
+    def state_table(self, name: str, keys: Sequence[str]) -> Table:
+        return Table(self.root / f"state/{name}", keys)
 
     def stream_progress(self, job: str) -> str:
         return f"{self.root.path}/streams/{job}"
 
+    def retired_paths(self) -> list[str]:
+        """The files and folders that no table's current version needs. The library never removes them."""
+        layers = (self.root / layer for layer in ("analytics", "state"))
+        return [path for layer in layers for name in layer.names() for path in Table(layer / name).retired_paths()]
+
     def create_view(self, name: str, rows: DataFrame) -> None:
         """Publish a query over RAW as a view of the session, which ``refresh_views`` keeps current."""
         rows.createOrReplaceTempView(name)

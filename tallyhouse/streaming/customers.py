@@ -1,46 +1,49 @@
 """Keep the customer dimension's history current from changes that may arrive in any order."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.jobs.transform import store_versions
-from tallyhouse.operators.history import VALID_FROM, versions_of, with_missing_keys
-from tallyhouse.operators.joins import lookup, narrowed_to
+from tallyhouse.operators.changes import changes_between
+from tallyhouse.operators.history import versions_of, with_missing_keys, with_stored_keys
+from tallyhouse.operators.joins import narrowed_to
 from tallyhouse.plans.dimensions import CUSTOMER_HISTORY
 from tallyhouse.plans.staging import clean_customers
 from tallyhouse.schemas import CUSTOMERS, LOADED_AT
 from tallyhouse.sources.parquet import stream_raw
 from tallyhouse.storage.scratch import checkpoint
-from tallyhouse.storage.tables import changes_between
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.streaming.runner import start_stream
 
+# The stream has a table of its own, so that it can run while ``dim_customers`` is being rebuilt.
+LIVE_CUSTOMERS = replace(CUSTOMER_HISTORY, name="live_dim_customers")
+
 
-def start_customer_history(
-    raw_customers: DataFrame, warehouse: Warehouse, every: str | None = None
-) -> StreamingQuery:
-    """Rework the history of each batch's customers, and merge the difference into ``dim_customers``.
+def start_customer_history(raw_customers: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    """Rework the history of each batch's customers, and merge the difference into ``live_dim_customers``.
 
     A late row can turn a reload that looked unchanged into a real change, so the versions alone are not
     enough to go on: every cleaned row is kept in a log. Versions that survive keep their keys.
     """
-    history, table = CUSTOMER_HISTORY, warehouse.dimension(CUSTOMER_HISTORY)
-    identity = [history.id, VALID_FROM]
+    history, table = LIVE_CUSTOMERS, warehouse.dimension(LIVE_CUSTOMERS)
     observations = clean_customers(raw_customers).select(history.id, LOADED_AT, *history.tracked)
-    seen = warehouse.state_log("customer_observations", observations.schema.toNullable().toDDL())
+    log = warehouse.state_log("customer_observations", observations.schema.toNullable().toDDL())
+
+    def versions(rows: DataFrame) -> DataFrame:
+        return versions_of(rows, history.id, LOADED_AT, history.tracked)
 
-    def write(arrived: DataFrame, batch: str) -> None:
-        count = seen.append(arrived, batch)["rows_written"]
-        touched = narrowed_to(seen.read(), arrived, [history.id], count)
-        versions = versions_of(touched, history.id, LOADED_AT, history.tracked)
+    def write(rows: DataFrame, batch: str) -> None:
+        log.append(rows, batch)
         if not table.exists():
-            store_versions(warehouse, history, versions)
+            store_versions(warehouse, history, versions(log.read()))
             return
-        stored = checkpoint(narrowed_to(table.read(), arrived, [history.id], count))
-        versions = lookup(versions, stored.select(*identity, history.key), identity)
-        versions = with_missing_keys(versions, history, table.version().last_serial)
-        table.merge(changes_between(stored, versions, table.keys))
+        arrived = log.read_loads(batch)
+        stored = checkpoint(narrowed_to(table.read(), arrived, [history.id]))
+        reworked = versions(checkpoint(narrowed_to(log.read(), arrived, [history.id])))
+        keyed = with_missing_keys(with_stored_keys(reworked, stored, history), history, table.version().last_serial)
+        table.merge(changes_between(stored, keyed, table.keys))
 
     return start_stream(observations, warehouse, "customer_history", write, every)
 
@@ -49,4 +52,4 @@ def stream_scd2_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the customer dimension from the stream of customer rows, by load time and not by arrival."""
     warehouse = Warehouse.temporary(spark)
     start_customer_history(stream_raw(spark, data_dir, CUSTOMERS), warehouse).awaitTermination()
-    return warehouse.dimension(CUSTOMER_HISTORY).read()
+    return warehouse.dimension(LIVE_CUSTOMERS).read()

@@ -1,40 +1,61 @@
 """Stream state that is looked up by event time, kept as Parquet.
 
 Without a watermark, Spark's state store would hold every event for ever, on the executors. But a batch only
-ever needs the stored rows from around its own times. A log sorted by day lets Parquet's statistics skip all
-others, so a batch costs what its days hold and not what the whole history does.
+ever needs the stored rows from around its own times. The log notes the days of each batch and sorts its rows
+by day, so that a later batch reads what its own days hold and not the whole history.
 """
 
-from datetime import date, timedelta
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import day_of
-from tallyhouse.storage.scratch import checkpoint_with
+from tallyhouse.operators.joins import narrowed_to
+from tallyhouse.storage.scratch import observed
 from tallyhouse.storage.warehouse import Warehouse
 
 
+@dataclass(frozen=True)
+class LoggedBatch:
+    """A batch's ``rows``, and the ``earlier`` rows that may have one of their keys on one of the ``days``."""
+
+    rows: DataFrame
+    earlier: DataFrame
+    days: set[int]
+
+    def is_near(self, time: str) -> Column:
+        """Whether a time lies on a day of the batch or next to one."""
+        return _is_among(_day_number(time), self.days)
+
+
 class DayLog:
-    """An append-only log of rows with the given schema, filed under the day of their column ``time``."""
+    """An append-only log of rows with the given schema, found again by their ``keys`` and the day of ``time``."""
+
+    def __init__(self, warehouse: Warehouse, name: str, schema: str, keys: Sequence[str], time: str):
+        self._table = warehouse.state_log(name, f"{schema}, day int")
+        self._keys, self._time = keys, time
+        self._days_by_batch = {batch: self._table.receipt(batch)["days"] for batch in self._table.load_ids()}
+
+    def record(self, rows: DataFrame, batch: str) -> LoggedBatch:
+        """Add a batch's rows. A batch that comes again after a stop adds nothing and gets the same answer."""
+        by_day = rows.withColumn("day", F.expr(_day_number(self._time))).sortWithinPartitions("day")
+        by_day, notes = observed(by_day, days=F.collect_set("day"))
+        self._days_by_batch[batch] = self._table.append(by_day, batch, notes)["days"]
 
-    def __init__(self, warehouse: Warehouse, name: str, schema: str, time: str):
-        self._table = warehouse.state_log(name, f"{schema}, day date")
-        self._time = time
+        rows = self._table.read_loads(batch).drop("day")
+        near = {day + shift for day in self._days_by_batch[batch] for shift in (-1, 0, 1)}
+        others = [other for other, days in self._days_by_batch.items() if other != batch and near.intersection(days)]
+        if not others:
+            return LoggedBatch(rows, rows.limit(0), near)
+        earlier = self._table.read_loads(*others).where(_is_among("day", near)).drop("day")
+        return LoggedBatch(rows, narrowed_to(earlier, rows, self._keys), near)
 
-    def append(self, rows: DataFrame, batch: str) -> None:
-        """Add a batch's rows; a batch that is there already is left alone."""
-        self._table.append(rows.withColumn("day", day_of(self._time)).sortWithinPartitions("day"), batch)
 
-    def around(self, days: list[date]) -> DataFrame:
-        """The logged rows of those days and of the days next to them."""
-        wanted = {day + timedelta(days=shift) for day in days for shift in (-1, 0, 1)}
-        # One parsed expression; ``isin`` would make a call into the JVM for every day.
-        listed = ", ".join(f"date'{day}'" for day in sorted(wanted)) or "null"
-        return self._table.read().where(f"day in ({listed})").drop("day")
+def _day_number(time: str) -> str:
+    return f"unix_date(date({time}))"
 
 
-def pin_batch(rows: DataFrame, time: str) -> tuple[DataFrame, int, list[date]]:
-    """Checkpoint a batch, and find its number of rows and the days that its times fall on."""
-    rows, totals = checkpoint_with(rows, count=F.count("*"), days=F.collect_set(day_of(time)))
-    return rows, totals["count"], totals["days"]
+def _is_among(day: str, days: set[int]) -> Column:
+    # One parsed expression; ``isin`` would make a call into the JVM for every day.
+    return F.expr(f"{day} IN ({', '.join(map(str, sorted(days))) or 'NULL'})")

@@ -11,7 +11,7 @@ from tallyhouse.plans.marts import MART_ORDER
 from tallyhouse.plans.staging import ORDER_RANKING, clean_orders
 from tallyhouse.schemas import ORDERS
 from tallyhouse.sources.parquet import stream_raw
-from tallyhouse.storage.scratch import checkpoint_and_count
+from tallyhouse.storage.scratch import checkpoint
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.streaming.runner import start_stream
 
@@ -40,8 +40,8 @@ def start_order_stream(
     """
 
     def write(orders: DataFrame, _: str) -> None:
-        orders, count = checkpoint_and_count(orders)
-        write_orders(warehouse, orders, count)
+        orders = checkpoint(orders)
+        write_orders(warehouse, orders)
         if refresh_mart:
             months = orders.select(F.explode("months").alias("month")).agg(F.collect_set("month")).first()[0]
             refresh_months(warehouse, months)

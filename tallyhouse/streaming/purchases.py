@@ -1,168 +1,65 @@
-"""Live views of the site: traffic in sliding windows, visits, and purchases that never became an order."""
+"""Match purchase events with orders across two streams, to reveal checkouts that never became an order."""
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.operators.joins import narrowed_to, without_keys
-from tallyhouse.operators.spans import END, PERIOD, START, join_nearby, spans_of, with_run_numbers
-from tallyhouse.operators.windows import distinct_per_window
-from tallyhouse.plans.staging import clean_events
-from tallyhouse.reports.journeys import VISIT_GAP
+from tallyhouse.operators.joins import without_keys
+from tallyhouse.operators.spans import END, PERIOD, START, join_nearby, spans_of
+from tallyhouse.plans.staging import clean_events, is_purchase
 from tallyhouse.schemas import EVENTS, NO_PRODUCT, ORDERS
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.parquet import stream_raw
-from tallyhouse.storage.scratch import checkpoint, checkpoint_and_count
-from tallyhouse.storage.tables import AppendTable, KeyedTable, changes_between
+from tallyhouse.storage.tables import AppendTable, Table
 from tallyhouse.storage.warehouse import Warehouse
-from tallyhouse.streaming.day_log import DayLog, pin_batch
+from tallyhouse.streaming.day_log import DayLog
 from tallyhouse.streaming.runner import start_stream
 
-WINDOW_LENGTH, WINDOW_SLIDE = timedelta(hours=1), timedelta(minutes=15)
 MATCH_DISTANCE = timedelta(minutes=10)
 
-
-def traffic_table(warehouse: Warehouse) -> KeyedTable:
-    return warehouse.keyed_table("live_traffic", ["window_start", "device"])
-
-
-def visits_table(warehouse: Warehouse) -> KeyedTable:
-    return warehouse.keyed_table("live_visits", ["customer_id", "visit_start"])
-
-
-def start_traffic_windows(raw_events: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Count distinct events and purchases per device in sliding windows of event time.
-
-    A batch adds to a window only those events that no earlier copy has put there. As with visits, the table
-    records the batch that it last took, and the events enter the log of seen ones after that.
-    """
-    schema = "event_id string, device string, event_ts timestamp_ntz, is_purchase boolean"
-    seen, table = DayLog(warehouse, "event_sightings", schema, "event_ts"), traffic_table(warehouse)
-    was_seen, is_purchase = F.col("was_seen"), F.col("is_purchase")
-
-    def write(events: DataFrame, batch: str) -> None:
-        arrived, count, days = pin_batch(events, "event_ts")
-        if table.version().label != batch:
-            earlier = narrowed_to(seen.around(days), arrived, ["event_id"], count).withColumn("was_seen", F.lit(True))
-            counts = distinct_per_window(
-                arrived.unionByName(earlier, allowMissingColumns=True),
-                ["device"],
-                "event_id",
-                "event_ts",
-                WINDOW_LENGTH,
-                WINDOW_SLIDE,
-                events=F.lit(True),
-                purchases=is_purchase,
-                seen_events=was_seen,
-                seen_purchases=was_seen & is_purchase,
-            ).select(
-                "window_start",
-                (F.col("window_start") + F.lit(WINDOW_LENGTH)).alias("window_end"),
-                "device",
-                (F.col("events") - F.col("seen_events")).alias("event_count"),
-                (F.col("purchases") - F.col("seen_purchases")).alias("purchases"),
-            )
-            if table.exists():
-                counts, windows = checkpoint_and_count(counts)
-                stored = narrowed_to(table.read(), counts, table.keys, windows)
-                totals = (F.sum(name).alias(name) for name in ("event_count", "purchases"))
-                counts = counts.unionByName(stored).groupBy("window_start", "window_end", "device").agg(*totals)
-            table.merge(counts, batch)
-        seen.append(arrived, batch)
-
-    events = clean_events(raw_events).select("event_id", "device", "event_ts", _is_purchase().alias("is_purchase"))
-    return start_stream(events.where(F.isnotnull("event_ts")), warehouse, "live_traffic", write, every)
-
-
-def start_visits(raw_events: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Grow each customer's visits from the events not seen before; a late event can join two visits.
-
-    Event counts are added up, so the table records the batch that it last took. The events enter the log of
-    seen ones only after that, and a batch repeated after a stop just finishes what it had left.
-    """
-    identity = ["event_id", "customer_id", "event_ts"]
-    schema = "event_id string, customer_id string, event_ts timestamp_ntz"
-    seen, table = DayLog(warehouse, "visit_events", schema, "event_ts"), visits_table(warehouse)
-
-    def write(events: DataFrame, batch: str) -> None:
-        fresh, count, days = pin_batch(events.distinct(), "event_ts")
-        if table.exists():
-            fresh = checkpoint(without_keys(fresh, narrowed_to(seen.around(days), fresh, identity, count), identity))
-        pieces = spans_of(fresh, ["customer_id"], "event_ts", VISIT_GAP, F.count("*").alias("event_count"))
-        if not table.exists():
-            table.merge(_joined_up(pieces), batch)
-        elif table.version().label != batch:
-            stored = checkpoint(narrowed_to(table.read(), fresh, ["customer_id"], count))
-            earlier = stored.withColumnsRenamed({"visit_start": START, "visit_end": END})
-            visits = _joined_up(pieces.drop(PERIOD).unionByName(earlier))
-            table.merge(changes_between(stored, visits, table.keys), batch)
-        seen.append(fresh, batch)
-
-    events = raw_events.select(*identity).dropna(subset=["customer_id", "event_ts"])
-    return start_stream(events, warehouse, "live_visits", write, every)
+_KEYS = ["customer_id", "product_id"]
 
 
 def start_purchase_matching(
     raw_events: DataFrame, raw_orders: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Match purchase events with orders of the same customer and product that are close in time.
+    """Store each purchase with the orders of the same customer and product that are close to it in time.
 
     Both streams go into one log, and each side's new rows meet all of the other's, so either may come first.
     """
-    keys = ["customer_id", "product_id"]
     times = ", ".join(f"{name} timestamp_ntz" for name in (PERIOD, START, END))
     schema = f"event_id string, order_id string, customer_id string, product_id string, {times}"
-    checkouts = DayLog(warehouse, "checkouts", schema, PERIOD)
+    log = DayLog(warehouse, "checkouts", schema, _KEYS, PERIOD)
 
-    def matches(purchases: DataFrame, orders: DataFrame) -> DataFrame:
-        purchases = purchases.where(F.isnotnull("event_id")).drop("order_id")
-        orders = orders.where(F.isnotnull("order_id")).drop("event_id")
-        return join_nearby(purchases, orders, keys, MATCH_DISTANCE).select("event_id", "order_id")
+    def store_matches(rows: DataFrame, batch: str) -> None:
+        matchable = rows.dropna(subset=_KEYS).where(F.col("product_id") != NO_PRODUCT)
+        spans = log.record(spans_of(matchable, ["event_id", "order_id", *_KEYS], "time", MATCH_DISTANCE), batch)
+        of_new_purchases = _matches(spans.rows, spans.rows.unionByName(spans.earlier))
+        _matches_table(warehouse).merge(of_new_purchases.unionByName(_matches(spans.earlier, spans.rows)).distinct())
 
     def write(rows: DataFrame, batch: str) -> None:
-        matchable = rows.dropna(subset=keys).where(F.col("product_id") != NO_PRODUCT)
-        spans = spans_of(matchable, ["event_id", "order_id", *keys], "time", MATCH_DISTANCE)
-        arrived, count, days = pin_batch(spans, PERIOD)
-        earlier = narrowed_to(checkouts.around(days), arrived, keys, count)
-        found = matches(arrived, arrived.unionByName(earlier)).unionByName(matches(earlier, arrived))
         side_by_side(
             warehouse.spark,
-            lambda: _matches_table(warehouse).merge(found.distinct()),
-            lambda: _purchases_log(warehouse).append(rows.select("event_id").dropna().distinct(), batch),
-            lambda: checkouts.append(arrived, batch),
+            lambda: store_matches(rows, batch),
+            lambda: _purchases_log(warehouse).append(rows.select("event_id").dropna(), batch),
         )
 
-    purchases = clean_events(raw_events).where(_is_purchase())
-    both = purchases.select("event_id", *keys, F.col("event_ts").alias("time")).unionByName(
-        raw_orders.select("order_id", *keys, F.col("order_date").alias("time")), allowMissingColumns=True
+    purchases = clean_events(raw_events).where(is_purchase())
+    both = purchases.select("event_id", *_KEYS, F.col("event_ts").alias("time")).unionByName(
+        raw_orders.select("order_id", *_KEYS, F.col("order_date").alias("time")), allowMissingColumns=True
     )
     return start_stream(both, warehouse, "purchase_matching", write, every)
 
 
 def purchase_matches(warehouse: Warehouse) -> DataFrame:
     """Each match so far, and one row without an order for each purchase that has none yet."""
-    found = _matches_table(warehouse).read()
-    purchases = _purchases_log(warehouse).read().distinct()
+    found, purchases = _matches_table(warehouse).read(), _purchases_log(warehouse).read().distinct()
     unmatched = without_keys(purchases, found.select("event_id").distinct(), ["event_id"])
     return found.unionByName(unmatched, allowMissingColumns=True).withColumn("matched", F.isnotnull("order_id"))
 
 
-def stream_traffic_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monitor events and purchases per device in one-hour windows that start every 15 minutes."""
-    warehouse = Warehouse.temporary(spark)
-    start_traffic_windows(stream_raw(spark, data_dir, EVENTS), warehouse).awaitTermination()
-    return traffic_table(warehouse).read()
-
-
-def stream_web_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build customer visits from the event stream, joining visits when a late event bridges them."""
-    warehouse = Warehouse.temporary(spark)
-    start_visits(stream_raw(spark, data_dir, EVENTS), warehouse).awaitTermination()
-    return visits_table(warehouse).read()
-
-
 def stream_purchase_order_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the streams of purchase events and orders, to reveal checkouts that never became an order."""
     warehouse = Warehouse.temporary(spark)
@@ -171,26 +68,15 @@ def stream_purchase_order_match(spark: SparkSession, data_dir: str) -> DataFrame
     return purchase_matches(warehouse)
 
 
-def _joined_up(pieces: DataFrame) -> DataFrame:
-    return (
-        with_run_numbers(pieces, ["customer_id"], VISIT_GAP, "visit_no")
-        .groupBy("customer_id", "visit_no")
-        .agg(
-            F.min(START).alias("visit_start"),
-            F.max(END).alias("visit_end"),
-            F.sum("event_count").alias("event_count"),
-        )
-        .drop("visit_no")
-    )
+def _matches(purchases: DataFrame, orders: DataFrame) -> DataFrame:
+    purchases = purchases.where(F.isnotnull("event_id")).drop("order_id")
+    orders = orders.where(F.isnotnull("order_id")).drop("event_id")
+    return join_nearby(orders, purchases, _KEYS, MATCH_DISTANCE).select("event_id", "order_id")
 
 
-def _matches_table(warehouse: Warehouse) -> KeyedTable:
-    return warehouse.keyed_table("purchase_matches", ["event_id", "order_id"])
+def _matches_table(warehouse: Warehouse) -> Table:
+    return warehouse.table("purchase_matches", ["event_id", "order_id"])
 
 
 def _purchases_log(warehouse: Warehouse) -> AppendTable:
     return warehouse.state_log("purchases", "event_id string")
-
-
-def _is_purchase() -> Column:
-    return F.col("event_type") == "purchase"

@@ -1,13 +1,14 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.history import JOINED_VERSIONS_SETTING
 from tallyhouse.operators.ordered import HOT_ROWS_SETTING
 from tallyhouse.session import build_session, session_settings
+from tests.plans import assert_scalable
 from tests.shop import awkward_shop, write_tables
 
 
@@ -18,6 +19,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            # Tests run thousands of tiny jobs, which the JVM's optimising compiler only slows down.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -28,6 +31,23 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     return session
 
 
+@pytest.fixture(autouse=True)
+def only_scalable_plans(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> None:
+    """Screen the plan of everything that a test has written, checkpointed or fetched for comparison."""
+
+    def screened(action: Callable) -> Callable:
+        def run(rows: DataFrame) -> object:
+            assert_scalable(rows)
+            return action(rows)
+
+        return run
+
+    frames = type(spark.range(0))
+    monkeypatch.setattr(frames, "write", property(screened(frames.write.fget)))
+    for name in ("checkpoint", "toArrow"):
+        monkeypatch.setattr(frames, name, screened(getattr(frames, name)))
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

@@ -8,13 +8,12 @@ import pytest
 
 from tallyhouse.jobs.incremental import live_fact, live_mart
 from tallyhouse.jobs.transform import publish_staging
-from tallyhouse.plans.dimensions import CUSTOMER_HISTORY
 from tallyhouse.plans.facts import MONTH_KEY
 from tallyhouse.schemas import CUSTOMERS, EVENTS, ORDERS, PRODUCTS, Feed
 from tallyhouse.sources.landing import LandingFiles, LandingTables
 from tallyhouse.sources.parquet import stream_raw
 from tallyhouse.storage.warehouse import Warehouse
-from tallyhouse.streaming.customers import start_customer_history, stream_scd2_customers
+from tallyhouse.streaming.customers import LIVE_CUSTOMERS, start_customer_history, stream_scd2_customers
 from tallyhouse.streaming.ingest import (
     delivered_events,
     quarantine_orders,
@@ -26,17 +25,9 @@ from tallyhouse.streaming.ingest import (
     stream_orders_to_staging,
 )
 from tallyhouse.streaming.orders import start_order_stream, stream_fact_orders, stream_revenue_kpis
-from tallyhouse.streaming.web import (
-    purchase_matches,
-    start_purchase_matching,
-    start_traffic_windows,
-    start_visits,
-    stream_purchase_order_match,
-    stream_traffic_windows,
-    stream_web_visits,
-    traffic_table,
-    visits_table,
-)
+from tallyhouse.streaming.purchases import purchase_matches, start_purchase_matching, stream_purchase_order_match
+from tallyhouse.streaming.traffic import start_traffic_windows, stream_traffic_windows, traffic_table
+from tallyhouse.streaming.visits import start_visits, stream_web_visits, visits_table
 from tests.comparing import assert_as_stated, assert_distinct_keys, assert_same_rows, rows_of, without
 from tests.plain_loading import batch_loaded, streamed_orders
 from tests.shop import (
@@ -70,7 +61,7 @@ LIVE_TABLES = [
         stream_scd2_customers,
         start_customer_history,
         [CUSTOMERS],
-        lambda w: w.dimension(CUSTOMER_HISTORY).read(),
+        lambda w: w.dimension(LIVE_CUSTOMERS).read(),
         "scd2_customers",
         2,
     ),
@@ -132,7 +123,7 @@ def test_a_late_row_splits_a_version_and_the_surviving_one_keeps_its_key(spark,
     def deliver(*rows: dict) -> list:
         add_file(tmp_path, "raw_customers", rows)
         start_customer_history(stream_raw(spark, str(tmp_path), CUSTOMERS), warehouse).awaitTermination()
-        dimension = warehouse.dimension(CUSTOMER_HISTORY).read()
+        dimension = warehouse.dimension(LIVE_CUSTOMERS).read()
         assert_distinct_keys(dimension, "customer_key")
         return dimension.orderBy("_valid_from").collect()
 
@@ -150,6 +141,14 @@ def test_a_late_event_joins_two_visits_within_one_run(spark, tmp_path):
     assert visits_table(warehouse).read().collect() == [("C1", NOON, later(minutes=60), 3)]
 
 
+def test_an_event_extends_a_visit_that_began_days_earlier(spark, tmp_path):
+    add_file(tmp_path, "raw_web_events", [event(f"E{n}", event_ts=later(minutes=-30 * n)) for n in range(1, 200)])
+    add_file(tmp_path, "raw_web_events", [event("last")])
+    warehouse = Warehouse.temporary(spark)
+    start_visits(stream_raw(spark, str(tmp_path), EVENTS, files_per_batch=1), warehouse).awaitTermination()
+    assert visits_table(warehouse).read().collect() == [("C1", later(minutes=-30 * 199), NOON, 200)]
+
+
 def test_each_order_line_is_either_loaded_or_quarantined(spark, data_dir):
     accepted, rejected = streamed_orders(data_dir)
     loaded = rows_of(stream_ingest_orders(spark, data_dir))

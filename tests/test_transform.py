@@ -5,7 +5,7 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import Calendar
+from tallyhouse.functions.times import CALENDAR_SETTING, Calendar
 from tallyhouse.jobs.transform import (
     analytics_tables,
     build_dimensions,
@@ -24,6 +24,7 @@ from tallyhouse.plans.facts import FACT_COLUMNS, order_facts
 from tallyhouse.plans.staging import stage_customers, stage_orders, stg_orders
 from tallyhouse.quality.suite import DataQualityError
 from tallyhouse.schemas import CUSTOMERS, ORDERS
+from tallyhouse.session import session_settings
 from tallyhouse.storage.warehouse import Warehouse
 from tests.comparing import assert_as_stated, assert_distinct_keys, assert_same_rows, rows_of, stated_rows
 from tests.shop import NOON, add_file, customer, frame, later, order, product, write_tables
@@ -71,7 +72,7 @@ def test_the_date_dimension_agrees_with_python(spark):
         }
         for day in days
     ]
-    assert_same_rows(date_dimension(spark), expected)
+    assert_same_rows(date_dimension(spark, Calendar.of(spark)), expected)
 
 
 @pytest.mark.parametrize(("build", "key"), [(scd2_customers, "customer_key"), (scd2_products, "product_key")])
@@ -106,11 +107,12 @@ def test_cost_basis_and_region_matching_are_options(spark, tmp_path):
     assert (other.gross_margin, other.geography_key) == (5.0, None)
 
 
-def test_the_mart_is_ordered_and_covers_the_warehouses_calendar(spark, tmp_path):
+def test_the_mart_is_ordered_and_covers_the_sessions_calendar(spark, tmp_path):
     times = [datetime(2021, 2, 1), datetime(2020, 12, 31), datetime(2021, 1, 5), datetime(2024, 1, 1)]
     data_dir = write_tables(tmp_path / "data", raw_orders=[order(str(time), order_date=time) for time in times])
-    warehouse = Warehouse(spark, str(tmp_path / "house"), data_dir, Calendar(date(2020, 1, 1), date(2021, 12, 31)))
-    assert [(row.year, row.month) for row in build_mart_alone(warehouse).collect()] == [(2020, 12), (2021, 1), (2021, 2)]
+    with session_settings(spark, {CALENDAR_SETTING: "2020-01-01/2021-12-31"}):
+        mart = build_mart_alone(Warehouse(spark, str(tmp_path / "house"), data_dir))
+    assert [(row.year, row.month) for row in mart.collect()] == [(2020, 12), (2021, 1), (2021, 2)]
 
 
 def test_two_current_versions_stop_the_fact_from_being_built(spark, tmp_path):
