@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.learning import buyers, clusters, demand, recommendations, returns
 from tallyhouse.plans import facts, staging
-from tallyhouse.quality import attributes, orders, raw_tables
+from tallyhouse.quality import attributes, deliveries, orders, raw_tables
 from tallyhouse.reports import (
     browsing,
     changes,
@@ -31,6 +31,8 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         revenue.revenue_growth_by_region,
         revenue.kpi_cube,
         revenue.sales_by_local_hour,
+        revenue.payment_method_mix,
+        daily.sales_calendar,
         daily.daily_revenue_trend,
         daily.daily_order_anomalies,
         changes.revenue_change_drivers,
@@ -43,6 +45,7 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         products.supplier_return_rates,
         segments.kpis_by_segment,
         segments.churn_risk_by_segment,
+        segments.revenue_by_buyer_stage,
         segments.segment_transitions,
         customers.customer_rfm,
         customers.cohort_retention,
@@ -66,11 +69,13 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         raw_tables.dq_column_profile,
         raw_tables.load_audit,
         orders.dq_orphan_keys,
+        orders.late_arriving_dimensions,
         orders.dq_revenue_identity,
         orders.revenue_reconciliation,
         attributes.dq_price_tier,
         attributes.dq_invalid_emails,
-        attributes.event_schema_drift,
+        deliveries.event_schema_drift,
+        deliveries.landing_field_faults,
         buyers.churn_prediction,
         buyers.customer_value_forecast,
         returns.return_prediction,

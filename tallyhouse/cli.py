@@ -57,7 +57,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _load(spark: SparkSession, options: Namespace) -> None:
     """Append the landed feeds to RAW."""
     feeds = [feed for feed in FEEDS if not options.feeds or feed.name in options.feeds]
-    _show(run_batch_load(_landing(spark, options), _warehouse(spark, options), options.load_id, feeds))
+    landing, warehouse = _landing(spark, options), _warehouse(spark, options)
+    _show(run_batch_load(landing, warehouse, options.load_id, feeds, options.new_files))
 
 
 def _transform(spark: SparkSession, options: Namespace) -> int:
@@ -70,7 +71,7 @@ def _transform(spark: SparkSession, options: Namespace) -> int:
 def _run(spark: SparkSession, options: Namespace) -> int:
     """Load the landed feeds, then rebuild and test the warehouse."""
     warehouse = _warehouse(spark, options)
-    _show(run_end_to_end(_landing(spark, options), warehouse, options.load_id))
+    _show(run_end_to_end(_landing(spark, options), warehouse, options.load_id, options.new_files))
     return _show_failed_tests(warehouse, options)
 
 
@@ -148,6 +149,7 @@ def _parser() -> argparse.ArgumentParser:
     landing.add_argument("--archived", action="store_true", help="the landing folder holds landing_* tables")
     landing.add_argument("--event-arrays", action="store_true", help="event files hold JSON arrays")
     loading.add_argument("--load-id", help="name of the load; repeat it to resume the load after a stop")
+    loading.add_argument("--new-files", action="store_true", help="skip the files up to the last one that RAW has")
     testing.add_argument("--strict", action="store_true", help="exit with status 1 if a test fails")
     polling.add_argument("--every", help="keep polling at this interval, such as '1 minute'")
     reading.add_argument("--data", required=True, help="folder of RAW tables, such as <warehouse>/raw")

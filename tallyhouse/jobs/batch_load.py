@@ -51,15 +51,17 @@ def last_delivered(text: DataFrame, feed: Feed) -> tuple[DataFrame, Observation]
     return groups.where(F.isnotnull(feed.key)).select(feed.key, "last.*"), counts
 
 
-def load_feed(landing: Landing, warehouse: Warehouse, feed: Feed, load_id: str, started: datetime) -> LoadAccount:
+def load_feed(
+    landing: Landing, warehouse: Warehouse, feed: Feed, load_id: str, started: datetime, new_files_only: bool = False
+) -> LoadAccount:
     """Append one feed's deliveries to its RAW table, unless the load ``load_id`` already has."""
     table = warehouse.raw(feed)
-    rows_after, newest_stamp = table.read().agg(F.count("*"), F.max(LOADED_AT)).first()
+    rows_after, newest_stamp, last_file = table.read().agg(F.count("*"), F.max(LOADED_AT), F.max("file_name")).first()
     receipt = table.receipt(load_id)
     if receipt is None:
         # Staging trusts the greatest stamp, so a new load must beat stored ones even if a clock was wrong.
         stamp = max(started, newest_stamp + timedelta(microseconds=1)) if newest_stamp else started
-        records, counts = last_delivered(landing.read(feed), feed)
+        records, counts = last_delivered(landing.read(feed, last_file if new_files_only else None), feed)
         receipt = table.append(records.withColumn(LOADED_AT, instant(stamp)), load_id, counts)
         rows_after += receipt["rows_written"]
     read, invalid, loaded = receipt["records_read"], receipt["records_invalid"], receipt["rows_written"]
@@ -68,15 +70,20 @@ def load_feed(landing: Landing, warehouse: Warehouse, feed: Feed, load_id: str,
 
 
 def run_batch_load(
-    landing: Landing, warehouse: Warehouse, load_id: str | None = None, feeds: Sequence[Feed] = FEEDS
+    landing: Landing,
+    warehouse: Warehouse,
+    load_id: str | None = None,
+    feeds: Sequence[Feed] = FEEDS,
+    new_files_only: bool = False,
 ) -> DataFrame:
     """Load the feeds side by side, and return their accounts once all have succeeded.
 
     To resume a stopped load, pass its ``load_id`` again: feeds that it finished are skipped. Under a new id
-    they are appended once more, which staging absorbs.
+    they are appended once more, which staging absorbs. For a landing folder that keeps its old files, use
+    ``new_files_only``: it skips those up to the last one from which RAW holds a row.
     """
     load_id, started = load_id or uuid4().hex, utc_now()
-    loads = (partial(load_feed, landing, warehouse, feed, load_id, started) for feed in feeds)
+    loads = (partial(load_feed, landing, warehouse, feed, load_id, started, new_files_only) for feed in feeds)
     accounts = side_by_side(warehouse.spark, *loads)
     warehouse.refresh_views()
     log.info("load %s is complete", load_id)

@@ -139,9 +139,11 @@ def run_transform(warehouse: Warehouse, select: str = "all") -> None:
         run_tests(warehouse)
 
 
-def run_end_to_end(landing: Landing, warehouse: Warehouse, load_id: str | None = None) -> DataFrame:
+def run_end_to_end(
+    landing: Landing, warehouse: Warehouse, load_id: str | None = None, new_files_only: bool = False
+) -> DataFrame:
     """Load the landed feeds, rebuild and test the warehouse, and return the stored mart."""
-    run_batch_load(landing, warehouse, load_id)
+    run_batch_load(landing, warehouse, load_id, new_files_only=new_files_only)
     run_transform(warehouse)
     return warehouse.table("mart_revenue_kpis").read().orderBy(*MART_ORDER)
 

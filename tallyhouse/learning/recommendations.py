@@ -1,8 +1,12 @@
 """Suggest products by item-to-item collaborative filtering (Linden, Smith and York, 2003).
 
-Products are related if customers buy them at about the same stage of their history. A customer's score for
-a product adds up its relations to what they bought. The work grows with the purchases, where scoring every
-product for every customer would grow with customers × products.
+The model gives each product its nearest neighbours: those that customers most often buy at the same stage of
+their history. A customer's score for a product is its popularity, plus its closeness to each of their
+purchases whose neighbour it is.
+
+Every product has a score for every customer, but not all of them need computing. One that is neither a
+neighbour of a purchase nor among the most popular that the customer lacks is beaten by all of the latter. So
+the best ten are found exactly, with work that grows with the purchases and not with customers × products.
 """
 
 from datetime import date
@@ -17,33 +21,41 @@ from tallyhouse.operators.newest import top_per_key
 from tallyhouse.operators.ordered import OrderedRows, running_sum
 from tallyhouse.operators.ranking import with_dense_keys
 from tallyhouse.plans.sales import read_sales
-from tallyhouse.storage.scratch import checkpoint_and_count
+from tallyhouse.storage.scratch import checkpoint_and_count, scratch_table
 
 SUGGESTIONS = 10
 
-_PURCHASES_PER_STAGE = 24
-_RELATED_PRODUCTS = 20
-_PRIOR_BUYERS = 3
-_POPULARITY_WEIGHT = 0.5
+PURCHASES_PER_STAGE = 24
+NEIGHBOURS = 10
+
+# Closeness is the share of a product's buyers who took the neighbour, as if this many more had not.
+PRIOR_BUYERS = 3
+
+# Popularity is this much of a product's share of all purchases.
+POPULARITY_WEIGHT = 0.5
+
+# Closeness is summed in whole units this small, so that equal scores don't depend on the order of the rows.
+_UNITS = 2**32
 
 
 def suggestions(sales: DataFrame, limit: int = SUGGESTIONS) -> DataFrame:
     """For each buyer, the ``limit`` best sold products that they haven't bought, or all if there are fewer."""
     firsts = sales.groupBy("customer_id", F.col("product_id").alias("item")).agg(F.min("order_ts").alias("time"))
     histories = OrderedRows.of(firsts, ["customer_id"], ["time", "item"])
-    purchases, count = checkpoint_and_count(histories.add(nth=running_sum(F.lit(1))).rows)
+    purchases, count = checkpoint_and_count(histories.add(nth=running_sum(F.lit(1))).rows.drop("time"))
     buyers = purchases.groupBy("item").agg(F.count("*").alias("buyers"), (-F.count("*")).alias("descending"))
-    charts = with_dense_keys(buyers, ["descending", "item"], "place")
-    popularity = F.col("buyers") * _POPULARITY_WEIGHT / max(count, 1)
+    charts = scratch_table(with_dense_keys(buyers, ["descending", "item"], "place").drop("descending"))
     evidence = (
-        _related(purchases, charts)
-        .unionByName(_popular(purchases, charts.select("place", "item", popularity.alias("score")), limit))
-        .unionByName(purchases.select("customer_id", "item", "nth"), allowMissingColumns=True)
+        _neighbours(purchases, charts)
+        .unionByName(_most_popular(purchases, charts, limit), allowMissingColumns=True)
+        .unionByName(purchases, allowMissingColumns=True)
     )
+    popularity = F.max("buyers") * (POPULARITY_WEIGHT / max(count, 1))
+    score = popularity + F.coalesce(F.sum("closeness"), F.lit(0)) / _UNITS
     candidates = (
         evidence.groupBy("customer_id", F.col("item").alias("product_id"))
-        .agg(F.sum(F.col("score").cast("decimal(18,12)")).cast("double").alias("score"), F.max("nth").alias("nth"))
-        .where(F.isnull("nth"))
+        .agg(score.alias("score"), F.count("nth").alias("bought"))
+        .where(F.col("bought") == 0)
     )
     best = top_per_key(candidates, ["customer_id"], [F.desc("score"), "product_id"], limit, "suggestion_rank")
     return best.select("customer_id", "suggestion_rank", "product_id", "score")
@@ -54,20 +66,21 @@ def product_recommendations(spark: SparkSession, data_dir: str, cutoff: date = d
     return suggestions(read_sales(spark, data_dir).where(F.col("order_date") < cutoff))
 
 
-def _related(purchases: DataFrame, charts: DataFrame) -> DataFrame:
-    """For each purchase, the related products, scored by the share of the product's buyers who took them."""
-    stage = F.struct("customer_id", whole_quotient(F.col("nth") - 1, _PURCHASES_PER_STAGE).alias("stage"))
-    partners = top_partners(purchases.select(stage.alias("basket"), "item"), _RELATED_PRODUCTS)
-    share = F.col("shared") / (F.col("buyers") + _PRIOR_BUYERS)
-    related = (
-        lookup(partners, charts, ["item"])
-        .groupBy("item")
-        .agg(F.collect_list(F.struct(F.col("partner").alias("item"), share.alias("score"))).alias("related"))
+def _neighbours(purchases: DataFrame, charts: DataFrame) -> DataFrame:
+    """For each purchase, the product's neighbours with their ``buyers`` and ``closeness``."""
+    stage = F.struct("customer_id", whole_quotient(F.col("nth") - 1, PURCHASES_PER_STAGE).alias("stage"))
+    pairs = lookup(top_partners(purchases.select(stage.alias("basket"), "item"), NEIGHBOURS), charts, ["item"])
+    pairs = lookup(pairs, charts.select("item", "buyers").toDF("partner", "partner_buyers"), ["partner"])
+    neighbour = F.struct(
+        F.col("partner").alias("item"),
+        F.col("partner_buyers").alias("buyers"),
+        (F.col("shared") / (F.col("buyers") + PRIOR_BUYERS) * _UNITS).cast("bigint").alias("closeness"),
     )
-    return lookup(purchases, related, ["item"]).select("customer_id", F.inline("related"))
+    neighbours = pairs.groupBy("item").agg(F.collect_list(neighbour).alias("neighbours"))
+    return lookup(purchases, neighbours, ["item"]).select("customer_id", F.inline("neighbours"))
 
 
-def _popular(purchases: DataFrame, charts: DataFrame, limit: int) -> DataFrame:
+def _most_popular(purchases: DataFrame, charts: DataFrame, limit: int) -> DataFrame:
     """The most popular products for each buyer: ``limit`` more than they bought, so enough are always left."""
     places = F.sequence(F.when(F.col("nth") == 1, 1).otherwise(F.col("nth") + limit), F.col("nth") + limit)
     wanted = purchases.select("customer_id", F.explode(places).alias("place"))

@@ -1,13 +1,11 @@
-"""Audits of what the source systems state about products, customers and events."""
+"""Audits of what the source systems state about products and customers."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.parsing import read_json
 from tallyhouse.plans.dimensions import current_products
 from tallyhouse.plans.staging import stage_customers
-from tallyhouse.schemas import CUSTOMERS, EVENTS, PRODUCTS, Feed
-from tallyhouse.sources.landing import LandingTables
+from tallyhouse.schemas import CUSTOMERS, PRODUCTS
 from tallyhouse.sources.parquet import read_raw
 
 # List prices from which a product is Mid and Premium; below both it is Budget.
@@ -15,9 +13,6 @@ MID_FROM, PREMIUM_FROM = 30, 150
 
 MAX_EMAIL_LENGTH = 200
 
-# JSON's names for the kinds of variant values. All other kinds are numbers.
-_JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
-
 
 def wrong_tiers(products: DataFrame) -> DataFrame:
     """Products with a price whose stated tier is missing, or not exactly the one that the price implies."""
@@ -41,24 +36,6 @@ def unusable_emails(customers: DataFrame) -> DataFrame:
     return customers.select("customer_id", "email", reason.alias("reason")).where(F.isnotnull("reason"))
 
 
-def json_members(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Every top-level member name and JSON type in a feed's complete JSON lines, and when it was seen."""
-    members = F.explode(read_json(F.col("line_text"), "map<string, variant>")).alias("member_name", "value")
-    kind = F.coalesce(F.substring_index(F.schema_of_variant("value"), "<", 1), F.lit("VOID"))
-    names = F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))
-    json_type = F.coalesce(F.try_element_at(names, kind), F.lit("number"))
-    return (
-        lines.select("landed_at", members)
-        .groupBy("member_name", json_type.alias("json_type"))
-        .agg(
-            F.count("*").alias("record_count"),
-            F.min("landed_at").alias("first_landed_at"),
-            F.max("landed_at").alias("last_landed_at"),
-        )
-        .withColumn("declared", F.col("member_name").isin(feed.field_names))
-    )
-
-
 def dq_price_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the products whose stated price tier contradicts their current price."""
     return wrong_tiers(current_products(read_raw(spark, data_dir, PRODUCTS)))
@@ -67,8 +44,3 @@ def dq_price_tier(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_invalid_emails(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the staged customers whose email address cannot be used, and why."""
     return unusable_emails(stage_customers(read_raw(spark, data_dir, CUSTOMERS)))
-
-
-def event_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which members and types the landed events carry, to catch fields that the load drops."""
-    return json_members(LandingTables(spark, data_dir).read(EVENTS), EVENTS)

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import sum_or_zero
 from tallyhouse.functions.money import amount, cents
-from tallyhouse.functions.times import Calendar
+from tallyhouse.functions.times import Calendar, month_of, seconds_between
+from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.dimensions import known_customers, with_geography
 from tallyhouse.plans.sales import has_counted_status
 from tallyhouse.plans.staging import clean_orders, has_ids, has_positive_measures, newest_orders, read_orders
-from tallyhouse.schemas import CUSTOMERS, ORDERS, PRODUCTS
+from tallyhouse.schemas import CUSTOMERS, LOADED_AT, ORDERS, PRODUCTS
 from tallyhouse.sources.parquet import read_raw
 
 REVENUE_TOLERANCE = Decimal("0.01")
@@ -44,6 +45,23 @@ def orphans(orders: DataFrame, raw_customers: DataFrame, raw_products: DataFrame
     )
 
 
+def early_orders(orders: DataFrame, raw_customers: DataFrame, raw_products: DataFrame) -> DataFrame:
+    """Per dimension and month, the staged orders placed before the first version of their customer or product."""
+    for dimension, rows in {"customer": raw_customers.where(F.isnotnull("email")), "product": raw_products}.items():
+        key = f"{dimension}_id"
+        orders = lookup(orders, rows.groupBy(key).agg(F.min(LOADED_AT).alias(dimension)), [key])
+    return (
+        orders.unpivot(["order_ts", "revenue"], ["customer", "product"], "dimension", "known_from")
+        .where(F.col("order_ts") < F.col("known_from"))
+        .groupBy("dimension", month_of("order_ts").alias("month_start"))
+        .agg(
+            F.count("*").alias("order_count"),
+            amount(F.sum(cents("revenue"))).alias("revenue"),
+            (F.max(seconds_between("order_ts", "known_from")).cast("double") / 3600).alias("longest_wait_hours"),
+        )
+    )
+
+
 def revenue_mismatches(orders: DataFrame) -> DataFrame:
     """Orders whose revenue is more than a cent from price × quantity × (1 − discount), judged exactly."""
     price, discount = F.col("unit_price").cast("decimal(18,2)"), F.col("discount_pct").cast("decimal(18,2)")
@@ -89,6 +107,12 @@ def dq_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return orphans(read_orders(spark, data_dir), customers, products, Calendar.of(spark))
 
 
+def late_arriving_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the orders that get no point-in-time attributes because their customer or product was loaded later."""
+    customers, products = read_raw(spark, data_dir, CUSTOMERS), read_raw(spark, data_dir, PRODUCTS)
+    return early_orders(read_orders(spark, data_dir), customers, products)
+
+
 def dq_revenue_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the orders whose revenue doesn't follow from their price, quantity and discount."""
     return revenue_mismatches(read_orders(spark, data_dir))

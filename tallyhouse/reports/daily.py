@@ -1,10 +1,12 @@
-"""Daily series per region. Their windows hold one row per day of the calendar, however many sales there are."""
+"""Daily series of sales. Their windows hold one row per day of the calendar, however many sales there are."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import amount
+from tallyhouse.functions.money import amount, percent
+from tallyhouse.functions.times import Calendar
 from tallyhouse.operators.joins import lookup
+from tallyhouse.plans.dimensions import date_dimension
 from tallyhouse.plans.sales import order_count, read_sales, revenue_sum
 from tallyhouse.storage.scratch import checkpoint_with
 
@@ -60,6 +62,20 @@ def unusual_days(days: DataFrame, weeks: int = BASELINE_WEEKS, spreads: float =
     )
 
 
+def like_for_like_days(sales: DataFrame, calendar: Calendar) -> DataFrame:
+    """The date dimension with each day's sales, against those of the same weekday 52 weeks before."""
+    dates = date_dimension(sales.sparkSession, calendar)
+    days = dates.join(sales.groupBy("date_key").agg(order_count(), revenue_sum()), "date_key", "left")
+    earlier = F.lag("revenue_cents", 52).over(Window.partitionBy("day_of_week").orderBy("full_date"))
+    return days.fillna({"total_orders": 0, "revenue_cents": 0}).select(
+        *dates.columns,
+        "total_orders",
+        amount("revenue_cents").alias("revenue"),
+        amount(earlier).alias("revenue_52_weeks_before"),
+        percent(F.col("revenue_cents") - earlier, earlier).alias("growth_pct"),
+    )
+
+
 def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's daily revenue without gaps, with trailing and year-to-date totals."""
     return trailing_revenue(daily_sales(read_sales(spark, data_dir)))
@@ -70,6 +86,11 @@ def daily_order_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return unusual_days(daily_sales(read_sales(spark, data_dir)))
 
 
+def sales_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every day of the calendar with its week, weekday and sales, and its growth on the like day a year before."""
+    return like_for_like_days(read_sales(spark, data_dir), Calendar.of(spark))
+
+
 def _median(values: Column, size: int) -> Column:
     ordered = F.sort_array(values)
     return (F.get(ordered, (size - 1) // 2) + F.get(ordered, size // 2)) / 2

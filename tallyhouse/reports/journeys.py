@@ -9,7 +9,6 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import sort_prefix
 from tallyhouse.functions.times import month_of
 from tallyhouse.operators.history import join_as_of, versions_of
 from tallyhouse.operators.ordered import OrderedRows, last_known, running_sum
@@ -34,10 +33,10 @@ def visits(events: DataFrame, max_gap: timedelta = VISIT_GAP) -> DataFrame:
 
     Events in one period of that length always share a visit, so they are summed before anything is sorted.
     """
-    page, customer = F.struct("event_ts", "event_id", "page_url"), ["prefix", "customer_id"]
+    page = F.struct("event_ts", "event_id", "page_url")
     pieces = spans_of(
-        events.where(F.isnotnull("customer_id")).withColumn("prefix", sort_prefix("customer_id")),
-        customer,
+        events.where(F.isnotnull("customer_id")),
+        ["customer_id"],
         "event_ts",
         max_gap,
         F.count("*").alias("events"),
@@ -46,8 +45,8 @@ def visits(events: DataFrame, max_gap: timedelta = VISIT_GAP) -> DataFrame:
         F.max(page).alias("exit"),
     )
     return (
-        with_run_numbers(pieces, customer, max_gap, "visit_no")
-        .groupBy(*customer, "visit_no")
+        with_run_numbers(pieces, ["customer_id"], max_gap, "visit_no")
+        .groupBy("customer_id", "visit_no")
         .agg(
             F.min(START).alias("visit_start"),
             F.max(END).alias("visit_end"),
@@ -56,7 +55,6 @@ def visits(events: DataFrame, max_gap: timedelta = VISIT_GAP) -> DataFrame:
             F.min("entry")["page_url"].alias("entry_url"),
             F.max("exit")["page_url"].alias("exit_url"),
         )
-        .drop("prefix")
     )
 
 

@@ -1,12 +1,24 @@
-"""Revenue for dashboards: headline measures, growth, every filter combination, and the hours of buying."""
+"""Revenue for dashboards: headline measures, growth, every filter combination, and when and how people pay."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import sum_or_zero
-from tallyhouse.functions.money import amount, average_amount, percent
-from tallyhouse.functions.times import day_of_week, is_weekend, month_of
-from tallyhouse.plans.sales import margin_sum, order_count, read_full_sales, read_product_sales, read_sales, revenue_sum
+from tallyhouse.functions.money import amount, average_amount, cents, percent
+from tallyhouse.functions.times import Calendar, day_of_week, is_weekend, month_of
+from tallyhouse.plans.dimensions import with_geography
+from tallyhouse.plans.sales import (
+    CANCELLED,
+    RETURNED,
+    has_counted_status,
+    margin_sum,
+    order_count,
+    read_full_sales,
+    read_product_sales,
+    read_sales,
+    revenue_sum,
+)
+from tallyhouse.plans.staging import read_orders
 
 
 def headline_measures(sales: DataFrame) -> DataFrame:
@@ -101,6 +113,24 @@ def local_buying_hours(sales: DataFrame) -> DataFrame:
     )
 
 
+def payment_mix(orders: DataFrame, calendar: Calendar) -> DataFrame:
+    """Staged orders per quarter, group of regions and payment method: how many were lost, and what the rest earned."""
+    market = ["year", "quarter", "region_group"]
+    return (
+        with_geography(orders.where(calendar.covers("order_date")))
+        .withColumns({"year": F.year("order_date"), "quarter": F.quarter("order_date")})
+        .groupBy(*market, "payment_method")
+        .agg(
+            order_count(),
+            F.count_if(F.col("order_status").isin(RETURNED, CANCELLED)).alias("lost_orders"),
+            sum_or_zero(F.when(has_counted_status(), cents("revenue"))).alias("cents"),
+        )
+        .withColumn("revenue", amount("cents"))
+        .withColumn("revenue_share", F.try_divide("cents", F.sum("cents").over(Window.partitionBy(*market))))
+        .drop("cents")
+    )
+
+
 def bi_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's headline measures, by region and overall."""
     return headline_measures(read_product_sales(spark, data_dir))
@@ -119,3 +149,8 @@ def kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_by_local_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each region buys, by weekday and hour of its local time."""
     return local_buying_hours(read_sales(spark, data_dir))
+
+
+def payment_method_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each payment method's share of revenue per quarter and market, and its returned or cancelled orders."""
+    return payment_mix(read_orders(spark, data_dir), Calendar.of(spark))

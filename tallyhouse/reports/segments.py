@@ -1,6 +1,6 @@
 """Customer segments: what they earn, which are at risk of churning, and how customers move between them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import amount, average_amount, percent
@@ -62,6 +62,25 @@ def churn_risk(sales: DataFrame, customers: DataFrame, after_days: int = AT_RISK
     )
 
 
+def buyer_stages(sales: DataFrame, after_days: int = AT_RISK_AFTER_DAYS) -> DataFrame:
+    """Each month's buyers as 'new', as 'retained', or as 'won_back' after more than ``after_days`` without a sale."""
+    by_month = Window.partitionBy("customer_id").orderBy("month_start")
+    pause = F.datediff("first_sale", F.lag("last_sale").over(by_month))
+    stage = F.when(pause.isNull(), "new").when(pause > after_days, "won_back").otherwise("retained")
+    first_and_last = F.min("order_date").alias("first_sale"), F.max("order_date").alias("last_sale")
+    return (
+        sales.groupBy("customer_id", month_of("order_date").alias("month_start"))
+        .agg(*first_and_last, order_count(), revenue_sum())
+        .withColumn("buyer_stage", stage)
+        .groupBy("month_start", "buyer_stage")
+        .agg(
+            F.count("*").alias("customers"),
+            F.sum("total_orders").alias("total_orders"),
+            amount(F.sum("revenue_cents")).alias("revenue"),
+        )
+    )
+
+
 def segment_moves(raw_customers: DataFrame) -> DataFrame:
     """Moves between segments per month, with the mean number of days spent in the segment that was left."""
     seconds = F.sum(seconds_between("entered_at", "left_at")).cast("double")
@@ -90,6 +109,11 @@ def churn_risk_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn_risk(read_sales(spark, data_dir), current_customers(read_raw(spark, data_dir, CUSTOMERS)))
 
 
+def revenue_by_buyer_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each month's revenue comes from new buyers, from regulars, and from those who were at risk."""
+    return buyer_stages(read_sales(spark, data_dir))
+
+
 def segment_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How customers move between segments, and how long they stayed before moving."""
     return segment_moves(read_raw(spark, data_dir, CUSTOMERS))

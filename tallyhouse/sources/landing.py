@@ -27,8 +27,10 @@ class LandingTables:
     json_arrays: tuple[Feed, ...] = (CUSTOMERS,)
     files_per_batch: int = FILES_PER_BATCH
 
-    def read(self, feed: Feed) -> DataFrame:
-        return read_parquet(self.spark, self._schema(feed), table_path(self.folder, f"landing_{feed.name}"))
+    def read(self, feed: Feed, after: str | None = None) -> DataFrame:
+        """The text of all files, or of those whose name sorts after the given one."""
+        text = read_parquet(self.spark, self._schema(feed), table_path(self.folder, f"landing_{feed.name}"))
+        return _named_after(text, after)
 
     def stream(self, feed: Feed) -> DataFrame:
         name = f"landing_{feed.name}"
@@ -50,8 +52,9 @@ class LandingFiles:
     json_arrays: tuple[Feed, ...] = (CUSTOMERS,)
     files_per_batch: int = FILES_PER_BATCH
 
-    def read(self, feed: Feed) -> DataFrame:
-        return with_line_numbers(self._text(self.spark.read, feed))
+    def read(self, feed: Feed, after: str | None = None) -> DataFrame:
+        """The text of all files, or of those whose name sorts after the given one. The others aren't opened."""
+        return with_line_numbers(_named_after(self._text(self.spark.read, feed), after))
 
     def stream(self, feed: Feed) -> DataFrame:
         """New files as they arrive. Each micro-batch still needs ``with_line_numbers``."""
@@ -90,3 +93,7 @@ def with_line_numbers(text: DataFrame) -> DataFrame:
         .join(offsets, split)
         .select("file_name", line_no.alias("line_no"), "landed_at", "line_text")
     )
+
+
+def _named_after(text: DataFrame, name: str | None) -> DataFrame:
+    return text if name is None else text.where(F.col("file_name") > name)

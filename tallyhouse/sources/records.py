@@ -25,52 +25,76 @@ _CSV_MAX_FIELDS = 20_480
 
 def parse_records(text: DataFrame, feed: Feed) -> DataFrame:
     """One row per delivered record. Unreadable values are null; so is the key of an unreadable record."""
+    return split_records(text, feed).select(*_PLACE, *_conformed(feed))
+
+
+def checked_csv_records(lines: DataFrame, feed: Feed) -> DataFrame:
+    """The same, each with its ``line_text`` and a ``reason``: the first fault that a strict load finds, or null."""
+    return split_records(lines, feed).select(*_PLACE, "line_text", _first_fault(feed).alias(FAULT), *_conformed(feed))
+
+
+def split_records(text: DataFrame, feed: Feed) -> DataFrame:
+    """One row per delivered record with its fields as they came: from CSV by position, from JSON by name."""
     if feed.file_format == "csv":
-        return csv_records(text, feed).select(*_PLACE, *feed.field_names)
+        return _csv_fields(text, feed)
     members = ", ".join(f"{f.name}: {'variant' if f.type == 'boolean' else 'string'}" for f in feed.fields)
     split = _array_elements if "file_text" in text.columns else _line_objects
-    records = split(text, f"struct<{members}>")
-    return records.select(*_PLACE, *(_conformed(_json_value(field), field) for field in feed.fields))
+    return split(text, f"struct<{members}>").select(*_PLACE, "record.*")
 
 
-def csv_records(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Parse the lines below each file's header, by position.
+def typed_value(feed: Feed, field: Field) -> Column:
+    """A field of a split record in its declared type, or null if it is missing or unreadable."""
+    value = F.col(field.name)
+    if field.type == "boolean" and feed.file_format == "json":
+        return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
+    return value if field.type == "string" else _READERS[field.type](value)
 
-    Besides the typed fields, each record keeps its ``line_text`` and has a ``reason``: the first fault
-    for which a strict load rejects it, or null.
-    """
-    schema = ", ".join(f"{name} string" for name in [*feed.field_names, _MISCOUNTED])
-    fields = F.from_csv(_without_endless_surplus(F.col("line_text"), feed), schema, _CSV_OPTIONS)
-    # As a generator, ``inline`` keeps later filters from being pushed into further copies of the parse.
-    split = lines.where((F.col("line_no") > 1) & _has_text()).select("*", F.inline(F.array(fields)))
-    typed = (_conformed(_typed(F.col(field.name), field), field) for field in feed.fields)
-    return split.select(*_PLACE, "line_text", _first_fault(feed).alias(FAULT), *typed)
 
+def is_missing(feed: Feed, field: Field) -> Column:
+    """Whether a split record has no value for a field."""
+    if field.type == "boolean" and feed.file_format == "json":
+        return F.isnull(field.name) | F.is_variant_null(field.name)
+    return F.isnull(field.name)
+
+
+def is_unreadable(feed: Feed, field: Field) -> Column:
+    """Whether a split record has a value for a field that isn't of its type."""
+    return ~is_missing(feed, field) & typed_value(feed, field).isNull()
 
-def _without_endless_surplus(line: Column, feed: Feed) -> Column:
-    """Spark's CSV parser fails the job on a line with too many fields; reduce its surplus to one field."""
-    declared = rf'\A(?:(?:"[^"]*+"|[^",]++)*+,){{{len(feed.fields)}}}'
-    too_wide = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(","))) >= _CSV_MAX_FIELDS - 1
-    return F.when(
-        (F.octet_length(line) >= _CSV_MAX_FIELDS - 1) & too_wide, F.regexp_extract(line, declared, 0)
-    ).otherwise(line)
+
+def _conformed(feed: Feed) -> list[Column]:
+    return [F.coalesce(typed_value(feed, field), F.lit(field.default)).alias(field.name) for field in feed.fields]
 
 
 def _first_fault(feed: Feed) -> Column:
-    def unreadable(*types: str) -> Column:
-        texts = [(F.col(field.name), field) for field in feed.fields if field.type in types]
-        return reduce(or_, (text.isNotNull() & _typed(text, f).isNull() for text, f in texts), F.lit(False))
+    def any_unreadable(*types: str) -> Column:
+        return reduce(or_, (is_unreadable(feed, field) for field in feed.fields if field.type in types), F.lit(False))
 
     too_long = reduce(or_, (F.length(field.name) > field.max_length for field in feed.text_fields))
     return (
         F.when(F.col(_MISCOUNTED).isNotNull(), "field_count")
         .when(F.col(feed.key).isNull(), "missing_key")
-        .when(unreadable("int", "double"), "bad_number")
-        .when(unreadable("timestamp_ntz"), "bad_timestamp")
+        .when(any_unreadable("int", "double"), "bad_number")
+        .when(any_unreadable("timestamp_ntz"), "bad_timestamp")
         .when(too_long, "too_long")
     )
 
 
+def _csv_fields(lines: DataFrame, feed: Feed) -> DataFrame:
+    schema = ", ".join(f"{name} string" for name in [*feed.field_names, _MISCOUNTED])
+    fields = F.from_csv(_without_endless_surplus(F.col("line_text"), feed), schema, _CSV_OPTIONS)
+    # As a generator, ``inline`` keeps later filters from being pushed into further copies of the parse.
+    return lines.where((F.col("line_no") > 1) & _has_text()).select("*", F.inline(F.array(fields)))
+
+
+def _without_endless_surplus(line: Column, feed: Feed) -> Column:
+    """Spark's CSV parser fails the job on a line with too many fields; reduce its surplus to one field."""
+    declared = rf'\A(?:(?:"[^"]*+"|[^",]++)*+,){{{len(feed.fields)}}}'
+    separators = F.length(F.regexp_replace(line, r'(?<![^,])(?:"[^"]*+")++(?![^,])|[^,]++', ""))
+    too_wide = (F.octet_length(line) >= _CSV_MAX_FIELDS - 1) & (separators >= _CSV_MAX_FIELDS - 1)
+    return F.when(too_wide, F.regexp_extract(line, declared, 0)).otherwise(line)
+
+
 def _line_objects(lines: DataFrame, record_type: str) -> DataFrame:
     record = F.explode(F.array(read_json(F.col("line_text"), record_type)))
     return lines.where(_has_text()).select(*_PLACE, record.alias("record"))
@@ -83,20 +107,5 @@ def _array_elements(files: DataFrame, record_type: str) -> DataFrame:
     return elements.withColumn("line_no", F.col("index").cast("bigint") + 1)
 
 
-def _json_value(field: Field) -> Column:
-    member = F.col("record")[field.name]
-    if field.type == "boolean":
-        return F.when(F.schema_of_variant(member) == "BOOLEAN", member.try_cast("boolean"))
-    return _typed(member, field)
-
-
-def _typed(text: Column, field: Field) -> Column:
-    return text if field.type == "string" else _READERS[field.type](text)
-
-
-def _conformed(value: Column, field: Field) -> Column:
-    return (value if field.default is None else F.coalesce(value, F.lit(field.default))).alias(field.name)
-
-
 def _has_text() -> Column:
     return F.trim("line_text") != ""

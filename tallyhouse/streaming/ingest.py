@@ -10,7 +10,7 @@ from tallyhouse.operators.newest import top_per_key
 from tallyhouse.plans.staging import stage_orders
 from tallyhouse.schemas import EVENTS, LOADED_AT, ORDERS
 from tallyhouse.sources.landing import Landing, LandingTables, with_line_numbers
-from tallyhouse.sources.records import DELIVERY_ORDER, FAULT, csv_records
+from tallyhouse.sources.records import DELIVERY_ORDER, FAULT, checked_csv_records
 from tallyhouse.storage.tables import AppendTable
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.streaming.runner import start_stream
@@ -32,7 +32,7 @@ def start_order_ingest(
 
     def write(lines: DataFrame, batch: str) -> None:
         stamp = F.col("landed_at") if stamp_with_landing_time else instant(utc_now())
-        records = csv_records(with_line_numbers(lines), ORDERS).persist()
+        records = checked_csv_records(with_line_numbers(lines), ORDERS).persist()
         try:
             warehouse.raw(ORDERS).append(records.where(F.isnull(FAULT)).withColumn(LOADED_AT, stamp), batch)
             rejected_orders(warehouse).append(records.where(F.isnotnull(FAULT)), batch)

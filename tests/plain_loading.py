@@ -11,17 +11,19 @@ from tests.shop import read_table
 
 
 def delivered(data_dir: str, feed: Feed) -> list[dict]:
-    """Every record of a feed in order of delivery, typed. A broken JSON line gives a record without values."""
+    return [_typed(text, feed) for text in delivered_text(data_dir, feed)]
+
+
+def delivered_text(data_dir: str, feed: Feed) -> list[dict]:
+    """Every record of a feed in order of delivery, untyped. A broken JSON line gives a record without values."""
     rows = read_table(data_dir, f"landing_{feed.name}")
     rows.sort(key=lambda row: (row["file_name"], row.get("line_no")))
     if feed == CUSTOMERS:
         arrays = (_json(row["file_text"], list) for row in rows)
-        texts = [item for array in arrays if all(isinstance(item, dict) for item in array) for item in array]
-    elif feed.file_format == "json":
-        texts = [_json(row["line_text"], dict) for row in rows if row["line_text"].strip(" ")]
-    else:
-        texts = [dict(zip(feed.field_names, fields)) for _, fields in _csv_records(rows)]
-    return [_typed(text, feed) for text in texts]
+        return [item for array in arrays if all(isinstance(item, dict) for item in array) for item in array]
+    if feed.file_format == "json":
+        return [_json(row["line_text"], dict) for row in rows if row["line_text"].strip(" ")]
+    return [dict(zip(feed.field_names, fields)) for _, fields in _csv_records(rows)]
 
 
 def valid(records: list[dict], feed: Feed) -> list[dict]:

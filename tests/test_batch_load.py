@@ -18,6 +18,7 @@ from tallyhouse.jobs.batch_load import (
     run_batch_load,
 )
 from tallyhouse.jobs.transform import landing_to_kpis
+from tallyhouse.quality.deliveries import landing_field_faults
 from tallyhouse.schemas import CUSTOMERS, EVENTS, FEEDS, ORDERS, PRODUCTS
 from tallyhouse.session import session_settings
 from tallyhouse.sources.landing import LandingFiles, LandingTables
@@ -57,6 +58,31 @@ def test_every_record_is_accounted_for(spark, data_dir):
     assert_same_rows(batch_ingest_job(spark, data_dir), expected_accounts(data_dir))
 
 
+def test_missing_values_are_told_from_unreadable_ones(spark, data_dir):
+    expected = []
+    for feed in FEEDS:
+        texts, records = delivered_text(data_dir, feed), delivered(data_dir, feed)
+        for name in feed.field_names:
+            values = [record[name] for text, record in zip(texts, records) if text.get(name) is not None]
+            expected.append((feed.name, name, len(texts), len(texts) - len(values), values.count(None), None in values))
+    found = [(*row[:-1], row.last_unreadable_file is not None) for row in landing_field_faults(spark, data_dir).collect()]
+    assert sorted(found) == sorted(expected)
+
+
+def test_a_load_of_new_files_does_not_even_open_the_old_ones(spark, tmp_path):
+    (tmp_path / "products").mkdir()
+    landing, warehouse = LandingFiles(spark, str(tmp_path)), Warehouse.temporary(spark)
+
+    def records_read() -> int:
+        return run_batch_load(landing, warehouse, feeds=[PRODUCTS], new_files_only=True).first().records_read
+
+    (tmp_path / "products" / "2.csv").write_text("header\nP1\nP2\n")
+    assert (records_read(), records_read()) == (2, 0)
+    (tmp_path / "products" / "1.csv.gz").write_text("reading this would fail")
+    (tmp_path / "products" / "3.csv").write_text("header\nP1\n")
+    assert records_read() == 1
+
+
 def test_empty_sources_load_nothing(spark, empty_dir):
     assert_same_rows(batch_ingest_job(spark, empty_dir), expected_accounts(empty_dir))
 
@@ -88,7 +114,8 @@ def test_events_may_come_as_a_compressed_indented_array(spark, tmp_path):
 
 def test_a_line_with_endless_surplus_fields_does_not_stop_the_load(spark, tmp_path):
     line = 'P1,"Tent, ""large""",Camping,,9.5,Budget,true,V1' + ",x" * 30_000
-    data_dir = write_tables(tmp_path, landing_products=landed("p.csv", ["header", line]))
+    quoted_commas = f'P2,"{"," * 30_000}",Camping'
+    data_dir = write_tables(tmp_path, landing_products=landed("p.csv", ["header", line, quoted_commas]))
     assert_same_rows(ingest_products_csv(spark, data_dir).drop("_loaded_at"), batch_loaded(data_dir, PRODUCTS))
 
 
@@ -102,8 +129,8 @@ def test_a_load_outranks_stored_stamps_from_the_future_but_not_missing_ones(spar
 
 def test_a_failed_feed_fails_the_load_and_a_restart_adds_only_what_is_missing(spark, awkward_dir):
     class BrokenLanding(LandingTables):
-        def read(self, feed):
-            text = super().read(feed)
+        def read(self, feed, after=None):
+            text = super().read(feed, after)
             return text.where("raise_error('disk lost') is null") if feed in (CUSTOMERS, EVENTS) else text
 
     warehouse = Warehouse.temporary(spark, awkward_dir)

@@ -1,11 +1,14 @@
 """Each model beats a simple rule on outcomes that it never saw, and copes with odd and tiny data."""
 
+from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
+from itertools import permutations
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from tallyhouse.learning import recommendations
 from tallyhouse.learning.buyers import churn_prediction, customer_value_forecast
 from tallyhouse.learning.clusters import customer_clusters
 from tallyhouse.learning.demand import revenue_forecast
@@ -144,6 +147,28 @@ def test_suggestions_are_new_to_the_buyer_and_hit_more_often_than_best_sellers(s
         assert hits >= best_seller_hits * (1.2 if len(bought) >= 5000 else 1)
 
 
+def test_suggestions_equal_scoring_every_product_for_every_buyer(spark, data_dir):
+    before, _ = sales_around(data_dir, JULY, 0)
+    purchases = before.sort_values(["order_ts", "product_id"]).drop_duplicates(["customer_id", "product_id"])
+    histories, buyers = purchases.groupby("customer_id").product_id.agg(list), Counter(purchases.product_id)
+    shared, stage = defaultdict(Counter), recommendations.PURCHASES_PER_STAGE
+    for history in histories:
+        for start in range(0, len(history), stage):
+            for one, other in permutations(history[start : start + stage], 2):
+                shared[one][other] += 1
+    neighbours = {item: Counter(dict(sorted(shared[item].items()))) for item in buyers}
+
+    found = table(rows_of(product_recommendations(spark, data_dir)), "customer_id", "suggestion_rank")
+    for customer, history in histories.items():
+        scores = {item: recommendations.POPULARITY_WEIGHT * count / len(purchases) for item, count in buyers.items()}
+        for item in history:
+            for other, count in neighbours[item].most_common(recommendations.NEIGHBOURS):
+                scores[other] += count / (buyers[item] + recommendations.PRIOR_BUYERS)
+        best = sorted((score for item, score in scores.items() if item not in history), reverse=True)[:10]
+        assert list(found.score[customer]) == pytest.approx(best)
+        assert [scores[item] for item in found.product_id[customer]] == pytest.approx(best)
+
+
 @pytest.mark.parametrize(
     ("model", "cutoff", "keys", "prediction"),
     [

@@ -22,8 +22,10 @@ NOT_EXACT = {
     "revenue_change_drivers",
     "revenue_forecast",
 }
+# This one parses files, and is compared with Python's parsers.
+NO_SQL = {"landing_field_faults"}
 JOBS = [mart_revenue_kpis, net_sales, dq_report, transform_run, surrogate_keys]
-EXACT = [*JOBS, *(report for name, report in REPORTS.items() if name not in NOT_EXACT)]
+EXACT = [*JOBS, *(report for name, report in REPORTS.items() if name not in NOT_EXACT | NO_SQL)]
 
 
 @pytest.mark.parametrize("query", EXACT)
