@@ -5,10 +5,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.history import JOINED_VERSIONS_SETTING
-from tallyhouse.operators.ordered import HOT_ROWS_SETTING
 from tallyhouse.session import build_session, session_settings
-from tests.plans import assert_scalable
+from tests.plans import AS_IF_HUGE, assert_scalable
 from tests.shop import awkward_shop, write_tables
 
 
@@ -31,8 +29,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     return session
 
 
-@pytest.fixture(autouse=True)
-def only_scalable_plans(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> None:
+@pytest.fixture(scope="session", autouse=True)
+def only_scalable_plans(spark: SparkSession) -> Iterator[None]:
     """Screen the plan of everything that a test has written, checkpointed or fetched for comparison."""
 
     def screened(action: Callable) -> Callable:
@@ -43,9 +41,11 @@ def only_scalable_plans(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) ->
         return run
 
     frames = type(spark.range(0))
-    monkeypatch.setattr(frames, "write", property(screened(frames.write.fget)))
-    for name in ("checkpoint", "toArrow"):
-        monkeypatch.setattr(frames, name, screened(getattr(frames, name)))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frames, "write", property(screened(frames.write.fget)))
+        for name in ("checkpoint", "toArrow"):
+            patch.setattr(frames, name, screened(getattr(frames, name)))
+        yield
 
 
 @pytest.fixture(scope="session")
@@ -70,9 +70,7 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture
 def as_if_huge(spark: SparkSession) -> Iterator[None]:
-    """Make small data take the paths meant for hot keys and for tables too large to broadcast."""
-    settings = {HOT_ROWS_SETTING: "25", JOINED_VERSIONS_SETTING: "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with session_settings(spark, settings):
+    with session_settings(spark, AS_IF_HUGE):
         yield
 
 

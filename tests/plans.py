@@ -1,9 +1,15 @@
-"""Look at the physical plans that Spark makes."""
+"""Steer and inspect the physical plans that Spark makes."""
 
 import re
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.operators.history import JOINED_VERSIONS_SETTING
+from tallyhouse.operators.ordered import HOT_ROWS_SETTING
+
+# These make small data take the paths meant for hot keys and for tables too large to broadcast.
+AS_IF_HUGE = {HOT_ROWS_SETTING: "25", JOINED_VERSIONS_SETTING: "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 # Joins that pair every two rows, Python in the data path, and a sort of a whole table in one task.
 _UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas|Sort \[.*\n.*Exchange SinglePartition")
 

@@ -24,7 +24,7 @@ from tallyhouse.session import session_settings
 from tallyhouse.sources.landing import LandingFiles, LandingTables
 from tallyhouse.storage.warehouse import Warehouse
 from tests.comparing import assert_as_stated, assert_same_rows, rows_of, stated_rows, without
-from tests.plain_loading import batch_loaded, delivered, valid
+from tests.plain_loading import batch_loaded, delivered, delivered_text, valid
 from tests.shop import csv_line, landed, order, read_table, write_landing_files, write_tables
 
 INGESTS = {

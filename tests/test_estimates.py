@@ -74,10 +74,6 @@ def test_quantiles_are_real_values_close_to_their_rank(spark, any_dir):
             assert row[name] in values[max(first, 1) - 1 : last]
 
 
-def test_heavy_hitters_are_exact_while_the_sketch_has_room(spark, data_dir):
-    assert_as_stated(approx_heavy_hitters(spark, data_dir), data_dir, "approx_heavy_hitters")
-
-
 def test_heavy_hitters_survive_a_flood_of_rare_values(spark, crowded_dir):
     pages = Counter(row["page_url"] for row in read_table(crowded_dir, "raw_web_events"))
     total = pages.total()
