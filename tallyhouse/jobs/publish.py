@@ -18,10 +18,11 @@ log = logging.getLogger(__name__)
 def publish_reports(warehouse: Warehouse, data_dir: str, names: Iterable[str]) -> None:
     """Run reports on a data folder, and store each as the analytics table of its name.
 
-    Staging is most of a report's work. It is cached, so that the first report to need it does it for all.
+    Staging is most of a report's work. Its three usual shapes are cached, each once a report needs it.
     """
     spark = warehouse.spark
-    staging = [read(spark, data_dir).persist(StorageLevel.DISK_ONLY) for read in (read_orders, read_events)]
+    orders = (read_orders(spark, data_dir, up_to) for up_to in ("order_status", "shipping_region"))
+    staging = [rows.persist(StorageLevel.DISK_ONLY) for rows in (*orders, read_events(spark, data_dir))]
     try:
         for name in names:
             warehouse.table(name).replace(REPORTS[name](spark, data_dir))

@@ -16,11 +16,12 @@ from tallyhouse.plans.dimensions import (
     date_dimension,
     geography_dimension,
     product_versions,
+    with_geography,
 )
 from tallyhouse.plans.facts import MONTH_KEY, month_key, order_facts, order_facts_by_id
 from tallyhouse.plans.marts import MART_ORDER, monthly_kpis, monthly_kpis_by_id, sales_extract
 from tallyhouse.plans.sales import sales_of, with_products, with_segments
-from tallyhouse.plans.staging import stage_customers, stage_events, stage_orders, valid_orders
+from tallyhouse.plans.staging import fields_up_to, stage_customers, stage_events, stage_orders, valid_orders
 from tallyhouse.quality.suite import require_one_current_version, run_suite
 from tallyhouse.schemas import CUSTOMERS, EVENTS, FEEDS, ORDERS, PRODUCTS
 from tallyhouse.session import side_by_side
@@ -106,14 +107,16 @@ def build_star(warehouse: Warehouse) -> DataFrame:
 
 def build_mart_alone(warehouse: Warehouse) -> DataFrame:
     """Rebuild just the KPI mart, straight from RAW. It needs no history and no keys, so this is one job."""
-    orders, products = stage_orders(warehouse.read_raw(ORDERS)), current_products(warehouse.read_raw(PRODUCTS))
-    mart = monthly_kpis_by_id(order_facts_by_id(orders, products), warehouse.read_raw(CUSTOMERS), warehouse.calendar)
+    orders = valid_orders(fields_up_to(warehouse.read_raw(ORDERS), "shipping_region"))
+    facts = order_facts_by_id(orders, current_products(warehouse.read_raw(PRODUCTS)))
+    mart = monthly_kpis_by_id(facts, warehouse.read_raw(CUSTOMERS), warehouse.calendar)
     return warehouse.table("mart_revenue_kpis").replace(mart).orderBy(*MART_ORDER)
 
 
 def build_extract(warehouse: Warehouse) -> DataFrame:
     """Rebuild ``net_sales``, the flat table for dashboards that don't join."""
-    sales = sales_of(valid_orders(warehouse.read_raw(ORDERS)), warehouse.calendar)
+    orders = valid_orders(fields_up_to(warehouse.read_raw(ORDERS), "shipping_region"))
+    sales = with_geography(sales_of(orders, warehouse.calendar))
     sales = with_segments(with_products(sales, warehouse.read_raw(PRODUCTS)), warehouse.read_raw(CUSTOMERS))
     return warehouse.table("net_sales").replace(sales_extract(sales))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import amount
 from tallyhouse.functions.times import day_of_week
 from tallyhouse.operators.joins import lookup
-from tallyhouse.plans.sales import order_count, read_product_sales, read_sales, revenue_sum
+from tallyhouse.plans.sales import order_count, read_sales, revenue_sum
 from tallyhouse.storage.scratch import checkpoint
 
 FORECAST_DAYS = 28
@@ -68,12 +68,12 @@ def quantity_by_discount(sales: DataFrame, min_sales: int = MIN_SALES_FOR_FIT) -
 
 def revenue_forecast(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 10, 1)) -> DataFrame:
     """Each region's daily revenue for the four weeks from the cutoff, from its trend and weekly pattern."""
-    return revenue_ahead(read_sales(spark, data_dir), cutoff)
+    return revenue_ahead(read_sales(spark, data_dir, geography=True), cutoff)
 
 
 def discount_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the quantity bought responds to the discount in each category."""
-    return quantity_by_discount(read_product_sales(spark, data_dir))
+    return quantity_by_discount(read_sales(spark, data_dir, products=True))
 
 
 def _trend_lines(past: DataFrame) -> DataFrame:

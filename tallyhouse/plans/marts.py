@@ -7,7 +7,7 @@ from tallyhouse.functions.money import amount, average_amount, cents, percent
 from tallyhouse.functions.times import Calendar
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.dimensions import date_dimension, known_customers
-from tallyhouse.plans.sales import has_counted_status, order_count
+from tallyhouse.plans.sales import has_counted_status
 
 MART_ORDER = ["year", "month", "geography_key"]
 
@@ -19,35 +19,16 @@ def monthly_kpis(facts: DataFrame, calendar: Calendar) -> DataFrame:
 
     Revenue of products without a price has no margin, but stays in the divisor of the margin percentage.
     """
-    days = F.broadcast(date_dimension(facts.sparkSession, calendar))
-    return (
-        facts.where(has_counted_status())
-        .join(days, "date_key")
-        .groupBy(*_GRAIN)
-        .agg(
-            order_count(),
-            F.count_distinct("customer_key").alias("unique_customers"),
-            F.sum(cents("revenue")).alias("revenue_cents"),
-            F.sum(cents("gross_margin")).alias("margin_cents"),
-            F.sum("quantity").alias("total_units_sold"),
-        )
-        .select(
-            *_GRAIN,
-            "total_orders",
-            "unique_customers",
-            amount("revenue_cents").alias("total_revenue"),
-            amount("margin_cents").alias("total_gross_margin"),
-            average_amount("revenue_cents", "total_orders").alias("avg_order_value"),
-            percent("margin_cents", "revenue_cents").alias("gross_margin_pct"),
-            "total_units_sold",
-        )
-    )
+    return _sum_up_buyers(_monthly_buyers(facts, "customer_key", calendar))
 
 
 def monthly_kpis_by_id(facts: DataFrame, raw_customers: DataFrame, calendar: Calendar) -> DataFrame:
-    """The same mart from facts that hold ids. The id of a known customer serves as their key."""
+    """The same mart from facts that hold ids. The id of a known customer serves as their key.
+
+    Buyers are summed up before they meet the customers, so a guest account is a few rows in that join.
+    """
     customers = known_customers(raw_customers).withColumn("customer_key", F.col("customer_id"))
-    return monthly_kpis(lookup(facts, customers, ["customer_id"]), calendar)
+    return _sum_up_buyers(_monthly_buyers(facts, "customer_id", calendar).join(customers, "customer_id", "left"))
 
 
 def sales_extract(sales: DataFrame) -> DataFrame:
@@ -66,3 +47,31 @@ def sales_extract(sales: DataFrame) -> DataFrame:
         "revenue",
         amount("margin_cents").alias("gross_margin"),
     )
+
+
+def _monthly_buyers(facts: DataFrame, buyer: str, calendar: Calendar) -> DataFrame:
+    days = F.broadcast(date_dimension(facts.sparkSession, calendar))
+    return (
+        facts.where(has_counted_status())
+        .join(days, "date_key")
+        .groupBy(*_GRAIN, buyer)
+        .agg(
+            F.count("*").alias("orders"),
+            F.sum(cents("revenue")).alias("revenue_cents"),
+            F.sum(cents("gross_margin")).alias("margin_cents"),
+            F.sum("quantity").alias("units"),
+        )
+    )
+
+
+def _sum_up_buyers(buyers: DataFrame) -> DataFrame:
+    orders, revenue, margin = F.sum("orders"), F.sum("revenue_cents"), F.sum("margin_cents")
+    return buyers.groupBy(*_GRAIN).agg(
+        orders.alias("total_orders"),
+        F.count("customer_key").alias("unique_customers"),
+        amount(revenue).alias("total_revenue"),
+        amount(margin).alias("total_gross_margin"),
+        average_amount(revenue, orders).alias("avg_order_value"),
+        percent(margin, revenue).alias("gross_margin_pct"),
+        F.sum("units").alias("total_units_sold"),
+    )

@@ -11,7 +11,7 @@ from tallyhouse.functions.times import Calendar
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.dimensions import current_customers, current_products, with_geography
 from tallyhouse.plans.staging import read_orders
-from tallyhouse.schemas import CUSTOMERS, PRODUCTS
+from tallyhouse.schemas import PRODUCTS
 from tallyhouse.sources.parquet import read_raw
 
 # The statuses that take an order out of revenue.
@@ -29,15 +29,13 @@ def is_sale(calendar: Calendar) -> Column:
 
 
 def sales_of(orders: DataFrame, calendar: Calendar) -> DataFrame:
-    """The sales among staged orders, with their geography and ``revenue_cents``."""
-    return with_geography(orders.where(is_sale(calendar))).withColumn("revenue_cents", cents("revenue"))
+    """The sales among staged orders, with their ``revenue_cents``."""
+    return orders.where(is_sale(calendar)).withColumn("revenue_cents", cents("revenue"))
 
 
 def with_products(sales: DataFrame, raw_products: DataFrame) -> DataFrame:
-    """Add the product's current ``category``, ``supplier_id`` and ``list_price``, and ``margin_cents``."""
-    products = current_products(raw_products).select(
-        "product_id", "category", "supplier_id", F.col("unit_price").alias("list_price")
-    )
+    """Add the product's current ``category`` and ``list_price``, and ``margin_cents``."""
+    products = current_products(raw_products).select("product_id", "category", F.col("unit_price").alias("list_price"))
     margin = margin_cents("revenue", "quantity", "list_price")
     return lookup(sales, products, ["product_id"]).withColumn("margin_cents", margin)
 
@@ -59,16 +57,11 @@ def margin_sum() -> Column:
     return F.sum("margin_cents").alias("margin_cents")
 
 
-def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales of a data folder."""
-    return sales_of(read_orders(spark, data_dir), Calendar.of(spark))
-
-
-def read_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales of a data folder, with their products."""
-    return with_products(read_sales(spark, data_dir), read_raw(spark, data_dir, PRODUCTS))
-
-
-def read_full_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales of a data folder, with their products and segments."""
-    return with_segments(read_product_sales(spark, data_dir), read_raw(spark, data_dir, CUSTOMERS))
+def read_sales(
+    spark: SparkSession, data_dir: str, *, geography: bool = False, products: bool = False, payment: bool = False
+) -> DataFrame:
+    """The sales of a data folder, with their geography, product and payment method only if asked for."""
+    up_to = "payment_method" if payment else "shipping_region" if geography else "order_status"
+    sales = sales_of(read_orders(spark, data_dir, up_to), Calendar.of(spark))
+    sales = with_geography(sales) if geography else sales
+    return with_products(sales, read_raw(spark, data_dir, PRODUCTS)) if products else sales

@@ -51,26 +51,34 @@ def is_purchase() -> Column:
     return F.col("event_type") == "purchase"
 
 
-def newest_orders(raw_orders: DataFrame) -> DataFrame:
-    """The newest RAW row of each order, valid or not."""
-    return newest_per_key(raw_orders, ["order_id"], ORDER_RANKING)
+def newest_orders(raw_orders: DataFrame, *per: str) -> DataFrame:
+    """The newest RAW row of each order, valid or not; with ``per``, one for each value of those columns."""
+    ranking = [name for name in ORDER_RANKING if name in raw_orders.columns]
+    return newest_per_key(raw_orders, ["order_id", *per], ranking)
 
 
 def clean_orders(versions: DataFrame) -> DataFrame:
     """Normalise the dates and codes of RAW order rows. The full time of the order moves to ``order_ts``."""
+    codes = {"order_status": upper_code, "shipping_region": upper_code, "payment_method": lower_code}
     return versions.withColumns(
         {
             "order_ts": F.col("order_date"),
             "order_date": day_of("order_date"),
             "date_key": date_key("order_date"),
             "discount_pct": F.coalesce("discount_pct", F.lit(0.0)),
-            "order_status": upper_code("order_status"),
-            "shipping_region": upper_code("shipping_region"),
-            "payment_method": lower_code("payment_method"),
+            **{name: normalise(name) for name, normalise in codes.items() if name in versions.columns},
         }
     )
 
 
+def fields_up_to(raw_orders: DataFrame, last_field: str) -> DataFrame:
+    """Leave out the fields after one, which Spark would otherwise read and shuffle just to settle ties.
+
+    They decide only between rows that agree in all the fields before them, so those come out the same.
+    """
+    return raw_orders.drop(*ORDERS.field_names[ORDERS.field_names.index(last_field) + 1 :])
+
+
 def valid_orders(raw_orders: DataFrame) -> DataFrame:
     """Each order whose newest version is valid, cleaned, with ``order_ts``."""
     return clean_orders(newest_orders(raw_orders).where(is_valid_order()))
@@ -113,9 +121,9 @@ def stage_events(raw_events: DataFrame) -> DataFrame:
     return clean_events(newest_per_key(raw_events, ["event_id"], [LOADED_AT]))
 
 
-def read_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid orders of a data folder."""
-    return valid_orders(read_raw(spark, data_dir, ORDERS))
+def read_orders(spark: SparkSession, data_dir: str, up_to: str = "order_status") -> DataFrame:
+    """The valid orders of a data folder, with their fields up to the status or a later one."""
+    return valid_orders(fields_up_to(read_raw(spark, data_dir, ORDERS), up_to))
 
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,14 @@ from tallyhouse.functions.times import Calendar, month_of, seconds_between
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.dimensions import known_customers, with_geography
 from tallyhouse.plans.sales import has_counted_status
-from tallyhouse.plans.staging import clean_orders, has_ids, has_positive_measures, newest_orders, read_orders
+from tallyhouse.plans.staging import (
+    clean_orders,
+    fields_up_to,
+    has_ids,
+    has_positive_measures,
+    newest_orders,
+    read_orders,
+)
 from tallyhouse.schemas import CUSTOMERS, LOADED_AT, ORDERS, PRODUCTS
 from tallyhouse.sources.parquet import read_raw
 
@@ -91,7 +98,7 @@ def reconcile(raw_orders: DataFrame, calendar: Calendar) -> DataFrame:
         )
 
     first_rule = F.coalesce(*(F.when(applies, outcome) for outcome, applies in rules.items()))
-    newest = clean_orders(newest_orders(raw_orders)).select(first_rule.alias("rule"), "revenue")
+    newest = clean_orders(newest_orders(fields_up_to(raw_orders, "order_status"))).withColumn("rule", first_rule)
     of_newest = [entry(outcome, F.col("rule") == outcome) for outcome in rules]
     return (
         newest.select(F.inline(F.array(*of_newest, entry("superseded", F.lit(True), sign=-1))))
@@ -104,7 +111,7 @@ def reconcile(raw_orders: DataFrame, calendar: Calendar) -> DataFrame:
 def dq_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the customers, products, dates and regions of staged orders that no dimension knows."""
     customers, products = read_raw(spark, data_dir, CUSTOMERS), read_raw(spark, data_dir, PRODUCTS)
-    return orphans(read_orders(spark, data_dir), customers, products, Calendar.of(spark))
+    return orphans(read_orders(spark, data_dir, up_to="shipping_region"), customers, products, Calendar.of(spark))
 
 
 def late_arriving_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:

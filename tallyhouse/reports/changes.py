@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import amount
 from tallyhouse.functions.times import month_of
-from tallyhouse.plans.sales import read_full_sales, revenue_sum
+from tallyhouse.plans.sales import read_sales, revenue_sum, with_segments
+from tallyhouse.schemas import CUSTOMERS
+from tallyhouse.sources.parquet import read_raw
 from tallyhouse.storage.scratch import checkpoint, checkpoint_with
 
 DIMENSIONS = ("region", "category", "segment", "payment_method")
@@ -57,7 +59,8 @@ def explain_changes(
 
 def revenue_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The few slices of region, category, segment and payment method behind each month's revenue change."""
-    return explain_changes(read_full_sales(spark, data_dir))
+    sales = read_sales(spark, data_dir, geography=True, products=True, payment=True)
+    return explain_changes(with_segments(sales, read_raw(spark, data_dir, CUSTOMERS)))
 
 
 def _paired_months(sales: DataFrame, dimensions: Sequence[str]) -> DataFrame:

@@ -78,12 +78,12 @@ def like_for_like_days(sales: DataFrame, calendar: Calendar) -> DataFrame:
 
 def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's daily revenue without gaps, with trailing and year-to-date totals."""
-    return trailing_revenue(daily_sales(read_sales(spark, data_dir)))
+    return trailing_revenue(daily_sales(read_sales(spark, data_dir, geography=True)))
 
 
 def daily_order_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a region's sales spike or collapse, as with promotions, outages and missing loads."""
-    return unusual_days(daily_sales(read_sales(spark, data_dir)))
+    return unusual_days(daily_sales(read_sales(spark, data_dir, geography=True)))
 
 
 def sales_calendar(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -109,7 +109,7 @@ def traffic_leaders(raw_events: DataFrame) -> DataFrame:
 def approx_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store monthly summaries of the buyers, and count distinct customers for wider periods from them."""
     table = Warehouse.temporary(spark).table("customer_sketches")
-    return unique_customers(table.replace(customer_sketches(read_sales(spark, data_dir))))
+    return unique_customers(table.replace(customer_sketches(read_sales(spark, data_dir, geography=True))))
 
 
 def approx_active_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +119,7 @@ def approx_active_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of order values behind the average: median and upper percentiles by month and region."""
-    return order_value_spread(read_sales(spark, data_dir))
+    return order_value_spread(read_sales(spark, data_dir, geography=True))
 
 
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:

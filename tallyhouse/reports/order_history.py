@@ -8,10 +8,9 @@ from tallyhouse.functions.money import amount, cents
 from tallyhouse.functions.times import Calendar, month_of, seconds_between
 from tallyhouse.operators.history import transitions_of
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.newest import newest_per_key
 from tallyhouse.operators.ranking import exact_median
 from tallyhouse.plans.sales import is_sale
-from tallyhouse.plans.staging import ORDER_RANKING, clean_orders, is_valid_order
+from tallyhouse.plans.staging import clean_orders, fields_up_to, is_valid_order, newest_orders
 from tallyhouse.schemas import LOADED_AT, ORDERS
 from tallyhouse.sources.parquet import read_raw
 from tallyhouse.storage.scratch import checkpoint
@@ -20,7 +19,7 @@ from tallyhouse.storage.scratch import checkpoint
 def status_changes(raw_orders: DataFrame) -> DataFrame:
     """How often each status follows each other one, with the exact mean and median wait in hours."""
     pair = ["from_state", "to_state"]
-    loads = newest_per_key(raw_orders.where(F.isnotnull(LOADED_AT)), ["order_id", LOADED_AT], ORDER_RANKING[1:])
+    loads = newest_orders(fields_up_to(raw_orders, "order_status").where(F.isnotnull(LOADED_AT)), LOADED_AT)
     changes = checkpoint(
         transitions_of(clean_orders(loads), "order_id", LOADED_AT, "order_status", source=raw_orders).select(
             "order_id", *pair, seconds_between("entered_at", "left_at").alias("seconds")
@@ -48,8 +47,8 @@ def restatements(raw_orders: DataFrame, calendar: Calendar) -> DataFrame:
     that a close saw, and it stands until the next month that loaded a row of the order. So the window holds
     at most one row per month. Rows without a stamp come last: no close saw them, but they win now.
     """
-    by_load_month = raw_orders.withColumn("load_month", month_of(LOADED_AT))
-    versions = clean_orders(newest_per_key(by_load_month, ["order_id", "load_month"], ORDER_RANKING))
+    by_load_month = fields_up_to(raw_orders, "order_status").withColumn("load_month", month_of(LOADED_AT))
+    versions = clean_orders(newest_orders(by_load_month, "load_month"))
     in_order = Window.partitionBy("order_id").orderBy(F.asc_nulls_last("load_month"))
     month, replaced_in = month_of("order_date"), F.lead("load_month").over(in_order)
     stood_at_close = (F.col("load_month") <= month) & (replaced_in.isNull() | (replaced_in > month))

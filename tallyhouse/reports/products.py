@@ -11,15 +11,7 @@ from tallyhouse.operators.newest import top_per_key
 from tallyhouse.operators.ordered import OrderedRows, running_sum
 from tallyhouse.operators.ranking import distribution
 from tallyhouse.plans.dimensions import current_products
-from tallyhouse.plans.sales import (
-    CANCELLED,
-    RETURNED,
-    margin_sum,
-    order_count,
-    read_product_sales,
-    read_sales,
-    revenue_sum,
-)
+from tallyhouse.plans.sales import CANCELLED, RETURNED, margin_sum, order_count, read_sales, revenue_sum
 from tallyhouse.plans.staging import read_orders
 from tallyhouse.schemas import LOADED_AT, PRODUCTS
 from tallyhouse.sources.parquet import read_raw
@@ -54,15 +46,15 @@ def tier_margins(sales: DataFrame, raw_products: DataFrame) -> DataFrame:
     """Margin per year and tier at the time of sale, on three cost bases, over the sales that have all three."""
     prices = raw_products.withColumnRenamed("unit_price", "historic_price")
     versions = versions_of(prices, "product_id", LOADED_AT, ["price_tier", "historic_price"])
-    bases = {"historic_price": "historic_price", "current_price": "list_price", "order_price": "unit_price"}
-    margins = (
-        amount(F.sum(margin_cents("revenue", "quantity", price))).alias(f"margin_at_{basis}")
-        for basis, price in bases.items()
-    )
-    sales = sales.select("product_id", "order_ts", "quantity", "revenue", "list_price", "unit_price")
+    # Each version carries the current price, so that the sales are joined only once.
+    current = current_products(raw_products).select("product_id", F.col("unit_price").alias("current_price"))
+    versions = lookup(versions, current, ["product_id"])
+    sales = sales.select("product_id", "order_ts", "quantity", "revenue", F.col("unit_price").alias("order_price"))
+    bases = ["historic_price", "current_price", "order_price"]
+    margins = (amount(F.sum(margin_cents("revenue", "quantity", price))).alias(f"margin_at_{price}") for price in bases)
     return (
         join_as_of(sales, versions, "product_id", "order_ts")
-        .dropna(subset=list(bases.values()))
+        .dropna(subset=bases)
         .groupBy(F.year("order_ts").alias("year"), "price_tier")
         .agg(order_count(), amount(F.sum(cents("revenue"))).alias("revenue"), *margins)
     )
@@ -139,17 +131,17 @@ def supplier_losses(orders: DataFrame, raw_products: DataFrame) -> DataFrame:
 
 def category_gross_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product categories ranked by the gross margin that they bring."""
-    return category_margins(read_product_sales(spark, data_dir))
+    return category_margins(read_sales(spark, data_dir, products=True))
 
 
 def margin_by_price_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Margin by the tier that a product had when sold, and how much the choice of cost basis moves it."""
-    return tier_margins(read_product_sales(spark, data_dir), read_raw(spark, data_dir, PRODUCTS))
+    return tier_margins(read_sales(spark, data_dir), read_raw(spark, data_dir, PRODUCTS))
 
 
 def top_products_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products with the most gross margin in each category and quarter."""
-    return top_products(read_product_sales(spark, data_dir))
+    return top_products(read_sales(spark, data_dir, products=True))
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:

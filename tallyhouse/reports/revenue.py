@@ -6,19 +6,19 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import sum_or_zero
 from tallyhouse.functions.money import amount, average_amount, cents, percent
 from tallyhouse.functions.times import Calendar, day_of_week, is_weekend, month_of
-from tallyhouse.plans.dimensions import with_geography
+from tallyhouse.plans.dimensions import current_customers, with_geography
 from tallyhouse.plans.sales import (
     CANCELLED,
     RETURNED,
     has_counted_status,
     margin_sum,
     order_count,
-    read_full_sales,
-    read_product_sales,
     read_sales,
     revenue_sum,
 )
 from tallyhouse.plans.staging import read_orders
+from tallyhouse.schemas import CUSTOMERS
+from tallyhouse.sources.parquet import read_raw
 
 
 def headline_measures(sales: DataFrame) -> DataFrame:
@@ -54,39 +54,29 @@ def monthly_growth(sales: DataFrame) -> DataFrame:
     return months.select("region", "month_start", revenue, *against(1, "month"), *against(12, "year"))
 
 
-def sales_cube(sales: DataFrame) -> DataFrame:
+def sales_cube(sales: DataFrame, raw_customers: DataFrame) -> DataFrame:
     """KPIs with exact customer counts for all 16 subsets of year, region, category and segment.
 
     ``rolled_up`` has one bit for each of the four that is left out, from 8 for the year to 1 for the segment.
-    A customer has one segment, so counts add up over segments, and only the 8 other subsets need distinct
-    counting.
+    A distinct count under ``cube`` would shuffle every sale 16 times. Here each customer's few sums are brought
+    together first, so that they are copied into the subsets and counted without leaving their task.
     """
-    filters = ["year", "region", "category"]
-    by_segment = (
-        sales.withColumn("year", F.year("order_date"))
-        .groupingSets(
-            [["segment", *(name for bit, name in enumerate(filters) if kept >> bit & 1)] for kept in range(8)],
-            *filters,
-            "segment",
-        )
-        .agg(
-            F.grouping_id().alias("subset"),
-            order_count(),
-            F.count_distinct("customer_id").alias("customers"),
-            revenue_sum(),
-            margin_sum(),
-        )
-    )
+    bits = {"year": 8, "region": 4, "category": 2, "segment": 1}
+    kept = {name: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name)) for name, bit in bits.items()}
+    orders = F.sum("total_orders").alias("total_orders")
     return (
-        by_segment.withColumn("all_segments", F.explode(F.lit([0, 1])))
-        .groupBy(
-            (F.col("subset") + F.col("all_segments")).cast("int").alias("rolled_up"),
-            *filters,
-            F.when(F.col("all_segments") == 0, F.col("segment")).alias("segment"),
-        )
+        sales.groupBy("customer_id", F.year("order_date").alias("year"), "region", "category")
+        .agg(order_count(), revenue_sum(), margin_sum())
+        .repartition("customer_id")
+        .join(current_customers(raw_customers).select("customer_id", "segment"), "customer_id", "left")
+        .withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(sum(bits.values())))))
+        .withColumns(kept)
+        .groupBy("customer_id", "rolled_up", *bits)
+        .agg(orders, revenue_sum(), margin_sum())
+        .groupBy("rolled_up", *bits)
         .agg(
-            F.sum("total_orders").alias("total_orders"),
-            F.sum("customers").alias("customers"),
+            orders,
+            F.count("*").alias("customers"),
             amount(F.sum("revenue_cents")).alias("revenue"),
             amount(F.sum("margin_cents")).alias("gross_margin"),
         )
@@ -133,24 +123,24 @@ def payment_mix(orders: DataFrame, calendar: Calendar) -> DataFrame:
 
 def bi_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's headline measures, by region and overall."""
-    return headline_measures(read_product_sales(spark, data_dir))
+    return headline_measures(read_sales(spark, data_dir, geography=True, products=True))
 
 
 def revenue_growth_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly revenue trend of each region, with its growth on the month and on the year."""
-    return monthly_growth(read_sales(spark, data_dir))
+    return monthly_growth(read_sales(spark, data_dir, geography=True))
 
 
 def kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """KPIs for every combination of year, region, category and segment that a dashboard can filter on."""
-    return sales_cube(read_full_sales(spark, data_dir))
+    return sales_cube(read_sales(spark, data_dir, geography=True, products=True), read_raw(spark, data_dir, CUSTOMERS))
 
 
 def sales_by_local_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each region buys, by weekday and hour of its local time."""
-    return local_buying_hours(read_sales(spark, data_dir))
+    return local_buying_hours(read_sales(spark, data_dir, geography=True))
 
 
 def payment_method_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment method's share of revenue per quarter and market, and its returned or cancelled orders."""
-    return payment_mix(read_orders(spark, data_dir), Calendar.of(spark))
+    return payment_mix(read_orders(spark, data_dir, up_to="payment_method"), Calendar.of(spark))

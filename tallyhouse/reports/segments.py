@@ -7,7 +7,7 @@ from tallyhouse.functions.money import amount, average_amount, percent
 from tallyhouse.functions.times import month_of, seconds_between
 from tallyhouse.operators.history import join_as_of, transitions_of, versions_of
 from tallyhouse.plans.dimensions import current_customers
-from tallyhouse.plans.sales import margin_sum, order_count, read_full_sales, read_sales, revenue_sum
+from tallyhouse.plans.sales import margin_sum, order_count, read_sales, revenue_sum
 from tallyhouse.plans.staging import clean_customers
 from tallyhouse.schemas import CUSTOMERS, LOADED_AT
 from tallyhouse.sources.parquet import read_raw
@@ -17,16 +17,22 @@ AT_RISK_AFTER_DAYS = 90
 
 
 def segment_kpis(sales: DataFrame, raw_customers: DataFrame) -> DataFrame:
-    """KPIs per segment on two bases: the buyer's 'current' segment, and the one they had 'at_order'."""
+    """KPIs per segment on two bases: the buyer's 'current' segment, and the one they had 'at_order'.
+
+    Only the second needs the single sales; all that follows it works on a few sums per buyer.
+    """
     observations = clean_customers(raw_customers).withColumnRenamed("segment", "at_order")
     spells = versions_of(observations, "customer_id", LOADED_AT, ["at_order"])
-    measures = ["customer_id", "revenue_cents", "margin_cents"]
-    sales = sales.select(*measures, "order_ts", F.col("segment").alias("current"))
+    current = current_customers(raw_customers).select("customer_id", F.col("segment").alias("current"))
+    sums = ["total_orders", "revenue_cents", "margin_cents"]
     return (
-        join_as_of(sales, spells, "customer_id", "order_ts")
-        .unpivot(measures, ["current", "at_order"], "basis", "segment")
+        join_as_of(sales.select("customer_id", "order_ts", *sums[1:]), spells, "customer_id", "order_ts")
+        .groupBy("customer_id", "at_order")
+        .agg(order_count(), revenue_sum(), margin_sum())
+        .join(current, "customer_id", "left")
+        .unpivot(["customer_id", *sums], ["current", "at_order"], "basis", "segment")
         .groupBy("basis", "segment")
-        .agg(order_count(), F.count_distinct("customer_id").alias("customers"), revenue_sum(), margin_sum())
+        .agg(F.count_distinct("customer_id").alias("customers"), *(F.sum(name).alias(name) for name in sums))
         .select(
             "basis",
             "segment",
@@ -101,7 +107,7 @@ def segment_moves(raw_customers: DataFrame) -> DataFrame:
 
 def kpis_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, order value and margin by customer segment, as it is now and as it was at the order."""
-    return segment_kpis(read_full_sales(spark, data_dir), read_raw(spark, data_dir, CUSTOMERS))
+    return segment_kpis(read_sales(spark, data_dir, products=True), read_raw(spark, data_dir, CUSTOMERS))
 
 
 def churn_risk_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
