@@ -31,9 +31,7 @@ def top_partners(members: DataFrame, limit: int, block_size: int = BLOCK_SIZE) -
         return _best(_pair_counts(members.withColumn("size", F.lit(1)), block_size), limit)
 
     largest = large.orderBy(F.desc("size"), "basket").limit(_MASK_BITS).collect()
-    bits = F.map_from_arrays(
-        F.lit([row.basket for row in largest]), F.lit([1 << bit for bit in range(len(largest))])
-    )
+    bits = F.map_from_arrays(F.lit([row.basket for row in largest]), F.lit([1 << bit for bit in range(len(largest))]))
     members = members.withColumn("bit", F.try_element_at(bits, F.col("basket")).cast("bigint"))
     in_largest = members.where(F.col("bit").isNotNull())
     masks = checkpoint(in_largest.groupBy("item").agg(F.bit_or("bit").alias("mask")))

@@ -40,7 +40,5 @@ def exact_median(rows: DataFrame, groups: Sequence[str], value: str, name: str)
     values = distribution(rows.where(F.col(value).isNotNull()), groups, value)
     sizes = values.groupBy(*groups).agg(F.sum("count").alias("_size"))
     below = F.col("below")
-    middle = lookup(values, sizes, groups).where(
-        F.col("_size").between(2 * below, 2 * (below + F.col("count")))
-    )
+    middle = lookup(values, sizes, groups).where(F.col("_size").between(2 * below, 2 * (below + F.col("count"))))
     return middle.groupBy(*groups).agg(((F.min(value) + F.max(value)) / 2).alias(name))

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import amount, average_amount, cents, percent
 from tallyhouse.functions.times import Calendar
-from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.dimensions import date_dimension, known_customers
 from tallyhouse.plans.sales import has_counted_status
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import read_json
+from tallyhouse.operators.tallies import tally
 from tallyhouse.schemas import EVENTS, FEEDS, Feed
 from tallyhouse.sources.landing import LandingTables
 from tallyhouse.sources.records import is_missing, is_unreadable, split_records
@@ -34,19 +35,13 @@ def json_members(lines: DataFrame, feed: Feed) -> DataFrame:
 
 def field_faults(text: DataFrame, feed: Feed) -> DataFrame:
     """Per field, the delivered records that lack it or whose value is unreadable, and the last file with one."""
-    unreadable = {field: is_unreadable(feed, field) for field in feed.fields}
-    findings = (
-        F.struct(
-            F.lit(feed.name).alias("feed"),
-            F.lit(field.name).alias("field_name"),
-            F.count("*").alias("records"),
-            F.count_if(is_missing(feed, field)).alias("missing"),
-            F.count_if(unreadable[field]).alias("unreadable"),
-            F.max(F.when(unreadable[field], F.col("file_name"))).alias("last_unreadable_file"),
-        )
-        for field in feed.fields
-    )
-    return split_records(text, feed).select(F.inline(F.array(*findings)))
+    lines = []
+    for field in feed.fields:
+        missing, unreadable = is_missing(feed, field), is_unreadable(feed, field)
+        last_file = F.max(F.when(unreadable, F.col("file_name")))
+        lines.append((feed.name, field.name, F.count("*"), F.count_if(missing), F.count_if(unreadable), last_file))
+    columns = ["feed", "field_name", "records", "missing", "unreadable", "last_unreadable_file"]
+    return tally(split_records(text, feed), columns, lines)
 
 
 def event_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

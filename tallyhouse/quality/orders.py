@@ -9,6 +9,7 @@ from tallyhouse.functions import sum_or_zero
 from tallyhouse.functions.money import amount, cents
 from tallyhouse.functions.times import Calendar, month_of, seconds_between
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.tallies import tally
 from tallyhouse.plans.dimensions import known_customers, with_geography
 from tallyhouse.plans.sales import has_counted_status
 from tallyhouse.plans.staging import (
@@ -90,19 +91,15 @@ def reconcile(raw_orders: DataFrame, calendar: Calendar) -> DataFrame:
         "counted": F.lit(True),
     }
 
-    def entry(outcome: str, applies: Column, sign: int = 1) -> Column:
-        return F.struct(
-            F.lit(outcome).alias("outcome"),
-            (sign * F.count_if(applies)).alias("rows"),
-            (sign * sum_or_zero(F.when(applies, cents("revenue")))).alias("cents"),
-        )
+    def line(outcome: str, applies: Column, sign: int = 1) -> tuple:
+        return outcome, sign * F.count_if(applies), sign * sum_or_zero(F.when(applies, cents("revenue")))
 
     first_rule = F.coalesce(*(F.when(applies, outcome) for outcome, applies in rules.items()))
     newest = clean_orders(newest_orders(fields_up_to(raw_orders, "order_status"))).withColumn("rule", first_rule)
-    of_newest = [entry(outcome, F.col("rule") == outcome) for outcome in rules]
+    by_rule, columns = [line(outcome, F.col("rule") == outcome) for outcome in rules], ["outcome", "rows", "cents"]
     return (
-        newest.select(F.inline(F.array(*of_newest, entry("superseded", F.lit(True), sign=-1))))
-        .unionByName(raw_orders.select(F.inline(F.array(entry("superseded", F.lit(True))))))
+        tally(newest, columns, [*by_rule, line("superseded", F.lit(True), sign=-1)])
+        .unionByName(tally(raw_orders, columns, [line("superseded", F.lit(True))]))
         .groupBy("outcome")
         .agg(F.sum("rows").alias("row_count"), amount(F.sum("cents")).alias("revenue"))
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import sort_prefix, sum_or_zero
 from tallyhouse.functions.sketches import distinct_estimate, distinct_sketch, merge_lane
 from tallyhouse.functions.times import day_of
+from tallyhouse.operators.tallies import tally
 from tallyhouse.quality.suite import NOT_NULL, count_too_long
 from tallyhouse.schemas import FEEDS, LOADED_AT, Feed
 from tallyhouse.sources.parquet import read_raw
@@ -19,48 +20,27 @@ LATE_AFTER = timedelta(hours=48)
 
 def missing_values(rows: DataFrame, feed: Feed) -> DataFrame:
     """Per required column, the rows that lack it, and when the first and last of them were loaded."""
-    findings = (
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count_if(F.isnull(name)).alias("violations"),
-            F.min(F.when(F.isnull(name), F.col(LOADED_AT))).alias("first_loaded_at"),
-            F.max(F.when(F.isnull(name), F.col(LOADED_AT))).alias("last_loaded_at"),
-        )
-        for name in NOT_NULL[feed.raw_table]
-    )
-    return rows.select(F.inline(F.array(*findings)))
+    stamps = {name: F.when(F.isnull(name), F.col(LOADED_AT)) for name in NOT_NULL[feed.raw_table]}
+    lines = ((name, F.count_if(F.isnull(name)), F.min(stamp), F.max(stamp)) for name, stamp in stamps.items())
+    return tally(rows, ["column_name", "violations", "first_loaded_at", "last_loaded_at"], lines)
 
 
 def text_lengths(rows: DataFrame, feed: Feed) -> DataFrame:
     """Per text column, the rows over its declared length, and the greatest length in characters."""
-    findings = (
-        F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.lit(field.max_length).alias("max_allowed"),
-            count_too_long(field).alias("violations"),
-            F.max(F.length(field.name)).alias("longest"),
-        )
-        for field in feed.text_fields
-    )
-    return rows.select(F.inline(F.array(*findings)))
+    lines = ((f.name, f.max_length, count_too_long(f), F.max(F.length(f.name))) for f in feed.text_fields)
+    return tally(rows, ["column_name", "max_allowed", "violations", "longest"], lines)
 
 
 def column_profile(rows: DataFrame, feed: Feed) -> DataFrame:
     """Per column, the exact number of nulls and an estimate of the distinct values, from one scan."""
-    summaries = (
-        F.struct(F.count_if(F.isnull(name)).alias("nulls"), distinct_sketch(name).alias("sketch")).alias(name)
-        for name in feed.raw_columns
-    )
-    findings = (
-        F.struct(
-            F.lit(name).alias("column_name"),
-            sum_or_zero("rows").alias("row_count"),
-            sum_or_zero(f"{name}.nulls").alias("null_count"),
-            distinct_estimate(f"{name}.sketch").alias("approx_distinct"),
-        )
-        for name in feed.raw_columns
+    lanes = rows.groupBy(merge_lane()).agg(
+        F.count("*").alias("rows"),
+        *(F.count_if(F.isnull(name)).alias(f"{name}_nulls") for name in feed.raw_columns),
+        *(distinct_sketch(name).alias(name) for name in feed.raw_columns),
     )
-    return rows.groupBy(merge_lane()).agg(F.count("*").alias("rows"), *summaries).select(F.inline(F.array(*findings)))
+    row_count = sum_or_zero("rows")
+    lines = ((name, row_count, sum_or_zero(f"{name}_nulls"), distinct_estimate(name)) for name in feed.raw_columns)
+    return tally(lanes, ["column_name", "row_count", "null_count", "approx_distinct"], lines)
 
 
 def repeated_keys(rows: DataFrame, feed: Feed) -> DataFrame:
@@ -140,9 +120,7 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return _for_each_table(spark, data_dir, daily_loads)
 
 
-def _for_each_table(
-    spark: SparkSession, data_dir: str, audit: Callable[[DataFrame, Feed], DataFrame]
-) -> DataFrame:
+def _for_each_table(spark: SparkSession, data_dir: str, audit: Callable[[DataFrame, Feed], DataFrame]) -> DataFrame:
     findings = (
         audit(read_raw(spark, data_dir, feed), feed).select(F.lit(feed.raw_table).alias("table_name"), "*")
         for feed in FEEDS

@@ -3,7 +3,7 @@
 To add a test, add its column to one of the tables below. All tests of a kind share one pass over the data.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import sum_or_zero
 from tallyhouse.operators.history import IS_CURRENT, History
+from tallyhouse.operators.tallies import tally
 from tallyhouse.schemas import FEEDS, Feed, Field
 
 # Columns without which staging drops a row.
@@ -40,6 +41,8 @@ REFERENCES = {
     "geography_key": "dim_geography",
 }
 
+_RESULT = ["check_name", "table_name", "column_name", "violations"]
+
 
 class DataQualityError(Exception):
     """Building on this data would give wrong figures."""
@@ -66,7 +69,7 @@ def _row_tests(rows: DataFrame, feed: Feed) -> DataFrame:
     table = feed.raw_table
     nulls = [("not_null", table, name, F.count_if(F.isnull(name))) for name in NOT_NULL[table]]
     lengths = [("max_length", table, field.name, count_too_long(field)) for field in feed.text_fields]
-    return _results(rows, nulls + lengths)
+    return tally(rows, _RESULT, nulls + lengths)
 
 
 def _unique(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -75,7 +78,7 @@ def _unique(tables: Mapping[str, DataFrame]) -> DataFrame:
         rows = tables[table].where(IS_CURRENT) if IS_CURRENT in tables[table].columns else tables[table]
         keys.append(rows.select(F.lit(test).alias("test"), name))
         tests.append(("unique", table, name, F.count_if(F.col("test") == test)))
-    return _results(_repeated(reduce(DataFrame.union, keys)), tests)
+    return tally(_repeated(reduce(DataFrame.union, keys)), _RESULT, tests)
 
 
 def _references(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -86,15 +89,8 @@ def _references(tables: Mapping[str, DataFrame]) -> DataFrame:
         keys = keys.union(tables[dimension].where(F.isnotnull(name)).select(F.lit(test), name, F.lit(True)))
         tests.append(("relationship", "fact_orders", name, sum_or_zero(F.when(F.col("test") == test, F.col("rows")))))
     uses = keys.groupBy("test", "key").agg(F.count("*").alias("rows"), F.max("known").alias("known"))
-    return _results(uses.where(~F.col("known")), tests)
+    return tally(uses.where(~F.col("known")), _RESULT, tests)
 
 
 def _repeated(values: DataFrame) -> DataFrame:
     return values.dropna().groupBy(*values.columns).count().where(F.col("count") > 1)
-
-
-def _results(rows: DataFrame, tests: Iterable[tuple[str, str, str, Column]]) -> DataFrame:
-    """One row for each test, which is given as its labels and the aggregate that counts its violations."""
-    names = ["check_name", "table_name", "column_name", "violations"]
-    results = (F.struct(*(F.lit(part).alias(name) for part, name in zip(test, names))) for test in tests)
-    return rows.select(F.inline(F.array(*results)))

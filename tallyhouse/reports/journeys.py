@@ -110,9 +110,7 @@ def last_touches(sales: DataFrame, events: DataFrame, reach: timedelta = ATTRIBU
     difference of the running touch count between them is the answer, without pairing sales with touches.
     """
     touches = events.where(F.col("event_type").isin(*TOUCH_TYPES)).dropna(subset=["customer_id", "event_ts"])
-    touches = touches.select(
-        "customer_id", "event_ts", F.lit(_TOUCH).alias("kind"), "event_id", "event_type", "device"
-    )
+    touches = touches.select("customer_id", "event_ts", F.lit(_TOUCH).alias("kind"), "event_id", "event_type", "device")
     at_sale, is_touch = F.col("kind") == _SALE, F.col("kind") == _TOUCH
     marks = sales.withColumn("kind", F.explode(F.lit([_REACH_START, _SALE]))).select(
         "customer_id",

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# Results are the same in any session; these settings only make the jobs cheaper to run.
+# Results are the same in any session; these settings only make the jobs cheaper and steadier.
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -22,6 +22,8 @@ SETTINGS = {
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs wait for the counts that they observe, and those travel on a queue that drops events when it is full.
+    "spark.scheduler.listenerbus.eventqueue.capacity": "200000",
 }
 
 

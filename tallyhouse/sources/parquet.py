@@ -35,9 +35,7 @@ def stream_table(
     return reader.parquet(table_path(data_dir, f"{{{name}}}"))
 
 
-def stream_raw(
-    spark: SparkSession, data_dir: str, feed: Feed, files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
+def stream_raw(spark: SparkSession, data_dir: str, feed: Feed, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A feed's RAW table as a stream of the rows that loads append to it."""
     return stream_table(spark, data_dir, feed.raw_table, feed.raw_schema, files_per_batch)
 

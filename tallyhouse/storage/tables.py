@@ -129,10 +129,10 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame, values: Iterable[int]) -> None:
         """Make the rows the content of the given partitions, even if that leaves some empty."""
-        if self.keys or not self.partition_by:
-            raise ValueError(f"{self.folder.path} is not replaced by partition")
-        replaced = {f"{self.partition_by}={value}" for value in values}
-        version, folders, _ = self._write(rows, self.version(), None, self.partition_by)
+        version, replaced = self.version(), {f"{self.partition_by}={value}" for value in values}
+        if version.change_sets or not self.partition_by:
+            raise ValueError(f"not all rows of {self.folder.path} lie in partitions")
+        version, folders, _ = self._write(rows, version, None, self.partition_by)
         if strays := {folder.split("/")[-1] for folder in folders} - replaced:
             raise ValueError(f"rows lie outside the partitions to replace: {sorted(strays)}")
         kept = [folder for folder in version.folders if folder.split("/")[-1] not in replaced]

@@ -37,8 +37,8 @@ def stated_rows(data_dir: str, name: str) -> list[dict]:
     return run_sql(data_dir, sql_spec(name)).to_pylist()
 
 
-def rows_of(result: DataFrame) -> list[dict]:
-    return result.toArrow().to_pylist()
+def rows_of(result: DataFrame | pa.Table) -> list[dict]:
+    return _fetched(result).to_pylist()
 
 
 def without(rows: Iterable[Mapping], *names: str) -> list[dict]:
@@ -55,18 +55,22 @@ def assert_same_rows(actual: DataFrame | Iterable[Mapping], expected: Iterable[M
     assert len(actual) == len(expected), f"found {len(actual)} rows, expected {len(expected)}"
 
 
-def assert_as_stated(result: DataFrame, data_dir: str, name: str) -> None:
+def assert_as_stated(result: DataFrame | pa.Table, data_dir: str, name: str) -> None:
     """The same columns, types and rows as the SQL statement of that name."""
-    actual, expected = result.toArrow(), run_sql(data_dir, sql_spec(name))
+    actual, expected = _fetched(result), run_sql(data_dir, sql_spec(name))
     assert _columns(actual) == _columns(expected), f"found {_columns(actual)}, expected {_columns(expected)}"
     assert_same_rows(actual.to_pylist(), expected.to_pylist())
 
 
-def assert_distinct_keys(result: DataFrame, key: str) -> None:
+def assert_distinct_keys(result: DataFrame | pa.Table, key: str) -> None:
     keys = [row[key] for row in rows_of(result)]
     assert None not in keys and len(set(keys)) == len(keys)
 
 
+def _fetched(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type)) for field in table.schema]
 

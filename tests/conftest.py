@@ -1,5 +1,6 @@
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -7,7 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.session import build_session, session_settings
 from tests.plans import AS_IF_HUGE, assert_scalable
-from tests.shop import awkward_shop, write_tables
+from tests.running import Run, execute
+from tests.shop import awkward_shop, crowded_shop, write_tables
+
+
+def pytest_collection_modifyitems(items: list[pytest.Function]) -> None:
+    """The tests that wait for a query come last, so that the others run meanwhile."""
+    items.sort(key=lambda item: "run" in item.fixturenames)
 
 
 @pytest.fixture(scope="session")
@@ -16,9 +23,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = build_session(
         "local[*]",
         {
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
             # Tests run thousands of tiny jobs, which the JVM's optimising compiler only slows down.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
+            "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -34,11 +42,11 @@ def only_scalable_plans(spark: SparkSession) -> Iterator[None]:
     """Screen the plan of everything that a test has written, checkpointed or fetched for comparison."""
 
     def screened(action: Callable) -> Callable:
-        def run(rows: DataFrame) -> object:
+        def act(rows: DataFrame) -> object:
             assert_scalable(rows)
             return action(rows)
 
-        return run
+        return act
 
     frames = type(spark.range(0))
     with pytest.MonkeyPatch.context() as patch:
@@ -48,6 +56,20 @@ def only_scalable_plans(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture(scope="session", autouse=True)
+def started_runs(request: pytest.FixtureRequest, spark, only_scalable_plans) -> Iterator[dict[tuple, Future]]:
+    """Start the queries that the selected tests ask for with ``runs``, each once."""
+    cases = dict.fromkeys(item.callspec.params["run"] for item in request.session.items if "run" in item.fixturenames)
+    pool = ThreadPoolExecutor(max_workers=3)
+    yield {case: pool.submit(execute, spark, *case, request.getfixturevalue(f"{case[1]}_dir")) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def run(request: pytest.FixtureRequest, started_runs: dict[tuple, Future]) -> Run:
+    return started_runs[request.param].result()
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
@@ -63,6 +85,11 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_shop())
 
 
+@pytest.fixture(scope="session")
+def crowded_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("crowded"), **crowded_shop())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
@@ -72,11 +99,3 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 def as_if_huge(spark: SparkSession) -> Iterator[None]:
     with session_settings(spark, AS_IF_HUGE):
         yield
-
-
-@pytest.fixture(params=["sample", "awkward"])
-def data_dir(request: pytest.FixtureRequest) -> str:
-    """The sample tables as they are, and the awkward ones as if they were huge."""
-    if request.param == "awkward":
-        request.getfixturevalue("as_if_huge")
-    return request.getfixturevalue(f"{request.param}_dir")

@@ -3,6 +3,7 @@
 import csv
 import io
 import json
+import math
 import random
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, timedelta
@@ -135,6 +136,16 @@ def awkward_shop(seed: int = 7) -> dict[str, list[dict]]:
     }
 
 
+def crowded_shop() -> dict[str, list[dict]]:
+    """Tables with more distinct values in one month than any sketch can hold."""
+    orders = [order(f"O{n}", customer_id=f"C{n % 30_011}", revenue=(n * n % 99_991 + 1) / 100) for n in range(60_000)]
+    events = [
+        event(f"E{n}", customer_id=f"C{n}", event_ts=later(minutes=n), page_url=f"/{n if n % 3 else math.isqrt(n)}")
+        for n in range(60_000)
+    ]
+    return {"raw_orders": orders, "raw_web_events": events}
+
+
 def _row(feed: Feed, usual: list, values: Mapping) -> dict:
     assert values.keys() <= set(feed.raw_columns)
     return {**dict(zip(feed.raw_columns, usual, strict=True)), **values}

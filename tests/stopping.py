@@ -7,15 +7,16 @@ from itertools import count
 import pytest
 
 from tallyhouse.storage.folders import Folder
+from tallyhouse.storage.warehouse import Warehouse
 
 
 @contextmanager
-def stop_at_write(number: int) -> Iterator[None]:
-    """Let the block fail from its n-th table write on, after the data is written and before it is published."""
+def stop_at_write(warehouse: Warehouse, number: int) -> Iterator[None]:
+    """Let the block fail from its n-th write to the warehouse on, between writing the data and publishing it."""
     writes, rename_to = count(1), Folder.rename_to
 
     def failing_rename(folder: Folder, target: Folder) -> None:
-        if next(writes) >= number:
+        if target.path.startswith(warehouse.root.path) and next(writes) >= number:
             raise OSError("stopped on purpose")
         rename_to(folder, target)
 

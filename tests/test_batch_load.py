@@ -25,13 +25,14 @@ from tallyhouse.sources.landing import LandingFiles, LandingTables
 from tallyhouse.storage.warehouse import Warehouse
 from tests.comparing import assert_as_stated, assert_same_rows, rows_of, stated_rows, without
 from tests.plain_loading import batch_loaded, delivered, delivered_text, valid
+from tests.running import runs
 from tests.shop import csv_line, landed, order, read_table, write_landing_files, write_tables
 
 INGESTS = {
-    ORDERS: ingest_orders_csv,
-    PRODUCTS: ingest_products_csv,
-    CUSTOMERS: ingest_customers_json,
-    EVENTS: ingest_events_json,
+    ingest_orders_csv: ORDERS,
+    ingest_products_csv: PRODUCTS,
+    ingest_customers_json: CUSTOMERS,
+    ingest_events_json: EVENTS,
 }
 
 
@@ -45,27 +46,27 @@ def expected_accounts(data_dir: str) -> list[dict]:
     return accounts
 
 
-@pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
-def test_each_feed_loads_the_last_valid_record_per_key(spark, data_dir, feed):
-    started = utc_now()
-    rows = rows_of(INGESTS[feed](spark, data_dir))
-    assert_same_rows(without(rows, "_loaded_at"), batch_loaded(data_dir, feed))
-    (stamp,) = {row["_loaded_at"] for row in rows}
-    assert started <= stamp <= utc_now()
+@runs(*INGESTS)
+def test_each_feed_loads_the_last_valid_record_per_key(run):
+    assert_same_rows(without(run.rows, "_loaded_at"), batch_loaded(run.data_dir, INGESTS[run.query]))
+    (stamp,) = {row["_loaded_at"] for row in run.rows}
+    assert run.started <= stamp <= run.finished
 
 
-def test_every_record_is_accounted_for(spark, data_dir):
-    assert_same_rows(batch_ingest_job(spark, data_dir), expected_accounts(data_dir))
+@runs(batch_ingest_job, on=["sample", "awkward", "empty"])
+def test_every_record_is_accounted_for(run):
+    assert_same_rows(run.rows, expected_accounts(run.data_dir))
 
 
-def test_missing_values_are_told_from_unreadable_ones(spark, data_dir):
+@runs(landing_field_faults)
+def test_missing_values_are_told_from_unreadable_ones(run):
     expected = []
     for feed in FEEDS:
-        texts, records = delivered_text(data_dir, feed), delivered(data_dir, feed)
+        texts, records = delivered_text(run.data_dir, feed), delivered(run.data_dir, feed)
         for name in feed.field_names:
             values = [record[name] for text, record in zip(texts, records) if text.get(name) is not None]
             expected.append((feed.name, name, len(texts), len(texts) - len(values), values.count(None), None in values))
-    found = [(*row[:-1], row.last_unreadable_file is not None) for row in landing_field_faults(spark, data_dir).collect()]
+    found = [(*counts, bool(last_file)) for *counts, last_file in map(dict.values, run.rows)]
     assert sorted(found) == sorted(expected)
 
 
@@ -83,10 +84,6 @@ def test_a_load_of_new_files_does_not_even_open_the_old_ones(spark, tmp_path):
     assert records_read() == 1
 
 
-def test_empty_sources_load_nothing(spark, empty_dir):
-    assert_same_rows(batch_ingest_job(spark, empty_dir), expected_accounts(empty_dir))
-
-
 def test_files_load_like_their_archived_text(spark, awkward_dir, tmp_path):
     warehouse = Warehouse.temporary(spark)
     run_batch_load(LandingFiles(spark, write_landing_files(awkward_dir, tmp_path)), warehouse)
@@ -144,22 +141,24 @@ def test_a_failed_feed_fails_the_load_and_a_restart_adds_only_what_is_missing(sp
 
 
 @pytest.fixture
-def loaded_dir(data_dir, tmp_path) -> str:
+def loaded_dir(run, tmp_path) -> str:
     """The RAW tables as one uninterrupted load leaves them."""
     tables = {
-        feed.raw_table: read_table(data_dir, feed.raw_table)
-        + [{**record, "_loaded_at": datetime.max} for record in batch_loaded(data_dir, feed)]
+        feed.raw_table: read_table(run.data_dir, feed.raw_table)
+        + [{**record, "_loaded_at": datetime.max} for record in batch_loaded(run.data_dir, feed)]
         for feed in FEEDS
     }
     return write_tables(tmp_path, **tables)
 
 
-def test_staging_after_a_restart_is_that_of_an_uninterrupted_load(spark, data_dir, loaded_dir):
+@runs(batch_ingest_restart)
+def test_staging_after_a_restart_is_that_of_an_uninterrupted_load(run, loaded_dir):
     expected = stated_rows(loaded_dir, "stg_orders")
     for row in expected:
         row["from_landing"] = row.pop("_loaded_at") == datetime.max
-    assert_same_rows(batch_ingest_restart(spark, data_dir), expected)
+    assert_same_rows(run.rows, expected)
 
 
-def test_landed_files_reach_the_mart(spark, data_dir, loaded_dir):
-    assert_as_stated(landing_to_kpis(spark, data_dir), loaded_dir, "mart_revenue_kpis")
+@runs(landing_to_kpis)
+def test_landed_files_reach_the_mart(run, loaded_dir):
+    assert_as_stated(run.table, loaded_dir, "mart_revenue_kpis")

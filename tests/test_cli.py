@@ -88,6 +88,7 @@ def test_the_continuous_path_reaches_the_live_tables(shop):
 def test_the_calendar_applies_to_jobs_and_reports_alike(shop):
     other_years = ["--calendar", "2026-01-01", "2027-12-31"]
     assert shop.run("load", "--feeds", "orders", *shop.landing) == shop.run("refresh", *other_years) == 0
-    assert shop.ask("select count(*) from live_fact_orders union select count(*) from live_revenue_kpis") == [(0,), (2,)]
+    assert shop.ask("select month_key from live_fact_orders") == [(0,), (0,)]
+    assert shop.ask("select * from live_revenue_kpis") == []
     assert len(shop.result("report", "revenue_growth_by_region", *shop.data)) == 1
     assert shop.result("report", "revenue_growth_by_region", *shop.data, *other_years) == []

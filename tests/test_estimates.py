@@ -14,40 +14,27 @@ from tallyhouse.reports.estimates import (
     approx_order_value_quantiles,
     approx_unique_customers,
 )
-from tests.comparing import assert_as_stated, rows_of, stated_rows
+from tests.comparing import assert_as_stated, stated_rows
 from tests.plain_ranking import exact_page_rank
-from tests.shop import event, later, order, read_table, write_tables
+from tests.running import runs
+from tests.shop import read_table
 
+ALSO_CROWDED = ["sample", "awkward", "crowded"]
+DISTINCT_COUNTS = {
+    approx_unique_customers: ["approx_customers"],
+    approx_active_visitors: ["active_1d", "active_7d", "active_30d"],
+    dq_column_profile: ["approx_distinct"],
+}
 
-@pytest.fixture(scope="module")
-def crowded_dir(tmp_path_factory) -> str:
-    """More distinct values in one month than any sketch can hold."""
-    orders = [order(f"O{n}", customer_id=f"C{n % 30_011}", revenue=(n * n % 99_991 + 1) / 100) for n in range(60_000)]
-    events = [
-        event(f"E{n}", customer_id=f"C{n}", event_ts=later(minutes=n), page_url=f"/{n if n % 3 else math.isqrt(n)}")
-        for n in range(60_000)
-    ]
-    return write_tables(tmp_path_factory.mktemp("crowded"), raw_orders=orders, raw_web_events=events)
 
+@runs(*DISTINCT_COUNTS, on=ALSO_CROWDED)
+def test_distinct_counts_are_within_five_percent(run):
+    estimates = DISTINCT_COUNTS[run.query]
 
-@pytest.fixture(params=["sample", "awkward", "crowded"])
-def any_dir(request: pytest.FixtureRequest) -> str:
-    return request.getfixturevalue(f"{request.param}_dir")
-
-
-@pytest.mark.parametrize(
-    ("query", "estimates"),
-    [
-        (approx_unique_customers, ["approx_customers"]),
-        (approx_active_visitors, ["active_1d", "active_7d", "active_30d"]),
-        (dq_column_profile, ["approx_distinct"]),
-    ],
-)
-def test_distinct_counts_are_within_five_percent(spark, any_dir, query, estimates):
     def by_exact_part(rows: list[dict]) -> dict:
         return {tuple(item for item in row.items() if item[0] not in estimates): row for row in rows}
 
-    rows, exact = rows_of(query(spark, any_dir)), by_exact_part(stated_rows(any_dir, query.__name__))
+    rows, exact = run.rows, by_exact_part(stated_rows(run.data_dir, run.query.__name__))
     assert len(rows) == len(exact) and by_exact_part(rows).keys() == exact.keys()
     for key, row in by_exact_part(rows).items():
         for name in estimates:
@@ -55,15 +42,17 @@ def test_distinct_counts_are_within_five_percent(spark, any_dir, query, estimate
             assert abs(row[name] - truth) <= (max(0.05 * truth, 2) if truth else 0), (row, truth)
 
 
-def test_empty_tables_are_profiled_as_all_zero(spark, empty_dir):
-    assert_as_stated(dq_column_profile(spark, empty_dir), empty_dir, "dq_column_profile")
+@runs(dq_column_profile, on=["empty"])
+def test_empty_tables_are_profiled_as_all_zero(run):
+    assert_as_stated(run.table, run.data_dir, "dq_column_profile")
 
 
-def test_quantiles_are_real_values_close_to_their_rank(spark, any_dir):
+@runs(approx_order_value_quantiles, on=ALSO_CROWDED)
+def test_quantiles_are_real_values_close_to_their_rank(run):
     revenues = defaultdict(list)
-    for sale in stated_rows(any_dir, "net_sales"):
+    for sale in stated_rows(run.data_dir, "net_sales"):
         revenues[sale["order_date"].replace(day=1), sale["region"]].append(sale["revenue"])
-    rows = rows_of(approx_order_value_quantiles(spark, any_dir))
+    rows = run.rows
     assert len(rows) == len(revenues)
     for row in rows:
         values = sorted(revenues[row["month_start"], row["region"]])
@@ -74,10 +63,11 @@ def test_quantiles_are_real_values_close_to_their_rank(spark, any_dir):
             assert row[name] in values[max(first, 1) - 1 : last]
 
 
-def test_heavy_hitters_survive_a_flood_of_rare_values(spark, crowded_dir):
-    pages = Counter(row["page_url"] for row in read_table(crowded_dir, "raw_web_events"))
+@runs(approx_heavy_hitters, on=["crowded"])
+def test_heavy_hitters_survive_a_flood_of_rare_values(run):
+    pages = Counter(row["page_url"] for row in read_table(run.data_dir, "raw_web_events"))
     total = pages.total()
-    rows = approx_heavy_hitters(spark, crowded_dir).where("column_name = 'page_url'").collect()
+    rows = list(run.table.to_pandas().query("column_name == 'page_url'").itertuples())
     frequent = {page for page, count in pages.items() if count >= 0.001 * total}
     assert frequent and frequent <= {row.item_value for row in rows}
     for row in rows:
@@ -85,12 +75,12 @@ def test_heavy_hitters_survive_a_flood_of_rare_values(spark, crowded_dir):
         assert abs(row.approx_count - pages[row.item_value]) <= 0.0005 * total
 
 
-def test_browse_rank_is_within_a_thousandth_of_its_limit(spark, data_dir):
-    views = stated_rows(data_dir, "browse_moves")
+@runs(product_browse_rank)
+def test_browse_rank_is_within_a_thousandth_of_its_limit(run):
+    views = stated_rows(run.data_dir, "browse_moves")
     moves = [(view["source"], view["target"]) for view in views if view["source"]]
     scores = exact_page_rank({view["target"] for view in views}, Counter(moves))
     sources, targets = map(Counter, zip(*moves))
     expected = [(name, targets[name], sources[name], pytest.approx(scores[name], rel=1e-3)) for name in sorted(scores)]
-    rows = sorted(product_browse_rank(spark, data_dir).collect())
-    assert rows == expected
-    assert sum(row.score for row in rows) == pytest.approx(1, abs=1e-9)
+    assert sorted(tuple(row.values()) for row in run.rows) == expected
+    assert sum(row["score"] for row in run.rows) == pytest.approx(1, abs=1e-9)

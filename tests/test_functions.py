@@ -1,4 +1,4 @@
-"""Column expressions, against Python's exact arithmetic and hand-picked text."""
+"""Column expressions, against Python's exact arithmetic. The names and the damaged text are made up."""
 
 import random
 from datetime import date, datetime
@@ -37,7 +37,7 @@ def test_ratios_round_their_exact_value(spark):
     pairs = [(201, 2), (-201, 2), (1, 20_000), (-1, 20_000), (1, -20_000), (2, 3), (0, 5), (10**17 + 1, 3 * 10**12)]
     rows = frame(spark, [*pairs, (5, 0), (None, 5)], "part bigint, whole bigint")
     found = rows.select(average_amount("part", "whole"), percent("part", "whole")).collect()
-    exact = [(two_places(Decimal(part) / whole / 100), two_places(Decimal(part) / whole * 100)) for part, whole in pairs]
+    exact = [(two_places(Decimal(a) / b / 100), two_places(Decimal(a) / b * 100)) for a, b in pairs]
     assert found == [*exact, (None, None), (None, None)]
 
 

@@ -20,29 +20,26 @@ from tallyhouse.schemas import CUSTOMERS, ORDERS, PRODUCTS
 from tallyhouse.storage.warehouse import Warehouse
 from tests.comparing import assert_distinct_keys, assert_same_rows, rows_of, stated_rows, without
 from tests.plain_loading import batch_loaded
+from tests.running import runs
 from tests.shop import NOON, frame, later, order, product, read_table, write_tables
 from tests.stopping import stop_at_write
 
 SINCE = datetime(2024, 12, 1)
+MERGES = {
+    scd2_customers_merge: (CUSTOMERS, CUSTOMER_HISTORY, "scd2_customers"),
+    scd2_products_merge: (PRODUCTS, PRODUCT_HISTORY, "scd2_products"),
+}
 
 
 def is_earlier(row: dict, time: datetime) -> bool:
     return row["_loaded_at"] is None or row["_loaded_at"] < time
 
 
-@pytest.mark.parametrize(
-    ("merge", "feed", "history", "spec"),
-    [
-        (scd2_customers_merge, CUSTOMERS, CUSTOMER_HISTORY, "scd2_customers"),
-        (scd2_products_merge, PRODUCTS, PRODUCT_HISTORY, "scd2_products"),
-    ],
-    ids=["customers", "products"],
-)
-def test_a_merge_equals_a_rebuild_with_the_delivery_as_one_more_load(
-    spark, data_dir, tmp_path, merge, feed, history, spec
-):
-    earlier = [row for row in read_table(data_dir, feed.raw_table) if is_earlier(row, MERGE_TIME)]
-    delivery = [{**record, "_loaded_at": MERGE_TIME} for record in batch_loaded(data_dir, feed)]
+@runs(*MERGES)
+def test_a_merge_equals_a_rebuild_with_the_delivery_as_one_more_load(run, tmp_path):
+    feed, history, spec = MERGES[run.query]
+    earlier = [row for row in read_table(run.data_dir, feed.raw_table) if is_earlier(row, MERGE_TIME)]
+    delivery = [{**record, "_loaded_at": MERGE_TIME} for record in batch_loaded(run.data_dir, feed)]
     expected = stated_rows(write_tables(tmp_path, **{feed.raw_table: earlier + delivery}), spec)
     closed = {row[history.id] for row in expected if row["_valid_to"] == MERGE_TIME}
     for row in expected:
@@ -50,9 +47,8 @@ def test_a_merge_equals_a_rebuild_with_the_delivery_as_one_more_load(
             row["merge_action"] = "changed" if row[history.id] in closed else "new"
         else:
             row["merge_action"] = "closed" if row["_valid_to"] == MERGE_TIME else "kept"
-    merged = merge(spark, data_dir)
-    assert_same_rows(merged.drop(history.key), expected)
-    assert_distinct_keys(merged, history.key)
+    assert_same_rows(without(run.rows, history.key), expected)
+    assert_distinct_keys(run.table, history.key)
 
 
 @pytest.fixture
@@ -66,7 +62,7 @@ def test_a_merge_keeps_keys_is_all_or_nothing_and_can_be_repeated(spark, catalog
     table = catalogue.dimension(PRODUCT_HISTORY)
     before = rows_of(table.read())
     snapshot = frame(spark, [product("P1", category=None), product("P3")], PRODUCTS.raw_schema)
-    with stop_at_write(1):
+    with stop_at_write(catalogue, 1):
         merge_snapshot(catalogue, PRODUCT_HISTORY, snapshot, later(days=1))
     assert_same_rows(table.read(), before)
 
@@ -98,33 +94,35 @@ def test_order_keys_continue_and_never_change(spark):
 
 
 @pytest.fixture
-def earlier_dir(data_dir, tmp_path) -> str:
-    orders = [row for row in read_table(data_dir, "raw_orders") if is_earlier(row, SINCE)]
-    return write_tables(tmp_path, raw_orders=orders, raw_products=read_table(data_dir, "raw_products"))
+def earlier_dir(run, tmp_path) -> str:
+    orders = [row for row in read_table(run.data_dir, "raw_orders") if is_earlier(row, SINCE)]
+    return write_tables(tmp_path, raw_orders=orders, raw_products=read_table(run.data_dir, "raw_products"))
 
 
-def test_an_upsert_gives_the_difference_between_two_rebuilds(spark, data_dir, earlier_dir):
+@runs(fact_orders_upsert)
+def test_an_upsert_gives_the_difference_between_two_rebuilds(run, earlier_dir):
     old = {row["order_id"]: row for row in stated_rows(earlier_dir, "stream_fact_orders")}
-    new = {row["order_id"]: row for row in stated_rows(data_dir, "stream_fact_orders")}
+    new = {row["order_id"]: row for row in stated_rows(run.data_dir, "stream_fact_orders")}
     expected = [{**row, "merge_action": "delete"} for key, row in old.items() if key not in new]
     for key, row in new.items():
         action = "insert" if key not in old else "keep" if is_earlier(row, SINCE) else "update"
         expected.append({**row, "merge_action": action})
-    assert_same_rows(fact_orders_upsert(spark, data_dir), expected)
+    assert_same_rows(run.rows, expected)
 
 
-def test_a_refresh_gives_the_rebuilt_mart_and_marks_the_affected_months(spark, data_dir, earlier_dir):
-    touched = {row["order_id"] for row in stated_rows(data_dir, "newest_orders") if not is_earlier(row, SINCE)}
-    sales = stated_rows(earlier_dir, "net_sales") + stated_rows(data_dir, "net_sales")
+@runs(mart_kpis_refresh)
+def test_a_refresh_gives_the_rebuilt_mart_and_marks_the_affected_months(run, earlier_dir):
+    touched = {row["order_id"] for row in stated_rows(run.data_dir, "newest_orders") if not is_earlier(row, SINCE)}
+    sales = stated_rows(earlier_dir, "net_sales") + stated_rows(run.data_dir, "net_sales")
     months = {(row["order_date"].year, row["order_date"].month) for row in sales if row["order_id"] in touched}
-    mart = stated_rows(data_dir, "mart_revenue_kpis")
+    mart = stated_rows(run.data_dir, "mart_revenue_kpis")
     expected = [{**row, "refreshed": (row["year"], row["month"]) in months} for row in mart]
-    assert_same_rows(mart_kpis_refresh(spark, data_dir), expected)
+    assert_same_rows(run.rows, expected)
 
 
-@pytest.mark.parametrize("query", [fact_orders_upsert, mart_kpis_refresh, scd2_customers_merge, scd2_products_merge])
-def test_nothing_is_merged_into_empty_tables(spark, empty_dir, query):
-    assert query(spark, empty_dir).collect() == []
+@runs(fact_orders_upsert, mart_kpis_refresh, *MERGES, on=["empty"])
+def test_nothing_is_merged_into_empty_tables(run):
+    assert run.rows == []
 
 
 @pytest.mark.parametrize("write", [1, 2, 3])
@@ -135,7 +133,7 @@ def test_a_stopped_refresh_resumes_and_leaves_other_months_alone(spark, write):
     (january_file,) = [path for path in live_mart(warehouse).read().inputFiles() if "=202401" in path]
 
     correction = frame(spark, [order("moves", order_date=march, _loaded_at=later(days=1))], ORDERS.raw_schema)
-    with stop_at_write(write):
+    with stop_at_write(warehouse, write):
         apply_orders(warehouse, correction)
     actions, months = apply_orders(warehouse, correction)
     assert (actions.collect(), months) == ([("moves", "update")], [202403, 202405])

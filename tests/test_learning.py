@@ -15,14 +15,18 @@ from tallyhouse.learning.demand import revenue_forecast
 from tallyhouse.learning.recommendations import product_recommendations
 from tallyhouse.learning.returns import return_prediction
 from tests.comparing import assert_same_rows, rows_of, stated_rows, without
+from tests.running import runs
 from tests.shop import order, read_table, write_tables
 
 JULY, OCTOBER = date(2024, 7, 1), date(2024, 10, 1)
-
-
-@pytest.fixture(params=["sample", "large_sample", "awkward"])
-def shop_dir(request: pytest.FixtureRequest) -> str:
-    return request.getfixturevalue(f"{request.param}_dir")
+PREDICTIONS = {
+    churn_prediction: (OCTOBER, ["customer_id"], "churn_probability"),
+    customer_value_forecast: (JULY, ["customer_id"], "predicted_revenue"),
+    return_prediction: (JULY, ["order_id"], "return_probability"),
+    revenue_forecast: (OCTOBER, ["region", "full_date"], "forecast_revenue"),
+    product_recommendations: (JULY, ["customer_id", "product_id"], "score"),
+}
+ALSO_LARGE = ["sample", "large_sample", "awkward"]
 
 
 def table(rows: list[dict], *index: str) -> pd.DataFrame:
@@ -44,9 +48,10 @@ def squared_error(predicted: pd.Series | float, actual: pd.Series) -> float:
     return ((actual.astype(float) - predicted) ** 2).mean()
 
 
-def test_churn_scores_rank_like_recency_or_better_and_beat_any_constant(spark, shop_dir):
-    found = table(rows_of(churn_prediction(spark, shop_dir)), "customer_id")
-    before, after = sales_around(shop_dir, OCTOBER, 90)
+@runs(churn_prediction, on=ALSO_LARGE)
+def test_churn_scores_rank_like_recency_or_better_and_beat_any_constant(run):
+    found = table(run.rows, "customer_id")
+    before, after = sales_around(run.data_dir, OCTOBER, 90)
     assert list(found.recency_days.items()) == list((-before.groupby("customer_id").day.max()).items())
     assert list(found.churned) == list(~found.index.isin(after.customer_id))
     assert found.churn_probability.between(0, 1).all()
@@ -56,9 +61,10 @@ def test_churn_scores_rank_like_recency_or_better_and_beat_any_constant(spark, s
         assert squared_error(scores, churned) < squared_error(churned.mean(), churned)
 
 
-def test_value_forecasts_rank_like_past_spending_or_better_and_add_up(spark, shop_dir):
-    found = table(rows_of(customer_value_forecast(spark, shop_dir)), "customer_id")
-    before, after = sales_around(shop_dir, JULY, 180)
+@runs(customer_value_forecast, on=ALSO_LARGE)
+def test_value_forecasts_rank_like_past_spending_or_better_and_add_up(run):
+    found = table(run.rows, "customer_id")
+    before, after = sales_around(run.data_dir, JULY, 180)
     assert list(found.index) == sorted(set(before.customer_id))
     for name, sales in (("past_revenue", before[before.day >= -180]), ("actual_revenue", after)):
         assert np.allclose(found[name], sales.groupby("customer_id").revenue.sum().reindex(found.index, fill_value=0))
@@ -69,9 +75,10 @@ def test_value_forecasts_rank_like_past_spending_or_better_and_add_up(spark, sho
         assert 0.5 <= found.predicted_revenue.sum() / found.actual_revenue.sum() <= 1.5
 
 
-def test_return_scores_beat_the_overall_rate_and_rank_like_categories_or_better(spark, shop_dir):
-    found = table(rows_of(return_prediction(spark, shop_dir)), "order_id")
-    orders = table(stated_rows(shop_dir, "linked_orders"), "order_id").dropna(subset=["order_date", "order_status"])
+@runs(return_prediction, on=ALSO_LARGE)
+def test_return_scores_beat_the_overall_rate_and_rank_like_categories_or_better(run):
+    found = table(run.rows, "order_id")
+    orders = table(stated_rows(run.data_dir, "linked_orders"), "order_id").dropna(subset=["order_date", "order_status"])
     orders = orders[orders.order_date.between(date(2023, 1, 1), date(2025, 12, 31))].fillna({"category": "(none)"})
     orders = orders.assign(returned=orders.order_status == "RETURNED").query("order_status != 'CANCELLED'")
     past, scored = orders[orders.order_date < JULY], orders[orders.order_date >= JULY]
@@ -84,9 +91,10 @@ def test_return_scores_beat_the_overall_rate_and_rank_like_categories_or_better(
         assert area_under_curve(scores, returned) >= area_under_curve(by_category, returned) - 0.02
 
 
-def test_the_revenue_forecast_beats_repeating_the_last_week(spark, shop_dir):
-    found = table(rows_of(revenue_forecast(spark, shop_dir)), "region", "full_date")
-    before, after = (sales.dropna(subset="region") for sales in sales_around(shop_dir, OCTOBER, 28))
+@runs(revenue_forecast, on=ALSO_LARGE)
+def test_the_revenue_forecast_beats_repeating_the_last_week(run):
+    found = table(run.rows, "region", "full_date")
+    before, after = (sales.dropna(subset="region") for sales in sales_around(run.data_dir, OCTOBER, 28))
     grid = [(region, day) for region in sorted(set(before.region)) for day in range(28)]
     revenue = pd.concat([before, after]).groupby(["region", "day"]).revenue.sum()
     assert list(found.index) == [(region, OCTOBER + timedelta(days=day)) for region, day in grid]
@@ -98,9 +106,10 @@ def test_the_revenue_forecast_beats_repeating_the_last_week(spark, shop_dir):
         assert squared_error(found.forecast_revenue, actual) < squared_error(repeated, actual)
 
 
-def test_clusters_are_compact_and_numbered_by_spend(spark, shop_dir):
-    rows = rows_of(customer_clusters(spark, shop_dir))
-    buyers = without(stated_rows(shop_dir, "customer_rfm"), "r_score", "f_score", "m_score")
+@runs(customer_clusters, on=ALSO_LARGE)
+def test_clusters_are_compact_and_numbered_by_spend(run):
+    rows = run.rows
+    buyers = without(stated_rows(run.data_dir, "customer_rfm"), "r_score", "f_score", "m_score")
     assert_same_rows(without(rows, "cluster_id"), buyers)
     found = pd.DataFrame(rows)
     assert list(found.groupby("cluster_id").monetary.mean().sort_values().index) == [1, 2, 3, 4]
@@ -125,9 +134,10 @@ def test_few_kinds_of_buyers_get_a_cluster_each(spark, tmp_path, kinds):
     assert set(found.collect()) == {(kind, 10.0 * kind) for kind in range(1, kinds + 1)}
 
 
-def test_suggestions_are_new_to_the_buyer_and_hit_more_often_than_best_sellers(spark, shop_dir):
-    found = table(rows_of(product_recommendations(spark, shop_dir)), "customer_id", "suggestion_rank").reset_index()
-    before, after = sales_around(shop_dir, JULY, 10_000)
+@runs(product_recommendations, on=ALSO_LARGE)
+def test_suggestions_are_new_to_the_buyer_and_hit_more_often_than_best_sellers(run):
+    found = table(run.rows, "customer_id", "suggestion_rank").reset_index()
+    before, after = sales_around(run.data_dir, JULY, 10_000)
     buyers = before.groupby("product_id").customer_id.nunique()
     charts = list(buyers.sort_values(ascending=False, kind="stable").index)
     bought = {customer: set(sales.product_id) for customer, sales in before.groupby("customer_id")}
@@ -147,8 +157,9 @@ def test_suggestions_are_new_to_the_buyer_and_hit_more_often_than_best_sellers(s
         assert hits >= best_seller_hits * (1.2 if len(bought) >= 5000 else 1)
 
 
-def test_suggestions_equal_scoring_every_product_for_every_buyer(spark, data_dir):
-    before, _ = sales_around(data_dir, JULY, 0)
+@runs(product_recommendations)
+def test_suggestions_equal_scoring_every_product_for_every_buyer(run):
+    before, _ = sales_around(run.data_dir, JULY, 0)
     purchases = before.sort_values(["order_ts", "product_id"]).drop_duplicates(["customer_id", "product_id"])
     histories, buyers = purchases.groupby("customer_id").product_id.agg(list), Counter(purchases.product_id)
     shared, stage = defaultdict(Counter), recommendations.PURCHASES_PER_STAGE
@@ -158,7 +169,7 @@ def test_suggestions_equal_scoring_every_product_for_every_buyer(spark, data_dir
                 shared[one][other] += 1
     neighbours = {item: Counter(dict(sorted(shared[item].items()))) for item in buyers}
 
-    found = table(rows_of(product_recommendations(spark, data_dir)), "customer_id", "suggestion_rank")
+    found = table(run.rows, "customer_id", "suggestion_rank")
     for customer, history in histories.items():
         scores = {item: recommendations.POPULARITY_WEIGHT * count / len(purchases) for item, count in buyers.items()}
         for item in history:
@@ -169,21 +180,13 @@ def test_suggestions_equal_scoring_every_product_for_every_buyer(spark, data_dir
         assert [scores[item] for item in found.product_id[customer]] == pytest.approx(best)
 
 
-@pytest.mark.parametrize(
-    ("model", "cutoff", "keys", "prediction"),
-    [
-        (churn_prediction, OCTOBER, ["customer_id"], "churn_probability"),
-        (customer_value_forecast, JULY, ["customer_id"], "predicted_revenue"),
-        (return_prediction, JULY, ["order_id"], "return_probability"),
-        (revenue_forecast, OCTOBER, ["region", "full_date"], "forecast_revenue"),
-        (product_recommendations, JULY, ["customer_id", "product_id"], "score"),
-    ],
-)
-def test_outcomes_after_the_cutoff_change_no_prediction(spark, sample_dir, tmp_path, model, cutoff, keys, prediction):
-    orders = stated_rows(sample_dir, "newest_orders")
+@runs(*PREDICTIONS, on=["sample"])
+def test_outcomes_after_the_cutoff_change_no_prediction(spark, run, tmp_path):
+    cutoff, keys, prediction = PREDICTIONS[run.query]
+    orders = stated_rows(run.data_dir, "newest_orders")
     for row in orders:
         if (row["order_date"] or datetime.min).date() >= cutoff and row["order_status"] == "completed":
             row["order_status"] = "returned"
-    altered_dir = write_tables(tmp_path, raw_orders=orders, raw_products=read_table(sample_dir, "raw_products"))
-    usual, altered = (table(rows_of(model(spark, data)), *keys)[prediction] for data in (sample_dir, altered_dir))
+    altered_dir = write_tables(tmp_path, raw_orders=orders, raw_products=read_table(run.data_dir, "raw_products"))
+    usual, altered = (table(rows, *keys)[prediction] for rows in (run.rows, rows_of(run.query(spark, altered_dir))))
     pd.testing.assert_series_equal(altered, usual, rtol=1e-6)

@@ -70,7 +70,8 @@ def test_unique_keys_neither_collide_nor_depend_on_partitioning(spark):
 
 
 def test_medians_are_exact(spark, dice, either_size):
-    groups = {"hot": [dice.random() for _ in range(200)], None: [1.0, 1.0, 2.0, 9.0], "odd": [3.0, 1.0, 1.0], "one": [5.0]}
+    hot = [dice.random() for _ in range(200)]
+    groups = {"hot": hot, None: [1.0, 1.0, 2.0, 9.0], "odd": [3.0, 1.0, 1.0], "one": [5.0]}
     rows = [(group, value) for group, values in groups.items() for value in [*values, None]]
     found = exact_median(frame(spark, rows, "group string, value double"), ["group"], "value", "median")
     assert dict(found.collect()) == {group: statistics.median(values) for group, values in groups.items()}

@@ -10,7 +10,8 @@ from tallyhouse.operators.joins import lookup, narrowed_to
 from tallyhouse.plans.dimensions import current_products
 from tallyhouse.plans.facts import MONTH_KEY, order_facts_by_id
 from tallyhouse.plans.marts import monthly_kpis_by_id
-from tallyhouse.plans.staging import read_orders, stg_orders
+from tallyhouse.plans.sales import read_sales
+from tallyhouse.plans.staging import stg_orders
 from tallyhouse.reports.estimates import approx_heavy_hitters
 from tallyhouse.reports.journeys import web_visits
 from tallyhouse.schemas import CUSTOMERS, ORDERS, PRODUCTS
@@ -31,12 +32,16 @@ def test_a_report_reads_only_the_columns_that_it_needs(spark, sample_dir):
     assert "page_url" in columns and not re.search("session_id|product_id|device", columns)
 
 
+def test_order_fields_that_could_only_settle_ties_are_not_read(spark, sample_dir):
+    assert not re.search("shipping_region|payment_method", plan_of(read_sales(spark, sample_dir)))
+
+
 def test_heavy_hitters_of_three_columns_take_one_scan(spark, sample_dir):
     assert plan_of(approx_heavy_hitters(spark, sample_dir)).count("FileScan") == 1
 
 
 def test_the_mart_broadcasts_only_the_calendar_and_the_regions(spark, sample_dir, as_if_huge):
-    facts = order_facts_by_id(read_orders(spark, sample_dir), current_products(read_raw(spark, sample_dir, PRODUCTS)))
+    facts = order_facts_by_id(stg_orders(spark, sample_dir), current_products(read_raw(spark, sample_dir, PRODUCTS)))
     plan = plan_of(monthly_kpis_by_id(facts, read_raw(spark, sample_dir, CUSTOMERS), Calendar.of(spark)))
     assert sorted(re.findall(r"BroadcastHashJoin \[(\w+)", plan)) == ["date_key", "shipping_region"]
     assert "Expand" not in plan

@@ -7,7 +7,8 @@ from itertools import product as combinations_of
 import pytest
 
 from tallyhouse.reports.changes import DIMENSIONS, REMAINDER, revenue_change_drivers
-from tests.comparing import rows_of, stated_rows
+from tests.comparing import stated_rows
+from tests.running import runs
 from tests.shop import order, product, write_tables
 
 
@@ -32,12 +33,13 @@ def test_a_planted_collapse_is_named_exactly(spark, tmp_path):
     }
 
 
-def test_each_slice_holds_the_sales_that_its_name_says_and_no_earlier_slice_took(spark, data_dir):
+@runs(revenue_change_drivers)
+def test_each_slice_holds_the_sales_that_its_name_says_and_no_earlier_slice_took(run):
     sales, slices = defaultdict(list), defaultdict(list)
-    for sale in stated_rows(data_dir, "sales"):
+    for sale in stated_rows(run.data_dir, "sales"):
         terms = {f"{name}={'(none)' if sale[name] is None else sale[name]}" for name in DIMENSIONS}
         sales[sale["month_start"]].append(({*terms, REMAINDER}, sale["revenue"]))
-    for row in rows_of(revenue_change_drivers(spark, data_dir)):
+    for row in run.rows:
         slices[row["month_start"]].append(row)
     assert set(sales) - {min(sales)} <= set(slices)
 

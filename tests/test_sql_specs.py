@@ -1,16 +1,10 @@
 """Every query that SQL can state in full returns exactly what its statement does."""
 
-from collections.abc import Callable, Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
-
-import pytest
-
 from tallyhouse.catalog import REPORTS
 from tallyhouse.jobs.incremental import surrogate_keys
 from tallyhouse.jobs.transform import dq_report, mart_revenue_kpis, net_sales, transform_run
-from tallyhouse.session import session_settings
 from tests.comparing import assert_as_stated
-from tests.plans import AS_IF_HUGE
+from tests.running import runs
 
 # These have estimated or learned columns, and tests of their own.
 NOT_EXACT = {
@@ -33,28 +27,11 @@ JOBS = [mart_revenue_kpis, net_sales, dq_report, transform_run, surrogate_keys]
 EXACT = [*JOBS, *(report for name, report in REPORTS.items() if name not in NOT_EXACT | NO_SQL)]
 
 
-@pytest.fixture(scope="module")
-def comparisons(request: pytest.FixtureRequest, spark) -> Iterator[dict[tuple, Future]]:
-    """The selected comparisons, several at a time in sessions of their own: one alone leaves most cores idle."""
-
-    def compare(tables: str, query: Callable, data_dir: str) -> None:
-        session = spark.newSession()
-        with session_settings(session, AS_IF_HUGE if tables == "awkward" else {}):
-            assert_as_stated(query(session, data_dir), data_dir, query.__name__)
-
-    selected = (item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames)
-    cases = [(params["tables"], params["query"]) for params in selected]
-    pool = ThreadPoolExecutor(max_workers=4)
-    yield {case: pool.submit(compare, *case, request.getfixturevalue(f"{case[0]}_dir")) for case in cases}
-    pool.shutdown(cancel_futures=True)
-
-
-@pytest.mark.parametrize("query", EXACT)
-@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
-def test_query_returns_what_its_sql_states(comparisons, tables, query):
-    comparisons[tables, query].result()
+@runs(*EXACT, on=["sample", "awkward", "empty"])
+def test_query_returns_what_its_sql_states(run):
+    assert_as_stated(run.table, run.data_dir, run.query.__name__)
 
 
-@pytest.mark.parametrize("name", sorted(NOT_EXACT - {"dq_column_profile"}))
-def test_nothing_is_estimated_or_learned_from_empty_tables(spark, empty_dir, name):
-    assert REPORTS[name](spark, empty_dir).collect() == []
+@runs(*(REPORTS[name] for name in sorted(NOT_EXACT - {"dq_column_profile"})), on=["empty"])
+def test_nothing_is_estimated_or_learned_from_empty_tables(run):
+    assert run.rows == []

@@ -28,8 +28,9 @@ from tallyhouse.streaming.orders import start_order_stream, stream_fact_orders,
 from tallyhouse.streaming.purchases import purchase_matches, start_purchase_matching, stream_purchase_order_match
 from tallyhouse.streaming.traffic import start_traffic_windows, stream_traffic_windows, traffic_table
 from tallyhouse.streaming.visits import start_visits, stream_web_visits, visits_table
-from tests.comparing import assert_as_stated, assert_distinct_keys, assert_same_rows, rows_of, without
+from tests.comparing import assert_as_stated, assert_distinct_keys, assert_same_rows, without
 from tests.plain_loading import batch_loaded, streamed_orders
+from tests.running import runs
 from tests.shop import (
     NOON,
     add_file,
@@ -45,58 +46,43 @@ from tests.shop import (
 from tests.stopping import stop_at_write
 
 
-class LiveTable(NamedTuple):
-    query: Callable
+class Stream(NamedTuple):
+    """How to start a stream, and how to read each table that it keeps, by the name of that table's SQL."""
+
     start: Callable
     feeds: list[Feed]
-    read: Callable
-    spec: str
-    writes_per_batch: int
-
-
-LIVE_TABLES = [
-    LiveTable(stream_fact_orders, start_order_stream, [ORDERS], lambda w: live_fact(w).read(), "stream_fact_orders", 2),
-    LiveTable(stream_revenue_kpis, start_order_stream, [ORDERS], lambda w: live_mart(w).read(), "mart_revenue_kpis", 2),
-    LiveTable(
-        stream_scd2_customers,
-        start_customer_history,
-        [CUSTOMERS],
-        lambda w: w.dimension(LIVE_CUSTOMERS).read(),
-        "scd2_customers",
-        2,
-    ),
-    LiveTable(
-        stream_traffic_windows,
-        start_traffic_windows,
-        [EVENTS],
-        lambda w: traffic_table(w).read(),
-        "stream_traffic_windows",
-        2,
-    ),
-    LiveTable(stream_web_visits, start_visits, [EVENTS], lambda w: visits_table(w).read(), "stream_web_visits", 2),
-    LiveTable(
-        stream_purchase_order_match,
-        start_purchase_matching,
-        [EVENTS, ORDERS],
-        purchase_matches,
-        "stream_purchase_order_match",
-        3,
-    ),
-]
-each_live_table = pytest.mark.parametrize("live", LIVE_TABLES, ids=lambda live: live.query.__name__)
+    tables: dict[str, Callable]
+    writes_per_batch: int = 2
 
 
-@each_live_table
-def test_a_stream_gives_what_its_sql_states(spark, sample_dir, live):
-    assert_as_stated(live.query(spark, sample_dir).drop("customer_key"), sample_dir, live.spec)
+STREAMS = [
+    Stream(
+        start_order_stream,
+        [ORDERS],
+        {"stream_fact_orders": lambda w: live_fact(w).read(), "mart_revenue_kpis": lambda w: live_mart(w).read()},
+    ),
+    Stream(start_customer_history, [CUSTOMERS], {"scd2_customers": lambda w: w.dimension(LIVE_CUSTOMERS).read()}),
+    Stream(start_traffic_windows, [EVENTS], {"stream_traffic_windows": lambda w: traffic_table(w).read()}),
+    Stream(start_visits, [EVENTS], {"stream_web_visits": lambda w: visits_table(w).read()}),
+    Stream(start_purchase_matching, [EVENTS, ORDERS], {"stream_purchase_order_match": purchase_matches}, 3),
+]
+SPECS = {
+    stream_fact_orders: "stream_fact_orders",
+    stream_revenue_kpis: "mart_revenue_kpis",
+    stream_scd2_customers: "scd2_customers",
+    stream_traffic_windows: "stream_traffic_windows",
+    stream_web_visits: "stream_web_visits",
+    stream_purchase_order_match: "stream_purchase_order_match",
+}
 
 
-@each_live_table
-def test_a_stream_without_rows_gives_an_empty_table(spark, empty_dir, live):
-    assert_as_stated(live.query(spark, empty_dir).drop("customer_key"), empty_dir, live.spec)
+@runs(*SPECS, on=["sample", "empty"])
+def test_a_stream_gives_what_its_sql_states(run):
+    stated = [name for name in run.table.column_names if name != "customer_key"]
+    assert_as_stated(run.table.select(stated), run.data_dir, SPECS[run.query])
 
 
-@each_live_table
+@pytest.mark.parametrize("live", STREAMS, ids=lambda live: live.start.__name__)
 def test_a_live_table_is_right_after_every_batch_despite_disorder_and_stops(
     spark, awkward_dir, as_if_huge, tmp_path, live
 ):
@@ -111,10 +97,11 @@ def test_a_live_table_is_right_after_every_batch_despite_disorder_and_stops(
         for feed in live.feeds:
             add_file(folder, feed.raw_table, read_table(awkward_dir, feed.raw_table)[delivery::deliveries])
         if 0 < delivery <= live.writes_per_batch:
-            with stop_at_write(delivery):
+            with stop_at_write(warehouse, delivery):
                 catch_up()
         catch_up()
-        assert_as_stated(live.read(warehouse).drop("customer_key", MONTH_KEY), folder, live.spec)
+        for spec, read in live.tables.items():
+            assert_as_stated(read(warehouse).drop("customer_key", MONTH_KEY), folder, spec)
 
 
 def test_a_late_row_splits_a_version_and_the_surviving_one_keeps_its_key(spark, tmp_path):
@@ -149,28 +136,35 @@ def test_an_event_extends_a_visit_that_began_days_earlier(spark, tmp_path):
     assert visits_table(warehouse).read().collect() == [("C1", later(minutes=-30 * 199), NOON, 200)]
 
 
-def test_each_order_line_is_either_loaded_or_quarantined(spark, data_dir):
-    accepted, rejected = streamed_orders(data_dir)
-    loaded = rows_of(stream_ingest_orders(spark, data_dir))
-    assert all(row["_loaded_at"] for row in loaded)
-    assert_same_rows(without(loaded, "_loaded_at"), without(accepted, "_loaded_at"))
-    assert_same_rows(quarantine_orders(spark, data_dir), rejected)
+@runs(stream_ingest_orders)
+def test_each_well_formed_order_line_is_loaded(run):
+    accepted, _ = streamed_orders(run.data_dir)
+    assert all(run.started <= row["_loaded_at"] <= run.finished for row in run.rows)
+    assert_same_rows(without(run.rows, "_loaded_at"), without(accepted, "_loaded_at"))
+
+
+@runs(quarantine_orders)
+def test_each_other_order_line_is_quarantined(run):
+    _, rejected = streamed_orders(run.data_dir)
+    assert_same_rows(run.rows, rejected)
 
 
-def test_streamed_events_equal_the_batch_load(spark, data_dir):
-    assert_same_rows(stream_ingest_events(spark, data_dir), batch_loaded(data_dir, EVENTS))
+@runs(stream_ingest_events)
+def test_streamed_events_equal_the_batch_load(run):
+    assert_same_rows(run.rows, batch_loaded(run.data_dir, EVENTS))
 
 
-def test_staging_shows_streamed_orders_without_a_rebuild(spark, data_dir, tmp_path):
-    enlarged = write_tables(tmp_path, raw_orders=read_table(data_dir, "raw_orders") + streamed_orders(data_dir)[0])
-    assert_as_stated(stream_orders_to_staging(spark, data_dir), enlarged, "stg_orders")
+@runs(stream_orders_to_staging)
+def test_staging_shows_streamed_orders_without_a_rebuild(run, tmp_path):
+    orders = read_table(run.data_dir, "raw_orders") + streamed_orders(run.data_dir)[0]
+    assert_as_stated(run.table, write_tables(tmp_path, raw_orders=orders), "stg_orders")
 
 
 def test_order_files_are_loaded_once_across_stops_and_idle_runs(spark, awkward_dir, tmp_path):
     landing = LandingFiles(spark, write_landing_files(awkward_dir, tmp_path), files_per_batch=2)
     warehouse = Warehouse.temporary(spark)
     for write in (2, 2):
-        with stop_at_write(write):
+        with stop_at_write(warehouse, write):
             start_order_ingest(landing, warehouse).awaitTermination()
     accepted, rejected = streamed_orders(awkward_dir)
     for _ in range(2):

@@ -22,7 +22,7 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 def test_a_load_is_appended_once_and_by_column_name(spark, warehouse):
     table, rows = warehouse.state_log("log", ROWS), frame(spark, [(10, "x", 1)], "value int, extra string, key int")
-    with stop_at_write(1):
+    with stop_at_write(warehouse, 1):
         table.append(rows, "night")
     assert table.read().isEmpty() and table.load_ids() == []
     assert table.append(rows, "night") == table.append(rows, "night") == {"rows_written": 1}
@@ -36,7 +36,7 @@ def test_a_replacement_is_all_or_nothing_and_leaves_earlier_readers_alone(spark,
     with pytest.raises(FileNotFoundError):
         table.read()
     earlier = table.replace(frame(spark, [(1, 1)], ROWS))
-    with stop_at_write(1):
+    with stop_at_write(warehouse, 1):
         table.replace(frame(spark, [(2, 2)], ROWS))
     assert table.read().collect() == [(1, 1)]
     table.replace(frame(spark, [(3, 3)], ROWS))
@@ -73,7 +73,7 @@ def test_only_what_the_current_version_does_not_need_is_retired(spark, warehouse
     table = warehouse.table("numbers", partition_by="key")
     table.replace(frame(spark, [(1, 0)], ROWS))
     table.replace(frame(spark, [(1, 1), (2, 2)], ROWS))
-    with stop_at_write(1):
+    with stop_at_write(warehouse, 1):
         table.replace_partitions(frame(spark, [(2, 0)], ROWS), [2])
     table.replace_partitions(frame(spark, [(2, 20)], ROWS), [2])
 

@@ -27,6 +27,7 @@ from tallyhouse.schemas import CUSTOMERS, ORDERS
 from tallyhouse.session import session_settings
 from tallyhouse.storage.warehouse import Warehouse
 from tests.comparing import assert_as_stated, assert_distinct_keys, assert_same_rows, rows_of, stated_rows
+from tests.running import runs
 from tests.shop import NOON, add_file, customer, frame, later, order, product, write_tables
 
 
@@ -75,27 +76,36 @@ def test_the_date_dimension_agrees_with_python(spark):
     assert_same_rows(date_dimension(spark, Calendar.of(spark)), expected)
 
 
-@pytest.mark.parametrize(("build", "key"), [(scd2_customers, "customer_key"), (scd2_products, "product_key")])
-def test_a_dimension_has_one_version_per_change_each_with_its_own_key(spark, data_dir, build, key):
-    dimension = build(spark, data_dir)
-    assert_as_stated(dimension.drop(key), data_dir, build.__name__)
-    assert_distinct_keys(dimension, key)
+@runs(scd2_customers, scd2_products)
+def test_a_dimension_has_one_version_per_change_each_with_its_own_key(run):
+    key = "customer_key" if run.query is scd2_customers else "product_key"
+    assert_as_stated(run.table.drop(key), run.data_dir, run.query.__name__)
+    assert_distinct_keys(run.table, key)
 
 
-def test_the_fact_points_at_the_current_versions(spark, data_dir):
+def fact_with_the_ids_of_its_keys(spark, data_dir):
     warehouse = Warehouse.temporary(spark, data_dir)
     facts = build_star(warehouse)
-    assert_as_stated(facts.drop("customer_key", "product_key"), data_dir, "fact_orders")
-    orders = stated_rows(data_dir, "stg_orders")
     for history in (CUSTOMER_HISTORY, PRODUCT_HISTORY):
         current = warehouse.dimension(history).read().where("_is_current")
-        keys = dict(current.select(history.id, history.key).collect())
-        expected = {row["order_id"]: keys.get(row[history.id]) for row in orders}
-        assert dict(facts.select("order_id", history.key).collect()) == expected
+        facts = facts.join(current.select(history.key, history.id), history.key, "left")
+    return facts
 
 
-def test_the_fact_has_its_declared_columns(spark, empty_dir):
-    assert fact_orders(spark, empty_dir).columns == FACT_COLUMNS
+@runs(fact_with_the_ids_of_its_keys)
+def test_the_fact_points_at_the_current_versions(run):
+    links = ["customer_key", "customer_id", "product_key", "product_id"]
+    assert_as_stated(run.table.drop(links), run.data_dir, "fact_orders")
+    orders = {row["order_id"]: row for row in stated_rows(run.data_dir, "linked_orders")}
+    for row in run.rows:
+        for kind in ("customer", "product"):
+            known = orders[row["order_id"]][f"known_{kind}"]
+            assert (row[f"{kind}_id"], row[f"{kind}_key"] is None) == (known, known is None)
+
+
+@runs(fact_orders, on=["empty"])
+def test_the_fact_has_its_declared_columns(run):
+    assert run.table.column_names == FACT_COLUMNS
 
 
 def test_cost_basis_and_region_matching_are_options(spark, tmp_path):
