@@ -39,9 +39,8 @@ def top_partners(members: DataFrame, limit: int, block_size: int = BLOCK_SIZE) -
     pairs = _pair_counts(lookup(members.where(F.col("bit").isNull()), large, ["basket"]), block_size)
     pairs = lookup(lookup(pairs, masks, ["item"]), masks.toDF("partner", "partner_mask"), ["partner"])
     overlap = F.coalesce(F.bit_count(F.col("mask").bitwiseAND(F.col("partner_mask"))), F.lit(0))
-    candidates = pairs.select("item", "partner", (F.col("shared") + overlap).alias("shared")).unionByName(
-        _partners_by_mask(masks, limit, block_size)
-    )
+    ordinary = _best(pairs.select("item", "partner", (F.col("shared") + overlap).alias("shared")), limit)
+    candidates = ordinary.drop("rank").unionByName(_partners_by_mask(masks, limit, block_size))
     return _best(candidates.groupBy("item", "partner").agg(F.max("shared").alias("shared")), limit)
 
 
@@ -77,7 +76,7 @@ def _pair_counts(members: DataFrame, block_size: int) -> DataFrame:
     """Count the baskets that each two items share. ``size`` is needed only for baskets above the block size.
 
     Those are hashed into blocks, and each two blocks meet in a group of their own, so that no group holds
-    more than about two blocks of items. Pairs are counted as they are generated, before any shuffle.
+    more than about two blocks of items. Pairs are counted as they arise, in one direction, before any shuffle.
     """
     blocks = F.coalesce(F.ceil(F.col("size") / block_size), F.lit(1))
     placed = members.select(
@@ -92,9 +91,10 @@ def _pair_counts(members: DataFrame, block_size: int) -> DataFrame:
     return (
         meetings.withColumn("one", F.explode("members"))
         .withColumn("other", F.explode("members"))
-        .where(belongs_here & (F.col("one.item") != F.col("other.item")))
-        .groupBy(F.col("one.item").alias("item"), F.col("other.item").alias("partner"))
+        .where(belongs_here & (F.col("one.item") < F.col("other.item")))
+        .groupBy(F.col("one.item").alias("lesser"), F.col("other.item").alias("greater"))
         .agg(F.count("*").alias("shared"))
+        .select(F.stack(F.lit(2), "lesser", "greater", "greater", "lesser").alias("item", "partner"), "shared")
     )
 
 

@@ -8,8 +8,7 @@ from tallyhouse.functions.money import amount, cents, margin_cents, percent
 from tallyhouse.operators.history import join_as_of, versions_of
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.newest import top_per_key
-from tallyhouse.operators.ordered import OrderedRows, running_sum
-from tallyhouse.operators.ranking import distribution
+from tallyhouse.operators.ordered import OrderedRows, last_known, previous, running_sum
 from tallyhouse.plans.dimensions import current_products
 from tallyhouse.plans.sales import CANCELLED, RETURNED, margin_sum, order_count, read_sales, revenue_sum
 from tallyhouse.plans.staging import read_orders
@@ -25,20 +24,25 @@ CLASS_A_PERCENT, CLASS_B_PERCENT = 80, 95
 
 def category_margins(sales: DataFrame) -> DataFrame:
     """Margin per current category, ranked from the greatest; equal margins share a rank."""
-    categories = checkpoint(
+    margin = F.col("margin_cents")
+    categories = (
         sales.groupBy("category")
         .agg(order_count(), F.sum("quantity").alias("units_sold"), revenue_sum(), margin_sum())
-        .withColumn("loss_cents", -F.col("margin_cents"))
+        .withColumn("descending", -margin)
     )
-    ranks = distribution(categories.where(F.isnotnull("loss_cents")), [], "loss_cents")
-    return lookup(categories, ranks, ["loss_cents"]).select(
+    ranked = (
+        OrderedRows.of(categories, [], ["descending"])
+        .add(place=running_sum(margin.isNotNull().cast("int")), before=previous(margin))
+        .add(margin_rank=last_known(F.when(~margin.eqNullSafe(F.col("before")), F.col("place").cast("int"))))
+    )
+    return ranked.rows.select(
         "category",
         "total_orders",
         "units_sold",
         amount("revenue_cents").alias("revenue"),
         amount("margin_cents").alias("gross_margin"),
         percent("margin_cents", "revenue_cents").alias("gross_margin_pct"),
-        (F.col("below") + 1).cast("int").alias("margin_rank"),
+        "margin_rank",
     )
 
 
