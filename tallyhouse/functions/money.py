@@ -2,6 +2,7 @@
 
 Amounts are stored as doubles, whose sums depend on the order of the rows. All arithmetic is therefore
 done in whole cents, which is exact and much cheaper than decimals, and converted back for output.
+Single amounts and costs may reach 10^14 and totals 10^16; beyond that Spark's ANSI mode fails the job.
 """
 
 from pyspark.sql import Column

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import instant
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.ordered import OrderedRows, following, last_known, previous
+from tallyhouse.operators.ordered import OrderedRows, following, has_hot_key, last_known, previous
 from tallyhouse.operators.ranking import with_unique_keys
 from tallyhouse.storage.scratch import checkpoint
 
@@ -34,30 +34,17 @@ class History:
         return [self.key, self.id, *self.tracked, VALID_FROM, VALID_TO, IS_CURRENT]
 
 
-def changes_of(
-    observations: DataFrame, key: str, time: str, tracked: Sequence[str], source: DataFrame | None = None
-) -> OrderedRows:
-    """Each key's first observation and those that differ from the one before; null equals null.
-
-    The keys are scanned beforehand for hot ones: those of ``source``, if the observations are costly to read.
-    """
-    state, source = F.struct(*tracked), observations if source is None else source
-    ordered = OrderedRows.of(observations.select(key, time, *tracked), [key], [time], source)
-    return ordered.add(_before=previous(state)).where(~state.eqNullSafe(F.col("_before")))
-
-
 def versions_of(observations: DataFrame, key: str, time: str, tracked: Sequence[str]) -> DataFrame:
     """One row per run of equal observations, with its half-open validity interval."""
-    runs = changes_of(observations, key, time, tracked).add(**{VALID_TO: following(time)}).rows
+    skewed = has_hot_key([key], observations)
+    runs = _run_starts(observations, key, time, tracked, skewed).add(**{VALID_TO: following(time)}).rows
     is_current = F.col(VALID_TO).isNull().alias(IS_CURRENT)
     return runs.select(key, *tracked, F.col(time).alias(VALID_FROM), VALID_TO, is_current)
 
 
-def transitions_of(
-    observations: DataFrame, key: str, time: str, state: str, source: DataFrame | None = None
-) -> DataFrame:
+def transitions_of(observations: DataFrame, key: str, time: str, state: str, skewed: bool = True) -> DataFrame:
     """One row per change of state: ``from_state`` was entered at ``entered_at`` and left at ``left_at``."""
-    runs = changes_of(observations, key, time, [state], source).add(entered_at=previous(time)).rows
+    runs = _run_starts(observations, key, time, [state], skewed).add(entered_at=previous(time)).rows
     return runs.where(F.col("_before").isNotNull()).select(
         key,
         F.col("_before")[state].alias("from_state"),
@@ -129,3 +116,10 @@ def join_as_of(rows: DataFrame, versions: DataFrame, key: str, time: str) -> Dat
         ordered = OrderedRows.of(timeline, [key], [time, "_is_row"])
         matched = ordered.add(_version=last_known("_opened")).rows.where("_is_row")
     return matched.select(*rows.columns, *(F.when(is_valid, F.col("_version")[a]).alias(a) for a in attributes))
+
+
+def _run_starts(observations: DataFrame, key: str, time: str, tracked: Sequence[str], skewed: bool) -> OrderedRows:
+    """Each key's first observation and those that differ from the one before; null equals null."""
+    state = F.struct(*tracked)
+    ordered = OrderedRows.of(observations.select(key, time, *tracked), [key], [time], skewed)
+    return ordered.add(_before=previous(state)).where(~state.eqNullSafe(F.col("_before")))

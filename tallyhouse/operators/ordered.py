@@ -12,6 +12,7 @@ cuts. A sample decides only where to cut; all rows take part and the result does
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -83,15 +84,13 @@ class OrderedRows:
     _is_sliced: bool = False
 
     @classmethod
-    def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], source: DataFrame | None = None
-    ) -> "OrderedRows":
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], skewed: bool = True) -> "OrderedRows":
         """Checkpoint the rows and slice their hot keys. Without keys, the order spans all rows.
 
-        ``source`` is a stored table with at least as many rows of each key. If a scan of its keys finds none
-        hot, nothing is checkpointed and the steps are plain windows.
+        Where ``has_hot_key`` has shown that the rows aren't ``skewed``, nothing is checkpointed and the steps
+        are plain windows.
         """
-        if source is not None and not _overloads_a_task(source, keys):
+        if not skewed:
             return cls(rows, list(keys), list(order))
         if not keys:
             rows, keys = rows.withColumn(_WHOLE_TABLE, F.lit(True)), [_WHOLE_TABLE]
@@ -137,6 +136,17 @@ class OrderedRows:
         )
 
 
+def has_hot_key(keys: Sequence[str], *tables: DataFrame) -> bool:
+    """Whether a shuffle by their non-null keys would give some task a hot key's worth of rows above its share.
+
+    This scans just the keys and fetches one count per task, so it is cheap to ask of stored tables.
+    """
+    rows = reduce(DataFrame.union, (table.select(*keys) for table in tables)).dropna()
+    tasks = _tasks(rows.sparkSession)
+    loads = [count for _, count in rows.groupBy(F.pmod(F.hash(*keys), F.lit(tasks))).count().collect()]
+    return max(loads, default=0) - sum(loads) / tasks > _hot_rows(rows.sparkSession, sum(loads))
+
+
 def _tasks(spark: SparkSession) -> int:
     return min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_SLICES // _SLICES_PER_TASK)
 
@@ -145,13 +155,6 @@ def _hot_rows(spark: SparkSession, count: int) -> int:
     return max(int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS))), math.ceil(count / _tasks(spark)))
 
 
-def _overloads_a_task(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether a shuffle by the keys would give some task a hot key's worth of rows above its share."""
-    tasks = _tasks(rows.sparkSession)
-    loads = [count for _, count in rows.groupBy(F.pmod(F.hash(*keys), F.lit(tasks))).count().collect()]
-    return max(loads, default=0) - sum(loads) / tasks > _hot_rows(rows.sparkSession, sum(loads))
-
-
 def _cuts_of_hot_keys(
     rows: DataFrame, keys: list[str], order: list[str], hot_rows: int
 ) -> tuple[DataFrame, int | None]:

@@ -34,17 +34,17 @@ def with_run_numbers(spans: DataFrame, keys: Sequence[str], max_gap: timedelta,
 
 
 def not_followed_within(
-    rows: DataFrame, others: DataFrame, keys: Sequence[str], time: str, other_time: str, wait: timedelta
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], time: str, wait: timedelta, skewed: bool = True
 ) -> DataFrame:
     """The rows for which none of the others has the same key and a time from theirs to ``wait`` later.
 
     Both go on one timeline per key that runs backwards, where each row meets only the next of the others.
     """
-    marks = others.where(F.isnotnull(other_time)).select(*keys, F.col(other_time).alias("_other_time"))
+    marks = others.where(F.isnotnull(time)).select(*keys, F.col(time).alias("_other_time"))
     timeline = rows.unionByName(marks, allowMissingColumns=True).withColumns(
         {"_age": instant(EPOCH) - F.coalesce(time, "_other_time"), "_is_row": F.isnull("_other_time")}
     )
-    with_next = OrderedRows.of(timeline, keys, ["_age", "_is_row"]).add(_next=last_known("_other_time")).rows
+    with_next = OrderedRows.of(timeline, keys, ["_age", "_is_row"], skewed).add(_next=last_known("_other_time")).rows
     too_late = F.isnull("_next") | (F.col("_next") - F.col(time) > F.lit(wait))
     return with_next.where(F.col("_is_row") & too_late).select(*rows.columns)
 

@@ -7,9 +7,9 @@ from tallyhouse.operators.baskets import top_partners
 from tallyhouse.operators.graphs import page_rank
 from tallyhouse.operators.history import VALID_FROM, VALID_TO, join_as_of, versions_of
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.ordered import OrderedRows, previous
+from tallyhouse.operators.ordered import OrderedRows, has_hot_key, previous
 from tallyhouse.plans.staging import read_events
-from tallyhouse.schemas import LOADED_AT, NO_PRODUCT, PRODUCTS
+from tallyhouse.schemas import EVENTS, LOADED_AT, NO_PRODUCT, PRODUCTS
 from tallyhouse.sources.parquet import read_raw
 from tallyhouse.storage.scratch import checkpoint
 
@@ -63,7 +63,7 @@ def seen_together(events: DataFrame, limit: int = PARTNERS_PER_PRODUCT) -> DataF
     )
 
 
-def browse_centrality(events: DataFrame) -> DataFrame:
+def browse_centrality(events: DataFrame, skewed: bool = True) -> DataFrame:
     """Each viewed product's PageRank over the moves from one product page to the next within a session."""
     views = (
         _about_products(events)
@@ -71,7 +71,7 @@ def browse_centrality(events: DataFrame) -> DataFrame:
         .select("session_id", "event_ts", "event_id", F.col("product_id").alias("target"))
         .dropna(subset=["session_id", "event_ts"])
     )
-    steps = OrderedRows.of(views, ["session_id"], ["event_ts", "event_id"]).add(source=previous("target")).rows
+    steps = OrderedRows.of(views, ["session_id"], ["event_ts", "event_id"], skewed).add(source=previous("target")).rows
     # A view that is no move keeps a null source, so that its product is still listed.
     moved_from = F.nullif("source", "target").alias("source")
     arrivals = checkpoint(steps.groupBy(moved_from, "target").agg(F.count("*").alias("weight")))
@@ -100,7 +100,8 @@ def products_viewed_together(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_browse_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products scored by how central they are in shoppers' moves between product pages."""
-    return browse_centrality(read_events(spark, data_dir))
+    skewed = has_hot_key(["session_id"], read_raw(spark, data_dir, EVENTS))
+    return browse_centrality(read_events(spark, data_dir), skewed)
 
 
 def _about_products(events: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """The way from the site to an order: visits, the checkout funnel, abandoned carts and attribution.
 
 A guest account or a crawler can hold a large share of all events, so nothing here sorts all events of a
-customer or session in one task, or pairs them with that customer's orders.
+customer or session in one task, or pairs them with that customer's orders. Where RAW has no such key, the
+entry points pass ``skewed=False``, which gives the same rows without a checkpoint.
 """
 
 from datetime import timedelta
@@ -11,11 +12,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import month_of
 from tallyhouse.operators.history import join_as_of, versions_of
-from tallyhouse.operators.ordered import OrderedRows, last_known, running_sum
+from tallyhouse.operators.ordered import OrderedRows, has_hot_key, last_known, running_sum
 from tallyhouse.operators.spans import END, START, not_followed_within, spans_of, with_run_numbers
 from tallyhouse.plans.sales import read_sales
 from tallyhouse.plans.staging import is_purchase, read_events, read_orders
-from tallyhouse.schemas import LOADED_AT, NO_PRODUCT, PRODUCTS
+from tallyhouse.schemas import EVENTS, LOADED_AT, NO_PRODUCT, ORDERS, PRODUCTS
 from tallyhouse.sources.parquet import read_raw
 
 VISIT_GAP = timedelta(minutes=30)
@@ -24,6 +25,8 @@ ATTRIBUTION_REACH = timedelta(days=7)
 TOUCH_TYPES = ("page_view", "search")
 FUNNEL_STEPS = ("page_view", "add_to_cart", "checkout_start", "purchase")
 
+_CART_KEYS = ["customer_id", "product_id"]
+
 # At equal times, the start of a sale's reach comes before the touches and the sale after them.
 _REACH_START, _TOUCH, _SALE = range(3)
 
@@ -58,7 +61,7 @@ def visits(events: DataFrame, max_gap: timedelta = VISIT_GAP) -> DataFrame:
     )
 
 
-def funnel(events: DataFrame) -> DataFrame:
+def funnel(events: DataFrame, skewed: bool = True) -> DataFrame:
     """Sessions that reach each step in order, by the month and device of their first event.
 
     One pass in time order settles all four steps. A session has carted at its first cart addition after a
@@ -66,9 +69,10 @@ def funnel(events: DataFrame) -> DataFrame:
     for the last checkout that a purchase follows. At equal times, earlier steps go first.
     """
     step = F.array_position(F.lit(list(FUNNEL_STEPS)), F.col("event_type")).alias("step")
+    events = events.dropna(subset=["session_id", "event_ts"])
     events = events.select("session_id", "event_ts", "event_id", "device", step)
     view, cart, checkout, purchase = (F.when(F.col("step") == number, F.col("event_ts")) for number in (1, 2, 3, 4))
-    ordered = OrderedRows.of(events.dropna(subset=["session_id", "event_ts"]), ["session_id"], ["event_ts", "step"])
+    ordered = OrderedRows.of(events, ["session_id"], ["event_ts", "step"], skewed)
     carted_at = F.min(F.when(F.isnotnull("last_view"), cart))
     reached = {
         "viewed": F.max(view).isNotNull(),
@@ -90,7 +94,7 @@ def funnel(events: DataFrame) -> DataFrame:
 
 
 def unordered_cart_additions(
-    events: DataFrame, orders: DataFrame, raw_products: DataFrame, wait: timedelta = CART_WAIT
+    events: DataFrame, orders: DataFrame, raw_products: DataFrame, wait: timedelta = CART_WAIT, skewed: bool = True
 ) -> DataFrame:
     """Cart additions that the customer didn't order within ``wait``, with the list price of that moment."""
     additions = (
@@ -98,12 +102,15 @@ def unordered_cart_additions(
         .select("event_id", "customer_id", "product_id", "event_ts")
         .dropna(subset=["customer_id", "event_ts"])
     )
-    left = not_followed_within(additions, orders, ["customer_id", "product_id"], "event_ts", "order_ts", wait)
+    placed = orders.withColumnRenamed("order_ts", "event_ts")
+    left = not_followed_within(additions, placed, _CART_KEYS, "event_ts", wait, skewed)
     prices = versions_of(raw_products, "product_id", LOADED_AT, ["unit_price"])
     return join_as_of(left, prices, "product_id", "event_ts").withColumnRenamed("unit_price", "list_price")
 
 
-def last_touches(sales: DataFrame, events: DataFrame, reach: timedelta = ATTRIBUTION_REACH) -> DataFrame:
+def last_touches(
+    sales: DataFrame, events: DataFrame, reach: timedelta = ATTRIBUTION_REACH, skewed: bool = True
+) -> DataFrame:
     """Each sale with the number of the buyer's touches in the ``reach`` before it, and the last of them.
 
     A sale puts two marks on the buyer's timeline, at the start of its reach and at its own time. The
@@ -120,7 +127,7 @@ def last_touches(sales: DataFrame, events: DataFrame, reach: timedelta = ATTRIBU
         "revenue",
     )
     timeline = touches.unionByName(marks, allowMissingColumns=True)
-    counted = OrderedRows.of(timeline, ["customer_id"], ["event_ts", "kind", "event_id"]).add(
+    counted = OrderedRows.of(timeline, ["customer_id"], ["event_ts", "kind", "event_id"], skewed).add(
         seen=running_sum(is_touch.cast("int")),
         touch=last_known(F.when(is_touch, F.struct("event_id", "event_type", "event_ts", "device"))),
     )
@@ -141,15 +148,18 @@ def web_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many sessions go from viewing to cart, checkout and purchase, by month and device."""
-    return funnel(read_events(spark, data_dir))
+    skewed = has_hot_key(["session_id"], read_raw(spark, data_dir, EVENTS))
+    return funnel(read_events(spark, data_dir), skewed)
 
 
 def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cart additions that led to no order within a week, with the product's list price at the time."""
     events, orders = read_events(spark, data_dir), read_orders(spark, data_dir)
-    return unordered_cart_additions(events, orders, read_raw(spark, data_dir, PRODUCTS))
+    skewed = has_hot_key(_CART_KEYS, read_raw(spark, data_dir, EVENTS), read_raw(spark, data_dir, ORDERS))
+    return unordered_cart_additions(events, orders, read_raw(spark, data_dir, PRODUCTS), skewed=skewed)
 
 
 def order_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale attributed to the buyer's last page view or search in the week before it."""
-    return last_touches(read_sales(spark, data_dir), read_events(spark, data_dir))
+    skewed = has_hot_key(["customer_id"], read_raw(spark, data_dir, EVENTS), read_raw(spark, data_dir, ORDERS))
+    return last_touches(read_sales(spark, data_dir), read_events(spark, data_dir), skewed=skewed)

@@ -8,6 +8,7 @@ from tallyhouse.functions.money import amount, cents
 from tallyhouse.functions.times import Calendar, month_of, seconds_between
 from tallyhouse.operators.history import transitions_of
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.ordered import has_hot_key
 from tallyhouse.operators.ranking import exact_median
 from tallyhouse.plans.sales import is_sale
 from tallyhouse.plans.staging import clean_orders, fields_up_to, is_valid_order, newest_orders
@@ -20,8 +21,9 @@ def status_changes(raw_orders: DataFrame) -> DataFrame:
     """How often each status follows each other one, with the exact mean and median wait in hours."""
     pair = ["from_state", "to_state"]
     loads = newest_orders(fields_up_to(raw_orders, "order_status").where(F.isnotnull(LOADED_AT)), LOADED_AT)
+    skewed = has_hot_key(["order_id"], raw_orders)
     changes = checkpoint(
-        transitions_of(clean_orders(loads), "order_id", LOADED_AT, "order_status", source=raw_orders).select(
+        transitions_of(clean_orders(loads), "order_id", LOADED_AT, "order_status", skewed).select(
             "order_id", *pair, seconds_between("entered_at", "left_at").alias("seconds")
         )
     )

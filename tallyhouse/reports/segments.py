@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import amount, average_amount, percent
 from tallyhouse.functions.times import month_of, seconds_between
 from tallyhouse.operators.history import join_as_of, transitions_of, versions_of
+from tallyhouse.operators.ordered import has_hot_key
 from tallyhouse.plans.dimensions import current_customers
 from tallyhouse.plans.sales import margin_sum, order_count, read_sales, revenue_sum
 from tallyhouse.plans.staging import clean_customers
@@ -89,9 +90,10 @@ def buyer_stages(sales: DataFrame, after_days: int = AT_RISK_AFTER_DAYS) -> Data
 
 def segment_moves(raw_customers: DataFrame) -> DataFrame:
     """Moves between segments per month, with the mean number of days spent in the segment that was left."""
+    skewed = has_hot_key(["customer_id"], raw_customers)
     seconds = F.sum(seconds_between("entered_at", "left_at")).cast("double")
     return (
-        transitions_of(clean_customers(raw_customers), "customer_id", LOADED_AT, "segment")
+        transitions_of(clean_customers(raw_customers), "customer_id", LOADED_AT, "segment", skewed)
         .groupBy(
             month_of("left_at").alias("month_start"),
             F.col("from_state").alias("from_segment"),

@@ -14,7 +14,7 @@ from tallyhouse.operators.changes import changes_between, with_changes
 from tallyhouse.operators.graphs import connected_components, page_rank
 from tallyhouse.operators.history import join_as_of
 from tallyhouse.operators.joins import lookup, narrowed_to
-from tallyhouse.operators.ordered import OrderedRows, following, last_known, previous, running_sum
+from tallyhouse.operators.ordered import OrderedRows, following, has_hot_key, last_known, previous, running_sum
 from tallyhouse.operators.ranking import exact_median, with_dense_keys, with_unique_keys
 from tallyhouse.operators.spans import join_nearby, not_followed_within, spans_of
 from tallyhouse.operators.windows import distinct_per_window
@@ -42,12 +42,18 @@ def test_window_functions_agree_with_plain_lists(spark, dice, either_size):
         known = accumulate(values, lambda before, value: before if value is None else value)
         expected += zip(places, (None, *values), (*values[1:], None), known, accumulate(weights))
     shuffled = frame(spark, dice.sample(rows, len(rows)), "key string, place int, value int, weight int")
-    found = OrderedRows.of(shuffled, ["key"], ["place"], source=shuffled).add(
+    found = OrderedRows.of(shuffled, ["key"], ["place"], has_hot_key(["key"], shuffled)).add(
         before=previous("value"), after=following("value"), known=last_known("value"), total=running_sum("weight")
     )
     assert sorted(found.rows.drop("key", "value", "weight").collect()) == sorted(expected)
 
 
+def test_a_key_is_hot_by_its_rows_in_all_tables_together(spark, as_if_huge):
+    spread = frame(spark, zip([*range(1000), *[None] * 500]), "key int")
+    piled = frame(spark, [(7,)] * 500, "key int")
+    assert (has_hot_key(["key"], spread), has_hot_key(["key"], spread, piled)) == (False, True)
+
+
 def test_even_a_pile_of_copies_is_spread_over_tasks(spark, as_if_huge):
     copies = frame(spark, [("hot", 1)] * 4000, "key string, place int")
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
@@ -134,9 +140,9 @@ def test_spans_find_exactly_the_rows_that_are_near_each_other(spark, timed_rows)
 def test_a_wait_includes_both_of_its_ends(spark, timed_rows, either_size):
     left, right, wait = timed_rows[:200], timed_rows[200:], timedelta(minutes=10)
     rows = frame(spark, left, "number int, key string, time timestamp_ntz")
-    others = frame(spark, [*right, (0, "a", None)], "number int, key string, other_time timestamp_ntz")
+    others = frame(spark, [*right, (0, "a", None)], "number int, key string, time timestamp_ntz")
     expected = [a for a in left if not any(a[1] == b[1] and a[2] <= b[2] <= a[2] + wait for b in right)]
-    assert sorted(not_followed_within(rows, others, ["key"], "time", "other_time", wait).collect()) == expected
+    assert sorted(not_followed_within(rows, others, ["key"], "time", wait).collect()) == expected
 
 
 @pytest.mark.parametrize("overlap", [1, 4, 32])
