@@ -13,7 +13,7 @@ from tallyhouse.catalog import REPORTS
 from tallyhouse.functions.times import CALENDAR_SETTING, instant, utc_now
 from tallyhouse.jobs.batch_load import run_batch_load
 from tallyhouse.jobs.dimension_merge import merge_customers, merge_products
-from tallyhouse.jobs.incremental import apply_orders, assign_order_keys
+from tallyhouse.jobs.incremental import apply_orders, assign_order_keys, reprice_orders
 from tallyhouse.jobs.publish import publish_reports, publish_views
 from tallyhouse.jobs.transform import SELECTIONS, build_extract, run_end_to_end, run_transform
 from tallyhouse.plans.staging import stage_orders
@@ -30,7 +30,6 @@ from tallyhouse.streaming.visits import start_visits
 
 _ROWS_SHOWN = 50
 
-_INGEST_STREAMS = {"orders": start_order_ingest, "events": start_event_ingest}
 _MERGES = {"customers": merge_customers, "products": merge_products}
 
 # The streams that follow RAW, each with the feeds that it reads.
@@ -93,8 +92,12 @@ def _refresh(spark: SparkSession, options: Namespace) -> None:
     rows = warehouse.read_raw(ORDERS)
     if options.since:
         rows = rows.where(F.isnull(LOADED_AT) | (F.col(LOADED_AT) >= instant(options.since)))
-    actions, _ = apply_orders(warehouse, rows)
-    _show(actions.groupBy("merge_action").count())
+    _show(apply_orders(warehouse, rows).actions.groupBy("merge_action").count())
+
+
+def _reprice(spark: SparkSession, options: Namespace) -> None:
+    """Apply the current prices, customers and calendar to the orders that the live fact and mart already hold."""
+    reprice_orders(_warehouse(spark, options))
 
 
 def _number(spark: SparkSession, options: Namespace) -> None:
@@ -105,8 +108,11 @@ def _number(spark: SparkSession, options: Namespace) -> None:
 
 def _ingest(spark: SparkSession, options: Namespace) -> None:
     """Stream newly landed order or event files into RAW."""
-    start = _INGEST_STREAMS[options.feed]
-    start(_landing(spark, options), _warehouse(spark, options), options.every).awaitTermination()
+    landing, warehouse = _landing(spark, options), _warehouse(spark, options)
+    if options.feed == ORDERS.name:
+        start_order_ingest(landing, warehouse, options.every, options.backlog).awaitTermination()
+    else:
+        start_event_ingest(landing, warehouse, options.every).awaitTermination()
 
 
 def _follow(spark: SparkSession, options: Namespace) -> None:
@@ -173,8 +179,11 @@ def _parser() -> argparse.ArgumentParser:
     merge.add_argument("--at", type=_utc_time, help="when the changes take effect; default: now")
     refresh = command("refresh", _refresh, warehouse)
     refresh.add_argument("--since", type=_utc_time, help="skip the rows that were loaded before this time")
+    command("reprice", _reprice, warehouse)
     command("number", _number, warehouse).add_argument("load_no", type=int, help="recorded with the new keys")
-    command("ingest", _ingest, landing, warehouse, polling).add_argument("feed", choices=_INGEST_STREAMS)
+    ingest = command("ingest", _ingest, landing, warehouse, polling)
+    ingest.add_argument("feed", choices=[ORDERS.name, EVENTS.name])
+    ingest.add_argument("--backlog", action="store_true", help="stamp orders with the time at which their file landed")
     command("follow", _follow, warehouse, polling).add_argument("table", choices=_LIVE_STREAMS)
     report_name = {"choices": REPORTS, "metavar": "NAME", "help": ", ".join(REPORTS)}
     command("report", _report, reading, writing).add_argument("name", **report_name)

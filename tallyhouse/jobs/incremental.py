@@ -1,11 +1,12 @@
 """Keep an order fact and a KPI mart current between rebuilds, doing work in proportion to what arrives.
 
 ``live_fact_orders`` holds customer and product ids in place of keys, so that it needs no stored dimension.
-An order's margin is fixed when the order is written; only a rebuild applies later prices to older orders.
+An order's margin is fixed when the order is written, until ``reprice_orders`` applies later prices.
 """
 
 from collections.abc import Collection
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,13 +17,13 @@ from tallyhouse.operators.history import ACTION
 from tallyhouse.operators.joins import lookup, narrowed_to, without_keys
 from tallyhouse.operators.ranking import with_dense_keys
 from tallyhouse.plans.dimensions import current_products
-from tallyhouse.plans.facts import MONTH_KEY, month_key, order_facts_by_id
+from tallyhouse.plans.facts import MONTH_KEY, month_key, order_facts_by_id, with_margin
 from tallyhouse.plans.marts import MART_ORDER, monthly_kpis_by_id
 from tallyhouse.plans.sales import is_sale
 from tallyhouse.plans.staging import ORDER_RANKING, clean_orders, is_valid_order, newest_orders, read_orders
 from tallyhouse.schemas import CUSTOMERS, LOADED_AT, ORDERS, PRODUCTS
-from tallyhouse.storage.scratch import checkpoint, checkpoint_with
-from tallyhouse.storage.tables import Table
+from tallyhouse.storage.scratch import checkpoint, checkpoint_with, scratch_table
+from tallyhouse.storage.tables import Label, Table
 from tallyhouse.storage.warehouse import Warehouse
 
 LIVE_FACT_COLUMNS = [
@@ -39,6 +40,13 @@ LIVE_FACT_COLUMNS = [
 ]
 
 
+class Applied(NamedTuple):
+    """The ``merge_action`` of each order whose fact row changed, and the months that were affected."""
+
+    actions: DataFrame
+    months: list[int]
+
+
 def live_fact(warehouse: Warehouse) -> Table:
     return warehouse.table("live_fact_orders", ["order_id"], partition_by=MONTH_KEY)
 
@@ -56,12 +64,12 @@ def counted_month(calendar: Calendar) -> Column:
     return F.when(is_valid_order() & is_sale(calendar), month_key(calendar))
 
 
-def write_orders(warehouse: Warehouse, newest: DataFrame) -> None:
+def write_orders(warehouse: Warehouse, newest: DataFrame, label: Label = None) -> None:
     """Put the newest RAW rows of some orders into the live fact; an invalid row removes its order."""
     products = current_products(narrowed_to(warehouse.read_raw(PRODUCTS), newest, ["product_id"]))
     facts = order_facts_by_id(clean_orders(newest), products)
     month, removed = month_key(warehouse.calendar).alias(MONTH_KEY), (~is_valid_order()).alias(DELETED)
-    live_fact(warehouse).merge(facts.select(*LIVE_FACT_COLUMNS, month, removed))
+    live_fact(warehouse).merge(facts.select(*LIVE_FACT_COLUMNS, month, removed), label)
 
 
 def refresh_months(warehouse: Warehouse, months: Collection[int]) -> None:
@@ -69,16 +77,15 @@ def refresh_months(warehouse: Warehouse, months: Collection[int]) -> None:
     mart = live_mart(warehouse)
     if months or not mart.exists():
         facts = live_fact(warehouse).read().where(F.col(MONTH_KEY).isin(*months))
-        kpis = monthly_kpis_by_id(facts, warehouse.read_raw(CUSTOMERS), warehouse.calendar)
-        mart.replace_partitions(kpis.withColumn(MONTH_KEY, F.col("year") * 100 + F.col("month")), months)
+        mart.replace_partitions(_live_kpis(warehouse, facts), months)
 
 
-def apply_orders(warehouse: Warehouse, arriving: DataFrame, refresh_mart: bool = True) -> tuple[DataFrame, list[int]]:
+def apply_orders(warehouse: Warehouse, arriving: DataFrame, refresh_mart: bool = True) -> Applied:
     """Apply RAW order rows to the live fact and mart, whatever their age.
 
-    Returns the ``merge_action`` of each order whose fact row changed, and the months that were affected.
     The table of each order's newest version is written last. After a stop, the same rows therefore lead to
-    the same changes again; once applied, they lead to none.
+    the same changes again; once applied, they lead to none. Newer rows may have come by then, so the fact
+    records the months that an attempt set out to refresh, and the next attempt takes them over.
     """
     versions = warehouse.state_table("newest_orders", ["order_id"])
     contest, totals = checkpoint_with(
@@ -86,15 +93,27 @@ def apply_orders(warehouse: Warehouse, arriving: DataFrame, refresh_mart: bool =
         winners=F.count_if("arrived"),
         months=F.collect_set("counted_month"),
     )
-    winners, months = contest.where("arrived"), sorted(totals["months"])
-    if totals["winners"] or not versions.exists():
-        write_orders(warehouse, winners)
+    applied, last_attempt = versions.version().number, live_fact(warehouse).version().label or {}
+    unfinished = last_attempt["months"] if last_attempt.get("after") == applied else []
+    winners, months = contest.where("arrived"), sorted({*totals["months"], *unfinished})
+    if totals["winners"] or not applied:
+        write_orders(warehouse, winners, {"after": applied, "months": months})
         if refresh_mart:
             refresh_months(warehouse, months)
         versions.merge(winners.select(*ORDERS.raw_columns))
     was_valid = F.col("displaced_valid")
     action = F.when(~is_valid_order(), "delete").when(was_valid, "update").otherwise("insert")
-    return winners.where(is_valid_order() | was_valid).select("order_id", action.alias(ACTION)), months
+    return Applied(winners.where(is_valid_order() | was_valid).select("order_id", action.alias(ACTION)), months)
+
+
+def reprice_orders(warehouse: Warehouse) -> None:
+    """Catch up with prices, customers and the calendar: rewrite the fact rows that differ, and recompute the mart."""
+    fact, products = live_fact(warehouse), current_products(warehouse.read_raw(PRODUCTS))
+    derived = F.struct("gross_margin", MONTH_KEY)
+    rows = with_margin(fact.read().withColumn("stored", derived), products)
+    rows = rows.withColumn(MONTH_KEY, month_key(warehouse.calendar))
+    fact.merge(rows.where(derived != F.col("stored")), fact.version().label)
+    live_mart(warehouse).replace(_live_kpis(warehouse, fact.read()))
 
 
 def assign_order_keys(warehouse: Warehouse, orders: DataFrame, load_no: int) -> None:
@@ -121,7 +140,7 @@ def fact_orders_upsert(spark: SparkSession, data_dir: str, since: datetime = dat
     earlier, arriving = _before_and_since(warehouse.read_raw(ORDERS), since)
     apply_orders(warehouse, earlier, refresh_mart=False)
     before = live_fact(warehouse).read()
-    actions, _ = apply_orders(warehouse, arriving, refresh_mart=False)
+    actions = scratch_table(apply_orders(warehouse, arriving, refresh_mart=False).actions)
     stored = lookup(live_fact(warehouse).read(), actions, ["order_id"]).fillna({ACTION: "keep"})
     deleted = before.join(actions.where(F.col(ACTION) == "delete"), "order_id")
     return stored.unionByName(deleted).select("order_id", ACTION, *LIVE_FACT_COLUMNS[1:])
@@ -132,11 +151,16 @@ def mart_kpis_refresh(spark: SparkSession, data_dir: str, since: datetime = date
     warehouse = Warehouse.temporary(spark, data_dir)
     earlier, arriving = _before_and_since(warehouse.read_raw(ORDERS), since)
     apply_orders(warehouse, earlier)
-    _, months = apply_orders(warehouse, arriving)
+    months = apply_orders(warehouse, arriving).months
     mart = live_mart(warehouse).read().withColumn("refreshed", F.col(MONTH_KEY).isin(*months))
     return mart.drop(MONTH_KEY).orderBy(*MART_ORDER)
 
 
+def _live_kpis(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
+    kpis = monthly_kpis_by_id(facts, warehouse.read_raw(CUSTOMERS), warehouse.calendar)
+    return kpis.withColumn(MONTH_KEY, F.col("year") * 100 + F.col("month"))
+
+
 def _winners_and_displaced(arriving: DataFrame, versions: Table, calendar: Calendar) -> DataFrame:
     """The arrived rows that outrank their order's stored version, and the stored versions that they beat."""
     contest = newest_orders(arriving).select(*ORDERS.raw_columns, F.lit(True).alias("arrived"))

@@ -12,7 +12,7 @@ from tallyhouse.plans.sales import CANCELLED, RETURNED, with_products
 from tallyhouse.plans.staging import read_orders
 from tallyhouse.schemas import PRODUCTS
 from tallyhouse.sources.parquet import read_raw
-from tallyhouse.storage.scratch import checkpoint_with
+from tallyhouse.storage.scratch import checkpoint_with, scratch_table
 
 # Attributes that enter as their past return rate, and how many orders at the overall rate each starts from.
 _PRIOR_ORDERS = {"category": 10, "customer_id": 15}
@@ -39,7 +39,7 @@ def return_scores(orders: DataFrame, cutoff: date, calendar: Calendar) -> DataFr
     features, scored = [F.col("log_price"), F.col("discount")], orders
     for name, prior in _PRIOR_ORDERS.items():
         record = F.struct(F.count("outcome").alias("orders"), F.count_if(F.col("outcome") == 1).alias("returns"))
-        scored = lookup(scored, orders.groupBy(name).agg(record.alias(f"{name}_record")), [name])
+        scored = lookup(scored, scratch_table(orders.groupBy(name).agg(record.alias(f"{name}_record"))), [name])
         features.append(_log_odds(F.col(f"{name}_record"), prior, totals["rate"] or 0.0))
     probability = learn_probability(scored.where(F.isnotnull("outcome")), features, F.col("outcome"))
     return scored.where(F.isnull("outcome")).select("order_id", "returned", probability.alias("return_probability"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.newest import top_per_key
-from tallyhouse.storage.scratch import checkpoint, checkpoint_and_count
+from tallyhouse.storage.scratch import scratch_table
 
 BLOCK_SIZE = 128
 
@@ -26,15 +26,15 @@ def top_partners(members: DataFrame, limit: int, block_size: int = BLOCK_SIZE) -
     descending, then by partner.
     """
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-    large, large_count = checkpoint_and_count(sizes.where(F.col("size") > block_size))
-    if not large_count:
+    large = scratch_table(sizes.where(F.col("size") > block_size))
+    largest = large.orderBy(F.desc("size"), "basket").take(_MASK_BITS)
+    if not largest:
         return _best(_pair_counts(members.withColumn("size", F.lit(1)), block_size), limit)
 
-    largest = large.orderBy(F.desc("size"), "basket").limit(_MASK_BITS).collect()
     bits = F.map_from_arrays(F.lit([row.basket for row in largest]), F.lit([1 << bit for bit in range(len(largest))]))
     members = members.withColumn("bit", F.try_element_at(bits, F.col("basket")).cast("bigint"))
     in_largest = members.where(F.col("bit").isNotNull())
-    masks = checkpoint(in_largest.groupBy("item").agg(F.bit_or("bit").alias("mask")))
+    masks = scratch_table(in_largest.groupBy("item").agg(F.bit_or("bit").alias("mask")))
 
     pairs = _pair_counts(lookup(members.where(F.col("bit").isNull()), large, ["basket"]), block_size)
     pairs = lookup(lookup(pairs, masks, ["item"]), masks.toDF("partner", "partner_mask"), ["partner"])
@@ -50,7 +50,7 @@ def _partners_by_mask(masks: DataFrame, limit: int, block_size: int) -> DataFram
     Items with equal masks differ only in their ids, so just the least few can be anyone's best partner.
     One more than the limit is kept, since an item is not its own partner.
     """
-    leaders = checkpoint(top_per_key(masks, ["mask"], ["item"], limit + 1, "rank"))
+    leaders = scratch_table(top_per_key(masks, ["mask"], ["item"], limit + 1, "rank"))
     groups = leaders.where(F.col("rank") == 1).select("mask", "item")
     members = groups.select("*", F.explode(F.sequence(F.lit(0), F.lit(_MASK_BITS - 1))).alias("basket"))
     members = members.where(F.getbit("mask", F.col("basket")) == 1)

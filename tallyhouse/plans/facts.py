@@ -66,7 +66,12 @@ def order_facts(
 
 def order_facts_by_id(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Add geography and margin to staged orders, for facts that hold ids in place of dimension keys."""
-    linked = lookup(with_geography(orders), products.select("product_id", _list_price()), ["product_id"])
+    return with_margin(with_geography(orders), products)
+
+
+def with_margin(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Add ``gross_margin`` at the list prices of the products, which have one row each."""
+    linked = lookup(orders, products.select("product_id", _list_price()), ["product_id"])
     return linked.withColumn("gross_margin", gross_margin())
 
 

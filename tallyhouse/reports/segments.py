@@ -26,12 +26,14 @@ def segment_kpis(sales: DataFrame, raw_customers: DataFrame) -> DataFrame:
     spells = versions_of(observations, "customer_id", LOADED_AT, ["at_order"])
     current = current_customers(raw_customers).select("customer_id", F.col("segment").alias("current"))
     sums = ["total_orders", "revenue_cents", "margin_cents"]
+    # Unlike ``unpivot``, this keeps the partitioning by customer that the distinct count needs.
+    on_both_bases = F.expr("stack(2, 'current', current, 'at_order', at_order) AS (basis, segment)")
     return (
         join_as_of(sales.select("customer_id", "order_ts", *sums[1:]), spells, "customer_id", "order_ts")
         .groupBy("customer_id", "at_order")
         .agg(order_count(), revenue_sum(), margin_sum())
         .join(current, "customer_id", "left")
-        .unpivot(["customer_id", *sums], ["current", "at_order"], "basis", "segment")
+        .select("customer_id", *sums, on_both_bases)
         .groupBy("basis", "segment")
         .agg(F.count_distinct("customer_id").alias("customers"), *(F.sum(name).alias(name) for name in sums))
         .select(

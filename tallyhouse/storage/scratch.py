@@ -50,8 +50,9 @@ def checkpoint_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
 def scratch_table(rows: DataFrame) -> DataFrame:
     """Write the rows as Parquet and read them back.
 
-    Loops use this in place of ``checkpoint``, which inherits the size estimate of the plan that it cuts;
-    over repeated joins that estimate grows without limit. A table's size is measured.
+    A checkpoint inherits the size estimate of the plan that it cuts, which for the result of an aggregate is far
+    too high and over repeated joins grows without limit. A table's size is measured, so Spark can broadcast
+    it when it is small. Unlike a checkpoint it stays until the application ends, which doesn't suit streams.
     """
     path = f"{scratch_folder(rows.sparkSession)}/rows"
     rows.write.parquet(path)

@@ -20,6 +20,9 @@ from tallyhouse.storage.scratch import observed
 
 MAX_CHANGE_SETS = 8
 
+# What a job records with a version, to recognise after a stop the work that it has already done.
+Label = str | dict | None
+
 _RECEIPT = "_receipt.json"
 _LOAD, _WRITE, _VERSION = "load-", "write=", "version-"
 
@@ -83,7 +86,7 @@ class Version:
     rows_at_rewrite: int = 0
     change_sets: dict[str, int] = field(default_factory=dict)
     last_serial: int = 0
-    label: str | None = None
+    label: Label = None
 
 
 class Table:
@@ -119,7 +122,7 @@ class Table:
             raise FileNotFoundError(f"{self.folder.path} has not been built yet")
         return self._read(version)
 
-    def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame, label: Label = None) -> DataFrame:
         """Make the rows the table's whole content, and return them as stored."""
         version, folders, count = self._write(rows, self.version(), label, self.partition_by)
         schema = rows.schema.jsonValue()
@@ -138,11 +141,10 @@ class Table:
         kept = [folder for folder in version.folders if folder.split("/")[-1] not in replaced]
         self._publish(replace(version, schema=rows.schema.jsonValue(), folders=kept + folders))
 
-    def merge(self, changes: DataFrame, label: str | None = None) -> None:
+    def merge(self, changes: DataFrame, label: Label = None) -> None:
         """Store one row per key, or remove the key where the optional ``_deleted`` column is true.
 
-        Only the changes are written, and readers lay them over the stored rows. ``label`` is recorded with
-        the new version, for a job to recognise work that it has already done.
+        Only the changes are written, and readers lay them over the stored rows.
         """
         if not self.keys:
             raise ValueError(f"{self.folder.path} has no keys to merge on")
@@ -173,13 +175,13 @@ class Table:
         else:
             self._add_change_set(self._net_changes(version), replace(version, change_sets={}), version.label)
 
-    def _add_change_set(self, changes: DataFrame, current: Version, label: str | None) -> None:
+    def _add_change_set(self, changes: DataFrame, current: Version, label: Label) -> None:
         schema = StructType.fromJson(current.schema).toNullable().add(DELETED, "boolean")
         version, (folder,), count = self._write(changes.to(schema), current, label, None)
         self._publish(replace(version, change_sets=version.change_sets | ({folder: count} if count else {})))
 
     def _write(
-        self, rows: DataFrame, current: Version, label: str | None, partition_by: str | None
+        self, rows: DataFrame, current: Version, label: Label, partition_by: str | None
     ) -> tuple[Version, list[str], int]:
         """Write rows for the version after ``current``. Returns that version, their folders and their number."""
         name = f"{_numbered(_WRITE, current.number + 1)}-{uuid4().hex}"

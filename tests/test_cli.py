@@ -1,6 +1,7 @@
 """The commands, run one after another on one warehouse as a data team would. The deliveries are made up."""
 
 import json
+import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -78,13 +79,20 @@ def test_the_continuous_path_reaches_the_live_tables(shop):
     for command in (["ingest", "orders", *shop.landing], ["follow", "orders"], ["follow", "purchases"]):
         assert shop.run(*command) == 0
     shop.deliver(ORDERS, "2.csv", order("O2", revenue=0.0), order("O3", quantity="many"))
-    for command in (["ingest", "orders", *shop.landing], ["follow", "orders"]):
+    for command in (["ingest", "orders", *shop.landing], ["follow", "orders"], ["reprice"]):
         assert shop.run(*command) == 0
     assert shop.ask("select total_orders, unique_customers from live_revenue_kpis") == [(1, 1)]
     assert shop.ask("select file_name, line_no, reason from quarantined_orders") == [("2.csv", 3, "bad_number")]
     assert shop.ask("select * from purchase_matches") == [("E1", "O1")]
 
 
+def test_a_backlog_of_order_files_ranks_by_landing_time(shop):
+    os.utime(shop.folder / "landing" / "orders" / "1.csv", (1e9, 1e9))
+    shop.deliver(ORDERS, "2.csv", order("O1", order_status="completed"))
+    assert shop.run("ingest", "orders", "--backlog", *shop.landing) == 0
+    assert shop.ask("select order_id, order_status from stg_orders") == [("O1", "COMPLETED"), ("O2", "SHIPPED")]
+
+
 def test_the_calendar_applies_to_jobs_and_reports_alike(shop):
     other_years = ["--calendar", "2026-01-01", "2027-12-31"]
     assert shop.run("load", "--feeds", "orders", *shop.landing) == shop.run("refresh", *other_years) == 0

@@ -4,6 +4,7 @@ from datetime import datetime
 
 import pytest
 
+from tallyhouse.functions.times import CALENDAR_SETTING
 from tallyhouse.jobs.dimension_merge import MERGE_TIME, merge_snapshot, scd2_customers_merge, scd2_products_merge
 from tallyhouse.jobs.incremental import (
     apply_orders,
@@ -13,15 +14,18 @@ from tallyhouse.jobs.incremental import (
     live_mart,
     mart_kpis_refresh,
     order_keys,
+    reprice_orders,
 )
 from tallyhouse.jobs.transform import build_products
 from tallyhouse.plans.dimensions import CUSTOMER_HISTORY, PRODUCT_HISTORY
+from tallyhouse.plans.facts import MONTH_KEY
 from tallyhouse.schemas import CUSTOMERS, ORDERS, PRODUCTS
+from tallyhouse.session import session_settings
 from tallyhouse.storage.warehouse import Warehouse
-from tests.comparing import assert_distinct_keys, assert_same_rows, rows_of, stated_rows, without
+from tests.comparing import assert_as_stated, assert_distinct_keys, assert_same_rows, rows_of, stated_rows, without
 from tests.plain_loading import batch_loaded
 from tests.running import runs
-from tests.shop import NOON, frame, later, order, product, read_table, write_tables
+from tests.shop import NOON, add_file, customer, frame, later, order, product, read_table, write_tables
 from tests.stopping import stop_at_write
 
 SINCE = datetime(2024, 12, 1)
@@ -145,3 +149,30 @@ def test_a_stopped_refresh_resumes_and_leaves_other_months_alone(spark, write):
     actions, months = apply_orders(warehouse, correction)
     assert (actions.collect(), months) == ([], [])
     assert (live_fact(warehouse).version(), live_mart(warehouse).version()) == versions
+
+
+def test_a_month_that_only_a_stopped_refresh_wrote_is_put_right(spark):
+    def apply(*months: int) -> None:
+        versions = [order(order_date=datetime(2024, month, 9), _loaded_at=later(days=month)) for month in months]
+        apply_orders(warehouse, frame(spark, versions, ORDERS.raw_schema))
+
+    warehouse = Warehouse.temporary(spark)
+    apply(1)
+    with stop_at_write(warehouse, 3):
+        apply(2)
+    apply(2, 3)
+    assert live_mart(warehouse).read().select("month", "total_orders").collect() == [(3, 1)]
+
+
+def test_repricing_brings_the_live_mart_back_to_what_a_rebuild_gives(spark, tmp_path):
+    orders = [order(name, product_id=name) for name in ("P1", "dearer", "new")]
+    orders.append(order("beyond the calendar", order_date=later(days=400)))
+    data_dir = write_tables(tmp_path, raw_orders=orders, raw_products=[product("P1"), product("dearer")])
+    warehouse = Warehouse.temporary(spark, data_dir)
+    with session_settings(spark, {CALENDAR_SETTING: "2024-01-01/2024-12-31"}):
+        apply_orders(Warehouse(spark, warehouse.root.path, data_dir), warehouse.read_raw(ORDERS))
+    add_file(data_dir, "raw_products", [product("new"), product("dearer", unit_price=20.0, _loaded_at=later(days=1))])
+    add_file(data_dir, "raw_customers", [customer()])
+    reprice_orders(warehouse)
+    assert_as_stated(live_mart(warehouse).read().drop(MONTH_KEY), data_dir, "mart_revenue_kpis")
+    assert list(live_fact(warehouse).version().change_sets.values()) == [3]
