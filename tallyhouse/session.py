@@ -14,13 +14,17 @@ T = TypeVar("T")
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Split a hot key's partition of a join as soon as it outgrows one ordinary task.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # Keep checkpoints small, and let Spark clear its own while a stream runs.
+    "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Each micro-batch plans the same queries again; spare it compiling and describing them anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
-    "spark.checkpoint.compress": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs wait for the counts that they observe, and those travel on a queue that drops events when it is full.
     "spark.scheduler.listenerbus.eventqueue.capacity": "200000",
