@@ -1,7 +1,7 @@
 """Suggest products by item-to-item collaborative filtering (Linden, Smith and York, 2003).
 
-The model gives each product its nearest neighbours: those that customers most often buy at the same stage of
-their history. A customer's score for a product is its popularity, plus its closeness to each of their
+The model gives each product its nearest neighbours: those that customers most often buy shortly before or
+after it. A customer's score for a product is its popularity, plus its closeness to each of their
 purchases whose neighbour it is.
 
 Every product has a score for every customer, but not all of them need computing. One that is neither a
@@ -14,8 +14,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import whole_quotient
-from tallyhouse.operators.baskets import top_partners
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.newest import top_per_key
 from tallyhouse.operators.ordered import OrderedRows, running_sum
@@ -24,10 +22,11 @@ from tallyhouse.plans.sales import read_sales
 from tallyhouse.storage.scratch import checkpoint_and_count, scratch_table
 
 SUGGESTIONS = 10
-
-PURCHASES_PER_STAGE = 24
 NEIGHBOURS = 10
 
+# Two of a customer's purchases are related if they are at most this many apart.
+REACH = 8
+
 # Closeness is the share of a product's buyers who took the neighbour, as if this many more had not.
 PRIOR_BUYERS = 3
 
@@ -66,10 +65,27 @@ def product_recommendations(spark: SparkSession, data_dir: str, cutoff: date = d
     return suggestions(read_sales(spark, data_dir).where(F.col("order_date") < cutoff))
 
 
+def _bought_together(purchases: DataFrame) -> DataFrame:
+    """How many customers bought each ``item`` within reach of a ``partner``.
+
+    The join is on a purchase's place in its history, so a guest account is spread like any other rows.
+    """
+    nth = F.col("nth")
+    before = F.explode(F.sequence(F.greatest(nth - REACH, F.lit(1)), nth - 1)).alias("nth")
+    return (
+        purchases.where(nth > 1)
+        .select("customer_id", before, F.col("item").alias("later"))
+        .join(purchases, ["customer_id", "nth"])
+        .groupBy(F.least("item", "later").alias("lesser"), F.greatest("item", "later").alias("greater"))
+        .agg(F.count("*").alias("shared"))
+        .select(F.stack(F.lit(2), "lesser", "greater", "greater", "lesser").alias("item", "partner"), "shared")
+    )
+
+
 def _neighbours(purchases: DataFrame, charts: DataFrame) -> DataFrame:
     """For each purchase, the product's neighbours with their ``buyers`` and ``closeness``."""
-    stage = F.struct("customer_id", whole_quotient(F.col("nth") - 1, PURCHASES_PER_STAGE).alias("stage"))
-    pairs = lookup(top_partners(purchases.select(stage.alias("basket"), "item"), NEIGHBOURS), charts, ["item"])
+    pairs = top_per_key(_bought_together(purchases), ["item"], [F.desc("shared"), "partner"], NEIGHBOURS, "rank")
+    pairs = lookup(pairs, charts, ["item"])
     pairs = lookup(pairs, charts.select("item", "buyers").toDF("partner", "partner_buyers"), ["partner"])
     neighbour = F.struct(
         F.col("partner").alias("item"),

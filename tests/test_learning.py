@@ -162,10 +162,10 @@ def test_suggestions_equal_scoring_every_product_for_every_buyer(run):
     before, _ = sales_around(run.data_dir, JULY, 0)
     purchases = before.sort_values(["order_ts", "product_id"]).drop_duplicates(["customer_id", "product_id"])
     histories, buyers = purchases.groupby("customer_id").product_id.agg(list), Counter(purchases.product_id)
-    shared, stage = defaultdict(Counter), recommendations.PURCHASES_PER_STAGE
+    shared = defaultdict(Counter)
     for history in histories:
-        for start in range(0, len(history), stage):
-            for one, other in permutations(history[start : start + stage], 2):
+        for (place, one), (other_place, other) in permutations(enumerate(history), 2):
+            if abs(place - other_place) <= recommendations.REACH:
                 shared[one][other] += 1
     neighbours = {item: Counter(dict(sorted(shared[item].items()))) for item in buyers}
 
