@@ -19,7 +19,7 @@ from tallyhouse.jobs.transform import SELECTIONS, build_extract, run_end_to_end,
 from tallyhouse.plans.staging import stage_orders
 from tallyhouse.schemas import CUSTOMERS, EVENTS, FEEDS, LOADED_AT, ORDERS
 from tallyhouse.session import build_session, session_settings
-from tallyhouse.sources.landing import Landing, LandingFiles, LandingTables
+from tallyhouse.sources.landing import Landing, open_landing
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.streaming.customers import start_customer_history
 from tallyhouse.streaming.ingest import start_event_ingest, start_order_ingest
@@ -151,8 +151,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     warehouse.add_argument("--warehouse", required=True, help="root folder of the warehouse")
     warehouse.add_argument("--earlier-raw", help="data folder of existing RAW tables to build on")
-    landing.add_argument("--landing", required=True, help="folder with one subfolder of files for each feed")
-    landing.add_argument("--archived", action="store_true", help="the landing folder holds landing_* tables")
+    landing.add_argument("--landing", required=True, help="folder with a subfolder or a landing_* table for each feed")
     landing.add_argument("--event-arrays", action="store_true", help="event files hold JSON arrays")
     loading.add_argument("--load-id", help="name of the load; repeat it to resume the load after a stop")
     loading.add_argument("--new-files", action="store_true", help="skip the files up to the last one that RAW has")
@@ -203,8 +202,7 @@ def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
 
 
 def _landing(spark: SparkSession, options: Namespace) -> Landing:
-    kind = LandingTables if options.archived else LandingFiles
-    return kind(spark, options.landing, (CUSTOMERS, EVENTS) if options.event_arrays else (CUSTOMERS,))
+    return open_landing(spark, options.landing, (CUSTOMERS, EVENTS) if options.event_arrays else (CUSTOMERS,))
 
 
 def _show_failed_tests(warehouse: Warehouse, options: Namespace) -> int:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.parsing import read_json
 from tallyhouse.operators.tallies import tally
 from tallyhouse.schemas import EVENTS, FEEDS, Feed
-from tallyhouse.sources.landing import LandingTables
+from tallyhouse.sources.landing import open_landing
 from tallyhouse.sources.records import is_missing, is_unreadable, split_records
 
 # JSON's names for the kinds of variant values. All other kinds are numbers.
@@ -46,10 +46,10 @@ def field_faults(text: DataFrame, feed: Feed) -> DataFrame:
 
 def event_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which members and types the landed events carry, to catch fields that the load drops."""
-    return json_members(LandingTables(spark, data_dir).read(EVENTS), EVENTS)
+    return json_members(open_landing(spark, data_dir).read(EVENTS), EVENTS)
 
 
 def landing_field_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell the values that a source left out from those that the batch load cannot read; RAW shows both as null."""
-    landing = LandingTables(spark, data_dir)
+    landing = open_landing(spark, data_dir)
     return reduce(DataFrame.unionByName, (field_faults(landing.read(feed), feed) for feed in FEEDS))

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tallyhouse.schemas import CUSTOMERS, Feed
 from tallyhouse.sources.parquet import FILES_PER_BATCH, read_parquet, stream_table, table_path
+from tallyhouse.storage.folders import Folder
 
 LINES_SCHEMA = "file_name string, line_no bigint, landed_at timestamp_ntz, line_text string"
 FILES_SCHEMA = "file_name string, landed_at timestamp_ntz, file_text string"
@@ -76,6 +77,12 @@ class LandingFiles:
 Landing = LandingTables | LandingFiles
 
 
+def open_landing(spark: SparkSession, folder: str, json_arrays: tuple[Feed, ...] = (CUSTOMERS,)) -> Landing:
+    """A folder's archived deliveries if it has any, and otherwise its files."""
+    kind = LandingTables if Folder(spark, folder).names("landing_") else LandingFiles
+    return kind(spark, folder, json_arrays)
+
+
 def with_line_numbers(text: DataFrame) -> DataFrame:
     """Number the lines of each file from 1, if they came straight from a file scan.
 

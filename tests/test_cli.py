@@ -86,6 +86,12 @@ def test_the_continuous_path_reaches_the_live_tables(shop):
     assert shop.ask("select * from purchase_matches") == [("E1", "O1")]
 
 
+def test_landed_files_can_be_audited_before_they_are_loaded(shop):
+    shop.deliver(ORDERS, "2.csv", order(quantity="many"))
+    faults = shop.result("report", "landing_field_faults", "--data", str(shop.folder / "landing"))
+    assert [fault for fault in faults if fault[-1]] == [("orders", "quantity", 3, 0, 1, "2.csv")]
+
+
 def test_a_backlog_of_order_files_ranks_by_landing_time(shop):
     os.utime(shop.folder / "landing" / "orders" / "1.csv", (1e9, 1e9))
     shop.deliver(ORDERS, "2.csv", order("O1", order_status="completed"))
