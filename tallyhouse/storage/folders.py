@@ -20,6 +20,10 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def qualified_path(self) -> str:
+        """The path with its file system spelled out, so that it means the same on every machine."""
+        return self._files.makeQualified(self._location).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
@@ -49,9 +53,12 @@ class Folder:
         if not self._files.rename(self._location, target._location):
             raise OSError(f"could not move {self.path} to {target.path}")
 
-    def write_json(self, name: str, content: dict) -> None:
+    def write_bytes(self, name: str, content: bytes) -> None:
         with closing(self._files.create((self / name)._location, False)) as file:
-            file.write(json.dumps(content).encode())
+            file.write(content)
+
+    def write_json(self, name: str, content: dict) -> None:
+        self.write_bytes(name, json.dumps(content).encode())
 
     def publish_json(self, name: str, content: dict) -> None:
         """Write a new file that no reader can see before it is complete."""
