@@ -10,8 +10,12 @@ from tallyhouse.operators.ordered import HOT_ROWS_SETTING
 # These make small data take the paths meant for hot keys and for tables too large to broadcast.
 AS_IF_HUGE = {HOT_ROWS_SETTING: "25", JOINED_VERSIONS_SETTING: "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
-# Joins that pair every two rows, Python in the data path, and a sort of a whole table in one task.
-_UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas|Sort \[.*\n.*Exchange SinglePartition")
+UNSCALABLE = {
+    "a join that pairs every two rows": r"CartesianProduct|NestedLoopJoin",
+    "Python called row by row": r"BatchEvalPython",
+    "Python in the data path": r"EvalPython|InPandas|InArrow",
+    "a whole table sorted in one task": r"Sort \[.*\n.*Exchange SinglePartition",
+}
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -20,4 +24,5 @@ def plan_of(rows: DataFrame) -> str:
 
 def assert_scalable(rows: DataFrame) -> None:
     plan = plan_of(rows)
-    assert not _UNSCALABLE.search(plan), plan
+    for fault, pattern in list(UNSCALABLE.items()):
+        assert not re.search(pattern, plan), f"{fault}:\n{plan}"
