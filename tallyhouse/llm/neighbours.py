@@ -32,7 +32,7 @@ CONFIDENCE = 2.5
 # A block holds about this many code bits, and so at most this many components.
 BLOCK_BITS = 1 << 22
 
-_QUERIES_AT_ONCE = 128
+_QUERIES_AT_ONCE, _ROUNDING = 128, 1e-6
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -155,7 +155,8 @@ def _search_block(quantizer: Quantizer, k: int, confidence: float, queries: pa.T
         is_other = ids != query_id
         promising = np.argpartition(-estimate, min(2 * k, len(ids) - 1))[: 2 * k + 1]
         _, scores = _rerank(query, originals, ids, promising[is_other[promising]], k)
-        may_win = estimate + confidence * error >= (scores[-1] - 1e-6 * abs(scores[-1]) if len(scores) == k else -np.inf)
+        to_beat = scores[-1] - _ROUNDING * abs(scores[-1]) if len(scores) == k else -np.inf
+        may_win = estimate + confidence * error >= to_beat
         may_win[promising] = True
         best, scores = _rerank(query, originals, ids, np.flatnonzero(may_win & is_other), k)
         found.append((np.full(len(best), query_id), best, scores))

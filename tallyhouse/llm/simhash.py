@@ -120,8 +120,8 @@ def _segments(count: int) -> Column:
     """The number, ``width`` and ``value`` of each of a fingerprint's near-equal segments."""
     segments = []
     for number, (low, high) in enumerate(pairwise(64 * cut // count for cut in range(count + 1))):
-        value = F.shiftrightunsigned(F.shiftleft("fingerprint", 64 - high), 64 - high + low)
-        segments.append(F.struct(F.lit(number).alias("segment"), F.lit(high - low).alias("width"), value.alias("value")))
+        value = F.shiftrightunsigned(F.shiftleft("fingerprint", 64 - high), 64 - high + low).alias("value")
+        segments.append(F.struct(F.lit(number).alias("segment"), F.lit(high - low).alias("width"), value))
     return F.array(*segments)
 
 

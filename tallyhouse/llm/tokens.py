@@ -105,7 +105,8 @@ class _Encoder:
         ids = self._ids.take(entries)
         if (size := len(bytes_of(self._words)[0])) > CACHE_BYTES:
             kept = np.argsort(-self._last_used, kind="stable")[: len(self._words) * CACHE_BYTES * 3 // (size * 4)]
-            self._words, self._ids, self._last_used = self._words.take(kept), self._ids.take(kept), self._last_used[kept]
+            self._words, self._ids = self._words.take(kept), self._ids.take(kept)
+            self._last_used = self._last_used[kept]
         return ids
 
     def _encode_each(self, texts: pa.Array, at_once: int = 256) -> pa.Array:

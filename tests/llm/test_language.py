@@ -1,5 +1,5 @@
 import random
-from itertools import pairwise, product
+from itertools import product
 from zlib import crc32
 
 import numpy as np
@@ -26,7 +26,7 @@ def is_held_out(doc_id: int) -> bool:
 def all_labellings(scores: np.ndarray, transitions: np.ndarray) -> dict[tuple, float]:
     """The probability of each labelling of one chain."""
     labellings = list(product(range(len(transitions)), repeat=len(scores)))
-    weights = np.exp([scores[range(len(y)), y].sum() + sum(transitions[step] for step in pairwise(y)) for y in labellings])
+    weights = np.exp([scores[range(len(y)), y].sum() + transitions[y[:-1], y[1:]].sum() for y in labellings])
     return dict(zip(labellings, weights / weights.sum()))
 
 

@@ -30,7 +30,8 @@ def recall(found: list[dict], matrix: np.ndarray, queries: range, k: int) -> flo
 
 
 def test_recall_on_the_sample(spark, large_sample_dir):
-    matrix = np.array(pq.read_table(f"{large_sample_dir}/embeddings.parquet").sort_by("vec_id")["embedding"].to_pylist())
+    vectors = pq.read_table(f"{large_sample_dir}/embeddings.parquet").sort_by("vec_id")
+    matrix = np.array(vectors["embedding"].to_pylist())
     assert recall(rows_of(nearest_neighbours(spark, large_sample_dir)), matrix, range(0, len(matrix), 20), 20) > 0.99
 
 
@@ -55,8 +56,9 @@ def test_estimates_are_unbiased_and_their_bounds_hold_and_prune():
 
 def test_ties_unusable_vectors_and_repeated_rows(spark):
     usable = [(5, [1, 0]), (3, [1, 0]), (3, [1, 0]), (4, [1]), (0, [2, 1]), (9, [-1, 0])]
-    unusable = [(10, None), (11, []), (12, [0, 0]), (13, [9, None]), (14, [9, np.nan]), (15, [np.inf, 1]), (None, [9, 9])]
-    vectors = vectors_frame(spark, usable + unusable).withColumns(dict.fromkeys(["code", "band", "score"], F.lit("mine")))
+    unusable = [*enumerate([None, [], [0, 0], [9, None], [9, np.nan], [np.inf, 1]], start=10), (None, [9, 9])]
+    vectors = vectors_frame(spark, usable + unusable)
+    vectors = vectors.withColumns(dict.fromkeys(["code", "band", "score"], F.lit("mine")))
     found = search(build_index(vectors), vectors.where("vec_id IN (0, 3) OR vec_id > 9"), 20)
     assert sorted(found.collect()) == [
         *[(0, 1, 3, 2.0), (0, 2, 4, 2.0), (0, 3, 5, 2.0), (0, 4, 9, -2.0)],

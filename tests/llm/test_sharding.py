@@ -4,6 +4,7 @@ from zlib import crc32
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.corpus import read_documents
 from tallyhouse.llm.sharding import assign_shards, balanced_shards, write_shards
 from tests.comparing import rows_of
 from tests.llm.corpora import by_id, prose, texts_frame
@@ -19,7 +20,7 @@ def by_shard(rows) -> dict[int, list[dict]]:
 
 def test_shards_are_level_and_keep_copies_together(spark, sample_dir):
     found = by_id(balanced_shards(spark, sample_dir))
-    texts = {doc_id: row["text"] for doc_id, row in by_id(spark.read.parquet(f"{sample_dir}/documents.parquet")).items()}
+    texts = {doc_id: row["text"] for doc_id, row in by_id(read_documents(spark, sample_dir)).items()}
     shards, homes = by_shard(found.values()), defaultdict(list)
     assert found.keys() == texts.keys() and shards.keys() == set(range(16))
     for doc_id, row in found.items():
@@ -47,7 +48,7 @@ def test_medians_are_weighted_and_odd_counts_split_in_proportion(spark):
 
 
 def test_a_group_with_half_the_rows_is_spread(spark, as_if_huge):
-    rows = spark.range(4000).selectExpr("id AS doc_id", "5 AS size", "greatest(id - 2000, 0) AS copy", "'web' AS source")
+    rows = spark.range(4000).selectExpr("id AS doc_id", "5 AS size", "greatest(id - 2000, 0) AS copy", "'a' AS source")
     shards = by_shard(rows_of(assign_shards(rows, ["source", "size"], shards=4, group="copy")))
     assert all(abs(len(shards[shard]) - 1000) <= 3 for shard in range(4))
 

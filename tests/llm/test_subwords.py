@@ -3,7 +3,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tallyhouse.llm.lattice import Pieces

@@ -31,7 +31,8 @@ def content() -> bytes:
 
 def read_all(content: bytes) -> dict:
     reader = FrameReader(io.BytesIO(content))
-    return {n if known else None: reader.ids(frame).tolist() for frame, (n, known) in enumerate(reader.documents.tolist())}
+    doc_ids = [doc_id if has_id else None for doc_id, has_id in reader.documents.tolist()]
+    return {doc_id: reader.ids(frame).tolist() for frame, doc_id in enumerate(doc_ids)}
 
 
 def test_a_file_is_plain_zstandard_with_a_seek_table(content):
@@ -62,8 +63,8 @@ def test_the_corpus_comes_back_in_order(spark, corpus, corpus_dir, encoding):
 
 
 def test_only_the_wanted_documents_are_decompressed(spark, tmp_path, encoding):
-    folder = tmp_path / "token files"
-    write_token_files(texts_frame(spark, [(n, prose(n, 50)) for n in range(60)]), str(folder), encoding, file_bytes=3000)
+    folder, docs = tmp_path / "token files", texts_frame(spark, [(n, prose(n, 50)) for n in range(60)])
+    write_token_files(docs, str(folder), encoding, file_bytes=3000)
     everything, files = by_id(read_token_files(spark, str(folder))), sorted((folder / "files").iterdir())
     # Made up for the test: damage to the first document's frame, and a file left by a lost task.
     files[0].write_bytes(bytes(20) + files[0].read_bytes()[20:])
