@@ -1,9 +1,12 @@
 """Predict what existing buyers will do next: stop buying, or spend how much.
 
-Both models learn from the same question asked one horizon earlier, whose answer was known by the cutoff.
+Both models learn from the same question asked one horizon earlier, whose answer was known by the cutoff. In a
+younger shop it is asked halfway through the sales instead, and the answer is stretched to the whole horizon.
 """
 
+import math
 from datetime import date, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +15,7 @@ from tallyhouse.functions import sum_or_zero
 from tallyhouse.functions.money import amount
 from tallyhouse.learning.regression import learn_probability
 from tallyhouse.plans.sales import read_sales
-from tallyhouse.storage.scratch import checkpoint
+from tallyhouse.storage.scratch import checkpoint, checkpoint_with
 
 CHURN_HORIZON = timedelta(days=90)
 VALUE_HORIZON = timedelta(days=180)
@@ -24,11 +27,22 @@ _SHORT_MEMORY_DAYS, _LONG_MEMORY_DAYS = 45, 150
 _PRIOR_PACE, _PRIOR_ORDERS = 2, 20
 
 
+class _Lesson(NamedTuple):
+    """The buyers as they stood ``lead`` days before the cutoff and at it, in a shop about ``age`` days old."""
+
+    examples: DataFrame
+    buyers: DataFrame
+    lead: int
+    age: int
+
+
 def churn_scores(sales: DataFrame, cutoff: date, horizon: timedelta = CHURN_HORIZON) -> DataFrame:
     """Each earlier buyer's probability of no sale in the horizon after the cutoff, and whether they had none."""
-    examples, buyers = _buyers_then_and_now(sales, cutoff, horizon)
+    examples, buyers, lead, age = _buyers_then_and_now(sales, cutoff, horizon)
     churned = F.col("next_orders") == 0
-    probability = learn_probability(examples, _habits(), churned).alias("churn_probability")
+    # If a buyer's rate is known only from ``age`` days, the log of staying away for t more goes with log(1 + t/age).
+    stretch = math.log1p(horizon.days / age) / math.log1p(lead / age)
+    probability = F.pow(learn_probability(examples, _habits(), churned), stretch).alias("churn_probability")
     return buyers.select("customer_id", "recency_days", churned.alias("churned"), probability)
 
 
@@ -38,17 +52,16 @@ def value_forecasts(sales: DataFrame, cutoff: date, horizon: timedelta = VALUE_H
     That is the chance that they buy at all, times their pace, times their usual order value, scaled to fit
     what the examples went on to spend. A direct fit to revenue would be ruled by the few huge accounts.
     """
-    examples, buyers = _buyers_then_and_now(sales, cutoff, horizon)
+    examples, buyers, lead, _ = _buyers_then_and_now(sales, cutoff, horizon)
     activity = learn_probability(examples, _habits(), F.col("next_orders") > 0) * (F.col("long_pace") + _PRIOR_PACE)
-    orders_per_activity, mean_cents = examples.select(
-        F.try_divide(F.sum("next_orders"), F.sum(activity)), F.sum("cents") / F.sum("orders")
-    ).first()
+    (orders_per_activity,) = examples.select((sum_or_zero("next_orders") + 1) / (sum_or_zero(activity) + 1)).first()
+    (mean_cents,) = buyers.select(F.sum("cents") / F.sum("orders")).first()
     order_cents = (F.col("cents") + _PRIOR_ORDERS * (mean_cents or 0)) / (F.col("orders") + _PRIOR_ORDERS)
     return buyers.select(
         "customer_id",
         amount("past_cents").alias("past_revenue"),
         amount("next_cents").alias("actual_revenue"),
-        amount(activity * (orders_per_activity or 0) * order_cents).alias("predicted_revenue"),
+        amount(activity * (orders_per_activity * horizon.days / lead) * order_cents).alias("predicted_revenue"),
     )
 
 
@@ -67,28 +80,36 @@ def _habits() -> list[Column]:
     return [F.log1p("recency_days"), F.log(F.col("short_pace") + 0.1), F.log(F.col("long_pace") + 0.5)]
 
 
-def _buyers_then_and_now(sales: DataFrame, cutoff: date, horizon: timedelta) -> tuple[DataFrame, DataFrame]:
-    """The buyers as they stood one horizon before the cutoff and at the cutoff, from one aggregate."""
-    buyers = checkpoint(
-        sales.groupBy("customer_id").agg(
-            _standing(cutoff - horizon, horizon).alias("then"), _standing(cutoff, horizon).alias("now")
-        )
+def _buyers_then_and_now(sales: DataFrame, cutoff: date, horizon: timedelta) -> _Lesson:
+    """Both views of the buyers come from one aggregate. The median needs just one counter per calendar day."""
+    days_ago = F.datediff(F.lit(cutoff), "order_date")
+    sales, past = checkpoint_with(
+        sales.select("customer_id", "order_date", "revenue_cents"), halfway=F.median(F.when(days_ago > 0, days_ago))
     )
-    then, now = (buyers.select("customer_id", f"{view}.*").dropna(subset="recency_days") for view in ("then", "now"))
-    return then, now
+    halfway = int(past["halfway"] or 1)
+    lead, age = min(horizon.days, halfway), 2 * halfway
+    then, now = _standing(cutoff - timedelta(days=lead), lead, age - lead), _standing(cutoff, horizon.days, age)
+    buyers = checkpoint(sales.groupBy("customer_id").agg(then.alias("then"), now.alias("now")))
+    views = (buyers.select("customer_id", f"{view}.*").dropna(subset="recency_days") for view in ("then", "now"))
+    return _Lesson(*views, lead, age)
 
 
-def _standing(day: date, horizon: timedelta) -> Column:
+def _standing(day: date, horizon_days: int, shop_age: int) -> Column:
     """A buyer's record before a day, and in the ``next_`` fields what followed within the horizon."""
     age = F.datediff(F.lit(day), "order_date")
-    before, after = age > 0, age.between(1 - horizon.days, 0)
+    before, after = age > 0, age.between(1 - horizon_days, 0)
+
+    def pace(memory_days: int) -> Column:
+        # The divisor is the share of the weights that a shop of this age can have gathered.
+        return F.sum(F.when(before, F.pow(0.5, age / memory_days))) / (1 - 0.5 ** (shop_age / memory_days))
+
     return F.struct(
         F.min(F.when(before, age)).alias("recency_days"),
-        F.sum(F.when(before, F.pow(0.5, age / _SHORT_MEMORY_DAYS))).alias("short_pace"),
-        F.sum(F.when(before, F.pow(0.5, age / _LONG_MEMORY_DAYS))).alias("long_pace"),
+        pace(_SHORT_MEMORY_DAYS).alias("short_pace"),
+        pace(_LONG_MEMORY_DAYS).alias("long_pace"),
         F.count_if(before).alias("orders"),
         F.sum(F.when(before, F.col("revenue_cents"))).alias("cents"),
-        sum_or_zero(F.when(age.between(1, horizon.days), F.col("revenue_cents"))).alias("past_cents"),
+        sum_or_zero(F.when(age.between(1, horizon_days), F.col("revenue_cents"))).alias("past_cents"),
         F.count_if(after).alias("next_orders"),
         sum_or_zero(F.when(after, F.col("revenue_cents"))).alias("next_cents"),
     )

@@ -1,12 +1,12 @@
-"""Suggest products by item-to-item collaborative filtering (Linden, Smith and York, 2003).
+"""Suggest products from a mixture model of each buyer's taste.
 
-The model gives each product its nearest neighbours: those that customers most often buy shortly before or
-after it. A customer's score for a product is its popularity, plus its closeness to each of their
-purchases whose neighbour it is.
+A buyer picks a category by their own taste, and then a product by its share of that category's purchases. Taste
+is learned from all of their purchases, starting from the shop's overall mix. This factorises customers by
+products through the categories, so no two products and no two customers are ever paired.
 
-Every product has a score for every customer, but not all of them need computing. One that is neither a
-neighbour of a purchase nor among the most popular that the customer lacks is beaten by all of the latter. So
-the best ten are found exactly, with work that grows with the purchases and not with customers × products.
+Every product has a score for every customer, but not all of them need computing. One that is neither among the
+most popular that the customer lacks in a category of theirs, nor among those of the whole shop, is beaten by all
+of one of these lists. So the best ten are found exactly, with work that grows with the purchases.
 """
 
 from datetime import date
@@ -17,87 +17,60 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.newest import top_per_key
 from tallyhouse.operators.ordered import OrderedRows, running_sum
-from tallyhouse.operators.ranking import with_dense_keys
 from tallyhouse.plans.sales import read_sales
 from tallyhouse.storage.scratch import checkpoint_and_count, scratch_table
 
 SUGGESTIONS = 10
-NEIGHBOURS = 10
 
-# Two of a customer's purchases are related if they are at most this many apart.
-REACH = 8
+# A short record says little. Each buyer starts as if they had made this many purchases of the shop's usual mix.
+PRIOR_PURCHASES = 3
 
-# Closeness is the share of a product's buyers who took the neighbour, as if this many more had not.
-PRIOR_BUYERS = 3
-
-# Popularity is this much of a product's share of all purchases.
-POPULARITY_WEIGHT = 0.5
-
-# Closeness is summed in whole units this small, so that equal scores don't depend on the order of the rows.
-_UNITS = 2**32
+_CHART = ["whole_shop", "category"]
 
 
 def suggestions(sales: DataFrame, limit: int = SUGGESTIONS) -> DataFrame:
-    """For each buyer, the ``limit`` best sold products that they haven't bought, or all if there are fewer."""
-    firsts = sales.groupBy("customer_id", F.col("product_id").alias("item")).agg(F.min("order_ts").alias("time"))
-    histories = OrderedRows.of(firsts, ["customer_id"], ["time", "item"])
-    purchases, count = checkpoint_and_count(histories.add(nth=running_sum(F.lit(1))).rows.drop("time"))
-    buyers = purchases.groupBy("item").agg(F.count("*").alias("buyers"), (-F.count("*")).alias("descending"))
-    charts = scratch_table(with_dense_keys(buyers, ["descending", "item"], "place").drop("descending"))
-    evidence = (
-        _neighbours(purchases, charts)
-        .unionByName(_most_popular(purchases, charts, limit), allowMissingColumns=True)
-        .unionByName(purchases, allowMissingColumns=True)
+    """For each buyer, the ``limit`` likeliest sold products that they haven't bought, or all if there are fewer."""
+    purchases, total = checkpoint_and_count(sales.select("customer_id", "product_id", "category").distinct())
+    products = scratch_table(purchases.groupBy("product_id", "category").agg(F.count("*").alias("buyers")))
+    tastes = lookup(
+        purchases.groupBy("customer_id", "category").count(),
+        products.groupBy("category").agg(F.sum("buyers").alias("category_buyers")),
+        ["category"],
     )
-    popularity = F.max("buyers") * (POPULARITY_WEIGHT / max(count, 1))
-    score = popularity + F.coalesce(F.sum("closeness"), F.lit(0)) / _UNITS
-    candidates = (
-        evidence.groupBy("customer_id", F.col("item").alias("product_id"))
-        .agg(score.alias("score"), F.count("nth").alias("bought"))
-        .where(F.col("bought") == 0)
+    unbought = (
+        _most_popular(purchases, products, limit)
+        .unionByName(purchases, allowMissingColumns=True)
+        .groupBy(*purchases.columns)
+        .agg(F.max("buyers").alias("buyers"), F.bool_or(F.isnull("buyers")).alias("bought"))
+        .where(~F.col("bought"))
     )
-    best = top_per_key(candidates, ["customer_id"], [F.desc("score"), "product_id"], limit, "suggestion_rank")
+    taste = F.coalesce(F.col("count") / F.col("category_buyers"), F.lit(0.0)) + PRIOR_PURCHASES / max(total, 1)
+    scored = lookup(unbought, tastes, ["customer_id", "category"]).withColumn("score", F.col("buyers") * taste)
+    best = top_per_key(scored, ["customer_id"], [F.desc("score"), "product_id"], limit, "suggestion_rank")
     return best.select("customer_id", "suggestion_rank", "product_id", "score")
 
 
 def product_recommendations(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 7, 1)) -> DataFrame:
     """Ten products to suggest to each buyer, learned from the sales before the cutoff."""
-    return suggestions(read_sales(spark, data_dir).where(F.col("order_date") < cutoff))
+    return suggestions(read_sales(spark, data_dir, products=True).where(F.col("order_date") < cutoff))
 
 
-def _bought_together(purchases: DataFrame) -> DataFrame:
-    """How many customers bought each ``item`` within reach of a ``partner``.
+def _most_popular(purchases: DataFrame, products: DataFrame, limit: int) -> DataFrame:
+    """From each chart that a buyer bought from, ``limit`` more products than they did, so enough are always left.
 
-    The join is on a purchase's place in its history, so a guest account is spread like any other rows.
+    Each purchase asks for a place of its own, so a guest account is spread like any other rows.
     """
+    entries = products.select("*", F.struct("*").alias("product"), (-F.col("buyers")).alias("descending"))
+    charts = _numbered(entries, [], ["descending", "product_id"]).select(*_CHART, "nth", "product")
     nth = F.col("nth")
-    before = F.explode(F.sequence(F.greatest(nth - REACH, F.lit(1)), nth - 1)).alias("nth")
-    return (
-        purchases.where(nth > 1)
-        .select("customer_id", before, F.col("item").alias("later"))
-        .join(purchases, ["customer_id", "nth"])
-        .groupBy(F.least("item", "later").alias("lesser"), F.greatest("item", "later").alias("greater"))
-        .agg(F.count("*").alias("shared"))
-        .select(F.stack(F.lit(2), "lesser", "greater", "greater", "lesser").alias("item", "partner"), "shared")
-    )
-
-
-def _neighbours(purchases: DataFrame, charts: DataFrame) -> DataFrame:
-    """For each purchase, the product's neighbours with their ``buyers`` and ``closeness``."""
-    pairs = top_per_key(_bought_together(purchases), ["item"], [F.desc("shared"), "partner"], NEIGHBOURS, "rank")
-    pairs = lookup(pairs, charts, ["item"])
-    pairs = lookup(pairs, charts.select("item", "buyers").toDF("partner", "partner_buyers"), ["partner"])
-    neighbour = F.struct(
-        F.col("partner").alias("item"),
-        F.col("partner_buyers").alias("buyers"),
-        (F.col("shared") / (F.col("buyers") + PRIOR_BUYERS) * _UNITS).cast("bigint").alias("closeness"),
-    )
-    neighbours = pairs.groupBy("item").agg(F.collect_list(neighbour).alias("neighbours"))
-    return lookup(purchases, neighbours, ["item"]).select("customer_id", F.inline("neighbours"))
+    places = F.sequence(F.when(nth == 1, 1).otherwise(nth + limit), nth + limit)
+    wanted = _numbered(purchases, ["customer_id"], ["product_id"]).withColumn("nth", F.explode(places))
+    found = lookup(wanted, charts, [*_CHART, "nth"]).where(F.isnotnull("product"))
+    return found.select("customer_id", "product.*")
 
 
-def _most_popular(purchases: DataFrame, charts: DataFrame, limit: int) -> DataFrame:
-    """The most popular products for each buyer: ``limit`` more than they bought, so enough are always left."""
-    places = F.sequence(F.when(F.col("nth") == 1, 1).otherwise(F.col("nth") + limit), F.col("nth") + limit)
-    wanted = purchases.select("customer_id", F.explode(places).alias("place"))
-    return lookup(wanted, charts, ["place"]).where(F.isnotnull("item")).drop("place")
+def _numbered(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """Each row in the chart of its category and in that of the whole shop, as the ``nth`` of its keys there."""
+    rows = rows.withColumn("whole_shop", F.explode(F.lit([False, True])))
+    rows = rows.withColumn("category", F.when(~F.col("whole_shop"), F.col("category")))
+    return OrderedRows.of(rows, [*keys, *_CHART], order).add(nth=running_sum(F.lit(1))).rows

@@ -9,24 +9,23 @@ from pyspark.sql import functions as F
 
 from tallyhouse.storage.scratch import checkpoint_with
 
-_MIN_EXAMPLES_PER_FEATURE = 10
 _RIDGE_PENALTY = 1.0
 
 
 def learn_probability(examples: DataFrame, features: Sequence[Column], outcome: Column) -> Column:
     """Learn the probability of an outcome from never-null features, and return it as an expression.
 
-    The fit takes a handful of distributed passes, each of which sums a small matrix. With too few examples,
-    or outcomes that are all alike, the probability is the outcome's share of the examples.
+    The fit takes a handful of distributed passes, each of which sums a small matrix. The ridge penalty keeps
+    it modest however few the examples are. If their outcomes are all alike no feature can explain anything, and
+    the probability is Laplace's rule of succession: one half without any example, and never 0 or 1.
     """
     examples, labels = checkpoint_with(
         examples.select(F.array(*features).cast("array<double>").alias("x"), outcome.cast("double").alias("label")),
         count=F.count("*"),
-        mean=F.avg("label"),
-        varied=F.min("label") < F.max("label"),
+        hits=F.count_if(F.col("label") == 1),
     )
-    if labels["count"] < _MIN_EXAMPLES_PER_FEATURE * len(features) or not labels["varied"]:
-        return F.lit(labels["mean"] or 0.0)
+    if labels["hits"] in (0, labels["count"]):
+        return F.lit((labels["hits"] + 1) / (labels["count"] + 2))
     learner = GeneralizedLinearRegression(family="binomial", regParam=_RIDGE_PENALTY / labels["count"], tol=1e-3)
     model = learner.fit(examples.withColumn("features", array_to_vector("x")))
     terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients))

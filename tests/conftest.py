@@ -1,15 +1,19 @@
 import os
+import random
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from datetime import datetime
 from pathlib import Path
+from statistics import mode
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.session import build_session, session_settings
+from tests.comparing import stated_rows
 from tests.plans import AS_IF_HUGE, assert_scalable
 from tests.running import Run, execute
-from tests.shop import awkward_shop, crowded_shop, write_tables
+from tests.shop import awkward_shop, crowded_shop, read_table, write_tables
 
 
 def pytest_collection_modifyitems(items: list[pytest.Function]) -> None:
@@ -31,6 +35,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
+            # Tests of cost ask the status tracker about jobs that many others may have followed.
+            "spark.ui.retainedJobs": "100000",
+            "spark.ui.retainedStages": "100000",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -95,6 +102,34 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def altered_sample(tmp_path_factory, large_sample_dir):
+    """Write a copy of the large sample in which each order is replaced by what a function makes of it, if anything."""
+    orders, products = stated_rows(large_sample_dir, "newest_orders"), read_table(large_sample_dir, "raw_products")
+    orders.sort(key=lambda row: row["order_id"])
+    return lambda alter: write_tables(
+        tmp_path_factory.mktemp("altered"), raw_orders=filter(None, map(alter, orders)), raw_products=products
+    )
+
+
+@pytest.fixture(scope="session")
+def opened_in_july_dir(altered_sample) -> str:
+    return altered_sample(lambda row: (row["order_date"] or datetime.min) >= datetime(2024, 7, 5) and row)
+
+
+@pytest.fixture(scope="session")
+def opened_in_january_dir(altered_sample) -> str:
+    return altered_sample(lambda row: (row["order_date"] or datetime.min) >= datetime(2024, 1, 5) and row)
+
+
+@pytest.fixture(scope="session")
+def lopsided_dir(altered_sample, large_sample_dir: str) -> str:
+    """A third of the orders are moved to the busiest customer, and a third to the best seller."""
+    dice, orders = random.Random(0), read_table(large_sample_dir, "raw_orders")
+    hottest = {key: mode(row[key] for row in orders) for key in ("customer_id", "product_id")}
+    return altered_sample(lambda row: row | {key: hot for key, hot in hottest.items() if dice.random() < 1 / 3})
+
+
 @pytest.fixture
 def as_if_huge(spark: SparkSession) -> Iterator[None]:
     with session_settings(spark, AS_IF_HUGE):

@@ -1,8 +1,7 @@
 """Each model beats a simple rule on outcomes that it never saw, and copes with odd and tiny data."""
 
-from collections import Counter, defaultdict
+from collections import Counter
 from datetime import date, datetime, timedelta
-from itertools import permutations
 
 import numpy as np
 import pandas as pd
@@ -48,7 +47,7 @@ def squared_error(predicted: pd.Series | float, actual: pd.Series) -> float:
     return ((actual.astype(float) - predicted) ** 2).mean()
 
 
-@runs(churn_prediction, on=ALSO_LARGE)
+@runs(churn_prediction, on=[*ALSO_LARGE, "opened_in_july"])
 def test_churn_scores_rank_like_recency_or_better_and_beat_any_constant(run):
     found = table(run.rows, "customer_id")
     before, after = sales_around(run.data_dir, OCTOBER, 90)
@@ -61,7 +60,7 @@ def test_churn_scores_rank_like_recency_or_better_and_beat_any_constant(run):
         assert squared_error(scores, churned) < squared_error(churned.mean(), churned)
 
 
-@runs(customer_value_forecast, on=ALSO_LARGE)
+@runs(customer_value_forecast, on=[*ALSO_LARGE, "opened_in_january"])
 def test_value_forecasts_rank_like_past_spending_or_better_and_add_up(run):
     found = table(run.rows, "customer_id")
     before, after = sales_around(run.data_dir, JULY, 180)
@@ -134,7 +133,7 @@ def test_few_kinds_of_buyers_get_a_cluster_each(spark, tmp_path, kinds):
     assert set(found.collect()) == {(kind, 10.0 * kind) for kind in range(1, kinds + 1)}
 
 
-@runs(product_recommendations, on=ALSO_LARGE)
+@runs(product_recommendations, on=[*ALSO_LARGE, "lopsided"])
 def test_suggestions_are_new_to_the_buyer_and_hit_more_often_than_best_sellers(run):
     found = table(run.rows, "customer_id", "suggestion_rank").reset_index()
     before, after = sales_around(run.data_dir, JULY, 10_000)
@@ -160,21 +159,14 @@ def test_suggestions_are_new_to_the_buyer_and_hit_more_often_than_best_sellers(r
 @runs(product_recommendations)
 def test_suggestions_equal_scoring_every_product_for_every_buyer(run):
     before, _ = sales_around(run.data_dir, JULY, 0)
-    purchases = before.sort_values(["order_ts", "product_id"]).drop_duplicates(["customer_id", "product_id"])
-    histories, buyers = purchases.groupby("customer_id").product_id.agg(list), Counter(purchases.product_id)
-    shared = defaultdict(Counter)
-    for history in histories:
-        for (place, one), (other_place, other) in permutations(enumerate(history), 2):
-            if abs(place - other_place) <= recommendations.REACH:
-                shared[one][other] += 1
-    neighbours = {item: Counter(dict(sorted(shared[item].items()))) for item in buyers}
+    purchases = before.drop_duplicates(["customer_id", "product_id"]).fillna({"category": "(none)"})
+    buyers, sold = Counter(zip(purchases.product_id, purchases.category)), Counter(purchases.category)
 
     found = table(run.rows, "customer_id", "suggestion_rank")
-    for customer, history in histories.items():
-        scores = {item: recommendations.POPULARITY_WEIGHT * count / len(purchases) for item, count in buyers.items()}
-        for item in history:
-            for other, count in neighbours[item].most_common(recommendations.NEIGHBOURS):
-                scores[other] += count / (buyers[item] + recommendations.PRIOR_BUYERS)
+    for customer, own in purchases.groupby("customer_id"):
+        history, taste = set(own.product_id), Counter(own.category)
+        taste.update({name: recommendations.PRIOR_PURCHASES * n / len(purchases) for name, n in sold.items()})
+        scores = {item: taste[category] * count / sold[category] for (item, category), count in buyers.items()}
         best = sorted((score for item, score in scores.items() if item not in history), reverse=True)[:10]
         assert list(found.score[customer]) == pytest.approx(best)
         assert [scores[item] for item in found.product_id[customer]] == pytest.approx(best)
