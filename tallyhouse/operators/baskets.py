@@ -1,22 +1,32 @@
 """For each item, the items that share the most baskets with it; exact for baskets of any size.
 
 Counting pairs takes work quadratic in the size of a basket, and one crawler's session can hold the whole
-catalogue. So the largest baskets are never expanded into pairs of items. Each item gets a bit mask of those
-that hold it, and the overlap of two masks counts how many they share. An item's best partners then are
-among two short lists: its partners in ordinary baskets, and the few items whose masks overlap most with
-its own. Any other item is beaten by all of the second list.
+catalogue. So *wide* baskets, however many, are never expanded into pairs. Each item gets a bit mask of those that
+hold it, and the overlap of two masks counts how many they share. An item's best partners then are among two short
+lists: its partners in ordinary baskets, and the few items whose masks overlap most with its own. Any other item
+is beaten by all of the second list.
+
+Two things remain quadratic, as exact counts demand. Ordinary baskets are expanded into pairs, which are summed
+up before they are shuffled. And every two distinct masks are compared, 64 baskets at a time; that happens within
+a row, which keeps only the best few, so what is shuffled for it grows with the items and not with their pairs.
 """
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.newest import top_per_key
-from tallyhouse.storage.scratch import scratch_table
+from tallyhouse.operators.ranking import with_dense_keys
+from tallyhouse.storage.scratch import checkpoint_and_count, scratch_table
 
 BLOCK_SIZE = 128
 
-_MASK_BITS = 63
+# A basket above the block size is wide from this share of all items on; then its pairs cost more than its bit.
+WIDE_SHARE = 1 / 16
+
+_MASKS_PER_BLOCK = 4096
 
 
 def top_partners(members: DataFrame, limit: int, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -27,44 +37,61 @@ def top_partners(members: DataFrame, limit: int, block_size: int = BLOCK_SIZE) -
     """
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
     large = scratch_table(sizes.where(F.col("size") > block_size))
-    largest = large.orderBy(F.desc("size"), "basket").take(_MASK_BITS)
-    if not largest:
-        return _best(_pair_counts(members.withColumn("size", F.lit(1)), block_size), limit)
-
-    bits = F.map_from_arrays(F.lit([row.basket for row in largest]), F.lit([1 << bit for bit in range(len(largest))]))
-    members = members.withColumn("bit", F.try_element_at(bits, F.col("basket")).cast("bigint"))
-    in_largest = members.where(F.col("bit").isNotNull())
-    masks = scratch_table(in_largest.groupBy("item").agg(F.bit_or("bit").alias("mask")))
-
-    pairs = _pair_counts(lookup(members.where(F.col("bit").isNull()), large, ["basket"]), block_size)
+    items = members.agg(F.count_distinct("item")).scalar()
+    wide, wide_count = checkpoint_and_count(large.where(F.col("size") >= items * WIDE_SHARE).select("basket"))
+    members = lookup(members, large, ["basket"])
+    if not wide_count:
+        return _best(_pair_counts(members, block_size), limit)
+
+    members = lookup(members, scratch_table(with_dense_keys(wide, ["basket"], "bit", after=-1)), ["basket"])
+    masks = scratch_table(_masks(members.where(F.isnotnull("bit")), wide_count))
+    pairs = _pair_counts(members.where(F.isnull("bit")), block_size)
     pairs = lookup(lookup(pairs, masks, ["item"]), masks.toDF("partner", "partner_mask"), ["partner"])
-    overlap = F.coalesce(F.bit_count(F.col("mask").bitwiseAND(F.col("partner_mask"))), F.lit(0))
+    overlap = F.coalesce(_overlap(F.col("mask"), F.col("partner_mask")), F.lit(0))
     ordinary = _best(pairs.select("item", "partner", (F.col("shared") + overlap).alias("shared")), limit)
-    candidates = ordinary.drop("rank").unionByName(_partners_by_mask(masks, limit, block_size))
+    candidates = ordinary.drop("rank").unionByName(_partners_by_mask(masks, limit))
     return _best(candidates.groupBy("item", "partner").agg(F.max("shared").alias("shared")), limit)
 
 
-def _partners_by_mask(masks: DataFrame, limit: int, block_size: int) -> DataFrame:
-    """Each item's best partners by the masked baskets alone, worked out once per distinct mask.
+def _masks(members: DataFrame, bits: int) -> DataFrame:
+    """Each item's ``mask``: an array of words in which the ``bit`` of each of its baskets is set."""
+    words = members.groupBy("item", F.expr("int(bit div 64) AS word")).agg(
+        F.expr("bit_or(shiftleft(1L, int(bit % 64))) AS bits")
+    )
+    by_word = words.groupBy("item").agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("words"))
+    mask = F.transform(F.lit(list(range(math.ceil(bits / 64)))), lambda word: F.zeroifnull(F.col("words")[word]))
+    return by_word.select("item", mask.alias("mask"))
+
+
+def _overlap(mask: Column, other: Column) -> Column:
+    common = F.zip_with(mask, other, lambda word, other_word: F.bit_count(word.bitwiseAND(other_word)))
+    return F.aggregate(common, F.lit(0), lambda total, bits: total + bits)
+
+
+def _partners_by_mask(masks: DataFrame, limit: int) -> DataFrame:
+    """Each item's best partners by the wide baskets alone, worked out once per distinct mask.
 
     Items with equal masks differ only in their ids, so just the least few can be anyone's best partner.
     One more than the limit is kept, since an item is not its own partner.
     """
-    leaders = scratch_table(top_per_key(masks, ["mask"], ["item"], limit + 1, "rank"))
-    groups = leaders.where(F.col("rank") == 1).select("mask", "item")
-    members = groups.select("*", F.explode(F.sequence(F.lit(0), F.lit(_MASK_BITS - 1))).alias("basket"))
-    members = members.where(F.getbit("mask", F.col("basket")) == 1)
-    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-    with_itself = groups.select("item", F.col("item").alias("partner"), F.bit_count("mask").alias("shared"))
-    overlaps = _pair_counts(lookup(members, sizes, ["basket"]), block_size).unionByName(with_itself)
-
-    best_groups = _best(overlaps, limit + 1).join(groups.toDF("partner_mask", "partner"), "partner")
-    their_items = best_groups.drop("partner").join(
-        leaders.select(F.col("mask").alias("partner_mask"), F.col("item").alias("partner")), "partner_mask"
+    leaders, count = checkpoint_and_count(top_per_key(masks, ["mask"], ["item"], limit + 1, "rank"))
+    lanes = int(masks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = (
+        leaders.groupBy(F.pmod(F.xxhash64("item"), math.ceil(count / _MASKS_PER_BLOCK)))
+        .agg(F.sort_array(F.collect_list(F.struct("item", "mask"))).alias("block"))
+        .select("block", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane"))
+    )
+    distinct = leaders.where(F.col("rank") == 1).select("mask", F.pmod(F.hash("mask"), lanes).alias("lane"))
+    # One number holds the overlap and the place in the block, so that a plain sort finds the best.
+    scores = F.transform("block", lambda other, place: place - _overlap(F.col("mask"), other["mask"]) * 2**32)
+    best_in_blocks = (
+        distinct.repartition(lanes, "lane")
+        .join(blocks, "lane")
+        .select("mask", F.col("block.item").alias("items"), F.slice(F.sort_array(scores), 1, limit + 1).alias("best"))
+        .select("mask", F.inline(F.transform("best", _unpacked)))
     )
     best_items = (
-        _best(their_items, limit + 1)
-        .join(groups, "item")
+        _best(best_in_blocks.where(F.col("shared") > 0), limit + 1, of="mask")
         .groupBy("mask")
         .agg(F.collect_list(F.struct("partner", "shared")).alias("partners"))
     )
@@ -72,6 +99,11 @@ def _partners_by_mask(masks: DataFrame, limit: int, block_size: int) -> DataFram
     return partners.where(F.col("item") != F.col("partner"))
 
 
+def _unpacked(score: Column) -> Column:
+    partner = F.get("items", F.pmod(score, 2**32).cast("int"))
+    return F.struct(partner.alias("partner"), (-F.shiftright(score, 32)).alias("shared"))
+
+
 def _pair_counts(members: DataFrame, block_size: int) -> DataFrame:
     """Count the baskets that each two items share. ``size`` is needed only for baskets above the block size.
 
@@ -98,5 +130,5 @@ def _pair_counts(members: DataFrame, block_size: int) -> DataFrame:
     )
 
 
-def _best(pairs: DataFrame, limit: int) -> DataFrame:
-    return top_per_key(pairs, ["item"], [F.desc("shared"), "partner"], limit, "rank")
+def _best(pairs: DataFrame, limit: int, of: str = "item") -> DataFrame:
+    return top_per_key(pairs, [of], [F.desc("shared"), "partner"], limit, "rank")
