@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import instant
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, without_keys
 from tallyhouse.operators.ordered import OrderedRows, following, has_hot_key, last_known, previous
 from tallyhouse.operators.ranking import with_unique_keys
-from tallyhouse.storage.scratch import checkpoint
+from tallyhouse.storage.scratch import checkpoint, checkpoint_and_count
 
 VALID_FROM, VALID_TO, IS_CURRENT = "_valid_from", "_valid_to", "_is_current"
 ACTION = "merge_action"
@@ -96,8 +96,8 @@ def with_missing_keys(versions: DataFrame, history: History, after: int) -> Data
 def join_as_of(rows: DataFrame, versions: DataFrame, key: str, time: str) -> DataFrame:
     """Add the attributes of the version of ``key`` that was valid at each row's ``time``, or nulls.
 
-    A key's versions must not overlap. While all histories are short this is an equi-join that tests each
-    version. Long histories would make that quadratic, so then rows and versions are merged by time instead.
+    A key's versions must not overlap. For short histories this is an equi-join that tests each version.
+    A long history would make that quadratic, so the rows and versions of such keys are merged by time instead.
     """
     attributes = [name for name in versions.columns if name not in (key, VALID_FROM, VALID_TO, IS_CURRENT)]
     version = F.struct(VALID_FROM, VALID_TO, *attributes).alias("_version")
@@ -105,16 +105,19 @@ def join_as_of(rows: DataFrame, versions: DataFrame, key: str, time: str) -> Dat
     start, end = F.col("_version")[VALID_FROM], F.col("_version")[VALID_TO]
     is_valid = (start <= F.col(time)) & (end.isNull() | (F.col(time) < end))
 
-    longest = versions.groupBy(key).count().orderBy(F.desc("count")).first()
     limit = int(rows.sparkSession.conf.get(JOINED_VERSIONS_SETTING, str(DEFAULT_JOINED_VERSIONS)))
-    if longest is None or longest["count"] <= limit:
+    long, long_count = checkpoint_and_count(versions.groupBy(key).count().where(F.col("count") > limit).select(key))
+    if not long_count:
         matched = lookup(rows, versions, [key], is_valid)
     else:
-        openings = versions.select(key, start.alias(time), F.col("_version").alias("_opened"))
-        timeline = rows.unionByName(openings, allowMissingColumns=True)
-        timeline = timeline.withColumn("_is_row", F.col("_opened").isNull())
-        ordered = OrderedRows.of(timeline, [key], [time, "_is_row"])
-        matched = ordered.add(_version=last_known("_opened")).rows.where("_is_row")
+        marked = checkpoint(lookup(rows, long.withColumn("_is_row", F.lit(True)), [key]))
+        openings = versions.join(long, key, "left_semi").select(
+            key, start.alias(time), F.col("_version").alias("_opened"), F.lit(False).alias("_is_row")
+        )
+        timeline = marked.where("_is_row").unionByName(openings, allowMissingColumns=True)
+        merged = OrderedRows.of(timeline, [key], [time, "_is_row"]).add(_version=last_known("_opened")).rows
+        joined = lookup(marked.where(F.isnull("_is_row")), without_keys(versions, long, [key]), [key], is_valid)
+        matched = joined.unionByName(merged.where("_is_row").drop("_opened"))
     return matched.select(*rows.columns, *(F.when(is_valid, F.col("_version")[a]).alias(a) for a in attributes))
 
 
