@@ -8,7 +8,7 @@ from tallyhouse.functions.times import Calendar
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.dimensions import date_dimension
 from tallyhouse.plans.sales import order_count, read_sales, revenue_sum
-from tallyhouse.storage.scratch import checkpoint_with
+from tallyhouse.storage.scratch import checkpoint, checkpoint_with
 
 BASELINE_WEEKS = 8
 ANOMALY_SPREADS = 5
@@ -63,16 +63,20 @@ def unusual_days(days: DataFrame, weeks: int = BASELINE_WEEKS, spreads: float =
 
 
 def like_for_like_days(sales: DataFrame, calendar: Calendar) -> DataFrame:
-    """The date dimension with each day's sales, against those of the same weekday 52 weeks before."""
+    """The date dimension with each day's sales, against those of the same weekday 52 weeks before.
+
+    The days after the last sale haven't happened as far as the data knows, and have no growth.
+    """
     dates = date_dimension(sales.sparkSession, calendar)
-    days = dates.join(sales.groupBy("date_key").agg(order_count(), revenue_sum()), "date_key", "left")
+    sold = checkpoint(sales.groupBy("date_key").agg(order_count(), revenue_sum()))
+    days, has_happened = dates.join(sold, "date_key", "left"), F.col("date_key") <= sold.agg(F.max("date_key")).scalar()
     earlier = F.lag("revenue_cents", 52).over(Window.partitionBy("day_of_week").orderBy("full_date"))
     return days.fillna({"total_orders": 0, "revenue_cents": 0}).select(
         *dates.columns,
         "total_orders",
         amount("revenue_cents").alias("revenue"),
         amount(earlier).alias("revenue_52_weeks_before"),
-        percent(F.col("revenue_cents") - earlier, earlier).alias("growth_pct"),
+        F.when(has_happened, percent(F.col("revenue_cents") - earlier, earlier)).alias("growth_pct"),
     )
 
 

@@ -12,6 +12,8 @@ SELECT
     dayofweek(d.full_date)::INTEGER AS day_of_week, strftime(d.full_date, '%a') AS day_name,
     isodow(d.full_date) > 5 AS is_weekend, false AS is_holiday, d.total_orders, d.total::DOUBLE AS revenue,
     earlier.total::DOUBLE AS revenue_52_weeks_before,
-    round((100 * (d.total - earlier.total) / nullif(earlier.total, 0))::DECIMAL(30, 10), 2)::DOUBLE AS growth_pct
+    CASE WHEN d.full_date <= (SELECT max(order_date) FROM sales)
+        THEN round((100 * (d.total - earlier.total) / nullif(earlier.total, 0))::DECIMAL(30, 10), 2)::DOUBLE
+    END AS growth_pct
 FROM days d
 LEFT JOIN days earlier ON earlier.full_date = d.full_date - 364
