@@ -71,6 +71,7 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         orders.dq_orphan_keys,
         orders.late_arriving_dimensions,
         orders.dq_revenue_identity,
+        orders.dq_amount_ranges,
         orders.revenue_reconciliation,
         attributes.dq_price_tier,
         attributes.dq_invalid_emails,

@@ -13,13 +13,25 @@ from tallyhouse.catalog import REPORTS
 from tallyhouse.functions.times import CALENDAR_SETTING, instant, utc_now
 from tallyhouse.jobs.batch_load import run_batch_load
 from tallyhouse.jobs.dimension_merge import merge_customers, merge_products
-from tallyhouse.jobs.incremental import apply_orders, assign_order_keys, reprice_orders
+from tallyhouse.jobs.incremental import apply_orders, reprice_orders
+from tallyhouse.jobs.order_keys import assign_order_keys
+from tallyhouse.jobs.propagate import propagate_delivery
 from tallyhouse.jobs.publish import publish_reports, publish_views
-from tallyhouse.jobs.transform import SELECTIONS, build_extract, run_end_to_end, run_transform
+from tallyhouse.jobs.repairs import REPAIRS_SCHEMA, quarantine_outcomes, replay_repairs
+from tallyhouse.jobs.scheduled_load import load_history, run_scheduled_load
+from tallyhouse.jobs.transform import (
+    SELECTIONS,
+    build_analytics,
+    build_extract,
+    publish_analytics,
+    run_end_to_end,
+    run_transform,
+)
 from tallyhouse.plans.staging import stage_orders
 from tallyhouse.schemas import CUSTOMERS, EVENTS, FEEDS, LOADED_AT, ORDERS
 from tallyhouse.session import build_session, session_settings
 from tallyhouse.sources.landing import Landing, open_landing
+from tallyhouse.sources.parquet import read_parquet
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.streaming.customers import start_customer_history
 from tallyhouse.streaming.ingest import start_event_ingest, start_order_ingest
@@ -60,22 +72,48 @@ def _load(spark: SparkSession, options: Namespace) -> None:
     _show(run_batch_load(landing, warehouse, options.load_id, feeds, options.new_files))
 
 
+def _schedule(spark: SparkSession, options: Namespace) -> None:
+    """Load the files that no earlier load took, as the next run of the load history."""
+    warehouse = _warehouse(spark, options)
+    run_no = run_scheduled_load(_landing(spark, options), warehouse)
+    _show(load_history(warehouse).read().where(F.col("run_no") == run_no))
+
+
+def _replay(spark: SparkSession, options: Namespace) -> None:
+    """Load the repairs of quarantined order lines that now pass."""
+    warehouse = _warehouse(spark, options)
+    replay_repairs(warehouse, read_parquet(spark, REPAIRS_SCHEMA, options.repairs))
+    _show(quarantine_outcomes(warehouse).groupBy("outcome").count())
+
+
 def _transform(spark: SparkSession, options: Namespace) -> int:
-    """Rebuild staging, the star schema and the mart from RAW, and test them."""
+    """Rebuild staging, the star schema and the mart from RAW, then test and publish them."""
     warehouse = _warehouse(spark, options)
     run_transform(warehouse, options.select)
-    return _show_failed_tests(warehouse, options) if options.select in ("tests", "all") else 0
+    status = _show_failed_tests(warehouse, options) if options.select in ("tests", "all") else 0
+    if options.select in ("marts", "all") and not status:
+        publish_analytics(warehouse)
+    return status
 
 
 def _run(spark: SparkSession, options: Namespace) -> int:
-    """Load the landed feeds, then rebuild and test the warehouse."""
+    """Load the landed feeds, then rebuild, test and publish the warehouse."""
     warehouse = _warehouse(spark, options)
     _show(run_end_to_end(_landing(spark, options), warehouse, options.load_id, options.new_files))
-    return _show_failed_tests(warehouse, options)
+    if not (status := _show_failed_tests(warehouse, options)):
+        publish_analytics(warehouse)
+    return status
+
+
+def _star(spark: SparkSession, options: Namespace) -> None:
+    """Rebuild and publish the star schema and the mart, with order keys that all later rebuilds keep."""
+    warehouse = _warehouse(spark, options)
+    build_analytics(warehouse, with_order_keys=True)
+    publish_analytics(warehouse)
 
 
 def _extract(spark: SparkSession, options: Namespace) -> None:
-    """Rebuild the flat table of sales for dashboards."""
+    """Rebuild and publish the flat table of sales for dashboards."""
     build_extract(_warehouse(spark, options))
 
 
@@ -86,6 +124,13 @@ def _merge(spark: SparkSession, options: Namespace) -> None:
     _show(changes.groupBy("merge_action").count())
 
 
+def _propagate(spark: SparkSession, options: Namespace) -> None:
+    """Merge the landed customers and products, carry the changes through to the fact and mart, and publish."""
+    warehouse = _warehouse(spark, options)
+    propagate_delivery(_landing(spark, options), warehouse, options.at or utc_now())
+    publish_analytics(warehouse)
+
+
 def _refresh(spark: SparkSession, options: Namespace) -> None:
     """Apply RAW order rows to the live fact and mart."""
     warehouse = _warehouse(spark, options)
@@ -151,11 +196,12 @@ def _parser() -> argparse.ArgumentParser:
     )
     warehouse.add_argument("--warehouse", required=True, help="root folder of the warehouse")
     warehouse.add_argument("--earlier-raw", help="data folder of existing RAW tables to build on")
+    warehouse.add_argument("--publish-to", help="folder of the tables for other tools; default: <warehouse>/published")
     landing.add_argument("--landing", required=True, help="folder with a subfolder or a landing_* table for each feed")
     landing.add_argument("--event-arrays", action="store_true", help="event files hold JSON arrays")
     loading.add_argument("--load-id", help="name of the load; repeat it to resume the load after a stop")
-    loading.add_argument("--new-files", action="store_true", help="skip the files up to the last one that RAW has")
-    testing.add_argument("--strict", action="store_true", help="exit with status 1 if a test fails")
+    loading.add_argument("--new-files", action="store_true", help="skip the files that an earlier load has read")
+    testing.add_argument("--strict", action="store_true", help="if a test fails, publish nothing and exit with 1")
     polling.add_argument("--every", help="keep polling at this interval, such as '1 minute'")
     reading.add_argument("--data", required=True, help="folder of RAW tables, such as <warehouse>/raw")
     writing.add_argument("--output", help="new folder for the result as Parquet; default: print the first rows")
@@ -170,12 +216,16 @@ def _parser() -> argparse.ArgumentParser:
 
     load = command("load", _load, landing, warehouse, loading)
     load.add_argument("--feeds", nargs="+", choices=[feed.name for feed in FEEDS], help="default: all four")
+    command("schedule", _schedule, landing, warehouse)
+    command("replay", _replay, warehouse).add_argument("repairs", help=f"Parquet data: {REPAIRS_SCHEMA}")
     command("transform", _transform, warehouse, testing).add_argument("--select", choices=SELECTIONS, default="all")
     command("run", _run, landing, warehouse, loading, testing)
+    command("star", _star, warehouse)
     command("extract", _extract, warehouse)
     merge = command("merge", _merge, landing, warehouse)
     merge.add_argument("dimension", choices=_MERGES)
-    merge.add_argument("--at", type=_utc_time, help="when the changes take effect; default: now")
+    for merging in (merge, command("propagate", _propagate, landing, warehouse)):
+        merging.add_argument("--at", type=_utc_time, help="when the changes take effect; default: now")
     refresh = command("refresh", _refresh, warehouse)
     refresh.add_argument("--since", type=_utc_time, help="skip the rows that were loaded before this time")
     command("reprice", _reprice, warehouse)
@@ -198,7 +248,7 @@ def _utc_time(text: str) -> datetime:
 
 
 def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
-    return Warehouse(spark, options.warehouse, options.earlier_raw)
+    return Warehouse(spark, options.warehouse, options.earlier_raw, options.publish_to)
 
 
 def _landing(spark: SparkSession, options: Namespace) -> Landing:

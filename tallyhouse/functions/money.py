@@ -2,9 +2,12 @@
 
 Amounts are stored as doubles, whose sums depend on the order of the rows. All arithmetic is therefore
 done in whole cents, which is exact and much cheaper than decimals, and converted back for output.
-Single amounts and costs may reach 10^14 and totals 10^16; beyond that Spark's ANSI mode fails the job.
+``cents`` serves totals up to 10^16, beyond which Spark's ANSI mode fails a report. The stored tables must
+survive whatever has been loaded, so they use wide decimals, up to ``MAX_AMOUNT``.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,7 +16,13 @@ from tallyhouse.functions import ColumnOrName, column, whole_quotient
 # Cost of goods sold, as a percentage of the list price.
 COST_PERCENT = 40
 
-_WIDE_INTEGER = "decimal(30,0)"
+# From this size on an amount is left out of stored totals. The audit ``dq_amount_ranges`` names its order.
+MAX_AMOUNT = 1e20
+
+# Below this size, amounts and costs in hundredths of a cent fit a long, and a double tells all cents apart.
+ORDINARY_AMOUNT = 1e13
+
+_WIDE_INTEGER, _WIDE_AMOUNT = "decimal(32,0)", "decimal(22,2)"
 
 
 def cents(value: ColumnOrName) -> Column:
@@ -21,9 +30,15 @@ def cents(value: ColumnOrName) -> Column:
     return F.rint(column(value) * 100).cast("bigint")
 
 
+def wide_cents(value: ColumnOrName) -> Column:
+    """The same as a decimal, whose sums cannot overflow; null from ``MAX_AMOUNT`` on."""
+    wide = column(value).try_cast(_WIDE_AMOUNT) * 100
+    return F.when(F.abs(value) < ORDINARY_AMOUNT, cents(value)).otherwise(wide.cast("decimal(22,0)"))
+
+
 def amount(in_cents: ColumnOrName) -> Column:
     """The double nearest to a number of cents."""
-    return column(in_cents) / 100
+    return (column(in_cents) / 100).cast("double")
 
 
 def margin_cents(
@@ -34,6 +49,17 @@ def margin_cents(
     return whole_quotient(hundredths + F.when(hundredths < 0, -50).otherwise(50), 100)
 
 
+def margin(
+    revenue: ColumnOrName, quantity: ColumnOrName, price: ColumnOrName, cost_percent: int = COST_PERCENT
+) -> Column:
+    """That margin as an amount, for revenues and prices of any size; null if either reaches ``MAX_AMOUNT``."""
+    revenue, quantity, price = column(revenue), column(quantity), column(price)
+    cost = price.try_cast(_WIDE_AMOUNT) * quantity * F.lit(Decimal(cost_percent) / 100)
+    is_ordinary = (F.abs(revenue) < ORDINARY_AMOUNT) & (F.abs(price) * (F.abs(quantity * 1.0) + 1) < ORDINARY_AMOUNT)
+    wide = F.round(revenue.try_cast(_WIDE_AMOUNT) - cost, 2).cast("double")
+    return F.when(is_ordinary, amount(margin_cents(revenue, quantity, price, cost_percent))).otherwise(wide)
+
+
 def average_amount(total_cents: ColumnOrName, count: ColumnOrName) -> Column:
     """A total divided by a count, to the cent with halves away from zero; null if the count is 0."""
     return amount(_nearest_quotient(column(total_cents), column(count)))
@@ -41,9 +67,10 @@ def average_amount(total_cents: ColumnOrName, count: ColumnOrName) -> Column:
 
 def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """One whole number as a percentage of another, to two places; null if the whole is 0."""
-    return _nearest_quotient(column(part).cast(_WIDE_INTEGER) * 10_000, column(whole)) / 100
+    return amount(_nearest_quotient(column(part).cast(_WIDE_INTEGER) * 10_000, column(whole)))
 
 
 def _nearest_quotient(dividend: Column, divisor: Column) -> Column:
     twice, divisor = dividend.cast(_WIDE_INTEGER) * 2, F.when(divisor != 0, divisor.cast(_WIDE_INTEGER))
-    return whole_quotient(twice + F.abs(divisor) * F.when(twice < 0, -1).otherwise(1), divisor * 2)
+    pushed = twice + F.abs(divisor) * F.when(twice < 0, -1).otherwise(1)
+    return (pushed - pushed % (divisor * 2)) / (divisor * 2)

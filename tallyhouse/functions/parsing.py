@@ -4,8 +4,12 @@ A plain cast is too lenient for files from other systems: it takes ``'NaN'`` and
 ``'2025'`` for a time, and drops the offset of a time instead of applying it.
 """
 
+import json
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 _INTEGER = r"\A[+-]?\d+\z"
 _NUMBER = r"\A[+-]?(\d++\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
@@ -43,8 +47,19 @@ def read_time(text: Column) -> Column:
 def read_json(text: Column, data_type: str) -> Column:
     """The text as one complete JSON value of the type, or null if it is anything else.
 
-    ``from_json`` stops after the first value and overlooks whatever follows. Reading the text as the first
-    of exactly two array elements makes it check all of it.
+    The type is a map, a struct whose first field is text, or an array of either. ``from_json`` stops after the
+    first value and overlooks whatever follows. So the text is read as the first of two array elements, and the
+    second must be a random marker, which a text that closes the array itself cannot supply.
     """
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{data_type}>", _STANDARD_JSON)
-    return F.transform(F.array(pair), lambda parsed: F.when(F.size(parsed) == 2, F.get(parsed, 0)))[0]
+    kind, marker = DataType.fromDDL(data_type), uuid4().hex
+    is_array = isinstance(kind, ArrayType)
+    record = kind.elementType if is_array else kind
+    member = record.names[0] if isinstance(record, StructType) else "marker"
+    tail = json.dumps([{member: marker}] if is_array else {member: marker})
+
+    def first_if_marked(pair: Column) -> Column:
+        second = F.get(F.get(pair, 1), 0) if is_array else F.get(pair, 1)
+        return F.when(second[member].try_cast("string") == marker, F.get(pair, 0))
+
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(f",{tail}]")), f"array<{data_type}>", _STANDARD_JSON)
+    return F.transform(F.array(parsed), first_if_marked)[0]

@@ -1,31 +1,29 @@
-"""Normalisation of names and codes. Trimming removes plain spaces only; null stays null."""
+"""Normalisation of names and codes. Trimming removes plain spaces only; null stays null.
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from tallyhouse.functions import ColumnOrName
+These take and return SQL expressions, because the staging views are made of them as well as DataFrames.
+"""
 
 # A word starts after ASCII white space or one of these marks. An apostrophe doesn't start one.
-_SEPARATOR = r"[\s\-_.,:;/&]"
+_SEPARATOR = r"[\\s\\-_.,:;/&]"
 
 
-def upper_code(text: ColumnOrName) -> Column:
+def upper_code(text: str) -> str:
     """``' Shipped '`` becomes ``'SHIPPED'``."""
-    return F.upper(F.trim(text))
+    return f"upper(trim({text}))"
 
 
-def lower_code(text: ColumnOrName) -> Column:
+def lower_code(text: str) -> str:
     """``' PAGE_VIEW '`` becomes ``'page_view'``."""
-    return F.lower(F.trim(text))
+    return f"lower(trim({text}))"
 
 
-def title_case(text: ColumnOrName) -> Column:
+def title_case(text: str) -> str:
     """``'at-risk'`` becomes ``'At-Risk'``, where Spark's ``initcap`` would give ``'At-risk'``."""
     text = lower_code(text)
-    word_by_word = F.array_join(F.transform(F.split(text, f"(?<={_SEPARATOR})"), _capitalised), "")
+    word_by_word = f"array_join(transform(split({text}, '(?<={_SEPARATOR})'), word -> {_capitalised('word')}), '')"
     # Splitting is slow, and most names are one word.
-    return F.when(text.rlike(_SEPARATOR), word_by_word).otherwise(_capitalised(text))
+    return f"if({text} RLIKE '{_SEPARATOR}', {word_by_word}, {_capitalised(text)})"
 
 
-def _capitalised(word: Column) -> Column:
-    return F.concat(F.upper(F.substring(word, 1, 1)), F.substr(word, F.lit(2)))
+def _capitalised(word: str) -> str:
+    return f"concat(upper(substr({word}, 1, 1)), substr({word}, 2))"

@@ -51,6 +51,11 @@ def day_of(time: ColumnOrName) -> Column:
     return column(time).cast("date")
 
 
+def week_number(time: ColumnOrName) -> Column:
+    """The whole weeks from 1970 to a date or timestamp."""
+    return F.floor(F.unix_date(day_of(time)) / 7)
+
+
 def month_of(time: ColumnOrName) -> Column:
     """The first day of the month of a date or timestamp."""
     return F.trunc(day_of(time), "month")

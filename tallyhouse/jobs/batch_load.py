@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import datetime
 from functools import partial
 from typing import NamedTuple
 from uuid import uuid4
@@ -16,8 +16,8 @@ from tallyhouse.plans.staging import STAGED_ORDER_COLUMNS, valid_orders
 from tallyhouse.schemas import CUSTOMERS, EVENTS, FEEDS, LOADED_AT, ORDERS, PRODUCTS, Feed
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.landing import Landing, LandingTables
-from tallyhouse.sources.parquet import literal_rows
-from tallyhouse.sources.records import DELIVERY_ORDER, parse_records
+from tallyhouse.sources.parquet import literal_names, literal_rows
+from tallyhouse.sources.records import delivery_order, parse_records
 from tallyhouse.storage.scratch import observed
 from tallyhouse.storage.warehouse import Warehouse
 
@@ -35,14 +35,20 @@ class LoadAccount(NamedTuple):
     rows_after: int
 
 
+def is_valid_record(feed: Feed) -> Column:
+    """Whether a parsed record has a key and, if it is an order, positive revenue; never null."""
+    has_key = F.isnotnull(feed.key)
+    return has_key & (F.col("revenue") > 0).eqNullSafe(True) if feed == ORDERS else has_key
+
+
 def last_delivered(text: DataFrame, feed: Feed) -> tuple[DataFrame, Observation]:
     """The last valid record of each key, and counts of the records that the first action on them will take.
 
     Invalid records are dropped first, so they never hide an earlier valid one. They share one group of the
     same aggregate, which lets a single pass both pick the records and account for all of them.
     """
-    records = parse_records(text, feed).withColumn(feed.key, F.when(_is_valid(feed), F.col(feed.key)))
-    last = F.max(F.struct(*DELIVERY_ORDER, *feed.field_names[1:])).alias("last")
+    records = parse_records(text, feed).withColumn(feed.key, F.when(is_valid_record(feed), F.col(feed.key)))
+    last = F.max(F.struct(*delivery_order(records), *feed.field_names[1:])).alias("last")
     groups, counts = observed(
         records.groupBy(sort_prefix(feed.key), feed.key).agg(last, F.count("*").alias("records")),
         records_read=sum_or_zero("records"),
@@ -52,21 +58,29 @@ def last_delivered(text: DataFrame, feed: Feed) -> tuple[DataFrame, Observation]
 
 
 def load_feed(
-    landing: Landing, warehouse: Warehouse, feed: Feed, load_id: str, started: datetime, new_files_only: bool = False
-) -> LoadAccount:
-    """Append one feed's deliveries to its RAW table, unless the load ``load_id`` already has."""
+    landing: Landing,
+    warehouse: Warehouse,
+    feed: Feed,
+    load_id: str,
+    started: datetime | None = None,
+    new_files_only: bool = False,
+) -> dict:
+    """Append one feed's deliveries to its RAW table, unless the load ``load_id`` already has. Returns its receipt.
+
+    The receipt lists the ``files`` that were read, so a file is on record exactly if its rows are in RAW.
+    """
     table = warehouse.raw(feed)
-    rows_after, newest_stamp, last_file = table.read().agg(F.count("*"), F.max(LOADED_AT), F.max("file_name")).first()
-    receipt = table.receipt(load_id)
-    if receipt is None:
-        # Staging trusts the greatest stamp, so a new load must beat stored ones even if a clock was wrong.
-        stamp = max(started, newest_stamp + timedelta(microseconds=1)) if newest_stamp else started
-        records, counts = last_delivered(landing.read(feed, last_file if new_files_only else None), feed)
-        receipt = table.append(records.withColumn(LOADED_AT, instant(stamp)), load_id, counts)
-        rows_after += receipt["rows_written"]
-    read, invalid, loaded = receipt["records_read"], receipt["records_invalid"], receipt["rows_written"]
-    log.info("load %s: %d of %d records are in %s", load_id, loaded, read, feed.raw_table)
-    return LoadAccount(feed.raw_table, read, invalid, read - invalid - loaded, loaded, rows_after)
+    if receipt := table.receipt(load_id):
+        return receipt
+    stamp, files = side_by_side(warehouse.spark, partial(table.next_stamp, started), partial(landing.file_names, feed))
+    if new_files_only:
+        taken = table.receipts("files array<string>").select(F.explode("files"))
+        files = sorted(name for (name,) in literal_names(warehouse.spark, files, "name").subtract(taken).collect())
+    records, counts = last_delivered(landing.read(feed, files if new_files_only else None), feed)
+    records = records.withColumn(LOADED_AT, instant(stamp))
+    receipt = table.append(records, load_id, lambda: counts.get | {"files": files})
+    log.info("load %s: %d rows from %d files are in %s", load_id, receipt["rows_written"], len(files), feed.raw_table)
+    return receipt
 
 
 def run_batch_load(
@@ -80,12 +94,17 @@ def run_batch_load(
 
     To resume a stopped load, pass its ``load_id`` again: feeds that it finished are skipped. Under a new id
     they are appended once more, which staging absorbs. For a landing folder that keeps its old files, use
-    ``new_files_only``: it skips those up to the last one from which RAW holds a row.
+    ``new_files_only``: it skips those that an earlier batch load has read.
     """
     load_id, started = load_id or uuid4().hex, utc_now()
-    loads = (partial(load_feed, landing, warehouse, feed, load_id, started, new_files_only) for feed in feeds)
-    accounts = side_by_side(warehouse.spark, *loads)
-    warehouse.refresh_views()
+
+    def load(feed: Feed) -> LoadAccount:
+        receipt = load_feed(landing, warehouse, feed, load_id, started, new_files_only)
+        read, invalid, loaded = receipt["records_read"], receipt["records_invalid"], receipt["rows_written"]
+        repeated = read - invalid - loaded
+        return LoadAccount(feed.raw_table, read, invalid, repeated, loaded, warehouse.raw(feed).row_count())
+
+    accounts = side_by_side(warehouse.spark, *(partial(load, feed) for feed in feeds))
     log.info("load %s is complete", load_id)
     counts = ", ".join(f"{name} bigint" for name in LoadAccount._fields[1:])
     return literal_rows(warehouse.spark, accounts, f"table_name string, {counts}")
@@ -128,10 +147,5 @@ def ingest_events_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _load_alone(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
-    load_feed(LandingTables(spark, data_dir), warehouse, feed, uuid4().hex, utc_now())
+    load_feed(LandingTables(spark, data_dir), warehouse, feed, uuid4().hex)
     return warehouse.read_raw(feed)
-
-
-def _is_valid(feed: Feed) -> Column:
-    has_key = F.isnotnull(feed.key)
-    return has_key & (F.col("revenue") > 0) if feed == ORDERS else has_key

@@ -1,4 +1,4 @@
-"""Merge a delivery into a stored dimension, writing only the versions that open or close."""
+"""Merge a delivery into a stored dimension, rewriting only the buckets in which versions open or close."""
 
 import logging
 from datetime import datetime
@@ -10,12 +10,11 @@ from tallyhouse.functions.times import instant
 from tallyhouse.jobs.batch_load import last_delivered
 from tallyhouse.jobs.transform import store_versions
 from tallyhouse.operators.history import ACTION, IS_CURRENT, History, snapshot_changes, with_missing_keys
-from tallyhouse.operators.joins import lookup, narrowed_to
+from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.dimensions import CUSTOMER_HISTORY, PRODUCT_HISTORY, customer_versions, product_versions
 from tallyhouse.plans.staging import clean_customers
 from tallyhouse.schemas import CUSTOMERS, LOADED_AT, PRODUCTS
 from tallyhouse.sources.landing import Landing, LandingTables
-from tallyhouse.sources.parquet import read_raw
 from tallyhouse.storage.scratch import checkpoint, checkpoint_with
 from tallyhouse.storage.warehouse import Warehouse
 
@@ -33,7 +32,7 @@ def merge_snapshot(warehouse: Warehouse, history: History, snapshot: DataFrame,
     """
     table = warehouse.dimension(history)
     snapshot = checkpoint(snapshot.select(history.id, *history.tracked))
-    current = narrowed_to(table.read().where(IS_CURRENT), snapshot, [history.id])
+    current = table.matching(snapshot).where(IS_CURRENT)
     is_late = F.col(ACTION) == "late"
     changes, counts = checkpoint_with(
         with_missing_keys(snapshot_changes(current, snapshot, history, at), history, table.version().last_serial),
@@ -64,20 +63,24 @@ def merge_products(landing: Landing, warehouse: Warehouse, at: datetime) -> Data
     return merge_snapshot(warehouse, PRODUCT_HISTORY, records, at)
 
 
+def store_dimension_before(warehouse: Warehouse, history: History, at: datetime) -> None:
+    """Build a dimension from the RAW rows that were loaded before a time."""
+    feed, versions = (CUSTOMERS, customer_versions) if history == CUSTOMER_HISTORY else (PRODUCTS, product_versions)
+    store_versions(warehouse, history, versions(warehouse.read_raw(feed).where(F.col(LOADED_AT) < instant(at))))
+
+
 def scd2_customers_merge(spark: SparkSession, data_dir: str, at: datetime = MERGE_TIME) -> DataFrame:
     """Merge the landed customers into the dimension as it stood at a time; show what became of each version."""
-    warehouse = Warehouse.temporary(spark)
-    earlier = read_raw(spark, data_dir, CUSTOMERS).where(F.col(LOADED_AT) < instant(at))
-    store_versions(warehouse, CUSTOMER_HISTORY, customer_versions(earlier))
+    warehouse = Warehouse.temporary(spark, data_dir)
+    store_dimension_before(warehouse, CUSTOMER_HISTORY, at)
     changes = merge_customers(LandingTables(spark, data_dir), warehouse, at)
     return _with_actions(warehouse, CUSTOMER_HISTORY, changes)
 
 
 def scd2_products_merge(spark: SparkSession, data_dir: str, at: datetime = MERGE_TIME) -> DataFrame:
     """Merge the landed products into the dimension as it stood at a time; show what became of each version."""
-    warehouse = Warehouse.temporary(spark)
-    earlier = read_raw(spark, data_dir, PRODUCTS).where(F.col(LOADED_AT) < instant(at))
-    store_versions(warehouse, PRODUCT_HISTORY, product_versions(earlier))
+    warehouse = Warehouse.temporary(spark, data_dir)
+    store_dimension_before(warehouse, PRODUCT_HISTORY, at)
     changes = merge_products(LandingTables(spark, data_dir), warehouse, at)
     return _with_actions(warehouse, PRODUCT_HISTORY, changes)
 

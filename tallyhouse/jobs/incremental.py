@@ -2,9 +2,11 @@
 
 ``live_fact_orders`` holds customer and product ids in place of keys, so that it needs no stored dimension.
 An order's margin is fixed when the order is written, until ``reprice_orders`` applies later prices.
+
+A batch reads and rewrites the months that it touches, and looks everything else up by key bucket.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import datetime
 from typing import NamedTuple
 
@@ -12,16 +14,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import Calendar, instant
-from tallyhouse.operators.changes import DELETED
+from tallyhouse.jobs.order_keys import assign_order_keys, order_keys
+from tallyhouse.operators.changes import DELETED, with_changes
 from tallyhouse.operators.history import ACTION
-from tallyhouse.operators.joins import lookup, narrowed_to, without_keys
-from tallyhouse.operators.ranking import with_dense_keys
-from tallyhouse.plans.dimensions import current_products
+from tallyhouse.operators.joins import lookup
+from tallyhouse.plans.dimensions import current_products, known_customers
 from tallyhouse.plans.facts import MONTH_KEY, month_key, order_facts_by_id, with_margin
-from tallyhouse.plans.marts import MART_ORDER, monthly_kpis_by_id
+from tallyhouse.plans.marts import MART_ORDER, month_of_kpis, monthly_kpis_by_id
 from tallyhouse.plans.sales import is_sale
 from tallyhouse.plans.staging import ORDER_RANKING, clean_orders, is_valid_order, newest_orders, read_orders
-from tallyhouse.schemas import CUSTOMERS, LOADED_AT, ORDERS, PRODUCTS
+from tallyhouse.schemas import CUSTOMERS, LOADED_AT, ORDERS, PRODUCTS, Feed
 from tallyhouse.storage.scratch import checkpoint, checkpoint_with, scratch_table
 from tallyhouse.storage.tables import Label, Table
 from tallyhouse.storage.warehouse import Warehouse
@@ -48,36 +50,42 @@ class Applied(NamedTuple):
 
 
 def live_fact(warehouse: Warehouse) -> Table:
-    return warehouse.table("live_fact_orders", ["order_id"], partition_by=MONTH_KEY)
+    return warehouse.table("live_fact_orders", partition_by=MONTH_KEY)
 
 
 def live_mart(warehouse: Warehouse) -> Table:
     return warehouse.table("live_revenue_kpis", partition_by=MONTH_KEY)
 
 
-def order_keys(warehouse: Warehouse) -> Table:
-    return warehouse.table("order_keys", ["order_id"], serial="order_key")
+def stored_month(calendar: Calendar) -> Column:
+    """The partition in which the fact holds a cleaned version of an order, or null if it holds none."""
+    return F.when(is_valid_order(), month_key(calendar))
 
 
 def counted_month(calendar: Calendar) -> Column:
     """The month in which the mart counts a cleaned version of an order, or null if it doesn't."""
-    return F.when(is_valid_order() & is_sale(calendar), month_key(calendar))
+    return F.when(is_sale(calendar), stored_month(calendar))
+
 
+def write_orders(warehouse: Warehouse, newest: DataFrame, months: Collection[int], label: Label = None) -> None:
+    """Put the newest RAW rows of some orders into the live fact; an invalid row removes its order.
 
-def write_orders(warehouse: Warehouse, newest: DataFrame, label: Label = None) -> None:
-    """Put the newest RAW rows of some orders into the live fact; an invalid row removes its order."""
-    products = current_products(narrowed_to(warehouse.read_raw(PRODUCTS), newest, ["product_id"]))
-    facts = order_facts_by_id(clean_orders(newest), products)
+    ``months`` are the partitions that these rows go to, and those in which their orders may be stored.
+    """
+    fact, prices = live_fact(warehouse), _kept_current(warehouse, "current_prices", PRODUCTS, _current_prices)
+    facts = order_facts_by_id(clean_orders(newest), prices.matching(newest))
     month, removed = month_key(warehouse.calendar).alias(MONTH_KEY), (~is_valid_order()).alias(DELETED)
-    live_fact(warehouse).merge(facts.select(*LIVE_FACT_COLUMNS, month, removed), label)
+    changes = facts.select(*LIVE_FACT_COLUMNS, month, removed)
+    stored = fact.read(months) if fact.exists() else changes.drop(DELETED).limit(0)
+    fact.replace_partitions(with_changes(stored, changes, ["order_id"]), months, label)
 
 
 def refresh_months(warehouse: Warehouse, months: Collection[int]) -> None:
     """Recompute some months of the live mart from their partitions of the live fact, and no others."""
     mart = live_mart(warehouse)
     if months or not mart.exists():
-        facts = live_fact(warehouse).read().where(F.col(MONTH_KEY).isin(*months))
-        mart.replace_partitions(_live_kpis(warehouse, facts), months)
+        customers = _kept_current(warehouse, "known_customers", CUSTOMERS, known_customers).read()
+        mart.replace_partitions(_live_kpis(warehouse, live_fact(warehouse).read(months), customers), months)
 
 
 def apply_orders(warehouse: Warehouse, arriving: DataFrame, refresh_mart: bool = True) -> Applied:
@@ -85,44 +93,44 @@ def apply_orders(warehouse: Warehouse, arriving: DataFrame, refresh_mart: bool =
 
     The table of each order's newest version is written last. After a stop, the same rows therefore lead to
     the same changes again; once applied, they lead to none. Newer rows may have come by then, so the fact
-    records the months that an attempt set out to refresh, and the next attempt takes them over.
+    records the months that an attempt set out to write and refresh, and the next attempt takes them over.
     """
     versions = warehouse.state_table("newest_orders", ["order_id"])
     contest, totals = checkpoint_with(
         _winners_and_displaced(arriving, versions, warehouse.calendar),
         winners=F.count_if("arrived"),
-        months=F.collect_set("counted_month"),
+        stored=F.collect_set("stored_month"),
+        counted=F.collect_set("counted_month"),
     )
     applied, last_attempt = versions.version().number, live_fact(warehouse).version().label or {}
-    unfinished = last_attempt["months"] if last_attempt.get("after") == applied else []
-    winners, months = contest.where("arrived"), sorted({*totals["months"], *unfinished})
+    unfinished = last_attempt if last_attempt.get("after") == applied else {}
+    months = {kind: sorted({*totals[kind], *unfinished.get(kind, [])}) for kind in ("stored", "counted")}
+    winners = contest.where("arrived")
     if totals["winners"] or not applied:
-        write_orders(warehouse, winners, {"after": applied, "months": months})
+        write_orders(warehouse, winners, months["stored"], {"after": applied, **months})
         if refresh_mart:
-            refresh_months(warehouse, months)
+            refresh_months(warehouse, months["counted"])
         versions.merge(winners.select(*ORDERS.raw_columns))
     was_valid = F.col("displaced_valid")
     action = F.when(~is_valid_order(), "delete").when(was_valid, "update").otherwise("insert")
-    return Applied(winners.where(is_valid_order() | was_valid).select("order_id", action.alias(ACTION)), months)
+    actions = winners.where(is_valid_order() | was_valid).select("order_id", action.alias(ACTION))
+    return Applied(actions, months["counted"])
 
 
 def reprice_orders(warehouse: Warehouse) -> None:
-    """Catch up with prices, customers and the calendar: rewrite the fact rows that differ, and recompute the mart."""
-    fact, products = live_fact(warehouse), current_products(warehouse.read_raw(PRODUCTS))
+    """Catch up with prices, customers and the calendar: rewrite the months that differ, and recompute the mart."""
+    fact, prices = live_fact(warehouse), _current_prices(warehouse.read_raw(PRODUCTS))
     derived = F.struct("gross_margin", MONTH_KEY)
-    rows = with_margin(fact.read().withColumn("stored", derived), products)
-    rows = rows.withColumn(MONTH_KEY, month_key(warehouse.calendar))
-    fact.merge(rows.where(derived != F.col("stored")), fact.version().label)
-    live_mart(warehouse).replace(_live_kpis(warehouse, fact.read()))
 
+    def repriced(rows: DataFrame) -> DataFrame:
+        rows = with_margin(rows.withColumn("stored", derived), prices)
+        return rows.withColumn(MONTH_KEY, month_key(warehouse.calendar))
 
-def assign_order_keys(warehouse: Warehouse, orders: DataFrame, load_no: int) -> None:
-    """Give the next free ``order_key`` to each of the distinct orders that has none, in order of their ids."""
-    table, orders = order_keys(warehouse), orders.select("order_id")
-    if table.exists():
-        orders = without_keys(orders, narrowed_to(table.read(), orders, table.keys), table.keys)
-    keyed = with_dense_keys(orders, ["order_id"], "order_key", after=table.version().last_serial)
-    table.merge(keyed.withColumn("load_no", F.lit(load_no)))
+    differing = repriced(fact.read()).where(derived != F.col("stored"))
+    months = differing.agg(F.array_union(F.collect_set(MONTH_KEY), F.collect_set(f"stored.{MONTH_KEY}"))).first()[0]
+    rows = repriced(fact.read(months)).select(*LIVE_FACT_COLUMNS, MONTH_KEY)
+    fact.replace_partitions(rows, months, fact.version().label)
+    live_mart(warehouse).replace(_live_kpis(warehouse, fact.read(), known_customers(warehouse.read_raw(CUSTOMERS))))
 
 
 def surrogate_keys(spark: SparkSession, data_dir: str, since: datetime = datetime(2024, 7, 1)) -> DataFrame:
@@ -156,9 +164,23 @@ def mart_kpis_refresh(spark: SparkSession, data_dir: str, since: datetime = date
     return mart.drop(MONTH_KEY).orderBy(*MART_ORDER)
 
 
-def _live_kpis(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
-    kpis = monthly_kpis_by_id(facts, warehouse.read_raw(CUSTOMERS), warehouse.calendar)
-    return kpis.withColumn(MONTH_KEY, F.col("year") * 100 + F.col("month"))
+def _kept_current(warehouse: Warehouse, name: str, feed: Feed, derive: Callable[[DataFrame], DataFrame]) -> Table:
+    """A small table with one row per key of a feed, which takes in only the RAW rows loaded since it last did."""
+    table, raw = warehouse.state_table(name, [feed.key]), warehouse.raw(feed)
+    label = table.version().label
+    seen = datetime.fromisoformat(label) if label else datetime.min
+    if not label or seen < (raw.newest_stamp() or datetime.min):
+        rows = raw.read().where(F.col(LOADED_AT) > instant(seen))
+        table.merge(derive(rows), rows.agg(F.max(LOADED_AT).cast("string")).first()[0])
+    return table
+
+
+def _current_prices(raw_products: DataFrame) -> DataFrame:
+    return current_products(raw_products).select("product_id", "unit_price")
+
+
+def _live_kpis(warehouse: Warehouse, facts: DataFrame, customers: DataFrame) -> DataFrame:
+    return monthly_kpis_by_id(facts, customers, warehouse.calendar).withColumn(MONTH_KEY, month_of_kpis())
 
 
 def _winners_and_displaced(arriving: DataFrame, versions: Table, calendar: Calendar) -> DataFrame:
@@ -166,7 +188,7 @@ def _winners_and_displaced(arriving: DataFrame, versions: Table, calendar: Calen
     contest = newest_orders(arriving).select(*ORDERS.raw_columns, F.lit(True).alias("arrived"))
     displaced_valid = F.lit(False)
     if versions.exists():
-        rivals = narrowed_to(versions.read(), arriving, versions.keys)
+        rivals = versions.matching(arriving)
         # An order has at most two rows here. On a full tie the stored one comes first, and nothing changes.
         best_first = Window.partitionBy("order_id").orderBy(*map(F.desc_nulls_first, ORDER_RANKING), "arrived")
         contest = (
@@ -177,7 +199,8 @@ def _winners_and_displaced(arriving: DataFrame, versions: Table, calendar: Calen
         displaced_valid = F.lead(is_valid_order(), default=False).over(best_first)
     kept = F.struct(*ORDERS.raw_columns, "arrived", displaced_valid.alias("displaced_valid"))
     cleaned = clean_orders(contest.withColumn("as_stored", kept))
-    return cleaned.select("as_stored.*", counted_month(calendar).alias("counted_month"))
+    months = stored_month(calendar).alias("stored_month"), counted_month(calendar).alias("counted_month")
+    return cleaned.select("as_stored.*", *months)
 
 
 def _before_and_since(rows: DataFrame, since: datetime) -> tuple[DataFrame, DataFrame]:

@@ -6,11 +6,13 @@ from collections.abc import Iterable
 from pyspark import StorageLevel
 
 from tallyhouse.catalog import REPORTS
+from tallyhouse.jobs.repairs import quarantined_lines
+from tallyhouse.jobs.scheduled_load import load_history
 from tallyhouse.jobs.transform import publish_staging
 from tallyhouse.plans.staging import read_events, read_orders
 from tallyhouse.schemas import FEEDS
 from tallyhouse.storage.warehouse import Warehouse
-from tallyhouse.streaming.ingest import rejected_orders
+from tallyhouse.streaming.purchases import purchase_matches
 
 log = logging.getLogger(__name__)
 
@@ -33,10 +35,14 @@ def publish_reports(warehouse: Warehouse, data_dir: str, names: Iterable[str]) -
 
 
 def publish_views(warehouse: Warehouse) -> None:
-    """Make RAW, staging, the analytics tables as they now stand and ``quarantined_orders`` views of the session."""
-    for name in warehouse.table_names():
-        warehouse.table(name).read().createOrReplaceTempView(name)
+    """Make every table a view of the session. RAW and staging stay fresh; the others show how they stand now."""
+    tables = {name: warehouse.table(name).read() for name in warehouse.table_names()}
+    tables |= {name: warehouse.published.read(name) for name in warehouse.published.names() if name not in tables}
+    tables["quarantined_orders"] = quarantined_lines(warehouse)
+    tables["load_history"] = load_history(warehouse).read()
+    tables["purchase_matches"] = purchase_matches(warehouse)
+    for name, rows in tables.items():
+        rows.createOrReplaceTempView(name)
     for feed in FEEDS:
-        warehouse.create_view(feed.raw_table, warehouse.read_raw(feed))
-    warehouse.create_view("quarantined_orders", rejected_orders(warehouse).read())
+        warehouse.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {feed.raw_table} AS {warehouse.raw(feed).statement()}")
     publish_staging(warehouse)

@@ -1,13 +1,16 @@
 """The full rebuild from RAW: staging views, then dimensions, fact and mart as tables, then the tests."""
 
 import logging
+from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.jobs.batch_load import run_batch_load
+from tallyhouse.jobs.order_keys import assign_order_keys, order_keys
 from tallyhouse.operators.history import History, with_missing_keys, with_stored_keys
+from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.dimensions import (
     CUSTOMER_HISTORY,
     PRODUCT_HISTORY,
@@ -15,17 +18,19 @@ from tallyhouse.plans.dimensions import (
     customer_versions,
     date_dimension,
     geography_dimension,
+    known_customers,
     product_versions,
     with_geography,
 )
 from tallyhouse.plans.facts import MONTH_KEY, month_key, order_facts, order_facts_by_id
 from tallyhouse.plans.marts import MART_ORDER, monthly_kpis, monthly_kpis_by_id, sales_extract
 from tallyhouse.plans.sales import sales_of, with_products, with_segments
-from tallyhouse.plans.staging import fields_up_to, stage_customers, stage_events, stage_orders, valid_orders
+from tallyhouse.plans.staging import STAGING_VIEWS, fields_up_to, stage_orders, staging_statement, valid_orders
 from tallyhouse.quality.suite import require_one_current_version, run_suite
-from tallyhouse.schemas import CUSTOMERS, EVENTS, FEEDS, ORDERS, PRODUCTS
+from tallyhouse.schemas import CUSTOMERS, FEEDS, ORDERS, PRODUCTS, Feed
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.landing import Landing, LandingTables
+from tallyhouse.storage.scratch import checkpoint
 from tallyhouse.storage.tables import Table
 from tallyhouse.storage.warehouse import Warehouse
 
@@ -33,6 +38,10 @@ log = logging.getLogger(__name__)
 
 SELECTIONS = ("staging", "marts", "tests", "all")
 
+# What the stored fact holds for its own upkeep: the ids to relink it by, and its partition.
+_IDS = ["customer_id", "product_id"]
+_UPKEEP = [*_IDS, MONTH_KEY]
+
 
 def analytics_tables(warehouse: Warehouse) -> dict[str, Table]:
     """The tables of the rebuild by name, each after those that it reads."""
@@ -47,10 +56,13 @@ def analytics_tables(warehouse: Warehouse) -> dict[str, Table]:
 
 
 def publish_staging(warehouse: Warehouse) -> None:
-    """Create the views ``stg_orders``, ``stg_customers`` and ``stg_web_events`` over RAW."""
-    warehouse.create_view("stg_orders", stage_orders(warehouse.read_raw(ORDERS)))
-    warehouse.create_view("stg_customers", stage_customers(warehouse.read_raw(CUSTOMERS)))
-    warehouse.create_view("stg_web_events", stage_events(warehouse.read_raw(EVENTS)))
+    """Create the three staging views over RAW. Each use shows all loads finished by then, whoever made them."""
+
+    def create(name: str, feed: Feed) -> None:
+        statement = staging_statement(feed, warehouse.raw(feed).statement())
+        warehouse.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {statement}")
+
+    side_by_side(warehouse.spark, *(partial(create, *view) for view in STAGING_VIEWS.items()))
 
 
 def store_versions(warehouse: Warehouse, history: History, versions: DataFrame) -> DataFrame:
@@ -86,8 +98,11 @@ def build_dimensions(warehouse: Warehouse) -> None:
     )
 
 
-def build_fact(warehouse: Warehouse) -> DataFrame:
-    """Rebuild ``fact_orders``, partitioned by month, against the stored dimensions."""
+def build_fact(warehouse: Warehouse, with_order_keys: bool = False) -> DataFrame:
+    """Rebuild ``fact_orders``, partitioned by month, against the stored dimensions.
+
+    ``with_order_keys`` adds an ``order_key`` and the ``first_build`` that gave it. Later rebuilds keep both.
+    """
     tables = analytics_tables(warehouse)
     customers, products = tables["dim_customers"].read(), tables["dim_products"].read()
     side_by_side(
@@ -95,30 +110,54 @@ def build_fact(warehouse: Warehouse) -> DataFrame:
         partial(require_one_current_version, customers, CUSTOMER_HISTORY),
         partial(require_one_current_version, products, PRODUCT_HISTORY),
     )
-    facts = order_facts(stage_orders(warehouse.read_raw(ORDERS)), customers, products)
-    return tables["fact_orders"].replace(facts.withColumn(MONTH_KEY, month_key(warehouse.calendar))).drop(MONTH_KEY)
+    fact, orders = tables["fact_orders"], stage_orders(warehouse.read_raw(ORDERS))
+    facts = order_facts(orders, customers, products, carry=_IDS).withColumn(MONTH_KEY, month_key(warehouse.calendar))
+    if with_order_keys or (fact.exists() and "order_key" in fact.read([]).columns):
+        facts = checkpoint(facts)
+        assign_order_keys(warehouse, facts, fact.version().number + 1)
+        facts = facts.join(order_keys(warehouse).read().withColumnRenamed("load_no", "first_build"), "order_id")
+    return fact.replace(facts).drop(*_UPKEEP)
 
 
-def build_star(warehouse: Warehouse) -> DataFrame:
+def build_star(warehouse: Warehouse, with_order_keys: bool = False) -> DataFrame:
     """Rebuild the dimensions and then the fact, which is returned."""
     build_dimensions(warehouse)
-    return build_fact(warehouse)
+    return build_fact(warehouse, with_order_keys)
+
+
+def build_mart(warehouse: Warehouse) -> None:
+    """Rebuild the KPI mart from the stored fact, and record which version of that it sums up."""
+    fact, mart = warehouse.table("fact_orders"), warehouse.table("mart_revenue_kpis")
+    mart.replace(monthly_kpis(fact.read(), warehouse.calendar), fact.version().number)
+
+
+def build_analytics(warehouse: Warehouse, with_order_keys: bool = False) -> None:
+    """Rebuild the star schema and the mart."""
+    build_star(warehouse, with_order_keys)
+    build_mart(warehouse)
+
+
+def publish_analytics(warehouse: Warehouse) -> None:
+    """Put the stored star schema and mart where other tools import them."""
+    tables = {name: table.read() for name, table in analytics_tables(warehouse).items()}
+    warehouse.published.publish(tables | {"fact_orders": tables["fact_orders"].drop(*_UPKEEP)})
 
 
 def build_mart_alone(warehouse: Warehouse) -> DataFrame:
     """Rebuild just the KPI mart, straight from RAW. It needs no history and no keys, so this is one job."""
     orders = valid_orders(fields_up_to(warehouse.read_raw(ORDERS), "shipping_region"))
     facts = order_facts_by_id(orders, current_products(warehouse.read_raw(PRODUCTS)))
-    mart = monthly_kpis_by_id(facts, warehouse.read_raw(CUSTOMERS), warehouse.calendar)
+    mart = monthly_kpis_by_id(facts, known_customers(warehouse.read_raw(CUSTOMERS)), warehouse.calendar)
     return warehouse.table("mart_revenue_kpis").replace(mart).orderBy(*MART_ORDER)
 
 
 def build_extract(warehouse: Warehouse) -> DataFrame:
-    """Rebuild ``net_sales``, the flat table for dashboards that don't join."""
+    """Rebuild and publish ``net_sales``, the flat table for dashboards that don't join."""
     orders = valid_orders(fields_up_to(warehouse.read_raw(ORDERS), "shipping_region"))
     sales = with_geography(sales_of(orders, warehouse.calendar))
     sales = with_segments(with_products(sales, warehouse.read_raw(PRODUCTS)), warehouse.read_raw(CUSTOMERS))
-    return warehouse.table("net_sales").replace(sales_extract(sales))
+    warehouse.published.publish({"net_sales": sales_extract(sales)})
+    return warehouse.published.read("net_sales")
 
 
 def run_tests(warehouse: Warehouse) -> DataFrame:
@@ -131,13 +170,12 @@ def run_tests(warehouse: Warehouse) -> DataFrame:
 
 
 def run_transform(warehouse: Warehouse, select: str = "all") -> None:
-    """Run the ``staging``, ``marts`` or ``tests`` part of the rebuild, or ``all`` three in that order."""
+    """Run the ``staging``, ``marts`` or ``tests`` part of the rebuild, or ``all`` three."""
     if select not in SELECTIONS:
         raise ValueError(f"select must be one of {SELECTIONS}, not {select!r}")
-    if select in ("staging", "all"):
-        publish_staging(warehouse)
-    if select in ("marts", "all"):
-        warehouse.table("mart_revenue_kpis").replace(monthly_kpis(build_star(warehouse), warehouse.calendar))
+    # The tables apply the rules of staging themselves, so they needn't wait for its views.
+    parts = {"staging": partial(publish_staging, warehouse), "marts": partial(build_analytics, warehouse)}
+    side_by_side(warehouse.spark, *(part for name, part in parts.items() if select in (name, "all")))
     if select in ("tests", "all"):
         run_tests(warehouse)
 
@@ -198,6 +236,25 @@ def transform_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_inventory(warehouse)
 
 
+def publish_star_schema(spark: SparkSession, data_dir: str, since: datetime = datetime(2024, 12, 1)) -> DataFrame:
+    """Build and publish the star schema as it stood at a time and again as it stands; show what a BI tool finds."""
+    warehouse = Warehouse.temporary(spark, data_dir)
+    for state in (warehouse.as_loaded_before(since), warehouse):
+        build_analytics(state, with_order_keys=True)
+        publish_analytics(state)
+    orders = warehouse.published.read("fact_orders")
+    for name, keys, attributes in (
+        ("dim_customers", ["customer_key"], ["customer_id", "segment"]),
+        ("dim_products", ["product_key"], ["product_id", "category"]),
+        ("dim_date", ["date_key"], ["full_date", "year", "month"]),
+        ("dim_geography", ["geography_key"], ["region"]),
+        ("mart_revenue_kpis", MART_ORDER, [F.col("total_revenue").alias("month_revenue")]),
+    ):
+        orders = lookup(orders, warehouse.published.read(name).select(*keys, *attributes), keys)
+    described = ["customer_id", "segment", "product_id", "category", "full_date", "region"]
+    return orders.select("order_id", "order_key", "first_build", *described, "revenue", "gross_margin", "month_revenue")
+
+
 def landing_to_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run everything from the landed files to the tested KPI mart, on top of the stored RAW rows."""
     return run_end_to_end(LandingTables(spark, data_dir), Warehouse.temporary(spark, data_dir))

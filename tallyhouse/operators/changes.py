@@ -26,5 +26,5 @@ def changes_between(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> Data
 
 
 def with_changes(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows after at most one change to each key."""
-    return without_keys(rows, changes, keys).unionByName(changes.where(~F.col(DELETED)).drop(DELETED))
+    """The rows after the changes, of which at most one per key may store a row."""
+    return without_keys(rows, changes, keys).unionByName(changes.where(~F.col(DELETED)).select(rows.columns))

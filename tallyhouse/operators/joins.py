@@ -7,9 +7,6 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The size of a Bloom filter in 64-bit words. With ten million keys in it, about 5% of all others pass.
-FILTER_WORDS = 2**20
-
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], where: Column | None = None) -> DataFrame:
     """Add the columns of the table's matching row, or nulls. At most one row of the table may match.
@@ -28,22 +25,6 @@ def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return rows.join(others, equal, "left_anti")
 
 
-def narrowed_to(rows: DataFrame, batch: DataFrame, keys: Sequence[str], words: int = FILTER_WORDS) -> DataFrame:
-    """All rows of the keys that occur in the batch, and all rows of a few other keys.
-
-    This thins out a large table as it is scanned, so that joining a batch to it doesn't shuffle all of it.
-    What is broadcast is a Bloom filter of at most ``words`` rows, however large the batch: a batch that
-    overfills it only lets more of the other keys through.
-    """
-    digest, one = F.xxhash64(*keys), F.lit(1).cast("bigint")
-    word = F.pmod(digest, F.lit(words))
-    places = (F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in (40, 48, 56))
-    bits = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", one, place) for place in places))
-    bloom = batch.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    passes = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(bloom), passes, "left_semi")
-
-
 def _matching(table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Column, list[str]]:
     renamed = {key: f"_matched_{key}" for key in keys}
     equal = reduce(and_, (F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()))

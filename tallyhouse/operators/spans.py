@@ -10,7 +10,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import EPOCH, instant, period_start
+from tallyhouse.functions.times import EPOCH, instant, period_start, seconds_between
 from tallyhouse.operators.ordered import OrderedRows, last_known
 
 PERIOD, START, END = "period", "span_start", "span_end"
@@ -49,14 +49,21 @@ def not_followed_within(
     return with_next.where(F.col("_is_row") & too_late).select(*rows.columns)
 
 
-def join_nearby(left: DataFrame, right: DataFrame, keys: Sequence[str], distance: timedelta) -> DataFrame:
-    """Pair spans of equal, non-null keys that hold times at most ``distance`` apart.
+def join_nearby(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], times: tuple[str, str], distance: timedelta, lanes: int = 1
+) -> DataFrame:
+    """Pair rows of tables or streams that have equal, non-null keys and ``times`` at most ``distance`` apart.
 
-    Both sides come from ``spans_of`` with periods of that length, so only neighbouring periods are joined.
-    The right side is tripled for that, and should be the smaller one.
+    Only neighbouring periods of that length meet, and the left rows of one are hashed into ``lanes``. Each right
+    row goes to all lanes of three periods, so that side should be the smaller one.
     """
-    reach, period = F.lit(distance), F.col(PERIOD)
-    right = right.withColumn(PERIOD, F.explode(F.array(period - reach, period, period + reach)))
-    right = right.withColumnsRenamed({START: "_other_start", END: "_other_end"})
-    near = (F.col("_other_start") <= F.col(END) + reach) & (F.col("_other_end") >= F.col(START) - reach)
-    return left.join(right, [*keys, PERIOD]).where(near).drop("_other_start", "_other_end")
+
+    def period(time: str) -> Column:
+        return F.floor(seconds_between(instant(EPOCH), time) / (distance // timedelta(seconds=1))).cast("bigint")
+
+    one, other = times
+    left = left.withColumn("_slot", period(one) * lanes + F.pmod(F.xxhash64("*"), lanes))
+    first_slot = (period(other) - 1) * lanes
+    right = right.withColumn("_slot", F.explode(F.sequence(first_slot, first_slot + (3 * lanes - 1))))
+    pairs = left.join(right, [*keys, "_slot"]).drop("_slot")
+    return pairs.where(F.abs(F.col(one) - F.col(other)) <= F.lit(distance))

@@ -1,10 +1,12 @@
 """The order fact: one row per staged order, linked to its dimensions, with its gross margin."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import whole_quotient
-from tallyhouse.functions.money import COST_PERCENT, amount, margin_cents
+from tallyhouse.functions.money import COST_PERCENT, margin
 from tallyhouse.functions.times import Calendar, date_key
 from tallyhouse.operators.history import IS_CURRENT, VALID_FROM, VALID_TO, join_as_of
 from tallyhouse.operators.joins import lookup
@@ -34,7 +36,7 @@ FACT_COLUMNS = [
 
 def gross_margin(cost_basis: str = "list_price", cost_percent: int = COST_PERCENT) -> Column:
     """An order's revenue less the cost of its goods, taken as a percentage of the price ``cost_basis``."""
-    return amount(margin_cents("revenue", "quantity", cost_basis, cost_percent))
+    return margin("revenue", "quantity", cost_basis, cost_percent)
 
 
 def month_key(calendar: Calendar) -> Column:
@@ -51,17 +53,30 @@ def order_facts(
     cost_basis: str = "list_price",
     cost_percent: int = COST_PERCENT,
     match_case: bool = False,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Link staged orders to the current version of their customer and product, and to their geography.
 
     An order that a dimension doesn't know stays, with a null key. Costs rest on the product's current
-    ``list_price``; pass ``cost_basis="unit_price"`` for the price on the order.
+    ``list_price``; pass ``cost_basis="unit_price"`` for the price on the order. ``carry`` names more of its columns.
     """
+    orders = with_geography(orders, match_case)
+    linked = with_dimension_links(orders, dim_customers, dim_products, cost_basis, cost_percent)
+    return linked.select(*FACT_COLUMNS, *carry)
+
+
+def with_dimension_links(
+    orders: DataFrame,
+    dim_customers: DataFrame,
+    dim_products: DataFrame,
+    cost_basis: str = "list_price",
+    cost_percent: int = COST_PERCENT,
+) -> DataFrame:
+    """Add what an order takes from the current versions: ``customer_key``, ``product_key`` and ``gross_margin``."""
     customers = dim_customers.where(IS_CURRENT).select("customer_id", "customer_key")
     products = dim_products.where(IS_CURRENT).select("product_id", "product_key", _list_price())
-    linked = lookup(with_geography(orders, match_case), customers, ["customer_id"])
-    linked = lookup(linked, products, ["product_id"])
-    return linked.withColumn("gross_margin", gross_margin(cost_basis, cost_percent)).select(*FACT_COLUMNS)
+    linked = lookup(lookup(orders, customers, ["customer_id"]), products, ["product_id"])
+    return linked.withColumn("gross_margin", gross_margin(cost_basis, cost_percent))
 
 
 def order_facts_by_id(orders: DataFrame, products: DataFrame) -> DataFrame:

@@ -1,11 +1,12 @@
 """What dashboards import: the monthly KPI mart and the flat extract of sales."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import amount, average_amount, cents, percent
+from tallyhouse.functions.money import amount, average_amount, percent, wide_cents
 from tallyhouse.functions.times import Calendar
-from tallyhouse.plans.dimensions import date_dimension, known_customers
+from tallyhouse.plans.dimensions import date_dimension
+from tallyhouse.plans.facts import gross_margin
 from tallyhouse.plans.sales import has_counted_status
 
 MART_ORDER = ["year", "month", "geography_key"]
@@ -13,6 +14,11 @@ MART_ORDER = ["year", "month", "geography_key"]
 _GRAIN = ["year", "quarter", "month", "month_name", "geography_key"]
 
 
+def month_of_kpis() -> Column:
+    """A mart row's month as yyyyMM, which is the partition of the fact that it sums up."""
+    return F.col("year") * 100 + F.col("month")
+
+
 def monthly_kpis(facts: DataFrame, calendar: Calendar) -> DataFrame:
     """Orders, customers, revenue, margin and units per month and geography, from one fact row per order.
 
@@ -21,12 +27,12 @@ def monthly_kpis(facts: DataFrame, calendar: Calendar) -> DataFrame:
     return _sum_up_buyers(_monthly_buyers(facts, "customer_key", calendar))
 
 
-def monthly_kpis_by_id(facts: DataFrame, raw_customers: DataFrame, calendar: Calendar) -> DataFrame:
+def monthly_kpis_by_id(facts: DataFrame, known_customers: DataFrame, calendar: Calendar) -> DataFrame:
     """The same mart from facts that hold ids. The id of a known customer serves as their key.
 
     Buyers are summed up before they meet the customers, so a guest account is a few rows in that join.
     """
-    customers = known_customers(raw_customers).withColumn("customer_key", F.col("customer_id"))
+    customers = known_customers.withColumn("customer_key", F.col("customer_id"))
     return _sum_up_buyers(_monthly_buyers(facts, "customer_id", calendar).join(customers, "customer_id", "left"))
 
 
@@ -44,7 +50,7 @@ def sales_extract(sales: DataFrame) -> DataFrame:
         "quantity",
         "discount_pct",
         "revenue",
-        amount("margin_cents").alias("gross_margin"),
+        gross_margin().alias("gross_margin"),
     )
 
 
@@ -56,8 +62,8 @@ def _monthly_buyers(facts: DataFrame, buyer: str, calendar: Calendar) -> DataFra
         .groupBy(*_GRAIN, buyer)
         .agg(
             F.count("*").alias("orders"),
-            F.sum(cents("revenue")).alias("revenue_cents"),
-            F.sum(cents("gross_margin")).alias("margin_cents"),
+            F.sum(wide_cents("revenue")).alias("revenue_cents"),
+            F.sum(wide_cents("gross_margin")).alias("margin_cents"),
             F.sum("quantity").alias("units"),
         )
     )

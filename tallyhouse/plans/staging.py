@@ -2,15 +2,16 @@
 
 Staging picks the newest version first and judges it afterwards. A correction that makes an order invalid
 therefore removes the order, and an older version never steps in.
+
+The rules are SQL expressions. Jobs apply them to DataFrames, and ``staging_statement`` makes views of them.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import lower_code, title_case, upper_code
-from tallyhouse.functions.times import date_key, day_of
-from tallyhouse.operators.newest import newest_per_key
-from tallyhouse.schemas import CUSTOMERS, EVENTS, LOADED_AT, ORDERS
+from tallyhouse.operators.newest import newest_per_key, top_per_key
+from tallyhouse.schemas import CUSTOMERS, EVENTS, LOADED_AT, ORDERS, Feed
 from tallyhouse.sources.parquet import read_raw
 
 # Versions of an order can share a load stamp. The other columns settle such ties the same way on every run.
@@ -32,18 +33,51 @@ STAGED_ORDER_COLUMNS = [
     LOADED_AT,
 ]
 
+STAGING_VIEWS = {"stg_orders": ORDERS, "stg_customers": CUSTOMERS, "stg_web_events": EVENTS}
+
+# Of copies of an event the last delivered counts, whichever was loaded last. Rows of unknown origin come before.
+_EVENT_RANKING = ["file_name", "line_no", LOADED_AT]
+
+_HAS_IDS = "order_id IS NOT NULL AND customer_id IS NOT NULL AND product_id IS NOT NULL"
+_HAS_POSITIVE_MEASURES = "coalesce(revenue > 0 AND quantity > 0, false)"
+_IS_VALID_ORDER = f"{_HAS_IDS} AND {_HAS_POSITIVE_MEASURES}"
+_HAS_EMAIL = "customer_id IS NOT NULL AND email IS NOT NULL"
+
+_CLEAN_ORDER = {
+    "order_ts": "order_date",
+    "order_date": "date(order_date)",
+    "date_key": "year(order_date) * 10000L + month(order_date) * 100 + day(order_date)",
+    "discount_pct": "coalesce(discount_pct, 0D)",
+    "order_status": upper_code("order_status"),
+    "shipping_region": upper_code("shipping_region"),
+    "payment_method": lower_code("payment_method"),
+}
+_CLEAN_CUSTOMER = {
+    "customer_id": "customer_id",
+    "email": lower_code("email"),
+    "first_name": title_case("first_name"),
+    "last_name": title_case("last_name"),
+    "full_name": f"concat({title_case('first_name')}, ' ', {title_case('last_name')})",
+    "region": upper_code("region"),
+    "segment": title_case("segment"),
+    "signup_date": "date(signup_date)",
+    "is_active": "coalesce(is_active, false)",
+    LOADED_AT: LOADED_AT,
+}
+_CLEAN_EVENT = {"event_type": lower_code("event_type"), "device": lower_code("device")}
+
 
 def has_ids() -> Column:
-    return F.isnotnull("order_id") & F.isnotnull("customer_id") & F.isnotnull("product_id")
+    return F.expr(_HAS_IDS)
 
 
 def has_positive_measures() -> Column:
-    return F.coalesce((F.col("revenue") > 0) & (F.col("quantity") > 0), F.lit(False))
+    return F.expr(_HAS_POSITIVE_MEASURES)
 
 
 def is_valid_order() -> Column:
     """Whether a version of an order passes staging; never null."""
-    return has_ids() & has_positive_measures()
+    return F.expr(_IS_VALID_ORDER)
 
 
 def is_purchase() -> Column:
@@ -59,16 +93,8 @@ def newest_orders(raw_orders: DataFrame, *per: str) -> DataFrame:
 
 def clean_orders(versions: DataFrame) -> DataFrame:
     """Normalise the dates and codes of RAW order rows. The full time of the order moves to ``order_ts``."""
-    codes = {"order_status": upper_code, "shipping_region": upper_code, "payment_method": lower_code}
-    return versions.withColumns(
-        {
-            "order_ts": F.col("order_date"),
-            "order_date": day_of("order_date"),
-            "date_key": date_key("order_date"),
-            "discount_pct": F.coalesce("discount_pct", F.lit(0.0)),
-            **{name: normalise(name) for name, normalise in codes.items() if name in versions.columns},
-        }
-    )
+    left_out = set(ORDERS.field_names) - set(versions.columns)
+    return versions.withColumns({name: F.expr(rule) for name, rule in _CLEAN_ORDER.items() if name not in left_out})
 
 
 def fields_up_to(raw_orders: DataFrame, last_field: str) -> DataFrame:
@@ -91,19 +117,7 @@ def stage_orders(raw_orders: DataFrame) -> DataFrame:
 
 def clean_customers(rows: DataFrame) -> DataFrame:
     """Normalise RAW customer rows, and drop those without an email."""
-    first_name, last_name = title_case("first_name"), title_case("last_name")
-    return rows.where(F.isnotnull("customer_id") & F.isnotnull("email")).select(
-        "customer_id",
-        lower_code("email").alias("email"),
-        first_name.alias("first_name"),
-        last_name.alias("last_name"),
-        F.concat(first_name, F.lit(" "), last_name).alias("full_name"),
-        upper_code("region").alias("region"),
-        title_case("segment").alias("segment"),
-        day_of("signup_date").alias("signup_date"),
-        F.coalesce("is_active", F.lit(False)).alias("is_active"),
-        LOADED_AT,
-    )
+    return rows.where(_HAS_EMAIL).selectExpr(*(f"{rule} AS {name}" for name, rule in _CLEAN_CUSTOMER.items()))
 
 
 def stage_customers(raw_customers: DataFrame) -> DataFrame:
@@ -113,12 +127,31 @@ def stage_customers(raw_customers: DataFrame) -> DataFrame:
 
 def clean_events(rows: DataFrame) -> DataFrame:
     """Normalise the codes of RAW web events."""
-    return rows.withColumns({"event_type": lower_code("event_type"), "device": lower_code("device")})
+    return rows.withColumns({name: F.expr(rule) for name, rule in _CLEAN_EVENT.items()})
+
+
+def newest_events(raw_events: DataFrame) -> DataFrame:
+    """One RAW row per event: the last delivered where rows tell their file and line, and else the last loaded."""
+    last_first = [F.desc(name) for name in _EVENT_RANKING if name in raw_events.columns]
+    return top_per_key(raw_events, ["event_id"], last_first, 1, "_rank").drop("_rank", "file_name", "line_no")
 
 
 def stage_events(raw_events: DataFrame) -> DataFrame:
     """The rows of the ``stg_web_events`` view."""
-    return clean_events(newest_per_key(raw_events, ["event_id"], [LOADED_AT]))
+    return clean_events(newest_events(raw_events))
+
+
+def staging_statement(feed: Feed, raw: str) -> str:
+    """The SQL of a feed's staging view, over the SQL query ``raw`` for its loaded rows."""
+    ranking, nulls, condition, columns, rules = {
+        ORDERS: (ORDER_RANKING, "FIRST", _IS_VALID_ORDER, STAGED_ORDER_COLUMNS, _CLEAN_ORDER),
+        CUSTOMERS: ([LOADED_AT], "FIRST", _HAS_EMAIL, _CLEAN_CUSTOMER, _CLEAN_CUSTOMER),
+        EVENTS: (_EVENT_RANKING, "LAST", "true", EVENTS.raw_columns, _CLEAN_EVENT),
+    }[feed]
+    order = ", ".join(f"{name} DESC NULLS {nulls}" for name in ranking)
+    rank = f"row_number() OVER (PARTITION BY xxhash64({feed.key}), {feed.key} ORDER BY {order})"
+    cleaned = ", ".join(f"{rules.get(name, name)} AS {name}" for name in columns)
+    return f"SELECT {cleaned} FROM (SELECT *, {rank} AS _rank FROM ({raw})) WHERE _rank = 1 AND {condition}"
 
 
 def read_orders(spark: SparkSession, data_dir: str, up_to: str = "order_status") -> DataFrame:
@@ -128,7 +161,7 @@ def read_orders(spark: SparkSession, data_dir: str, up_to: str = "order_status")
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged web events of a data folder."""
-    return stage_events(read_raw(spark, data_dir, EVENTS))
+    return stage_events(read_raw(spark, data_dir, EVENTS, with_places=True))
 
 
 def stg_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from tallyhouse.functions.parsing import read_json
 from tallyhouse.operators.tallies import tally
 from tallyhouse.schemas import EVENTS, FEEDS, Feed
 from tallyhouse.sources.landing import open_landing
-from tallyhouse.sources.records import is_missing, is_unreadable, split_records
+from tallyhouse.sources.records import IS_MALFORMED, is_missing, is_unreadable, split_records
 
 # JSON's names for the kinds of variant values. All other kinds are numbers.
 _JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
@@ -34,14 +34,21 @@ def json_members(lines: DataFrame, feed: Feed) -> DataFrame:
 
 
 def field_faults(text: DataFrame, feed: Feed) -> DataFrame:
-    """Per field, the delivered records that lack it or whose value is unreadable, and the last file with one."""
+    """Per field, the well-formed records that lack it or whose value is unreadable, and the last file with one.
+
+    Text that isn't well-formed JSON has no fields to judge. The row '(line)', or '(file)' for a feed of arrays,
+    counts those lines or files as unreadable, beside the same well-formed records.
+    """
+    malformed = F.col(IS_MALFORMED)
+    faults = {field.name: (is_missing(feed, field) & ~malformed, is_unreadable(feed, field)) for field in feed.fields}
+    if feed.file_format == "json":
+        faults["(file)" if "file_text" in text.columns else "(line)"] = (F.lit(False), malformed)
     lines = []
-    for field in feed.fields:
-        missing, unreadable = is_missing(feed, field), is_unreadable(feed, field)
+    for name, (missing, unreadable) in faults.items():
         last_file = F.max(F.when(unreadable, F.col("file_name")))
-        lines.append((feed.name, field.name, F.count("*"), F.count_if(missing), F.count_if(unreadable), last_file))
+        lines.append((feed.name, name, *map(F.count_if, (~malformed, missing, unreadable)), last_file))
     columns = ["feed", "field_name", "records", "missing", "unreadable", "last_unreadable_file"]
-    return tally(split_records(text, feed), columns, lines)
+    return tally(split_records(text, feed, with_broken_files=True), columns, lines)
 
 
 def event_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import sum_or_zero
-from tallyhouse.functions.money import amount, cents
+from tallyhouse.functions.money import MAX_AMOUNT, ORDINARY_AMOUNT, amount, cents
 from tallyhouse.functions.times import Calendar, month_of, seconds_between
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.tallies import tally
 from tallyhouse.plans.dimensions import known_customers, with_geography
-from tallyhouse.plans.sales import has_counted_status
+from tallyhouse.plans.sales import has_counted_status, with_products
 from tallyhouse.plans.staging import (
     clean_orders,
     fields_up_to,
@@ -78,6 +78,15 @@ def revenue_mismatches(orders: DataFrame) -> DataFrame:
     return orders.where(differs).select("order_id", "revenue", expected.cast("double").alias("expected_revenue"))
 
 
+def outsized_amounts(orders: DataFrame, raw_products: DataFrame) -> DataFrame:
+    """Orders whose revenue or worth is too large for reports, and whether stored totals may leave it out too."""
+    at_own_price, at_list_price = (F.abs(price) * F.col("quantity") for price in ("unit_price", "list_price"))
+    stored = F.greatest("revenue", at_list_price)
+    outsized = with_products(orders, raw_products).where(F.greatest(stored, at_own_price) >= ORDINARY_AMOUNT)
+    beyond = (stored >= MAX_AMOUNT).alias("beyond_stored_totals")
+    return outsized.select("order_id", "revenue", "unit_price", "list_price", "quantity", beyond)
+
+
 def reconcile(raw_orders: DataFrame, calendar: Calendar) -> DataFrame:
     """Rows and revenue of RAW by the first rule that keeps them out of the mart, or as 'counted'.
 
@@ -122,6 +131,11 @@ def dq_revenue_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue_mismatches(read_orders(spark, data_dir))
 
 
+def dq_amount_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the orders with an amount so large that it must be a mistake, and that exact sums cannot hold."""
+    return outsized_amounts(read_orders(spark, data_dir), read_raw(spark, data_dir, PRODUCTS))
+
+
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every RAW order row and its revenue on the way to the KPI mart."""
     return reconcile(read_raw(spark, data_dir, ORDERS), Calendar.of(spark))

@@ -59,6 +59,14 @@ def require_one_current_version(dimension: DataFrame, history: History) -> None:
         raise DataQualityError(f"{history.name} has ids with several current versions, such as {ids}")
 
 
+def require_current_keys(facts: DataFrame, dimension: DataFrame, history: History) -> None:
+    """Raise if a fact's key names no current version of the dimension. Null keys are orphans, and pass."""
+    keys = facts.select(history.key).dropna().distinct()
+    if examples := keys.join(dimension.where(IS_CURRENT), history.key, "left_anti").take(3):
+        stale = ", ".join(str(key) for (key,) in examples)
+        raise DataQualityError(f"orders point at versions of {history.name} that aren't current, such as {stale}")
+
+
 def run_suite(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per test of the RAW tables and the star schema, given by name, with its ``violations``."""
     results = [*(_row_tests(tables[feed.raw_table], feed) for feed in FEEDS), _unique(tables), _references(tables)]

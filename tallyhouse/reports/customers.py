@@ -129,7 +129,7 @@ def identity_groups(raw_customers: DataFrame) -> DataFrame:
     Each account is linked only to the least account of each of its addresses. That connects the same
     accounts as linking every two, with no more links than rows.
     """
-    uses = raw_customers.select("customer_id", lower_code("email").alias("address"))
+    uses = raw_customers.select("customer_id", F.expr(lower_code("email")).alias("address"))
     uses = uses.where(F.col("address").contains("@"))
     shared = (
         uses.groupBy("address")

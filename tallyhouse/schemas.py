@@ -46,6 +46,11 @@ class Feed:
     def raw_schema(self) -> str:
         return ", ".join([*(f"{f.name} {f.type}" for f in self.fields), f"{LOADED_AT} timestamp_ntz"])
 
+    @property
+    def loaded_schema(self) -> str:
+        """The RAW columns, and the place in the landing zone that a loaded row came from."""
+        return f"{self.raw_schema}, file_name string, line_no bigint"
+
 
 ORDERS = Feed(
     raw_table="raw_orders",

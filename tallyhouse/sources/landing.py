@@ -5,11 +5,11 @@ Both are read into the same two shapes, so that one set of parsers serves batch
 a row per line (CSV, JSON Lines), or a row per file (JSON arrays, which cannot be split).
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from tallyhouse.schemas import CUSTOMERS, Feed
 from tallyhouse.sources.parquet import FILES_PER_BATCH, read_parquet, stream_table, table_path
@@ -18,25 +18,41 @@ from tallyhouse.storage.folders import Folder
 LINES_SCHEMA = "file_name string, line_no bigint, landed_at timestamp_ntz, line_text string"
 FILES_SCHEMA = "file_name string, landed_at timestamp_ntz, file_text string"
 
+# Has Spark's CSV reader drop each file's header and leave the other lines whole. No text holds these noncharacters.
+_WHOLE_LINES = {"header": True, "sep": "\ufdd0\ufdd1", "quote": "\ufdd2", "escape": "\ufdd2"}
+
 
 @dataclass(frozen=True)
 class LandingTables:
-    """Deliveries whose text is held in Parquet tables. ``json_arrays`` are the feeds with a row per file."""
+    """Deliveries whose text is held in Parquet tables. ``json_arrays`` are the feeds with a row per file.
+
+    To replay an archive, ``visible`` is a condition on ``landed_at`` for the files that count as having arrived.
+    """
 
     spark: SparkSession
     folder: str
     json_arrays: tuple[Feed, ...] = (CUSTOMERS,)
     files_per_batch: int = FILES_PER_BATCH
+    visible: Column | None = None
 
-    def read(self, feed: Feed, after: str | None = None) -> DataFrame:
-        """The text of all files, or of those whose name sorts after the given one."""
-        text = read_parquet(self.spark, self._schema(feed), table_path(self.folder, f"landing_{feed.name}"))
-        return _named_after(text, after)
+    def file_names(self, feed: Feed) -> list[str]:
+        """The names of the files that have arrived. Like a folder's listing, it has one entry per file."""
+        files = self._archive(feed).groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
+        return sorted(name for name, _ in (files if self.visible is None else files.where(self.visible)).collect())
+
+    def read(self, feed: Feed, names: Sequence[str] | None = None) -> DataFrame:
+        """The text of the named files, or of all that have arrived."""
+        if names is None and self.visible is not None:
+            names = self.file_names(feed)
+        return _named(self._archive(feed), names)
 
     def stream(self, feed: Feed) -> DataFrame:
         name = f"landing_{feed.name}"
         return stream_table(self.spark, self.folder, name, self._schema(feed), self.files_per_batch)
 
+    def _archive(self, feed: Feed) -> DataFrame:
+        return read_parquet(self.spark, self._schema(feed), table_path(self.folder, f"landing_{feed.name}"))
+
     def _schema(self, feed: Feed) -> str:
         return FILES_SCHEMA if feed in self.json_arrays else LINES_SCHEMA
 
@@ -45,7 +61,7 @@ class LandingTables:
 class LandingFiles:
     """Deliveries as files, plain or compressed, in ``orders/``, ``products/``, ``customers/``, ``events/``.
 
-    File names must sort by delivery time. A JSON feed holds JSON Lines unless it is in ``json_arrays``.
+    Where files repeat a key, the last name wins. A JSON feed holds JSON Lines unless it is in ``json_arrays``.
     """
 
     spark: SparkSession
@@ -53,25 +69,42 @@ class LandingFiles:
     json_arrays: tuple[Feed, ...] = (CUSTOMERS,)
     files_per_batch: int = FILES_PER_BATCH
 
-    def read(self, feed: Feed, after: str | None = None) -> DataFrame:
-        """The text of all files, or of those whose name sorts after the given one. The others aren't opened."""
-        return with_line_numbers(_named_after(self._text(self.spark.read, feed), after))
+    def file_names(self, feed: Feed) -> list[str]:
+        """The names of the files that have arrived, without those that Spark takes as hidden or half copied."""
+        names = Folder(self.spark, f"{self.folder}/{feed.name}").names()
+        return [name for name in names if not name.startswith(("_", ".")) and not name.endswith("._COPYING_")]
+
+    def read(self, feed: Feed, names: Sequence[str] | None = None) -> DataFrame:
+        """The text of the named files, or of all; the others aren't opened.
+
+        Numbering lines would take a shuffle. They have no ``line_no`` but a ``read_order``, and headers are gone.
+        In a CSV file, Spark takes a line of only tabs or control characters as blank, and the first other as header.
+        """
+        path = f"{self.folder}/{feed.name}"
+        if feed.file_format == "csv":
+            values = self.spark.read.csv(path, "value string", **_WHOLE_LINES)
+        else:
+            values = self.spark.read.text(path, wholetext=feed in self.json_arrays)
+        text = _named(self._with_places(values, feed), names)
+        if feed in self.json_arrays:
+            return text
+        read_order = F.struct("file_block_start", F.monotonically_increasing_id().alias("row"))
+        places = {"line_no": F.lit(None).cast("bigint"), "read_order": read_order}
+        return text.withColumns(places).drop("file_block_start")
 
     def stream(self, feed: Feed) -> DataFrame:
         """New files as they arrive. Each micro-batch still needs ``with_line_numbers``."""
         reader = self.spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d")
-        return self._text(reader, feed)
+        return self._with_places(reader.text(f"{self.folder}/{feed.name}", wholetext=feed in self.json_arrays), feed)
 
-    def _text(self, reader: DataFrameReader | DataStreamReader, feed: Feed) -> DataFrame:
-        whole_files = feed in self.json_arrays
-        text = reader.text(f"{self.folder}/{feed.name}", wholetext=whole_files)
+    def _with_places(self, values: DataFrame, feed: Feed) -> DataFrame:
         place = [
             F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
             F.convert_timezone(None, F.lit("UTC"), "_metadata.file_modification_time").alias("landed_at"),
         ]
-        if whole_files:
-            return text.select(*place, F.col("value").alias("file_text"))
-        return text.select(*place, "_metadata.file_block_start", F.col("value").alias("line_text"))
+        if feed in self.json_arrays:
+            return values.select(*place, F.col("value").alias("file_text"))
+        return values.select(*place, "_metadata.file_block_start", F.col("value").alias("line_text"))
 
 
 Landing = LandingTables | LandingFiles
@@ -102,5 +135,5 @@ def with_line_numbers(text: DataFrame) -> DataFrame:
     )
 
 
-def _named_after(text: DataFrame, name: str | None) -> DataFrame:
-    return text if name is None else text.where(F.col("file_name") > name)
+def _named(text: DataFrame, names: Sequence[str] | None) -> DataFrame:
+    return text if names is None else text.where(F.col("file_name").isin(list(names)))

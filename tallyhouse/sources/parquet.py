@@ -1,14 +1,20 @@
 """Parquet tables named ``<name>.parquet`` in a data folder; each is one file or a folder of files."""
 
+import json
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.schemas import Feed
+from tallyhouse.storage.folders import Folder
 
 FILES_PER_BATCH = 1000
 
+# In a table that the library loads, each load is a subfolder and has a receipt of the same name once it is whole.
+LOAD, RECEIPTS = "load-", "_receipts"
+LOAD_OF_ROW = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -19,9 +25,21 @@ def read_parquet(spark: SparkSession, schema: str, *paths: str) -> DataFrame:
     return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
 
 
-def read_raw(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    """A feed's RAW table."""
-    return read_parquet(spark, feed.raw_schema, table_path(data_dir, feed.raw_table))
+def read_finished_loads(table: Folder, schema: str, *other_paths: str) -> DataFrame:
+    """The rows of a table and of any other paths, without the loads that have no receipt yet."""
+    # In this order, a load that makes progress meanwhile is left out whole.
+    finished = set((table / RECEIPTS).names(LOAD))
+    rows = read_parquet(table.spark, schema, table.path, *other_paths)
+    unfinished = set(table.names(LOAD)) - finished
+    return rows.where(~F.expr(LOAD_OF_ROW).isin(unfinished)) if unfinished else rows
+
+
+def read_raw(spark: SparkSession, data_dir: str, feed: Feed, with_places: bool = False) -> DataFrame:
+    """A feed's RAW table. ``with_places`` adds each row's file and line, if a warehouse has loaded the table."""
+    table = Folder(spark, table_path(data_dir, feed.raw_table))
+    if (table / RECEIPTS).exists():
+        return read_finished_loads(table, feed.loaded_schema if with_places else feed.raw_schema)
+    return read_parquet(spark, feed.raw_schema, table.path)
 
 
 def stream_table(
@@ -40,6 +58,12 @@ def stream_raw(spark: SparkSession, data_dir: str, feed: Feed, files_per_batch:
     return stream_table(spark, data_dir, feed.raw_table, feed.raw_schema, files_per_batch)
 
 
+def literal_names(spark: SparkSession, names: Sequence[str], column: str) -> DataFrame:
+    """A listing of files as rows. JSON brings it into the JVM in one call."""
+    listed = F.from_json(F.lit(json.dumps(list(names))), "array<string>")
+    return spark.range(1, numPartitions=1).select(F.explode(listed).alias(column))
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A handful of fixed rows, built in the JVM so that no Python worker has to start for them."""
     records = F.array(*(F.struct(*map(F.lit, row)).cast(f"struct<{schema}>") for row in rows))

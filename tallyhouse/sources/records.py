@@ -1,7 +1,6 @@
 """Turn landed text into typed records that conform to a feed's declared fields.
 
-Every record keeps ``file_name``, ``line_no`` and ``landed_at``. In a JSON array, ``line_no`` is the record's
-position in the array.
+Every record keeps the place that it came from. In a JSON array, ``line_no`` is the record's position.
 """
 
 from functools import reduce
@@ -13,33 +12,48 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.parsing import read_flag, read_integer, read_json, read_number, read_time
 from tallyhouse.schemas import Feed, Field
 
-DELIVERY_ORDER = ["file_name", "line_no"]
-FAULT = "reason"
+FAULT, IS_MALFORMED = "reason", "is_malformed"
 
-_PLACE = [*DELIVERY_ORDER, "landed_at"]
 _READERS = {"int": read_integer, "double": read_number, "timestamp_ntz": read_time, "boolean": read_flag}
 _MISCOUNTED = "_miscounted_line"
 _CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _MISCOUNTED}
 _CSV_MAX_FIELDS = 20_480
 
 
+def delivery_order(records: DataFrame) -> list[str]:
+    """The columns by which records sort in the order in which they were delivered."""
+    return [name for name in ("file_name", "line_no", "read_order") if name in records.columns]
+
+
 def parse_records(text: DataFrame, feed: Feed) -> DataFrame:
     """One row per delivered record. Unreadable values are null; so is the key of an unreadable record."""
-    return split_records(text, feed).select(*_PLACE, *_conformed(feed))
+    records = split_records(text, feed)
+    return records.select(*delivery_order(records), *_conformed(feed))
 
 
 def checked_csv_records(lines: DataFrame, feed: Feed) -> DataFrame:
     """The same, each with its ``line_text`` and a ``reason``: the first fault that a strict load finds, or null."""
-    return split_records(lines, feed).select(*_PLACE, "line_text", _first_fault(feed).alias(FAULT), *_conformed(feed))
+    return checked_csv_lines(lines.where(_is_csv_record()), feed)
+
+
+def checked_csv_lines(lines: DataFrame, feed: Feed) -> DataFrame:
+    """Add the typed fields and the ``reason`` to every line. A blank or null one has the wrong number of fields."""
+    return _csv_fields(lines, feed).select(*lines.columns, _first_fault(feed).alias(FAULT), *_conformed(feed))
 
 
-def split_records(text: DataFrame, feed: Feed) -> DataFrame:
-    """One row per delivered record with its fields as they came: from CSV by position, from JSON by name."""
+def split_records(text: DataFrame, feed: Feed, with_broken_files: bool = False) -> DataFrame:
+    """One row per delivered record with its fields as they came: from CSV by position, from JSON by name.
+
+    A line that is no JSON object ``is_malformed``, and so is the one row of a broken array if those are asked for.
+    """
     if feed.file_format == "csv":
-        return _csv_fields(text, feed)
+        return _csv_fields(text.where(_is_csv_record()), feed).withColumn(IS_MALFORMED, F.lit(False))
     members = ", ".join(f"{f.name}: {'variant' if f.type == 'boolean' else 'string'}" for f in feed.fields)
-    split = _array_elements if "file_text" in text.columns else _line_objects
-    return split(text, f"struct<{members}>").select(*_PLACE, "record.*")
+    if "file_text" in text.columns:
+        records = _array_elements(text, f"struct<{members}>", with_broken_files)
+    else:
+        records = _line_objects(text, f"struct<{members}>")
+    return records.select(*delivery_order(records), F.isnull("record").alias(IS_MALFORMED), "record.*")
 
 
 def typed_value(feed: Feed, field: Field) -> Column:
@@ -72,7 +86,7 @@ def _first_fault(feed: Feed) -> Column:
 
     too_long = reduce(or_, (F.length(field.name) > field.max_length for field in feed.text_fields))
     return (
-        F.when(F.col(_MISCOUNTED).isNotNull(), "field_count")
+        F.when(F.col(_MISCOUNTED).isNotNull() | ~_has_text().eqNullSafe(True), "field_count")
         .when(F.col(feed.key).isNull(), "missing_key")
         .when(any_unreadable("int", "double"), "bad_number")
         .when(any_unreadable("timestamp_ntz"), "bad_timestamp")
@@ -84,7 +98,7 @@ def _csv_fields(lines: DataFrame, feed: Feed) -> DataFrame:
     schema = ", ".join(f"{name} string" for name in [*feed.field_names, _MISCOUNTED])
     fields = F.from_csv(_without_endless_surplus(F.col("line_text"), feed), schema, _CSV_OPTIONS)
     # As a generator, ``inline`` keeps later filters from being pushed into further copies of the parse.
-    return lines.where((F.col("line_no") > 1) & _has_text()).select("*", F.inline(F.array(fields)))
+    return lines.select("*", F.inline(F.array(fields)))
 
 
 def _without_endless_surplus(line: Column, feed: Feed) -> Column:
@@ -97,15 +111,20 @@ def _without_endless_surplus(line: Column, feed: Feed) -> Column:
 
 def _line_objects(lines: DataFrame, record_type: str) -> DataFrame:
     record = F.explode(F.array(read_json(F.col("line_text"), record_type)))
-    return lines.where(_has_text()).select(*_PLACE, record.alias("record"))
+    return lines.where(_has_text()).select("*", record.alias("record"))
 
 
-def _array_elements(files: DataFrame, record_type: str) -> DataFrame:
+def _array_elements(files: DataFrame, record_type: str, with_broken_files: bool) -> DataFrame:
     parsed = F.array(read_json(F.col("file_text"), f"array<{record_type}>"))
-    objects = F.flatten(F.filter(parsed, lambda elements: F.forall(elements, F.isnotnull)))
-    elements = files.select("file_name", "landed_at", F.posexplode(objects).alias("index", "record"))
+    if_broken = F.array(F.lit(None)) if with_broken_files else F.array()
+    objects = F.transform(parsed, lambda array: F.when(F.forall(array, F.isnotnull), array).otherwise(if_broken))[0]
+    elements = files.select("file_name", F.posexplode(objects).alias("index", "record"))
     return elements.withColumn("line_no", F.col("index").cast("bigint") + 1)
 
 
+def _is_csv_record() -> Column:
+    return F.coalesce(F.col("line_no") > 1, F.lit(True)) & _has_text()
+
+
 def _has_text() -> Column:
     return F.trim("line_text") != ""

@@ -1,7 +1,6 @@
 """Folder operations on whichever file system Spark is configured for."""
 
 import json
-from collections.abc import Sequence
 from contextlib import closing
 from uuid import uuid4
 
@@ -38,37 +37,46 @@ class Folder:
         self._files.deleteOnExit(self._location)
 
     def names(self, prefix: str = "") -> list[str]:
-        """Sorted names of the entries that start with a prefix."""
-        return [entry.getPath().getName() for entry in self._entries(prefix)]
+        """Sorted names of the entries that start with a prefix, fetched from the JVM in one piece."""
+        if not (entries := self._files.globStatus((self / f"{prefix}*")._location)):
+            return []
+        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        joined = getattr(self.spark._jvm, "scala.runtime.ScalaRunTime").genericWrapArray(paths).mkString("\0")
+        return [path.rpartition("/")[2] for path in joined.split("\0")]
 
     def last_name(self, prefix: str) -> str | None:
-        """The last of those names, without fetching the others from the JVM."""
-        entries = self._entries(prefix)
+        """The last of those names, without fetching the others."""
+        entries = self._files.globStatus((self / f"{prefix}*")._location)
         return entries[-1].getPath().getName() if entries else None
 
     def rename_to(self, target: "Folder") -> None:
-        """Move the folder or file in one step to a place that must be free."""
+        """Move the folder or file to a place that must be free. An object store moves a folder file by file."""
         if target.exists():
             raise FileExistsError(f"{target.path} was written by another job")
         if not self._files.rename(self._location, target._location):
             raise OSError(f"could not move {self.path} to {target.path}")
 
+    def finish_move_to(self, target: "Folder") -> None:
+        """Move a folder of files, or those of its files that a stopped move has left behind."""
+        if not target.exists():
+            self.rename_to(target)
+        for name in self.names():
+            if not (target / name).exists():
+                (self / name).rename_to(target / name)
+
     def write_bytes(self, name: str, content: bytes) -> None:
         with closing(self._files.create((self / name)._location, False)) as file:
             file.write(content)
 
-    def write_json(self, name: str, content: dict) -> None:
-        self.write_bytes(name, json.dumps(content).encode())
-
     def publish_json(self, name: str, content: dict) -> None:
         """Write a new file that no reader can see before it is complete."""
         hidden = f"_{uuid4().hex}"
-        self.write_json(hidden, content)
+        self.write_bytes(hidden, json.dumps(content).encode())
         (self / hidden).rename_to(self / name)
 
-    def read_json(self, name: str) -> dict:
-        with closing(self._files.open((self / name)._location)) as file:
+    def read_json(self, name: str) -> dict | None:
+        """The content of a file, or None if there is none of that name."""
+        if not (entry := self / name).exists():
+            return None
+        with closing(self._files.open(entry._location)) as file:
             return json.loads(bytes(file.readAllBytes()))
-
-    def _entries(self, prefix: str) -> Sequence:
-        return self._files.globStatus((self / f"{prefix}*")._location) or []

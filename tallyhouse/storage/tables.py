@@ -1,113 +1,65 @@
-"""Parquet tables whose writes take effect completely or not at all.
+"""Partitioned Parquet tables whose writes take effect completely or not at all.
 
-Written files are never changed or removed, so a stopped job leaves the table as it was, and a DataFrame that
-was read earlier keeps its rows. Each table takes one writer at a time.
+Each write goes to a new folder and takes effect with a small version file that lists the partitions to read.
+Written files are never changed, moved or removed, so a stopped job leaves the table as it was, and a DataFrame
+that was read earlier keeps its rows. Each table takes one writer at a time. The folders are hidden from plain
+Parquet readers, which would count old versions too; ``exports`` serves those.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.changes import DELETED, with_changes
-from tallyhouse.operators.newest import newest_per_key
-from tallyhouse.sources.parquet import read_parquet
 from tallyhouse.storage.folders import Folder
-from tallyhouse.storage.scratch import observed
+from tallyhouse.storage.scratch import checkpoint_with, observed
 
-MAX_CHANGE_SETS = 8
+# A bucketed table is spread over more buckets when they average twice this many rows.
+BUCKET_ROWS_SETTING = "spark.tallyhouse.bucketRows"
+DEFAULT_BUCKET_ROWS = 250_000
 
 # What a job records with a version, to recognise after a stop the work that it has already done.
-Label = str | dict | None
+Label = str | int | dict | None
 
-_RECEIPT = "_receipt.json"
-_LOAD, _WRITE, _VERSION = "load-", "write=", "version-"
-
-
-class AppendTable:
-    """A plain Parquet folder that only grows. Each named load is written hidden and then renamed into it.
-
-    ``earlier_rows`` is the path of existing Parquet data that counts as part of the table without being
-    copied into it.
-    """
-
-    def __init__(self, folder: Folder, schema: str, earlier_rows: str | None = None):
-        self.folder = folder
-        self.schema = schema
-        self._paths = [folder.path, earlier_rows] if earlier_rows else [folder.path]
-
-    def read(self) -> DataFrame:
-        self.folder.create()
-        return read_parquet(self.folder.spark, self.schema, *self._paths)
-
-    def read_loads(self, *load_ids: str) -> DataFrame:
-        return read_parquet(self.folder.spark, self.schema, *(self._load(load_id).path for load_id in load_ids))
-
-    def load_ids(self) -> list[str]:
-        return [name.removeprefix(_LOAD) for name in self.folder.names(_LOAD)]
-
-    def receipt(self, load_id: str) -> dict | None:
-        """What was recorded when the load was appended, or None if it hasn't been."""
-        load = self._load(load_id)
-        return load.read_json(_RECEIPT) if load.exists() else None
-
-    def append(self, rows: DataFrame, load_id: str, notes: Observation | None = None) -> dict:
-        """Append the rows, matching columns by name, unless this load is there already.
-
-        Returns the load's receipt: ``rows_written`` and whatever ``notes`` observed on the way.
-        """
-        if receipt := self.receipt(load_id):
-            return receipt
-        hidden = self.folder / f"_pending-{uuid4().hex}"
-        rows, written = observed(rows.to(StructType.fromDDL(self.schema)), rows_written=F.count("*"))
-        rows.write.parquet(hidden.path)
-        receipt = written.get | (notes.get if notes else {})
-        hidden.write_json(_RECEIPT, receipt)
-        hidden.rename_to(self._load(load_id))
-        return receipt
-
-    def _load(self, load_id: str) -> Folder:
-        if not load_id or set(load_id) & set("/:"):
-            raise ValueError(f"load id {load_id!r} cannot name a folder")
-        return self.folder / f"{_LOAD}{load_id}"
+_WRITE, _VERSION, _BUCKET = "write=", "version-", "bucket"
 
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: the folders that hold its rows, and the rows in each set of later changes."""
+    """One state of a table."""
 
     number: int = 0
     schema: dict | None = None
-    keys: list[str] = field(default_factory=list)
     folders: list[str] = field(default_factory=list)
-    rows_at_rewrite: int = 0
-    change_sets: dict[str, int] = field(default_factory=dict)
+    buckets: int = 0
     last_serial: int = 0
     label: Label = None
 
 
 class Table:
-    """A table that is replaced as a whole, by partition or by key.
-
-    Each write goes to a new folder and takes effect with a small version file that lists the folders to read.
-    No data is moved for that, so it is as safe on an object store as on a file system.
+    """A table that is replaced as a whole or by partition.
 
-    ``keys`` identify a row for ``merge``, and ``partition_by`` names an integer column. ``serial`` names a
-    column of generated keys, whose greatest value so far is kept in ``version().last_serial``. Readers need
-    none of the three.
+    Its partitions are the values of the integer column ``partition_by``, or hash buckets of ``bucket_by``. ``keys``
+    identify a row for ``merge``. ``serial`` names a column of generated keys, whose greatest value so far is kept
+    in ``version().last_serial``. Readers need none of these.
     """
 
     def __init__(
-        self, folder: Folder, keys: Sequence[str] = (), partition_by: str | None = None, serial: str | None = None
+        self,
+        folder: Folder,
+        keys: Sequence[str] = (),
+        partition_by: str | None = None,
+        bucket_by: str | None = None,
+        serial: str | None = None,
     ):
         self.folder = folder
         self.keys = list(keys)
-        self.partition_by = partition_by
-        self.serial = serial
-        self._versions = folder / "_versions"
+        self._partition, self._bucket_by, self._serial = _BUCKET if bucket_by else partition_by, bucket_by, serial
+        self._versions, self._data = folder / "_versions", folder / "_data"
 
     def version(self) -> Version:
         name = self._versions.last_name(_VERSION)
@@ -116,103 +68,92 @@ class Table:
     def exists(self) -> bool:
         return self.version().number > 0
 
-    def read(self) -> DataFrame:
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """All rows, or those of some partitions; the others aren't even listed."""
         version = self.version()
         if not version.number:
             raise FileNotFoundError(f"{self.folder.path} has not been built yet")
-        return self._read(version)
+        folders = version.folders if partitions is None else _among(version.folders, partitions)
+        schema = StructType.fromJson(version.schema)
+        reader = self.folder.spark.read.schema(schema).option("basePath", self._data.path)
+        return reader.parquet(*(f"{self._data.path}/{folder}" for folder in folders)).select(*schema.names)
+
+    def matching(self, batch: DataFrame) -> DataFrame:
+        """The rows whose ``bucket_by`` value the batch has. Only their buckets are read."""
+        buckets = batch.agg(F.collect_set(self._partition_of(self.version()))).first()[0]
+        return self.read(buckets).join(batch.select(self._bucket_by).distinct(), self._bucket_by, "left_semi")
 
     def replace(self, rows: DataFrame, label: Label = None) -> DataFrame:
         """Make the rows the table's whole content, and return them as stored."""
-        version, folders, count = self._write(rows, self.version(), label, self.partition_by)
-        schema = rows.schema.jsonValue()
-        version = replace(version, schema=schema, folders=folders, rows_at_rewrite=count, change_sets={})
-        self._publish(version)
-        return self._read(version)
+        self._commit(rows, self.version(), None, label)
+        return self.read()
 
-    def replace_partitions(self, rows: DataFrame, values: Iterable[int]) -> None:
+    def replace_partitions(self, rows: DataFrame, partitions: Collection[int], label: Label = None) -> None:
         """Make the rows the content of the given partitions, even if that leaves some empty."""
-        version, replaced = self.version(), {f"{self.partition_by}={value}" for value in values}
-        if version.change_sets or not self.partition_by:
-            raise ValueError(f"not all rows of {self.folder.path} lie in partitions")
-        version, folders, _ = self._write(rows, version, None, self.partition_by)
-        if strays := {folder.split("/")[-1] for folder in folders} - replaced:
-            raise ValueError(f"rows lie outside the partitions to replace: {sorted(strays)}")
-        kept = [folder for folder in version.folders if folder.split("/")[-1] not in replaced]
-        self._publish(replace(version, schema=rows.schema.jsonValue(), folders=kept + folders))
+        self._commit(rows, self.version(), partitions, label)
 
     def merge(self, changes: DataFrame, label: Label = None) -> None:
         """Store one row per key, or remove the key where the optional ``_deleted`` column is true.
 
-        Only the changes are written, and readers lay them over the stored rows.
+        Only the partitions of the changes are read and rewritten. A row that moves must be deleted from its old one.
         """
-        if not self.keys:
-            raise ValueError(f"{self.folder.path} has no keys to merge on")
+        if not self.keys or not self._partition:
+            raise ValueError(f"{self.folder.path} needs keys and partitions to merge on")
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
-        version = self.version()
-        if not version.number:
+        if not (version := self.version()).number:
             self.replace(changes.where(~F.col(DELETED)).drop(DELETED), label)
             return
-        if len(version.change_sets) >= MAX_CHANGE_SETS:
-            self._compact(version)
-            version = self.version()
-        self._add_change_set(changes, version, label)
+        changes, touched = checkpoint_with(changes, partitions=F.collect_set(self._partition_of(version)))
+        if partitions := touched["partitions"]:
+            self._commit(with_changes(self.read(partitions), changes, self.keys), version, partitions, label)
 
     def retired_paths(self) -> list[str]:
         """What older versions and stopped writes have left behind, for an operator to archive or expire."""
-        version = self.version()
-        needed = {folder.split("/")[0] for folder in (*version.folders, *version.change_sets)}
-        under_way = _numbered(_WRITE, version.number + 1)
-        writes = (name for name in self.folder.names(_WRITE) if name < under_way and name not in needed)
+        version, retired = self.version(), []
+        for write in (name for name in self._data.names(_WRITE) if name < _numbered(_WRITE, version.number + 1)):
+            inside = {f"{write}/{name}" for name in (self._data / write).names() if "=" in name} or {write}
+            retired += [write] if inside.isdisjoint(version.folders) else sorted(inside.difference(version.folders))
         files = (name for name in self._versions.names(_VERSION) if name < _numbered(_VERSION, version.number))
-        return [f"{self.folder.path}/{name}" for name in writes] + [f"{self._versions.path}/{name}" for name in files]
-
-    def _compact(self, version: Version) -> None:
-        """Combine the change sets into one, or into the table once they reach a quarter of its size."""
-        if 4 * sum(version.change_sets.values()) >= version.rows_at_rewrite:
-            self.replace(self._read(version), version.label)
-        else:
-            self._add_change_set(self._net_changes(version), replace(version, change_sets={}), version.label)
-
-    def _add_change_set(self, changes: DataFrame, current: Version, label: Label) -> None:
-        schema = StructType.fromJson(current.schema).toNullable().add(DELETED, "boolean")
-        version, (folder,), count = self._write(changes.to(schema), current, label, None)
-        self._publish(replace(version, change_sets=version.change_sets | ({folder: count} if count else {})))
-
-    def _write(
-        self, rows: DataFrame, current: Version, label: Label, partition_by: str | None
-    ) -> tuple[Version, list[str], int]:
-        """Write rows for the version after ``current``. Returns that version, their folders and their number."""
-        name = f"{_numbered(_WRITE, current.number + 1)}-{uuid4().hex}"
-        if partition_by:
-            rows = rows.hint("rebalance", F.col(partition_by))
-        rows, written = observed(rows, count=F.count("*"), serial=F.max(self.serial or F.lit(0)))
-        rows.write.parquet(f"{self.folder.path}/{name}", partitionBy=partition_by)
-        totals, folders = written.get, [name]
-        if partition_by:
-            folders = [f"{name}/{partition}" for partition in (self.folder / name).names(f"{partition_by}=")]
-        last_serial = max(current.last_serial, totals["serial"] or 0)
-        version = replace(current, number=current.number + 1, keys=self.keys, last_serial=last_serial, label=label)
-        return version, folders, totals["count"]
-
-    def _publish(self, version: Version) -> None:
+        return [f"{self._data.path}/{name}" for name in retired] + [f"{self._versions.path}/{name}" for name in files]
+
+    def _partition_of(self, version: Version) -> Column:
+        return F.pmod(F.xxhash64(self._bucket_by), version.buckets) if self._bucket_by else F.col(self._partition)
+
+    def _commit(self, rows: DataFrame, current: Version, partitions: Collection[int] | None, label: Label) -> None:
+        """Write the version after ``current``, in which the rows replace some partitions or, for None, all."""
+        name, schema = f"{_numbered(_WRITE, current.number + 1)}-{uuid4().hex}", rows.schema.jsonValue()
+        if self._bucket_by and not current.buckets:
+            current = replace(current, buckets=int(self.folder.spark.conf.get("spark.sql.shuffle.partitions")))
+        if self._partition:
+            rows = rows.withColumn(self._partition, self._partition_of(current))
+            rows = rows.hint("rebalance", F.col(self._partition))
+        rows, written = observed(rows, count=F.count("*"), serial=F.max(self._serial or F.lit(0)))
+        rows.write.parquet(f"{self._data.path}/{name}", partitionBy=self._partition)
+        folders = [name]
+        if self._partition:
+            folders = [f"{name}/{partition}" for partition in (self._data / name).names(f"{self._partition}=")]
+        mean_rows = written.get["count"] / max(len(folders), 1)
+        if partitions is not None:
+            if strays := set(folders).difference(_among(folders, partitions)):
+                raise ValueError(f"rows lie outside the partitions to replace: {sorted(strays)}")
+            folders += sorted(set(current.folders).difference(_among(current.folders, partitions)))
+        last_serial = max(current.last_serial, written.get["serial"] or 0)
+        version = Version(current.number + 1, schema, folders, current.buckets, last_serial, label)
         self._versions.publish_json(f"{_numbered(_VERSION, version.number)}.json", asdict(version))
+        if self._bucket_by:
+            self._keep_buckets_small(version, mean_rows)
 
-    def _read(self, version: Version) -> DataFrame:
-        schema = StructType.fromJson(version.schema)
-        rows = self._scan(version.folders, schema).select(*schema.names)
-        return with_changes(rows, self._net_changes(version), version.keys) if version.change_sets else rows
-
-    def _net_changes(self, version: Version) -> DataFrame:
-        changes = self._scan(version.change_sets, StructType.fromJson(version.schema).add(DELETED, "boolean"))
-        if len(version.change_sets) > 1:
-            changes = newest_per_key(changes, version.keys, ["write"])
-        return changes.drop("write")
-
-    def _scan(self, folders: Iterable[str], schema: StructType) -> DataFrame:
-        reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
-        return reader.parquet(*(f"{self.folder.path}/{folder}" for folder in folders))
+    def _keep_buckets_small(self, version: Version, rows_per_written_bucket: float) -> None:
+        """Outgrown buckets at least double in number, so over time a row is rewritten for this about once."""
+        size = int(self.folder.spark.conf.get(BUCKET_ROWS_SETTING, str(DEFAULT_BUCKET_ROWS)))
+        if rows_per_written_bucket >= 2 * size and (buckets := self.read().count() // size) >= 2 * version.buckets:
+            self._commit(self.read(), replace(version, buckets=buckets), None, version.label)
+
+
+def _among(folders: list[str], partitions: Collection[int]) -> list[str]:
+    wanted = set(map(str, partitions))
+    return [folder for folder in folders if folder.rpartition("=")[2] in wanted]
 
 
 def _numbered(prefix: str, number: int) -> str:

@@ -1,56 +1,69 @@
 """The folder layout of one warehouse.
 
     raw/<table>.parquet/   what was loaded, append-only; usable as the data folder of every report
-    analytics/<table>/     dimensions, facts, marts and published reports
+    analytics/<table>/     dimensions, facts, marts and published reports, in versions
+    published/<table>/     the current star schema, mart and extract as plain Parquet, for other tools
     quarantine/<table>/    rejected input, kept for repair
     state/<table>/         what incremental and streaming jobs remember
-    streams/<job>/         progress of the streams
+    streams/<job>/         progress and state of the streams
 """
 
 from collections.abc import Sequence
+from copy import copy
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import Calendar
+from tallyhouse.functions.times import Calendar, instant
 from tallyhouse.operators.history import History
-from tallyhouse.schemas import Feed
+from tallyhouse.schemas import LOADED_AT, Feed
 from tallyhouse.sources.parquet import stream_raw, table_path
+from tallyhouse.storage.exports import Exports
 from tallyhouse.storage.folders import Folder
+from tallyhouse.storage.loads import AppendTable, RawTable
 from tallyhouse.storage.scratch import scratch_folder
-from tallyhouse.storage.tables import AppendTable, Table
+from tallyhouse.storage.tables import Table
 
 
 class Warehouse:
     """The tables under ``root``.
 
     ``earlier_raw`` is a data folder of RAW tables from before this warehouse existed. Their rows count as
-    part of RAW, and are read where they are.
+    part of RAW, and are read where they are. ``publish_to`` puts the published tables in another place.
     """
 
-    def __init__(self, spark: SparkSession, root: str, earlier_raw: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, earlier_raw: str | None = None, publish_to: str | None = None):
         self.spark = spark
         self.root = Folder(spark, root)
         self.calendar = Calendar.of(spark)
+        self.published = Exports(Folder(spark, publish_to) if publish_to else self.root / "published")
         self._earlier_raw = earlier_raw
-        self._views: set[str] = set()
+        self._is_loaded = F.lit(True)
 
     @classmethod
     def temporary(cls, spark: SparkSession, earlier_raw: str | None = None) -> "Warehouse":
         """A new warehouse in the shared scratch folder, which lasts until the application ends."""
         return cls(spark, scratch_folder(spark), earlier_raw)
 
-    def raw(self, feed: Feed) -> AppendTable:
+    def as_loaded_before(self, time: datetime) -> "Warehouse":
+        """The same warehouse, for rebuilds that leave out the RAW rows stamped at or after a time."""
+        earlier = copy(self)
+        earlier._is_loaded = F.isnull(LOADED_AT) | (F.col(LOADED_AT) < instant(time))
+        return earlier
+
+    def raw(self, feed: Feed) -> RawTable:
         """A feed's RAW table. Loaded rows also record the ``file_name`` and ``line_no`` they came from."""
-        return AppendTable(
+        return RawTable(
             Folder(self.spark, table_path(f"{self.root.path}/raw", feed.raw_table)),
-            f"{feed.raw_schema}, file_name string, line_no bigint",
+            feed.loaded_schema,
             self._earlier_raw and table_path(self._earlier_raw, feed.raw_table),
         )
 
     def read_raw(self, feed: Feed) -> DataFrame:
         """The declared columns of a feed's RAW table."""
-        return self.raw(feed).read().select(*feed.raw_columns)
+        return self.raw(feed).read().where(self._is_loaded).select(*feed.raw_columns)
 
     def stream_raw(self, feed: Feed) -> DataFrame:
         """A feed's RAW rows as a stream: those that are there, then each load as it is appended."""
@@ -58,18 +71,16 @@ class Warehouse:
         folders = filter(None, [f"{self.root.path}/raw", self._earlier_raw])
         return reduce(DataFrame.union, (stream_raw(self.spark, folder, feed) for folder in folders))
 
-    def table(
-        self, name: str, keys: Sequence[str] = (), partition_by: str | None = None, serial: str | None = None
-    ) -> Table:
+    def table(self, name: str, keys: Sequence[str] = (), **layout: str) -> Table:
         """An analytics table. Its name is enough to read it."""
-        return Table(self.root / f"analytics/{name}", keys, partition_by, serial)
+        return Table(self.root / f"analytics/{name}", keys, **layout)
 
     def table_names(self) -> list[str]:
         """The analytics tables that have been built."""
         return [name for name in (self.root / "analytics").names() if self.table(name).exists()]
 
     def dimension(self, history: History) -> Table:
-        return self.table(history.name, [history.key], serial=history.key)
+        return self.table(history.name, [history.key], bucket_by=history.id, serial=history.key)
 
     def quarantine(self, name: str, schema: str) -> AppendTable:
         return AppendTable(self.root / f"quarantine/{name}", schema)
@@ -78,7 +89,8 @@ class Warehouse:
         return AppendTable(self.root / f"state/{name}", schema)
 
     def state_table(self, name: str, keys: Sequence[str]) -> Table:
-        return Table(self.root / f"state/{name}", keys)
+        """A table that a job looks rows up in, by the first of their keys."""
+        return Table(self.root / f"state/{name}", keys, bucket_by=keys[0])
 
     def stream_progress(self, job: str) -> str:
         return f"{self.root.path}/streams/{job}"
@@ -87,13 +99,3 @@ class Warehouse:
         """The files and folders that no table's current version needs. The library never removes them."""
         layers = (self.root / layer for layer in ("analytics", "state"))
         return [path for layer in layers for name in layer.names() for path in Table(layer / name).retired_paths()]
-
-    def create_view(self, name: str, rows: DataFrame) -> None:
-        """Publish a query over RAW as a view of the session, which ``refresh_views`` keeps current."""
-        rows.createOrReplaceTempView(name)
-        self._views.add(name)
-
-    def refresh_views(self) -> None:
-        """Let the views see newly appended files. This lists folders; it rebuilds nothing."""
-        for name in sorted(self._views):
-            self.spark.catalog.refreshTable(name)

@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.jobs.transform import store_versions
 from tallyhouse.operators.changes import changes_between
 from tallyhouse.operators.history import versions_of, with_missing_keys, with_stored_keys
-from tallyhouse.operators.joins import narrowed_to
 from tallyhouse.plans.dimensions import CUSTOMER_HISTORY
 from tallyhouse.plans.staging import clean_customers
 from tallyhouse.schemas import CUSTOMERS, LOADED_AT
@@ -25,23 +24,23 @@ def start_customer_history(raw_customers: DataFrame, warehouse: Warehouse, every
     """Rework the history of each batch's customers, and merge the difference into ``live_dim_customers``.
 
     A late row can turn a reload that looked unchanged into a real change, so the versions alone are not
-    enough to go on: every cleaned row is kept in a log. Versions that survive keep their keys.
+    enough to go on: every cleaned row is kept as well. Both tables are bucketed by customer, and a batch reads and
+    rewrites only the buckets of its own. Versions that survive keep their keys.
     """
     history, table = LIVE_CUSTOMERS, warehouse.dimension(LIVE_CUSTOMERS)
     observations = clean_customers(raw_customers).select(history.id, LOADED_AT, *history.tracked)
-    log = warehouse.state_log("customer_observations", observations.schema.toNullable().toDDL())
+    seen = warehouse.state_table("customer_observations", [history.id, LOADED_AT])
 
     def versions(rows: DataFrame) -> DataFrame:
         return versions_of(rows, history.id, LOADED_AT, history.tracked)
 
-    def write(rows: DataFrame, batch: str) -> None:
-        log.append(rows, batch)
+    def write(rows: DataFrame, _: str) -> None:
+        arrived = checkpoint(rows.distinct())
+        seen.merge(arrived)
         if not table.exists():
-            store_versions(warehouse, history, versions(log.read()))
+            store_versions(warehouse, history, versions(seen.read()))
             return
-        arrived = log.read_loads(batch)
-        stored = checkpoint(narrowed_to(table.read(), arrived, [history.id]))
-        reworked = versions(checkpoint(narrowed_to(log.read(), arrived, [history.id])))
+        stored, reworked = checkpoint(table.matching(arrived)), versions(checkpoint(seen.matching(arrived)))
         keyed = with_missing_keys(with_stored_keys(reworked, stored, history), history, table.version().last_serial)
         table.merge(changes_between(stored, keyed, table.keys))
 

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.functions.times import instant, utc_now
+from tallyhouse.functions.times import instant
 from tallyhouse.jobs.batch_load import last_delivered
-from tallyhouse.operators.newest import top_per_key
-from tallyhouse.plans.staging import stage_orders
+from tallyhouse.jobs.transform import publish_staging
+from tallyhouse.plans.staging import newest_events
 from tallyhouse.schemas import EVENTS, LOADED_AT, ORDERS
 from tallyhouse.sources.landing import Landing, LandingTables, with_line_numbers
-from tallyhouse.sources.records import DELIVERY_ORDER, FAULT, checked_csv_records
-from tallyhouse.storage.tables import AppendTable
+from tallyhouse.sources.records import FAULT, checked_csv_records
+from tallyhouse.storage.loads import AppendTable
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.streaming.runner import start_stream
 
@@ -31,14 +31,13 @@ def start_order_ingest(
     """
 
     def write(lines: DataFrame, batch: str) -> None:
-        stamp = F.col("landed_at") if stamp_with_landing_time else instant(utc_now())
+        stamp = F.col("landed_at") if stamp_with_landing_time else instant(warehouse.raw(ORDERS).next_stamp())
         records = checked_csv_records(with_line_numbers(lines), ORDERS).persist()
         try:
             warehouse.raw(ORDERS).append(records.where(F.isnull(FAULT)).withColumn(LOADED_AT, stamp), batch)
             rejected_orders(warehouse).append(records.where(F.isnotnull(FAULT)), batch)
         finally:
             records.unpersist()
-        warehouse.refresh_views()
 
     return start_stream(landing.stream(ORDERS), warehouse, "order_ingest", write, every)
 
@@ -46,23 +45,20 @@ def start_order_ingest(
 def start_event_ingest(landing: Landing, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Append arriving web events to RAW, each at most once per batch.
 
-    Copies in different batches are settled on reading, by ``delivered_events``. That needs no state in the
-    stream, and so works however far apart they arrive.
+    Copies in different batches are settled on reading, by staging and ``delivered_events`` alike. That needs no
+    state in the stream, and so works however far apart they arrive.
     """
 
     def write(text: DataFrame, batch: str) -> None:
-        events, counts = last_delivered(with_line_numbers(text), EVENTS)
-        warehouse.raw(EVENTS).append(events.withColumn(LOADED_AT, instant(utc_now())), batch, counts)
-        warehouse.refresh_views()
+        table, (events, counts) = warehouse.raw(EVENTS), last_delivered(with_line_numbers(text), EVENTS)
+        table.append(events.withColumn(LOADED_AT, instant(table.next_stamp())), batch, lambda: counts.get)
 
     return start_stream(landing.stream(EVENTS), warehouse, "event_ingest", write, every)
 
 
 def delivered_events(warehouse: Warehouse) -> DataFrame:
     """Each event of RAW once, as the last file delivered it, whichever file was loaded last."""
-    last_first = [F.desc(name) for name in (*DELIVERY_ORDER, LOADED_AT)]
-    events = top_per_key(warehouse.raw(EVENTS).read(), ["event_id"], last_first, 1, "rank")
-    return events.select(*EVENTS.field_names)
+    return newest_events(warehouse.raw(EVENTS).read()).select(*EVENTS.field_names)
 
 
 def stream_ingest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +85,6 @@ def stream_ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_orders_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed order files onto the stored RAW rows, and read the staging view made beforehand."""
     warehouse = Warehouse.temporary(spark, data_dir)
-    warehouse.create_view("stg_orders", stage_orders(warehouse.read_raw(ORDERS)))
+    publish_staging(warehouse)
     start_order_ingest(LandingTables(spark, data_dir), warehouse, stamp_with_landing_time=True).awaitTermination()
     return spark.table("stg_orders")

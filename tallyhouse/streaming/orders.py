@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.times import Calendar
-from tallyhouse.jobs.incremental import counted_month, live_fact, live_mart, refresh_months, write_orders
+from tallyhouse.jobs.incremental import live_fact, live_mart, refresh_months, stored_month, write_orders
 from tallyhouse.plans.facts import MONTH_KEY
 from tallyhouse.plans.marts import MART_ORDER
 from tallyhouse.plans.staging import ORDER_RANKING, clean_orders
@@ -16,17 +16,20 @@ from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.streaming.runner import start_stream
 
 
-def newest_so_far(versions: DataFrame, calendar: Calendar) -> DataFrame:
-    """Each order's newest RAW row so far, and the ``months`` in which any of its versions would count.
+def new_winners(versions: DataFrame, calendar: Calendar) -> DataFrame:
+    """The rows of a stream that outrank all earlier versions of their order, with the ``months`` that it was ever in.
 
-    On a stream this is one state entry per order, so an arriving row is judged by a point lookup and not by
-    a scan of the fact. The entry of an invalid order stays, which keeps an older version from reviving it.
+    This is one state entry per order, so an arriving row is judged by a point lookup and not by a scan of the
+    fact. The entry of an invalid order stays, which keeps an older version from reviving it. Of equal rows the
+    first to arrive wins, so a copy is passed on no more than an older version is.
     """
     ranking = [part for name in ORDER_RANKING for part in (F.isnull(name).alias(f"no_{name}"), F.col(name))]
+    earliness = -F.unix_micros(F.current_timestamp())
     return (
-        clean_orders(versions.withColumn("version", F.struct(*ranking)))
+        clean_orders(versions.withColumn("version", F.struct(*ranking, earliness.alias("earliness"))))
         .groupBy("order_id")
-        .agg(F.max("version").alias("version"), F.collect_set(counted_month(calendar)).alias("months"))
+        .agg(F.max("version").alias("version"), F.collect_set(stored_month(calendar)).alias("months"))
+        .where(F.col("version.earliness") == earliness)
         .select("order_id", *(f"version.{name}" for name in ORDER_RANKING), "months")
     )
 
@@ -34,19 +37,20 @@ def newest_so_far(versions: DataFrame, calendar: Calendar) -> DataFrame:
 def start_order_stream(
     versions: DataFrame, warehouse: Warehouse, every: str | None = None, refresh_mart: bool = True
 ) -> StreamingQuery:
-    """Write each touched order's newest version to the live fact, and recompute the months it may be in.
+    """Write the orders whose newest version changed to the live fact, and recompute the months they may be in.
 
     Both writes set values and add to none, so repeating a batch after a stop counts nothing twice.
     """
 
     def write(orders: DataFrame, _: str) -> None:
         orders = checkpoint(orders)
-        write_orders(warehouse, orders)
+        months = orders.select(F.explode("months").alias("month")).agg(F.collect_set("month")).first()[0]
+        if months or not live_fact(warehouse).exists():
+            write_orders(warehouse, orders, months)
         if refresh_mart:
-            months = orders.select(F.explode("months").alias("month")).agg(F.collect_set("month")).first()[0]
             refresh_months(warehouse, months)
 
-    return start_stream(newest_so_far(versions, warehouse.calendar), warehouse, "live_orders", write, every)
+    return start_stream(new_winners(versions, warehouse.calendar), warehouse, "live_orders", write, every)
 
 
 def stream_fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.joins import without_keys
-from tallyhouse.operators.spans import END, PERIOD, START, join_nearby, spans_of
+from tallyhouse.operators.spans import join_nearby
 from tallyhouse.plans.staging import clean_events, is_purchase
 from tallyhouse.schemas import EVENTS, NO_PRODUCT, ORDERS
-from tallyhouse.session import side_by_side
 from tallyhouse.sources.parquet import stream_raw
-from tallyhouse.storage.tables import AppendTable, Table
+from tallyhouse.storage.loads import AppendTable
+from tallyhouse.storage.scratch import checkpoint
 from tallyhouse.storage.warehouse import Warehouse
-from tallyhouse.streaming.day_log import DayLog
 from tallyhouse.streaming.runner import start_stream
 
 MATCH_DISTANCE = timedelta(minutes=10)
@@ -23,41 +22,33 @@ _KEYS = ["customer_id", "product_id"]
 
 
 def start_purchase_matching(
-    raw_events: DataFrame, raw_orders: DataFrame, warehouse: Warehouse, every: str | None = None
+    raw_events: DataFrame, raw_orders: DataFrame, warehouse: Warehouse, every: str | None = None, lanes: int = 4
 ) -> StreamingQuery:
     """Store each purchase with the orders of the same customer and product that are close to it in time.
 
-    Both streams go into one log, and each side's new rows meet all of the other's, so either may come first.
+    Spark's join of two streams remembers both sides, so either may come first. The matches of a guest account and
+    a best seller are spread over ``lanes``, whose number must stay the same when the stream is resumed.
     """
-    times = ", ".join(f"{name} timestamp_ntz" for name in (PERIOD, START, END))
-    schema = f"event_id string, order_id string, customer_id string, product_id string, {times}"
-    log = DayLog(warehouse, "checkouts", schema, _KEYS, PERIOD)
-
-    def store_matches(rows: DataFrame, batch: str) -> None:
-        matchable = rows.dropna(subset=_KEYS).where(F.col("product_id") != NO_PRODUCT)
-        spans = log.record(spans_of(matchable, ["event_id", "order_id", *_KEYS], "time", MATCH_DISTANCE), batch)
-        of_new_purchases = _matches(spans.rows, spans.rows.unionByName(spans.earlier))
-        _matches_table(warehouse).merge(of_new_purchases.unionByName(_matches(spans.earlier, spans.rows)).distinct())
-
-    def write(rows: DataFrame, batch: str) -> None:
-        side_by_side(
-            warehouse.spark,
-            lambda: store_matches(rows, batch),
-            lambda: _purchases_log(warehouse).append(rows.select("event_id").dropna(), batch),
-        )
+
+    def matchable(rows: DataFrame, *columns: str) -> DataFrame:
+        return rows.select(*_KEYS, *columns).dropna().where(F.col("product_id") != NO_PRODUCT).distinct()
+
+    def write(found: DataFrame, batch: str) -> None:
+        _findings(warehouse).append(checkpoint(found.distinct()), batch)
 
     purchases = clean_events(raw_events).where(is_purchase())
-    both = purchases.select("event_id", *_KEYS, F.col("event_ts").alias("time")).unionByName(
-        raw_orders.select("order_id", *_KEYS, F.col("order_date").alias("time")), allowMissingColumns=True
-    )
-    return start_stream(both, warehouse, "purchase_matching", write, every)
+    sides = matchable(raw_orders, "order_id", "order_date"), matchable(purchases, "event_id", "event_ts")
+    matches = join_nearby(*sides, _KEYS, ("order_date", "event_ts"), MATCH_DISTANCE, lanes)
+    findings = matches.select("event_id", "order_id").union(purchases.select("event_id", F.lit(None)))
+    return start_stream(findings, warehouse, "purchase_matching", write, every, output_mode="append")
 
 
 def purchase_matches(warehouse: Warehouse) -> DataFrame:
     """Each match so far, and one row without an order for each purchase that has none yet."""
-    found, purchases = _matches_table(warehouse).read(), _purchases_log(warehouse).read().distinct()
-    unmatched = without_keys(purchases, found.select("event_id").distinct(), ["event_id"])
-    return found.unionByName(unmatched, allowMissingColumns=True).withColumn("matched", F.isnotnull("order_id"))
+    findings, is_match = _findings(warehouse).read(), F.isnotnull("order_id")
+    matches, purchases = findings.where(is_match).distinct(), findings.where(~is_match).distinct()
+    unmatched = without_keys(purchases, matches.select("event_id").distinct(), ["event_id"])
+    return matches.unionByName(unmatched).withColumn("matched", is_match)
 
 
 def stream_purchase_order_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,15 +59,6 @@ def stream_purchase_order_match(spark: SparkSession, data_dir: str) -> DataFrame
     return purchase_matches(warehouse)
 
 
-def _matches(purchases: DataFrame, orders: DataFrame) -> DataFrame:
-    purchases = purchases.where(F.isnotnull("event_id")).drop("order_id")
-    orders = orders.where(F.isnotnull("order_id")).drop("event_id")
-    return join_nearby(orders, purchases, _KEYS, MATCH_DISTANCE).select("event_id", "order_id")
-
-
-def _matches_table(warehouse: Warehouse) -> Table:
-    return warehouse.table("purchase_matches", ["event_id", "order_id"])
-
-
-def _purchases_log(warehouse: Warehouse) -> AppendTable:
-    return warehouse.state_log("purchases", "event_id string")
+def _findings(warehouse: Warehouse) -> AppendTable:
+    """The matches, and every purchase once more without an order."""
+    return warehouse.state_log("purchase_findings", "event_id string, order_id string")

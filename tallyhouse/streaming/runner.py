@@ -4,6 +4,7 @@ from collections.abc import Callable
 from concurrent.futures import Future
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.session import session_settings
@@ -18,16 +19,29 @@ _STATE_SETTINGS = {
 }
 
 
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the first batch that has it. Spark's state store remembers them all.
+
+    Unlike ``dropDuplicates``, an aggregate combines before the shuffle, so a flood of copies doesn't reach one task.
+    Within a stream, ``current_timestamp`` is the time of the batch, and stays the same when that is repeated.
+    """
+    sightings = rows.withColumn("_seen", F.current_timestamp()).groupBy(*rows.columns)
+    seen = sightings.agg(F.min("_seen").alias("_first"), F.max("_seen").alias("_last"))
+    return seen.where(F.col("_first") == F.col("_last")).select(*rows.columns)
+
+
 def start_stream(
     rows: DataFrame,
     warehouse: Warehouse,
     job: str,
     write_batch: Callable[[DataFrame, str], None],
     every: str | None = None,
+    output_mode: str = "update",
 ) -> StreamingQuery:
     """Call ``write_batch`` with each micro-batch and a name for it.
 
     A batch that was under way at a stop comes again under the same name, which is how writers recognise it.
+    If the stream has state, they must evaluate even such a batch, and each only once: a checkpoint does both.
     With ``every``, such as '1 minute', the stream keeps polling; without, it ends once it has caught up.
     """
     stream_id: Future[str] = Future()
@@ -38,7 +52,7 @@ def start_stream(
             write_batch(batch, f"{stream_id.result()}-{number}")
 
     writer = (
-        rows.writeStream.outputMode("update")
+        rows.writeStream.outputMode(output_mode)
         .option("checkpointLocation", warehouse.stream_progress(job))
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(write)

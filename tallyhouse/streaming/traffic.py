@@ -1,28 +1,24 @@
 """Site traffic and purchases per device, in sliding windows of event time."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.windows import distinct_per_window
+from tallyhouse.functions.times import week_number
 from tallyhouse.plans.staging import clean_events, is_purchase
 from tallyhouse.schemas import EVENTS
 from tallyhouse.sources.parquet import stream_raw
+from tallyhouse.storage.scratch import checkpoint_with
 from tallyhouse.storage.tables import Table
 from tallyhouse.storage.warehouse import Warehouse
-from tallyhouse.streaming.day_log import DayLog, LoggedBatch
-from tallyhouse.streaming.runner import start_stream
-
-WINDOW_LENGTH, WINDOW_SLIDE = timedelta(hours=1), timedelta(minutes=15)
+from tallyhouse.streaming.runner import first_sightings, start_stream
 
-_COUNTS = ("event_count", "purchases")
+WINDOW_LENGTH, WINDOW_SLIDE = "1 hour", "15 minutes"
+WEEK = "week"
 
 
 def traffic_table(warehouse: Warehouse) -> Table:
-    return warehouse.table("live_traffic", ["window_start", "device"])
+    return warehouse.table("live_traffic", partition_by=WEEK)
 
 
 def start_traffic_windows(raw_events: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -30,40 +26,33 @@ def start_traffic_windows(raw_events: DataFrame, warehouse: Warehouse, every: st
 
     Counts are added up, so the table records the batch that it last took and doesn't take it twice.
     """
-    schema = "event_id string, device string, event_ts timestamp_ntz, is_purchase boolean"
-    log, table = DayLog(warehouse, "event_sightings", schema, ["event_id"], "event_ts"), traffic_table(warehouse)
-
-    def write(events: DataFrame, batch: str) -> None:
+    table, as_purchase = traffic_table(warehouse), F.col("as_purchase")
+    window = ["window_start", "window_end", "device"]
+
+    def write(sightings: DataFrame, batch: str) -> None:
+        counts = sightings.groupBy(*window, week_number("window_start").alias(WEEK)).agg(
+            F.count_if(~as_purchase).alias("event_count"), F.count_if(as_purchase).alias("purchases")
+        )
+        counts, touched = checkpoint_with(counts, weeks=F.collect_set(WEEK))
         if table.version().label == batch:
             return
-        counts = _newly_seen(log.record(events, batch))
         if table.exists():
-            stored = table.read().select(*table.keys, F.struct(*_COUNTS).alias("stored"))
-            totals = {name: F.col(name) + F.coalesce(f"stored.{name}", F.lit(0)) for name in _COUNTS}
-            counts = lookup(counts, stored, table.keys).withColumns(totals).drop("stored")
-        table.merge(counts, batch)
-
-    events = clean_events(raw_events).select("event_id", "device", "event_ts", is_purchase().alias("is_purchase"))
-    return start_stream(events.where(F.isnotnull("event_ts")), warehouse, "live_traffic", write, every)
+            totals = (F.sum(name).alias(name) for name in ("event_count", "purchases"))
+            counts = counts.unionByName(table.read(touched["weeks"])).groupBy(*window, WEEK).agg(*totals)
+        table.replace_partitions(counts, touched["weeks"], batch)
+
+    roles = F.when(is_purchase(), F.lit([False, True])).otherwise(F.lit([False]))
+    sightings = (
+        clean_events(raw_events)
+        .select("event_id", "device", F.window("event_ts", WINDOW_LENGTH, WINDOW_SLIDE), roles.alias("roles"))
+        .select("event_id", "window.start", "window.end", "device", F.explode("roles"))
+        .toDF("event_id", *window, "as_purchase")
+    )
+    return start_stream(first_sightings(sightings), warehouse, "live_traffic", write, every)
 
 
 def stream_traffic_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor events and purchases per device in one-hour windows that start every 15 minutes."""
     warehouse = Warehouse.temporary(spark)
     start_traffic_windows(stream_raw(spark, data_dir, EVENTS), warehouse).awaitTermination()
-    return traffic_table(warehouse).read()
-
-
-def _newly_seen(batch: LoggedBatch) -> DataFrame:
-    """Each window's distinct counts with the batch, less those without it."""
-    old, purchase = F.col("is_old"), F.col("is_purchase")
-    sightings = batch.rows.unionByName(batch.earlier.withColumn("is_old", F.lit(True)), allowMissingColumns=True)
-    conditions = {"events": F.lit(True), "old_events": old, "purchases": purchase, "old_purchases": old & purchase}
-    counts = distinct_per_window(sightings, ["device"], "event_id", "event_ts", WINDOW_LENGTH, WINDOW_SLIDE, conditions)
-    return counts.select(
-        "window_start",
-        (F.col("window_start") + F.lit(WINDOW_LENGTH)).alias("window_end"),
-        "device",
-        (F.col("events") - F.col("old_events")).alias("event_count"),
-        (F.col("purchases") - F.col("old_purchases")).alias("purchases"),
-    )
+    return traffic_table(warehouse).read().drop(WEEK)

@@ -1,28 +1,28 @@
 """Customer visits that grow, and join up, as their events arrive in any order."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.functions.times import week_number
 from tallyhouse.operators.changes import changes_between
-from tallyhouse.operators.joins import narrowed_to, without_keys
 from tallyhouse.operators.spans import END, PERIOD, START, spans_of, with_run_numbers
 from tallyhouse.reports.journeys import VISIT_GAP
 from tallyhouse.schemas import EVENTS
 from tallyhouse.sources.parquet import stream_raw
-from tallyhouse.storage.scratch import checkpoint
+from tallyhouse.storage.scratch import checkpoint_with
 from tallyhouse.storage.tables import Table
 from tallyhouse.storage.warehouse import Warehouse
-from tallyhouse.streaming.day_log import DayLog, LoggedBatch
-from tallyhouse.streaming.runner import start_stream
+from tallyhouse.streaming.runner import first_sightings, start_stream
+
+# A visit is stored under the week in which it began, or under ``_LONG`` if it outlasts the next week too.
+WEEK, _LONG = "week", 1_000_000
 
 _IDENTITY = ["event_id", "customer_id", "event_ts"]
 
 
 def visits_table(warehouse: Warehouse) -> Table:
-    return warehouse.table("live_visits", ["customer_id", "visit_start"])
+    return warehouse.table("live_visits", ["customer_id", "visit_start", WEEK], partition_by=WEEK)
 
 
 def start_visits(raw_events: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -30,40 +30,35 @@ def start_visits(raw_events: DataFrame, warehouse: Warehouse, every: str | None
 
     Event counts are added up, so the table records the batch that it last took and doesn't take it twice.
     """
-    schema = "event_id string, customer_id string, event_ts timestamp_ntz"
-    log, table = DayLog(warehouse, "visit_events", schema, _IDENTITY, "event_ts"), visits_table(warehouse)
+    table, gap = visits_table(warehouse), F.lit(VISIT_GAP)
 
     def write(events: DataFrame, batch: str) -> None:
-        if table.version().label == batch:
-            return
-        arrived = log.record(events.distinct(), batch)
-        fresh = without_keys(arrived.rows, arrived.earlier, _IDENTITY)
-        pieces = spans_of(fresh, ["customer_id"], "event_ts", VISIT_GAP, F.count("*").alias("event_count"))
+        pieces, reach = checkpoint_with(
+            spans_of(events, ["customer_id"], "event_ts", VISIT_GAP, F.count("*").alias("event_count")).drop(PERIOD),
+            first=F.collect_set(week_number(F.col(START) - gap)),
+            last=F.collect_set(week_number(F.col(END) + gap)),
+        )
         if not table.exists():
-            table.merge(_joined_up(pieces), batch)
-            return
-        stored = checkpoint(_within_reach(table.read(), arrived))
-        earlier = stored.withColumnsRenamed({"visit_start": START, "visit_end": END})
-        table.merge(changes_between(stored, _joined_up(pieces.drop(PERIOD).unionByName(earlier)), table.keys), batch)
+            table.replace(_joined_up(pieces), batch)
+        elif table.version().label != batch:
+            weeks = {_LONG, *reach["last"], *reach["first"], *(week - 1 for week in reach["first"])}
+            stored = table.read(weeks).join(pieces.select("customer_id").distinct(), "customer_id", "left_semi")
+            earlier = stored.drop(WEEK).withColumnsRenamed({"visit_start": START, "visit_end": END})
+            table.merge(changes_between(stored, _joined_up(pieces.unionByName(earlier)), table.keys), batch)
 
     events = raw_events.select(*_IDENTITY).dropna(subset=["customer_id", "event_ts"])
-    return start_stream(events, warehouse, "live_visits", write, every)
+    return start_stream(first_sightings(events), warehouse, "live_visits", write, every)
 
 
 def stream_web_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build customer visits from the event stream, joining visits when a late event bridges them."""
     warehouse = Warehouse.temporary(spark)
     start_visits(stream_raw(spark, data_dir, EVENTS), warehouse).awaitTermination()
-    return visits_table(warehouse).read()
-
-
-def _within_reach(visits: DataFrame, batch: LoggedBatch) -> DataFrame:
-    """The visits that a batch may touch: those of its customers that began near its days or are very long."""
-    is_long = F.col("visit_end") - F.col("visit_start") >= F.lit(timedelta(days=1) - VISIT_GAP)
-    return narrowed_to(visits.where(batch.is_near("visit_start") | is_long), batch.rows, ["customer_id"])
+    return visits_table(warehouse).read().drop(WEEK)
 
 
 def _joined_up(pieces: DataFrame) -> DataFrame:
+    first_week, last_week = week_number("visit_start"), week_number("visit_end")
     return (
         with_run_numbers(pieces, ["customer_id"], VISIT_GAP, "visit_no")
         .groupBy("customer_id", "visit_no")
@@ -73,4 +68,5 @@ def _joined_up(pieces: DataFrame) -> DataFrame:
             F.sum("event_count").alias("event_count"),
         )
         .drop("visit_no")
+        .withColumn(WEEK, F.when(last_week <= first_week + 1, first_week).otherwise(_LONG))
     )

@@ -5,25 +5,29 @@ import json
 import math
 import re
 from datetime import UTC, datetime
+from itertools import groupby
 
 from tallyhouse.schemas import CUSTOMERS, ORDERS, Feed
 from tests.shop import read_table
 
 
 def delivered(data_dir: str, feed: Feed) -> list[dict]:
-    return [_typed(text, feed) for text in delivered_text(data_dir, feed)]
+    return [record for records in delivered_by_file(data_dir, feed).values() for record in records]
 
 
-def delivered_text(data_dir: str, feed: Feed) -> list[dict]:
-    """Every record of a feed in order of delivery, untyped. A broken JSON line gives a record without values."""
+def delivered_by_file(data_dir: str, feed: Feed) -> dict[str, list[dict]]:
+    """Every typed record in order of delivery. A broken JSON line gives one without values, and a broken file none."""
+    return {
+        name: [_typed(text or {}, feed) for text in texts if text is not None or feed != CUSTOMERS]
+        for name, texts in text_by_file(data_dir, feed).items()
+    }
+
+
+def text_by_file(data_dir: str, feed: Feed) -> dict[str, list[dict | None]]:
+    """Every record in order of delivery, untyped, with None for each broken JSON line or file."""
     rows = read_table(data_dir, f"landing_{feed.name}")
     rows.sort(key=lambda row: (row["file_name"], row.get("line_no")))
-    if feed == CUSTOMERS:
-        arrays = (_json(row["file_text"], list) for row in rows)
-        return [item for array in arrays if all(isinstance(item, dict) for item in array) for item in array]
-    if feed.file_format == "json":
-        return [_json(row["line_text"], dict) for row in rows if row["line_text"].strip(" ")]
-    return [dict(zip(feed.field_names, fields)) for _, fields in _csv_records(rows)]
+    return {name: _texts(list(own), feed) for name, own in groupby(rows, lambda row: row["file_name"])}
 
 
 def valid(records: list[dict], feed: Feed) -> list[dict]:
@@ -37,35 +41,54 @@ def batch_loaded(data_dir: str, feed: Feed) -> list[dict]:
 def streamed_orders(data_dir: str) -> tuple[list[dict], list[dict]]:
     """The accepted order records, stamped with their landing time, and the rejected lines."""
     accepted, rejected = [], []
-    for line, fields in _csv_records(read_table(data_dir, "landing_orders")):
-        landed_at, text = line.pop("landed_at"), dict(zip(ORDERS.field_names, fields))
-        record = _typed(text, ORDERS)
-        lost = {name for name in text if text[name] is not None and record[name] is None}
-        faults = {
-            "field_count": len(fields) != len(ORDERS.fields),
-            "missing_key": record["order_id"] is None,
-            "bad_number": lost - {"order_date"},
-            "bad_timestamp": lost,
-            "too_long": any(len(record[f.name] or "") > f.max_length for f in ORDERS.text_fields),
-        }
-        if reason := next((name for name, found in faults.items() if found), None):
+    for line in filter(_is_csv_record, read_table(data_dir, "landing_orders")):
+        landed_at, (record, reason) = line.pop("landed_at"), judged_order(line["line_text"])
+        if reason:
             rejected.append({**line, "reason": reason})
         else:
             accepted.append({**record, "_loaded_at": landed_at})
     return accepted, rejected
 
 
-def _csv_records(lines: list[dict]) -> list[tuple[dict, list[str | None]]]:
-    lines = [line for line in lines if line["line_no"] > 1 and line["line_text"].strip(" ")]
-    return [(line, [field or None for field in next(csv.reader([line["line_text"]]))]) for line in lines]
+def judged_order(line_text: str) -> tuple[dict, str | None]:
+    """A line's typed record and its first fault."""
+    fields = _csv_fields(line_text)
+    text = dict(zip(ORDERS.field_names, fields))
+    record = _typed(text, ORDERS)
+    lost = {name for name in text if text[name] is not None and record[name] is None}
+    faults = {
+        "field_count": len(fields) != len(ORDERS.fields),
+        "missing_key": record["order_id"] is None,
+        "bad_number": lost - {"order_date"},
+        "bad_timestamp": lost,
+        "too_long": any(len(record[f.name] or "") > f.max_length for f in ORDERS.text_fields),
+    }
+    return record, next((name for name, found in faults.items() if found), None)
 
 
-def _json(text: str, kind: type) -> dict | list:
+def _texts(rows: list[dict], feed: Feed) -> list[dict | None]:
+    if feed == CUSTOMERS:
+        array = _json(rows[0]["file_text"], list)
+        return array if array is not None and all(isinstance(item, dict) for item in array) else [None]
+    if feed.file_format == "json":
+        return [_json(row["line_text"], dict) for row in rows if row["line_text"].strip(" ")]
+    return [dict(zip(feed.field_names, _csv_fields(row["line_text"]))) for row in filter(_is_csv_record, rows)]
+
+
+def _is_csv_record(line: dict) -> bool:
+    return line["line_no"] > 1 and bool(line["line_text"].strip(" "))
+
+
+def _csv_fields(line_text: str) -> list[str | None]:
+    return [field or None for field in next(csv.reader([line_text]))]
+
+
+def _json(text: str, kind: type) -> dict | list | None:
     try:
         value = json.loads(text)
     except ValueError:
-        return kind()
-    return value if isinstance(value, kind) else kind()
+        return None
+    return value if isinstance(value, kind) else None
 
 
 def _typed(text: dict, feed: Feed) -> dict:

@@ -1,8 +1,12 @@
 """Steer and inspect the physical plans that Spark makes."""
 
 import re
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.history import JOINED_VERSIONS_SETTING
 from tallyhouse.operators.ordered import HOT_ROWS_SETTING
@@ -22,6 +26,30 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def work_in_group(spark: SparkSession, job_group: str) -> Counter:
+    """The rows that the finished jobs of a group read from files, shuffled and wrote. A stream's run is a group."""
+    context, tracker, work = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker(), Counter()
+    context.listenerBus().waitUntilEmpty(120_000)
+    for stage in {stage for job in tracker.getJobIdsForGroup(job_group) for stage in tracker.getJobInfo(job).stageIds}:
+        data = context.statusStore().lastStageAttempt(stage)
+        work.update(
+            rows_read=data.inputRecords(), rows_shuffled=data.shuffleWriteRecords(), rows_written=data.outputRecords()
+        )
+    return work
+
+
+@contextmanager
+def work_of(spark: SparkSession) -> Iterator[Counter]:
+    """The same for the jobs that a block starts, filled in when it ends."""
+    work, group = Counter(), uuid4().hex
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield work
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    work.update(work_in_group(spark, group))
+
+
 def assert_scalable(rows: DataFrame) -> None:
     plan = plan_of(rows)
     for fault, pattern in list(UNSCALABLE.items()):

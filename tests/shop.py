@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.jobs.repairs import REPAIRS_SCHEMA
 from tallyhouse.schemas import CUSTOMERS, EVENTS, FEEDS, ORDERS, PRODUCTS, Feed
 from tallyhouse.sources.landing import FILES_SCHEMA, LINES_SCHEMA
 
@@ -21,6 +22,7 @@ NOON = datetime(2024, 5, 15, 12)
 SCHEMAS = {
     **{feed.raw_table: feed.raw_schema for feed in FEEDS},
     **{f"landing_{feed.name}": FILES_SCHEMA if feed == CUSTOMERS else LINES_SCHEMA for feed in FEEDS},
+    "order_repairs": REPAIRS_SCHEMA,
 }
 
 _ARROW_TYPES = {
@@ -75,7 +77,7 @@ def add_file(folder: Path | str, table: str, rows: Iterable[Mapping]) -> None:
 
 
 def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
-    """A data folder with all eight tables; those not given are empty."""
+    """A data folder with all nine tables; those not given are empty."""
     for name in SCHEMAS:
         add_file(folder, name, tables.get(name, []))
     return str(folder)
@@ -91,6 +93,10 @@ def csv_line(values: Iterable[object], quote_all: bool = False) -> str:
     return text.getvalue()
 
 
+def order_line(row: Mapping) -> str:
+    return csv_line(row[name] for name in ORDERS.field_names)
+
+
 def landed(file_name: str, lines: Iterable[str], landed_at: datetime = datetime(2025, 1, 2)) -> list[dict]:
     """The rows of a landing table for one file."""
     return [

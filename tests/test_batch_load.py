@@ -3,6 +3,7 @@
 import gzip
 import json
 from datetime import datetime
+from itertools import chain
 
 import pytest
 
@@ -15,18 +16,21 @@ from tallyhouse.jobs.batch_load import (
     ingest_events_json,
     ingest_orders_csv,
     ingest_products_csv,
+    last_delivered,
     run_batch_load,
 )
 from tallyhouse.jobs.transform import landing_to_kpis
 from tallyhouse.quality.deliveries import landing_field_faults
 from tallyhouse.schemas import CUSTOMERS, EVENTS, FEEDS, ORDERS, PRODUCTS
 from tallyhouse.session import session_settings
-from tallyhouse.sources.landing import LandingFiles, LandingTables
+from tallyhouse.sources.landing import LandingFiles, LandingTables, with_line_numbers
 from tallyhouse.storage.warehouse import Warehouse
+from tallyhouse.streaming.runner import start_stream
 from tests.comparing import assert_as_stated, assert_same_rows, rows_of, stated_rows, without
-from tests.plain_loading import batch_loaded, delivered, delivered_text, valid
+from tests.plain_loading import batch_loaded, delivered, delivered_by_file, text_by_file, valid
+from tests.plans import plan_of
 from tests.running import runs
-from tests.shop import csv_line, landed, order, read_table, write_landing_files, write_tables
+from tests.shop import landed, order, order_line, read_table, write_landing_files, write_tables
 
 INGESTS = {
     ingest_orders_csv: ORDERS,
@@ -62,7 +66,12 @@ def test_every_record_is_accounted_for(run):
 def test_missing_values_are_told_from_unreadable_ones(run):
     expected = []
     for feed in FEEDS:
-        texts, records = delivered_text(run.data_dir, feed), delivered(run.data_dir, feed)
+        texts = list(chain(*text_by_file(run.data_dir, feed).values()))
+        records, broken = chain(*delivered_by_file(run.data_dir, feed).values()), texts.count(None)
+        records = list(records) if feed == CUSTOMERS else [r for r, text in zip(records, texts) if text is not None]
+        texts = [text for text in texts if text is not None]
+        if unit := {CUSTOMERS: "(file)", EVENTS: "(line)"}.get(feed):
+            expected.append((feed.name, unit, len(texts), 0, broken, broken > 0))
         for name in feed.field_names:
             values = [record[name] for text, record in zip(texts, records) if text.get(name) is not None]
             expected.append((feed.name, name, len(texts), len(texts) - len(values), values.count(None), None in values))
@@ -70,31 +79,48 @@ def test_missing_values_are_told_from_unreadable_ones(run):
     assert sorted(found) == sorted(expected)
 
 
-def test_a_load_of_new_files_does_not_even_open_the_old_ones(spark, tmp_path):
+def test_a_late_file_is_loaded_once_and_neither_old_files_nor_raw_are_opened(spark, tmp_path):
     (tmp_path / "products").mkdir()
-    landing, warehouse = LandingFiles(spark, str(tmp_path)), Warehouse.temporary(spark)
+    landing, warehouse = LandingFiles(spark, str(tmp_path)), Warehouse(spark, str(tmp_path / "house"))
 
-    def records_read() -> int:
-        return run_batch_load(landing, warehouse, feeds=[PRODUCTS], new_files_only=True).first().records_read
+    def read_and_stored() -> tuple[int, int]:
+        account = run_batch_load(landing, warehouse, feeds=[PRODUCTS], new_files_only=True).first()
+        return account.records_read, account.rows_after
 
-    (tmp_path / "products" / "2.csv").write_text("header\nP1\nP2\n")
-    assert (records_read(), records_read()) == (2, 0)
-    (tmp_path / "products" / "1.csv.gz").write_text("reading this would fail")
-    (tmp_path / "products" / "3.csv").write_text("header\nP1\n")
-    assert records_read() == 1
+    (tmp_path / "products" / "2.csv.gz").write_bytes(gzip.compress(b"header\nP1\nP2\n"))
+    run_batch_load(landing, warehouse, feeds=[PRODUCTS])
+    for loaded in (tmp_path / "products" / "2.csv.gz", *tmp_path.rglob("part-*.parquet")):
+        loaded.write_text("reading this would fail")
+    (tmp_path / "products" / "1.csv").write_text("header\nP1\n")
+    assert (read_and_stored(), read_and_stored()) == ((1, 3), (0, 3))
 
 
-def test_files_load_like_their_archived_text(spark, awkward_dir, tmp_path):
-    warehouse = Warehouse.temporary(spark)
-    run_batch_load(LandingFiles(spark, write_landing_files(awkward_dir, tmp_path)), warehouse)
+@pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
+def test_loading_files_takes_one_scan_and_one_shuffle(spark, awkward_dir, tmp_path, feed):
+    records, _ = last_delivered(LandingFiles(spark, write_landing_files(awkward_dir, tmp_path)).read(feed), feed)
+    assert (plan_of(records).count("FileScan"), plan_of(records).count("Exchange")) == (1, 1)
+
+
+def test_files_load_like_their_archived_text_even_when_split_but_tabs_are_blank(spark, awkward_dir, tmp_path):
+    archive = {f"landing_{feed.name}": read_table(awkward_dir, f"landing_{feed.name}") for feed in FEEDS}
+    for name in ("landing_orders", "landing_products"):
+        archive[name] = [line for line in archive[name] if line["line_text"] != "\t"]
+    archive_dir, warehouse = write_tables(tmp_path / "archive", **archive), Warehouse.temporary(spark)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        accounts = run_batch_load(LandingFiles(spark, write_landing_files(awkward_dir, tmp_path)), warehouse)
+    assert_same_rows(accounts, expected_accounts(archive_dir))
     for feed in FEEDS:
-        assert_same_rows(warehouse.read_raw(feed).drop("_loaded_at"), batch_loaded(awkward_dir, feed))
+        assert_same_rows(warehouse.read_raw(feed).drop("_loaded_at"), batch_loaded(archive_dir, feed))
 
 
 def test_lines_keep_their_numbers_when_a_file_is_split(spark, awkward_dir, tmp_path):
-    landing = LandingFiles(spark, write_landing_files(awkward_dir, tmp_path))
+    landing, lines = LandingFiles(spark, write_landing_files(awkward_dir, tmp_path)), []
+
+    def note(text, _) -> None:
+        lines.extend(rows_of(with_line_numbers(text)))
+
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        lines = rows_of(landing.read(ORDERS))
+        start_stream(landing.stream(ORDERS), Warehouse.temporary(spark), "lines", note).awaitTermination()
     assert_same_rows(without(lines, "landed_at"), without(read_table(awkward_dir, "landing_orders"), "landed_at"))
     assert abs(lines[0]["landed_at"] - utc_now()).total_seconds() < 600
 
@@ -118,7 +144,7 @@ def test_a_line_with_endless_surplus_fields_does_not_stop_the_load(spark, tmp_pa
 
 def test_a_load_outranks_stored_stamps_from_the_future_but_not_missing_ones(spark, tmp_path):
     stored = [order("future", _loaded_at=datetime(2999, 1, 1)), order("unstamped", _loaded_at=None)]
-    lines = ["header", *(csv_line([row[name] for name in ORDERS.field_names]) for row in stored)]
+    lines = ["header", *map(order_line, stored)]
     data_dir = write_tables(tmp_path, raw_orders=stored, landing_orders=landed("o.csv", lines))
     staged = batch_ingest_restart(spark, data_dir).select("order_id", "from_landing")
     assert dict(staged.collect()) == {"future": True, "unstamped": False}
@@ -126,8 +152,8 @@ def test_a_load_outranks_stored_stamps_from_the_future_but_not_missing_ones(spar
 
 def test_a_failed_feed_fails_the_load_and_a_restart_adds_only_what_is_missing(spark, awkward_dir):
     class BrokenLanding(LandingTables):
-        def read(self, feed, after=None):
-            text = super().read(feed, after)
+        def read(self, feed, names=None):
+            text = super().read(feed, names)
             return text.where("raise_error('disk lost') is null") if feed in (CUSTOMERS, EVENTS) else text
 
     warehouse = Warehouse.temporary(spark, awkward_dir)

@@ -9,7 +9,7 @@ import pytest
 
 from tallyhouse.cli import main
 from tallyhouse.schemas import CUSTOMERS, EVENTS, ORDERS, PRODUCTS, Feed
-from tests.shop import csv_line, customer, event, order, product
+from tests.shop import NOON, add_file, csv_line, customer, event, order, order_line, product
 
 
 class Shop:
@@ -70,7 +70,17 @@ def test_a_nightly_run_and_what_follows_it(shop, capsys):
     capsys.readouterr()
     assert shop.run("retired") == 0
     folders = [path for path in map(Path, capsys.readouterr().out.splitlines()) if path.is_dir()]
-    assert [folder.parent.name for folder in folders] == ["dq_report", "net_sales"]
+    assert [folder.parents[1].name for folder in folders] == ["dim_products", "dq_report"]
+    assert [len(pq.read_table(shop.folder / "house/published" / n)) for n in ("fact_orders", "net_sales")] == [2, 2]
+
+
+def test_scheduled_loads_reach_the_published_star_and_a_new_price_follows(shop):
+    elsewhere = ["--publish-to", str(shop.folder / "dashboards")]
+    assert shop.run("schedule", *shop.landing) == shop.run("star", *elsewhere) == 0
+    shop.deliver(PRODUCTS, "2.csv", product(unit_price=20.0))
+    assert shop.run("propagate", *shop.landing, *elsewhere) == 0
+    facts = pq.read_table(shop.folder / "dashboards/fact_orders").to_pylist()
+    assert {row["order_key"]: row["gross_margin"] for row in facts} == {1: 2, 2: None}
 
 
 def test_the_continuous_path_reaches_the_live_tables(shop):
@@ -83,7 +93,12 @@ def test_the_continuous_path_reaches_the_live_tables(shop):
         assert shop.run(*command) == 0
     assert shop.ask("select total_orders, unique_customers from live_revenue_kpis") == [(1, 1)]
     assert shop.ask("select file_name, line_no, reason from quarantined_orders") == [("2.csv", 3, "bad_number")]
-    assert shop.ask("select * from purchase_matches") == [("E1", "O1")]
+    assert shop.ask("select * from purchase_matches") == [("E1", "O1", True)]
+
+    repair = {"file_name": "2.csv", "line_no": 3, "repaired_at": NOON, "line_text": order_line(order("O3"))}
+    add_file(shop.folder, "order_repairs", [repair])
+    assert shop.run("replay", str(shop.folder / "order_repairs.parquet")) == 0
+    assert shop.ask("select order_id from stg_orders union select reason from quarantined_orders") == [("O1",), ("O3",)]
 
 
 def test_landed_files_can_be_audited_before_they_are_loaded(shop):

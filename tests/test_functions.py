@@ -43,11 +43,12 @@ def test_ratios_round_their_exact_value(spark):
 
 def test_title_case_starts_words_after_separators_but_not_apostrophes(spark):
     names = {" at-risk ": "At-Risk", "VIP": "Vip", "O'ZU": "O'zu", "éric\télan": "Éric\tÉlan", "a--b.": "A--B."}
-    assert_maps(spark, title_case, {**names, "a\xa0b": "A\xa0b", "": "", None: None})
+    assert_maps(spark, lambda _: F.expr(title_case("text")), {**names, "a\xa0b": "A\xa0b", "": "", None: None})
 
 
 def test_codes_lose_only_plain_spaces(spark):
-    assert_maps(spark, upper_code, {"  shipped ": "SHIPPED", "shipped\t": "SHIPPED\t", " ": "", None: None})
+    codes = {"  shipped ": "SHIPPED", "shipped\t": "SHIPPED\t", " ": "", None: None}
+    assert_maps(spark, lambda _: F.expr(upper_code("text")), codes)
 
 
 def test_numbers_are_read_strictly(spark):
@@ -72,6 +73,13 @@ def test_json_must_be_one_complete_value(spark):
     assert_maps(spark, lambda text: read_json(text, "struct<a: string>")["a"], expected)
 
 
+@pytest.mark.parametrize("kind", ["struct<a: string>", "map<string, variant>", "array<struct<a: string>>"])
+def test_json_cannot_pass_by_closing_a_bracket_itself(spark, kind):
+    value = '[{"a": "x"}]' if kind.startswith("array") else '{"a": "x"}'
+    broken = [f"{value},{value}]", f"{value},null] junk", f"{value},[]]", f"{value}]"]
+    assert_maps(spark, lambda text: read_json(text, kind).isNotNull(), {value: True} | dict.fromkeys(broken, False))
+
+
 def test_a_calendar_cannot_end_before_it_begins():
     with pytest.raises(ValueError, match="before it begins"):
         Calendar(date(2024, 1, 2), date(2024, 1, 1))

@@ -8,14 +8,13 @@ from tallyhouse.functions.times import CALENDAR_SETTING
 from tallyhouse.jobs.dimension_merge import MERGE_TIME, merge_snapshot, scd2_customers_merge, scd2_products_merge
 from tallyhouse.jobs.incremental import (
     apply_orders,
-    assign_order_keys,
     fact_orders_upsert,
     live_fact,
     live_mart,
     mart_kpis_refresh,
-    order_keys,
     reprice_orders,
 )
+from tallyhouse.jobs.order_keys import assign_order_keys, order_keys
 from tallyhouse.jobs.transform import build_products
 from tallyhouse.plans.dimensions import CUSTOMER_HISTORY, PRODUCT_HISTORY
 from tallyhouse.plans.facts import MONTH_KEY
@@ -166,13 +165,24 @@ def test_a_month_that_only_a_stopped_refresh_wrote_is_put_right(spark):
 
 def test_repricing_brings_the_live_mart_back_to_what_a_rebuild_gives(spark, tmp_path):
     orders = [order(name, product_id=name) for name in ("P1", "dearer", "new")]
-    orders.append(order("beyond the calendar", order_date=later(days=400)))
+    orders += [order("beyond the calendar", order_date=later(days=400)), order("april", order_date=later(days=-30))]
     data_dir = write_tables(tmp_path, raw_orders=orders, raw_products=[product("P1"), product("dearer")])
     warehouse = Warehouse.temporary(spark, data_dir)
     with session_settings(spark, {CALENDAR_SETTING: "2024-01-01/2024-12-31"}):
         apply_orders(Warehouse(spark, warehouse.root.path, data_dir), warehouse.read_raw(ORDERS))
     add_file(data_dir, "raw_products", [product("new"), product("dearer", unit_price=20.0, _loaded_at=later(days=1))])
     add_file(data_dir, "raw_customers", [customer()])
+    (april_file,) = [path for path in live_fact(warehouse).read().inputFiles() if "=202404" in path]
     reprice_orders(warehouse)
     assert_as_stated(live_mart(warehouse).read().drop(MONTH_KEY), data_dir, "mart_revenue_kpis")
-    assert list(live_fact(warehouse).version().change_sets.values()) == [3]
+    assert april_file in live_fact(warehouse).read().inputFiles()
+
+
+def test_a_new_order_gets_the_price_and_customer_of_the_latest_load(spark):
+    warehouse = Warehouse.temporary(spark)
+    for day, price in enumerate((10.0, 20.0)):
+        stamp = {"_loaded_at": later(days=day)}
+        for feed, row in ((PRODUCTS, product(unit_price=price, **stamp)), (CUSTOMERS, customer(f"C{day}", **stamp))):
+            warehouse.raw(feed).append(frame(spark, [row], feed.loaded_schema), f"day{day}")
+        apply_orders(warehouse, frame(spark, [order(f"O{day}", customer_id=f"C{day}")], ORDERS.raw_schema))
+    assert live_mart(warehouse).read().select("unique_customers", "total_gross_margin").collect() == [(2, 6 + 2)]

@@ -2,7 +2,7 @@
 
 import random
 import statistics
-from collections import Counter, defaultdict
+from collections import Counter
 from datetime import datetime, timedelta
 from itertools import accumulate, pairwise, permutations
 
@@ -13,13 +13,13 @@ from tallyhouse.operators.baskets import top_partners
 from tallyhouse.operators.changes import changes_between, with_changes
 from tallyhouse.operators.graphs import connected_components, page_rank
 from tallyhouse.operators.history import join_as_of
-from tallyhouse.operators.joins import lookup, narrowed_to
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import OrderedRows, following, has_hot_key, last_known, previous, running_sum
 from tallyhouse.operators.ranking import exact_median, with_dense_keys, with_unique_keys
-from tallyhouse.operators.spans import join_nearby, not_followed_within, spans_of
-from tallyhouse.operators.windows import distinct_per_window
+from tallyhouse.operators.spans import join_nearby, not_followed_within
 from tallyhouse.session import session_settings
 from tests.plain_ranking import exact_page_rank
+from tests.plans import work_of
 from tests.shop import frame, later
 
 
@@ -103,15 +103,6 @@ def test_a_lookup_matches_null_with_null(spark):
     assert dict(found.collect()) == {"a": 1, None: 2, "b": None}
 
 
-@pytest.mark.parametrize(("words", "most_others"), [(2**20, 0), (16, 200), (1, 1000)])
-def test_narrowing_keeps_every_key_of_the_batch_however_small_the_filter(spark, words, most_others):
-    wanted = [None, *range(0, 1000, 10)]
-    rows, batch = frame(spark, zip([None, *range(1000)] * 2), "key int"), frame(spark, zip(wanted), "key int")
-    kept = Counter(key for (key,) in narrowed_to(rows, batch, ["key"], words).collect())
-    assert set(wanted) <= set(kept) and len(kept) <= len(wanted) + most_others
-    assert set(kept.values()) == {2}
-
-
 def test_changes_turn_the_old_rows_into_the_new_and_skip_equal_ones(spark):
     old = frame(spark, [("same", None), ("gone", 1), ("changed", 1), (None, 1)], "key string, value int")
     new = frame(spark, [("same", None), ("added", 1), ("changed", None), (None, 2)], "key string, value int")
@@ -127,14 +118,14 @@ def timed_rows(dice) -> list[tuple]:
     return [(number, dice.choice("aab"), datetime(1970, 1, 1) + offset) for number, offset in enumerate(offsets)]
 
 
-def test_spans_find_exactly_the_rows_that_are_near_each_other(spark, timed_rows):
+@pytest.mark.parametrize("lanes", [1, 3])
+def test_exactly_the_rows_that_are_near_each_other_are_joined(spark, timed_rows, lanes):
     left, right, reach = timed_rows[:200], timed_rows[200:], timedelta(minutes=10)
-    one, other = (
-        spans_of(frame(spark, rows, f"{name} int, key string, time timestamp_ntz"), [name, "key"], "time", reach)
-        for name, rows in (("one", left), ("other", right))
-    )
+    one = frame(spark, left, "one int, key string, time timestamp_ntz")
+    other = frame(spark, right, "other int, key string, other_time timestamp_ntz")
     expected = [(a[0], b[0]) for a in left for b in right if a[1] == b[1] and abs(a[2] - b[2]) <= reach]
-    assert sorted(join_nearby(one, other, ["key"], reach).select("one", "other").collect()) == expected
+    pairs = join_nearby(one, other, ["key"], ("time", "other_time"), reach, lanes)
+    assert sorted(pairs.select("one", "other").collect()) == expected
 
 
 def test_a_wait_includes_both_of_its_ends(spark, timed_rows, either_size):
@@ -145,20 +136,6 @@ def test_a_wait_includes_both_of_its_ends(spark, timed_rows, either_size):
     assert sorted(not_followed_within(rows, others, ["key"], "time", wait).collect()) == expected
 
 
-@pytest.mark.parametrize("overlap", [1, 4, 32])
-def test_sliding_windows_count_each_item_once(spark, timed_rows, overlap):
-    rows, slide = [(number % 9, key, time) for number, key, time in timed_rows], timedelta(minutes=15)
-    items = defaultdict(set)
-    for item, key, time in rows:
-        for back in range(overlap):
-            items[key, time - (time - datetime.min) % slide - back * slide].add(item)
-    conditions = {"all": F.lit(True), "even": F.col("item") % 2 == 0}
-    rows = frame(spark, [*rows, (1, "a", None)], "item int, key string, time timestamp_ntz")
-    found = distinct_per_window(rows, ["key"], "item", "time", slide * overlap, slide, conditions)
-    expected = [(*window, len(seen), sum(item % 2 == 0 for item in seen)) for window, seen in items.items()]
-    assert sorted(found.collect()) == sorted(expected)
-
-
 @pytest.mark.parametrize("large_baskets", [0, 3, 70])
 def test_top_partners_are_exact_for_baskets_of_any_size(spark, dice, large_baskets):
     sizes = [dice.randint(1, 5) for _ in range(40)] + [dice.randint(6, 40) for _ in range(large_baskets)]
@@ -173,6 +150,17 @@ def test_top_partners_are_exact_for_baskets_of_any_size(spark, dice, large_baske
     assert sorted(found.select("item", "rank", "partner", "shared").collect()) == expected
 
 
+@pytest.mark.parametrize("crawlers", [20, 100])
+def test_what_is_shuffled_for_crawlers_grows_with_the_catalogue_not_its_square(spark, crawlers):
+    shuffled = []
+    for items in (400, 800):
+        members = spark.range(crawlers * items).selectExpr(f"id div {items} AS basket", f"id % {items} AS item")
+        with work_of(spark) as work:
+            assert len(top_partners(members.where("hash(basket, item) > 0"), 5).collect()) == 5 * items
+        shuffled.append(work["rows_shuffled"])
+    assert shuffled[1] < 2.2 * shuffled[0]
+
+
 def test_components_join_long_chains_and_wide_stars(spark, dice, as_if_huge):
     nodes = dice.sample(range(300), 300)
     chain, star, pair = nodes[:60], nodes[60:298], nodes[298:]

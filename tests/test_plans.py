@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import Calendar
 from tallyhouse.jobs.incremental import apply_orders, live_fact
-from tallyhouse.operators.joins import lookup, narrowed_to
-from tallyhouse.plans.dimensions import current_products
+from tallyhouse.operators.joins import lookup
+from tallyhouse.plans.dimensions import current_products, known_customers
 from tallyhouse.plans.facts import MONTH_KEY, order_facts_by_id
 from tallyhouse.plans.marts import monthly_kpis_by_id
 from tallyhouse.plans.sales import read_sales
@@ -42,7 +42,8 @@ def test_heavy_hitters_of_three_columns_take_one_scan(spark, sample_dir):
 
 def test_the_mart_broadcasts_only_the_calendar_and_the_regions(spark, sample_dir, as_if_huge):
     facts = order_facts_by_id(stg_orders(spark, sample_dir), current_products(read_raw(spark, sample_dir, PRODUCTS)))
-    plan = plan_of(monthly_kpis_by_id(facts, read_raw(spark, sample_dir, CUSTOMERS), Calendar.of(spark)))
+    customers = known_customers(read_raw(spark, sample_dir, CUSTOMERS))
+    plan = plan_of(monthly_kpis_by_id(facts, customers, Calendar.of(spark)))
     assert sorted(re.findall(r"BroadcastHashJoin \[(\w+)", plan)) == ["date_key", "shipping_region"]
     assert "Expand" not in plan
 
@@ -61,10 +62,8 @@ def test_spark_can_split_the_hot_key_of_a_lookup_between_two_aggregates(spark, a
     assert "skew=true" in plan_of(found)
 
 
-def test_a_batch_narrows_a_stored_month_without_shuffling_the_table(spark, sample_dir, as_if_huge):
+def test_a_filter_on_the_month_prunes_the_stored_fact(spark, sample_dir):
     warehouse = Warehouse.temporary(spark, sample_dir)
     apply_orders(warehouse, warehouse.read_raw(ORDERS), refresh_mart=False)
-    month = live_fact(warehouse).read().where(F.col(MONTH_KEY) == 202405)
-    table_side, _ = plan_of(narrowed_to(month, warehouse.read_raw(ORDERS), ["order_id"])).split("BroadcastExchange")
-    assert re.search(rf"PartitionFilters: \[[^\]]*{MONTH_KEY}#\d+ = 202405", table_side)
-    assert "Exchange" not in table_side
+    plan = plan_of(live_fact(warehouse).read().where(F.col(MONTH_KEY) == 202405))
+    assert re.search(rf"PartitionFilters: \[[^\]]*{MONTH_KEY}#\d+ = 202405", plan) and "Exchange" not in plan

@@ -6,9 +6,11 @@ from typing import NamedTuple
 
 import pytest
 
+from tallyhouse.jobs.batch_load import run_batch_load
 from tallyhouse.jobs.incremental import live_fact, live_mart
 from tallyhouse.jobs.transform import publish_staging
 from tallyhouse.plans.facts import MONTH_KEY
+from tallyhouse.plans.staging import clean_events, read_events
 from tallyhouse.schemas import CUSTOMERS, EVENTS, ORDERS, PRODUCTS, Feed
 from tallyhouse.sources.landing import LandingFiles, LandingTables
 from tallyhouse.sources.parquet import stream_raw
@@ -28,17 +30,19 @@ from tallyhouse.streaming.orders import start_order_stream, stream_fact_orders,
 from tallyhouse.streaming.purchases import purchase_matches, start_purchase_matching, stream_purchase_order_match
 from tallyhouse.streaming.traffic import start_traffic_windows, stream_traffic_windows, traffic_table
 from tallyhouse.streaming.visits import start_visits, stream_web_visits, visits_table
-from tests.comparing import assert_as_stated, assert_distinct_keys, assert_same_rows, without
+from tests.comparing import assert_as_stated, assert_distinct_keys, assert_same_rows, rows_of, without
 from tests.plain_loading import batch_loaded, streamed_orders
+from tests.plans import work_in_group
 from tests.running import runs
 from tests.shop import (
     NOON,
     add_file,
-    csv_line,
     customer,
     event,
+    landed,
     later,
     order,
+    order_line,
     read_table,
     write_landing_files,
     write_tables,
@@ -62,8 +66,8 @@ STREAMS = [
         {"stream_fact_orders": lambda w: live_fact(w).read(), "mart_revenue_kpis": lambda w: live_mart(w).read()},
     ),
     Stream(start_customer_history, [CUSTOMERS], {"scd2_customers": lambda w: w.dimension(LIVE_CUSTOMERS).read()}),
-    Stream(start_traffic_windows, [EVENTS], {"stream_traffic_windows": lambda w: traffic_table(w).read()}),
-    Stream(start_visits, [EVENTS], {"stream_web_visits": lambda w: visits_table(w).read()}),
+    Stream(start_traffic_windows, [EVENTS], {"stream_traffic_windows": lambda w: traffic_table(w).read()}, 1),
+    Stream(start_visits, [EVENTS], {"stream_web_visits": lambda w: visits_table(w).read()}, 1),
     Stream(start_purchase_matching, [EVENTS, ORDERS], {"stream_purchase_order_match": purchase_matches}, 3),
 ]
 SPECS = {
@@ -101,7 +105,25 @@ def test_a_live_table_is_right_after_every_batch_despite_disorder_and_stops(
                 catch_up()
         catch_up()
         for spec, read in live.tables.items():
-            assert_as_stated(read(warehouse).drop("customer_key", MONTH_KEY), folder, spec)
+            assert_as_stated(read(warehouse).drop("customer_key", MONTH_KEY, "week"), folder, spec)
+
+
+@pytest.mark.parametrize("live", [STREAMS[0], *STREAMS[2:]], ids=lambda live: live.start.__name__)
+def test_a_small_batch_costs_the_same_after_a_history_ten_times_as_long(spark, tmp_path, live):
+    def cost_of_delivering(hours: range) -> int:
+        times = {f"id{hour}": later(hours=hour) for hour in hours}
+        add_file(folder, "raw_orders", [order(name, order_date=time) for name, time in times.items()])
+        add_file(folder, "raw_web_events", [event(n, event_type="purchase", event_ts=t) for n, t in times.items()])
+        query = live.start(*(stream_raw(spark, folder, feed) for feed in live.feeds), warehouse)
+        query.awaitTermination()
+        return work_in_group(spark, query.runId).total()
+
+    costs = []
+    for days in (20, 200):
+        folder, warehouse = str(tmp_path / str(days)), Warehouse.temporary(spark)
+        cost_of_delivering(range(-24 * days, 0))
+        costs.append(cost_of_delivering(range(-2, 3)))
+    assert 0 < costs[1] < 1.1 * costs[0]
 
 
 def test_a_late_row_splits_a_version_and_the_surviving_one_keeps_its_key(spark, tmp_path):
@@ -125,15 +147,15 @@ def test_a_late_event_joins_two_visits_within_one_run(spark, tmp_path):
     add_file(tmp_path, "raw_web_events", [event("a"), event("b", event_ts=later(minutes=30))])
     warehouse = Warehouse.temporary(spark)
     start_visits(stream_raw(spark, str(tmp_path), EVENTS, files_per_batch=1), warehouse).awaitTermination()
-    assert visits_table(warehouse).read().collect() == [("C1", NOON, later(minutes=60), 3)]
+    assert visits_table(warehouse).read().drop("week").collect() == [("C1", NOON, later(minutes=60), 3)]
 
 
-def test_an_event_extends_a_visit_that_began_days_earlier(spark, tmp_path):
-    add_file(tmp_path, "raw_web_events", [event(f"E{n}", event_ts=later(minutes=-30 * n)) for n in range(1, 200)])
+def test_an_event_extends_a_visit_that_began_weeks_earlier(spark, tmp_path):
+    add_file(tmp_path, "raw_web_events", [event(f"E{n}", event_ts=later(minutes=-30 * n)) for n in range(1, 2000)])
     add_file(tmp_path, "raw_web_events", [event("last")])
     warehouse = Warehouse.temporary(spark)
     start_visits(stream_raw(spark, str(tmp_path), EVENTS, files_per_batch=1), warehouse).awaitTermination()
-    assert visits_table(warehouse).read().collect() == [("C1", later(minutes=-30 * 199), NOON, 200)]
+    assert visits_table(warehouse).read().drop("week").collect() == [("C1", later(minutes=-30 * 1999), NOON, 2000)]
 
 
 @runs(stream_ingest_orders)
@@ -179,6 +201,22 @@ def test_the_last_delivered_copy_of_an_event_wins_even_if_it_arrives_first(spark
         add_file(tmp_path, "landing_events", [line for line in lines if line["file_name"] == name])
         start_event_ingest(LandingTables(spark, str(tmp_path)), warehouse).awaitTermination()
     assert_same_rows(delivered_events(warehouse), batch_loaded(awkward_dir, EVENTS))
+    publish_staging(warehouse)
+    for staged in (spark.table("stg_web_events"), read_events(spark, f"{warehouse.root.path}/raw")):
+        assert_same_rows(staged.drop("_loaded_at"), rows_of(clean_events(delivered_events(warehouse))))
+
+
+def test_a_streamed_correction_beats_a_batch_load_whose_stamp_was_pushed_ahead(spark, tmp_path):
+    def landing(status: str) -> LandingTables:
+        lines = landed("1.csv", ["header", order_line(order(order_status=status))])
+        return LandingTables(spark, write_tables(tmp_path / status, landing_orders=lines))
+
+    earlier = write_tables(tmp_path / "earlier", raw_orders=[order("other", _loaded_at=later(days=30_000))])
+    warehouse = Warehouse.temporary(spark, earlier)
+    publish_staging(warehouse)
+    run_batch_load(landing("completed"), warehouse, feeds=[ORDERS])
+    start_order_ingest(landing("returned"), warehouse).awaitTermination()
+    assert spark.table("stg_orders").where("order_id = 'O1'").first().order_status == "RETURNED"
 
 
 def test_a_polling_stream_picks_up_a_file_that_lands_while_it_runs(spark, tmp_path):
@@ -189,7 +227,7 @@ def test_a_polling_stream_picks_up_a_file_that_lands_while_it_runs(spark, tmp_pa
     try:
         assert spark.table("stg_orders").isEmpty()
         upload = tmp_path / "upload.csv"
-        upload.write_text("header\r\n" + csv_line(order()[name] for name in ORDERS.field_names) + "\r\n")
+        upload.write_text("header\r\n" + order_line(order()) + "\r\n")
         upload.rename(tmp_path / "orders" / "first.csv")
         deadline = time.monotonic() + 60
         while spark.table("stg_orders").isEmpty() and time.monotonic() < deadline:

@@ -1,15 +1,21 @@
 """Stored tables: all-or-nothing writes, merges, and where intermediate results go."""
 
 import random
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from tallyhouse.storage import tables
+from tallyhouse.schemas import ORDERS
+from tallyhouse.session import session_settings
+from tallyhouse.sources.parquet import read_raw
+from tallyhouse.storage.folders import Folder
 from tallyhouse.storage.scratch import CHECKPOINT_SETTING, shared_folder
+from tallyhouse.storage.tables import BUCKET_ROWS_SETTING
 from tallyhouse.storage.warehouse import Warehouse
-from tests.shop import frame
+from tests.plans import work_of
+from tests.shop import frame, order
 from tests.stopping import stop_at_write
 
 ROWS, CHANGES = "key int, value int", "key int, value int, _deleted boolean"
@@ -24,13 +30,38 @@ def test_a_load_is_appended_once_and_by_column_name(spark, warehouse):
     table, rows = warehouse.state_log("log", ROWS), frame(spark, [(10, "x", 1)], "value int, extra string, key int")
     with stop_at_write(warehouse, 1):
         table.append(rows, "night")
-    assert table.read().isEmpty() and table.load_ids() == []
-    assert table.append(rows, "night") == table.append(rows, "night") == {"rows_written": 1}
+    assert table.read().isEmpty()
+    assert table.append(rows, "night") == table.append(rows, "night") == table.receipt("night")
+    assert table.receipt("night")["rows_written"] == 1
     assert table.read().collect() == [(1, 10)]
     with pytest.raises(ValueError, match="cannot name a folder"):
         table.append(rows, "../elsewhere")
 
 
+def test_a_half_copied_load_is_invisible_and_a_restart_completes_it(spark, warehouse, tmp_path, monkeypatch):
+    table, reader, rename_to = warehouse.raw(ORDERS), spark.newSession(), Folder.rename_to
+    rows = frame(spark, [order(str(number)) for number in range(9)], ORDERS.loaded_schema).repartition(3)
+    reader.sql(f"CREATE TEMPORARY VIEW raw AS {Warehouse(reader, str(tmp_path)).raw(ORDERS).statement()}")
+
+    def copy_one_file_and_stop(source: Folder, target: Folder) -> None:
+        if Path(source.path).is_dir():
+            target.create()
+            shutil.copy(next(Path(source.path).glob("part-*")), target.path)
+            raise OSError("stopped on purpose")
+        rename_to(source, target)
+
+    def counts() -> set[int]:
+        return {found.count() for found in (table.read(), reader.table("raw"), read_raw(spark, raw_dir, ORDERS))}
+
+    raw_dir = str(tmp_path / "raw")
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped on purpose"):
+        patch.setattr(Folder, "rename_to", copy_one_file_and_stop)
+        table.append(rows, "night")
+    assert counts() == {0}
+    table.append(rows, "night")
+    assert counts() == {9}
+
+
 def test_a_replacement_is_all_or_nothing_and_leaves_earlier_readers_alone(spark, warehouse):
     table = warehouse.table("numbers")
     with pytest.raises(FileNotFoundError):
@@ -52,21 +83,30 @@ def test_partitions_are_replaced_or_emptied_one_by_one(spark, warehouse):
     assert sorted(table.read().collect()) == [(1, 1), (2, 20)]
 
 
-def test_merges_act_like_a_dictionary_through_both_kinds_of_compaction(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_CHANGE_SETS", 2)
-    table, expected, dice = warehouse.table("numbers", ["key"]), dict.fromkeys(range(40), 0), random.Random(5)
-    table.merge(frame(spark, expected.items(), ROWS))
-    layouts = []
-    for turn in range(1, 8):
-        changes = [(key, turn, dice.random() < 0.3) for key in [None, *dice.sample(range(50), 3)]]
-        table.merge(frame(spark, changes, CHANGES), label=f"turn {turn}")
+def test_merges_act_like_a_dictionary_while_the_buckets_multiply(spark, warehouse):
+    table, expected, dice = warehouse.table("numbers", ["key"], bucket_by="key"), {}, random.Random(5)
+    for turn in range(1, 7):
+        changes = [(key, turn, dice.random() < 0.3) for key in [None, *dice.sample(range(90), 20)]]
+        with session_settings(spark, {BUCKET_ROWS_SETTING: "2"}):
+            table.merge(frame(spark, changes, CHANGES), label=f"turn {turn}")
         expected |= {key: None if deleted else value for key, value, deleted in changes}
         stored = warehouse.table("numbers").read().collect()
         assert dict(stored) == {key: value for key, value in expected.items() if value is not None}
-        assert len(stored) == len(dict(stored))
-        assert len(table.version().change_sets) <= 2 and table.version().label == f"turn {turn}"
-        layouts.append(table.version().folders)
-    assert layouts[0] == layouts[2] != layouts[-1]
+        assert len(stored) == len(dict(stored)) and table.version().label == f"turn {turn}"
+    assert table.version().buckets >= 16
+
+
+def test_a_small_merge_costs_the_same_in_a_table_ten_times_as_large(spark, warehouse):
+    costs, batch = [], frame(spark, [(1, 1), (2, 2)], ROWS)
+    for size in (1000, 10_000):
+        table = warehouse.table(f"numbers{size}", ["key"], bucket_by="key")
+        with session_settings(spark, {BUCKET_ROWS_SETTING: "125"}):
+            table.replace(spark.range(size).selectExpr("int(id) AS key", "0 AS value"))
+            with work_of(spark) as work:
+                assert sorted(table.matching(batch).collect()) == [(1, 0), (2, 0)]
+                table.merge(batch)
+        costs.append(work.total())
+    assert costs[1] < 1.3 * costs[0]
 
 
 def test_only_what_the_current_version_does_not_need_is_retired(spark, warehouse, tmp_path):
@@ -80,7 +120,7 @@ def test_only_what_the_current_version_does_not_need_is_retired(spark, warehouse
     retired = [Path(path) for path in warehouse.retired_paths()]
     left = {file.name for file in tmp_path.rglob("part-*.parquet") if not set(file.parents) & set(retired)}
     assert left >= {Path(file).name for file in table.read().inputFiles()}
-    assert (sum(path.is_dir() for path in retired), sum(path.is_file() for path in retired)) == (2, 2)
+    assert (sum(path.is_dir() for path in retired), sum(path.is_file() for path in retired)) == (3, 2)
 
 
 def test_a_cluster_must_name_its_shared_folder():

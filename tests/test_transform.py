@@ -14,6 +14,7 @@ from tallyhouse.jobs.transform import (
     build_products,
     build_star,
     fact_orders,
+    publish_staging,
     run_tests,
     run_transform,
     scd2_customers,
@@ -21,7 +22,7 @@ from tallyhouse.jobs.transform import (
 )
 from tallyhouse.plans.dimensions import CUSTOMER_HISTORY, PRODUCT_HISTORY, customer_versions, date_dimension
 from tallyhouse.plans.facts import FACT_COLUMNS, order_facts
-from tallyhouse.plans.staging import stage_customers, stage_orders, stg_orders
+from tallyhouse.plans.staging import STAGING_VIEWS, stage_customers, stage_orders, stg_orders
 from tallyhouse.quality.suite import DataQualityError
 from tallyhouse.schemas import CUSTOMERS, ORDERS
 from tallyhouse.session import session_settings
@@ -55,6 +56,12 @@ def test_a_customer_who_loses_their_email_leaves_staging_but_not_the_dimension(s
     assert customer_versions(raw).select("_valid_from", "_is_current").collect() == [(NOON, True)]
 
 
+def test_the_views_over_a_warehouse_follow_the_rules_of_staging(spark, awkward_dir):
+    publish_staging(Warehouse.temporary(spark, awkward_dir))
+    for view in STAGING_VIEWS:
+        assert_as_stated(spark.table(view), awkward_dir, view)
+
+
 def test_the_date_dimension_agrees_with_python(spark):
     days = [date(2023, 1, 1) + timedelta(days=count) for count in range(1096)]
     expected = [
