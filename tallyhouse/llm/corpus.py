@@ -6,7 +6,10 @@ from tallyhouse.session import session_settings
 from tallyhouse.sources.parquet import table_path
 from tallyhouse.storage.scratch import scratch_table
 
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SPARE_THE_DISK = {
+    "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,5 +24,5 @@ def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared scratch folder, and let Spark free at once the shuffles that made them."""
-    with session_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+    with session_settings(rows.sparkSession, _SPARE_THE_DISK):
         return scratch_table(rows)

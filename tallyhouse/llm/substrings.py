@@ -4,6 +4,7 @@ Each window of *k* words is an edge from its first *k - 1* words to its last, so
 
 1. **Regions.** Equal windows have the same minimizer, the least hash of a few consecutive words in them. A
    window whose minimizer lies in one document only cannot be repeated. The others form the regions to walk.
+   Equal regions are one walk, so only the first enters the graph, and it is the source of the others.
 2. **Junctions.** One aggregate finds the edges at which walks meet or part: those that aren't always entered
    from the same edge and left by the same edge (Minkin, Pham and Medvedev, "TwoPaCo", 2017).
 3. **Paths.** Joining the junctions to the walks compacts these into nonbranching paths. Whoever walks one edge
@@ -21,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from tallyhouse.llm.arrays import binaries, bounds_of, bytes_of, covered, list_sums, mixed, owners, ranges, runs_within
 from tallyhouse.llm.corpus import read_documents, stored
@@ -35,6 +36,7 @@ WINDOW_WORDS = 50
 _DOCUMENT = ["doc_id", "version"]
 _REGION = [*_DOCUMENT, "region"]
 _KEYS = "doc_id bigint, version int"
+_PATH = f"{_KEYS}, start int, end int, path binary, digest binary"
 _TRIMMED = "text string, n_words bigint, n_removed bigint"
 
 
@@ -49,7 +51,9 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
         raise ValueError("a window needs at least one word")
     texts = docs.where(F.isnotnull("doc_id")).select(*_document_keys(), "text")
     regions = stored(_shared_regions(texts, window))
-    paths = stored(_nonbranching_paths(regions, window))
+    first = F.min(F.struct(*_DOCUMENT, F.col("start").alias("region"), "text"))
+    walks = stored(regions.groupBy("digest").agg(first.alias("first")).select("first.*"))
+    paths = stored(_nonbranching_paths(walks, window)).unionByName(regions.drop("text"))
     sources = paths.groupBy("path").agg(F.min(F.struct("doc_id", "start", "digest")).alias("source"))
     is_verified = (F.col("source.doc_id") < F.col("doc_id")) & (F.col("source.digest") == F.col("digest"))
     source = [F.col("source.doc_id").alias("source_id"), F.col("source.start").alias("source_start")]
@@ -95,15 +99,13 @@ def _span_list() -> Column:
 
 
 def _shared_regions(texts: DataFrame, window: int) -> DataFrame:
-    """The ``text`` of each stretch of windows whose minimizers other documents have too, from word ``region``."""
+    """Each stretch of windows whose minimizers other documents have too: its ``text``, and itself as a path."""
     runs = map_text_blocks(texts, partial(_minimizer_runs, window), f"{_KEYS}, start int, end int, minimizer bigint")
     runs = stored(runs)
     spread = runs.groupBy("minimizer").agg((F.min("doc_id") < F.max("doc_id")).alias("is_shared"))
     shared = runs.join(stored(spread.where("is_shared")), "minimizer", "left_semi")
     marked = texts.join(stored(shared.groupBy(*_DOCUMENT).agg(_span_list())), _DOCUMENT)
-    return map_text_blocks(
-        marked.dropDuplicates(_DOCUMENT), partial(_regions, window), f"{_KEYS}, region int, text string"
-    )
+    return map_text_blocks(marked.dropDuplicates(_DOCUMENT), partial(_regions, window), f"{_PATH}, text string")
 
 
 def _nonbranching_paths(regions: DataFrame, window: int) -> DataFrame:
@@ -112,10 +114,10 @@ def _nonbranching_paths(regions: DataFrame, window: int) -> DataFrame:
         regions, partial(_edges, window), f"{_KEYS}, region int, start int, edge bigint, neighbours bigint"
     )
     graph = edges.groupBy("edge").agg((F.min("neighbours") < F.max("neighbours")).alias("is_junction"))
-    visits = edges.join(stored(graph.where("is_junction")), "edge", "left_semi")
+    # Junctions are few beside the edges, so hashing a partition of them spares sorting the edges.
+    visits = edges.join(stored(graph.where("is_junction")).hint("shuffle_hash"), "edge", "left_semi")
     junctions = stored(visits.groupBy(*_REGION).agg(F.collect_list("start").alias("junctions")))
-    schema = f"{_KEYS}, start int, end int, path struct<first: bigint, last: bigint>, digest binary"
-    return map_text_blocks(regions.join(junctions, _REGION, "left"), partial(_paths, window), schema)
+    return map_text_blocks(regions.join(junctions, _REGION, "left"), partial(_paths, window), _PATH)
 
 
 def _minimizer_runs(window: int, block: pa.RecordBatch) -> dict:
@@ -134,8 +136,14 @@ def _regions(window: int, block: pa.RecordBatch) -> dict:
     is_shared = _in_spans(block["spans"], words.bounds)
     runs = runs_within(is_shared, words.bounds)
     text, start, end = (part[is_shared[runs[1]]] for part in runs)
-    passages = pa.array(words.passages(start, end + window - 1), pa.binary()).view(pa.string())
-    return _keys(block, text) | {"region": start - words.bounds[text], "text": passages}
+    passages = list(words.passages(start, end + window - 1))
+    return _keys(block, text) | {
+        "start": start - words.bounds[text],
+        "end": end + window - 1 - words.bounds[text],
+        "path": [xxh3_128_digest(passage, seed=1) for passage in passages],
+        "digest": [sha256(passage).digest() for passage in passages],
+        "text": pa.array(passages, pa.binary()).view(pa.string()),
+    }
 
 
 def _edges(window: int, block: pa.RecordBatch) -> dict:
@@ -154,7 +162,7 @@ def _edges(window: int, block: pa.RecordBatch) -> dict:
 
 
 def _paths(window: int, block: pa.RecordBatch) -> dict:
-    """Cut each walk before and after its junctions. A path is named by a hash of each of its two end edges."""
+    """Cut each walk before and after its junctions. A path is named by a long hash of its first edge."""
     words = Words.of(block["text"])
     starts, bounds = _windows(words, window)
     junctions = block["junctions"].flatten().to_numpy() + np.repeat(bounds[:-1], lengths_of(block["junctions"]))
@@ -162,15 +170,11 @@ def _paths(window: int, block: pa.RecordBatch) -> dict:
     marks[junctions] = junctions
     walk, first, beyond = runs_within(marks, bounds)
     start, end = starts[first], starts[beyond - 1] + window
-    ends = {"first": words.passages(start, start + window), "last": words.passages(end - window, end)}
     shift = (block["region"].to_numpy() - words.bounds[:-1])[walk]
     return _keys(block, walk) | {
         "start": start + shift,
         "end": end + shift,
-        "path": {
-            name: np.array([xxh3_64_intdigest(edge, seed) for edge in edges], np.uint64).view(np.int64)
-            for seed, (name, edges) in enumerate(ends.items())
-        },
+        "path": list(map(xxh3_128_digest, words.passages(start, start + window))),
         "digest": [sha256(passage).digest() for passage in words.passages(start, end)],
     }
 
