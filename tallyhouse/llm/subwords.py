@@ -33,7 +33,7 @@ ALPHA = 0.5
 # Gumbel noise made from a double never exceeds this.
 _MAX_NOISE = 37.0
 _NO_EDGES = np.empty(0, np.int64)
-_SEGMENTATIONS = "array<struct<ids: array<int>, log_prob: double, log_inclusion: double>>"
+_SEGMENTATIONS = "array<struct<ids: array<int>, log_prob: double, log_inclusion: double, round_trips: boolean>>"
 
 
 def sample_segmentations(
@@ -48,7 +48,8 @@ def sample_segmentations(
 
     Each holds its ``ids``, their ``log_prob``, and ``log_inclusion``: the log of its chance to be among the
     samples, given the first perturbed score left out. Weighting by probability over inclusion estimates a mean
-    over all segmentations without bias. A lower ``alpha`` makes the segmentations more alike in probability.
+    over all segmentations without bias. ``round_trips`` tells whether decoding the ids gives back exactly the text,
+    which a model that normalises may not. A lower ``alpha`` makes the segmentations more alike in probability.
 
     The result depends only on the text, the row's ``key`` and the ``seed``, so retries and repeated rows agree; null
     is a key like any other. A null or empty text has one segmentation, without ids.
@@ -71,14 +72,8 @@ def decode_pieces(ids: ColumnOrName, model_file: str | Path) -> Column:
 def sampled_segmentations(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """One row per document and sampled segmentation, with its scores and whether it decodes to the text."""
     model_file = tokenizer_file("piece_bpe_32k.model", tokenizer_dir)
-    sampled = read_documents(spark, data_dir).select(
-        "doc_id",
-        F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"),
-        sample_segmentations("text", "doc_id", model_file).alias("samples"),
-    )
-    rows = sampled.select("doc_id", "text_hash", F.posexplode("samples").alias("sample", "drawn"))
-    round_trips = F.xxhash64(decode_pieces("drawn.ids", model_file)) == F.col("text_hash")
-    return rows.select("doc_id", "sample", "drawn.*", round_trips.alias("round_trips"))
+    sampled = F.posexplode(sample_segmentations("text", "doc_id", model_file)).alias("sample", "drawn")
+    return read_documents(spark, data_dir).select("doc_id", sampled).select("doc_id", "sample", "drawn.*")
 
 
 @lru_cache(maxsize=1)
@@ -100,10 +95,16 @@ def _sample(model: bytes, samples: int, alpha: float, texts: pa.Array, keys: pa.
         for segmentation in _search(lattice, [(edges, steps[first : end + 1]) for edges, steps in dives], random)
     ]
     text, paths, log_probs, thresholds = zip(*found)
-    ids = pa.LargeListArray.from_arrays(bounds_of(list(map(len, paths))), lattice.piece[np.concatenate(paths)])
+    ids = pa.ListArray.from_arrays(bounds_of(list(map(len, paths))), lattice.piece[np.concatenate(paths)])
     lead = np.array(log_probs) - thresholds
-    inclusion = np.where(lead < -30, lead, np.log(-np.expm1(-np.exp(lead.clip(-30, 30)))))
-    return struct_lists(np.array(text), len(texts), ids=ids, log_prob=np.array(log_probs), log_inclusion=inclusion)
+    return struct_lists(
+        np.array(text),
+        len(texts),
+        ids=ids,
+        log_prob=np.array(log_probs),
+        log_inclusion=np.where(lead < -30, lead, np.log(-np.expm1(-np.exp(lead.clip(-30, 30))))),
+        round_trips=pc.equal(_spell(model, ids), texts.fill_null("").cast(pa.binary()).take(text)),
+    )
 
 
 def _dive(lattice: Lattice, nodes: np.ndarray, word_bytes: np.ndarray, draws: np.ndarray) -> tuple[np.ndarray, ...]:

@@ -89,5 +89,6 @@ def test_decoding_odd_ids(spark, model_file, processor):
 
 
 def test_only_blank_texts_and_no_documents(spark, model_file, no_corpus_dir):
-    assert drawn(spark, model_file, [(1, None), (2, "")], 2) == [[{"ids": [], "log_prob": 0, "log_inclusion": 0}]] * 2
+    nothing = {"ids": [], "log_prob": 0, "log_inclusion": 0, "round_trips": True}
+    assert drawn(spark, model_file, [(1, None), (2, "")], 2) == [[nothing]] * 2
     assert rows_of(sampled_segmentations(spark, no_corpus_dir)) == []
