@@ -80,7 +80,7 @@ class LandingFiles:
         Numbering lines would take a shuffle. They have no ``line_no`` but a ``read_order``, and headers are gone.
         In a CSV file, Spark takes a line of only tabs or control characters as blank, and the first other as header.
         """
-        path = f"{self.folder}/{feed.name}"
+        path = [f"{self.folder}/{feed.name}"] if names is None or names else []
         if feed.file_format == "csv":
             values = self.spark.read.csv(path, "value string", **_WHOLE_LINES)
         else:

@@ -78,13 +78,20 @@ def run(request: pytest.FixtureRequest, started_runs: dict[tuple, Future]) -> Ru
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def samples() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds the samples sf0.01 and sf0.1")
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def large_sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+def sample_dir(samples: Path) -> str:
+    return str(samples / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_sample_dir(samples: Path) -> str:
+    return str(samples / "sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -41,8 +41,8 @@ def test_the_history_accounts_for_every_file_in_the_run_that_took_it(run, tmp_pa
 
 
 def test_a_stopped_run_is_resumed_an_idle_one_adds_nothing_and_a_late_file_is_taken(spark, tmp_path):
-    for feed in FEEDS:
-        (tmp_path / feed.name).mkdir()
+    for name in ("orders", "events"):
+        (tmp_path / name).mkdir()
     landing, warehouse, reader = LandingFiles(spark, str(tmp_path)), Warehouse.temporary(spark), spark.newSession()
     publish_staging(Warehouse(reader, warehouse.root.path))
     (tmp_path / "orders" / "2 +%.csv").write_text(f"header\n{order_line(order('second'))}\n")
