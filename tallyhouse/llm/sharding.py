@@ -10,7 +10,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -25,7 +25,7 @@ WHOLE_GROUP_SHARE = 0.02
 
 # A position on an axis is a cell of the dimension's range, then two hashes that order the rows within a cell.
 _CELL_BITS, _HASH_BITS = 20, 21
-_BINS = 4096
+_BINS = 1024
 
 
 @dataclass
@@ -176,10 +176,17 @@ def _median_bins(points: DataFrame, cuts: list[_Cut], searching: set[int]) -> Da
         .where(F.col("position").between(low, high))
         .groupBy("node", whole_quotient(F.col("position") - low, whole_quotient(high - low, _BINS) + 1).alias("bin"))
         .agg(F.sum("weight").alias("weight"), F.min("position").alias("low"), F.max("position").alias("high"))
-        .withColumn("before", F.sum("weight").over(Window.partitionBy("node").orderBy("bin")) - F.col("weight"))
+        .groupBy("node")
+        .agg(F.sort_array(F.collect_list(F.struct("low", "high", "weight"))).alias("bins"))
     )
-    reached = bins.where(wanted.between(F.col("before") + 1, F.col("before") + F.col("weight")))
-    return reached.select("node", "before", "weight", "low", "high")
+
+    def until_reached(reached: Column, following: Column) -> Column:
+        so_far = reached["before"] + reached["weight"]
+        return F.when(so_far < wanted, following.withField("before", so_far)).otherwise(reached)
+
+    first = F.get("bins", 0).withField("before", F.lit(0).cast("bigint"))
+    reached = F.aggregate(F.slice("bins", 2, _BINS), first, until_reached)
+    return bins.select("node", F.inline(F.array(reached))).select("node", "before", "weight", "low", "high")
 
 
 def _position(cuts: list[_Cut]) -> Column:
