@@ -18,13 +18,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.arrays import binaries, bounds_of, owners, struct_lists
 from tallyhouse.llm.corpus import read_documents
-from tallyhouse.llm.tokens import ID_TYPE, Encoding, token_ids, tokenizer_file
-from tallyhouse.llm.workers import map_batches
+from tallyhouse.llm.tokens import ID_TYPE, TOKEN_BLOCK_BYTES, Encoding, tokenizer_file
+from tallyhouse.llm.workers import map_batches, per_block
 
 WINDOW = 2048
 DOCS_PER_LANE = 4096
 
+_PIECES = "array<struct<start: bigint, length: bigint, doc_tokens: bigint, ids: binary>>"
+
 
 class BestFit:
     """The sequences of one lane, and a segment tree over the amounts of room that they have left."""
@@ -71,18 +74,8 @@ def cut_pieces(docs: DataFrame, encoding: Encoding, window: int = WINDOW) -> Dat
     Returns ``doc_id``, the piece's ``start`` and ``length`` in the document's ``doc_tokens``, and its packed
     ``ids``. A null or empty text is just the end id. Every row counts, whether its id is null or repeated.
     """
-    width, tokens = ID_TYPE.itemsize, F.col("doc_tokens")
-    encoded = docs.select("doc_id", token_ids("text", encoding).alias("all_ids"))
-    encoded = encoded.withColumn("doc_tokens", (F.length("all_ids") / width).cast("bigint"))
-    pieces = F.transform(
-        F.sequence(F.lit(0), tokens - 1, F.lit(window)),
-        lambda start: F.struct(
-            start.alias("start"),
-            F.least(tokens - start, F.lit(window)).alias("length"),
-            F.substring("all_ids", (start * width + 1).cast("int"), window * width).alias("ids"),
-        ),
-    )
-    return encoded.select("doc_id", F.inline(pieces), "doc_tokens")
+    cut = per_block(partial(_cut, encoding, window), _PIECES, F.make_valid_utf8("text"), block_size=TOKEN_BLOCK_BYTES)
+    return docs.select("doc_id", F.inline(cut))
 
 
 def place_pieces(pieces: DataFrame, lanes: int, window: int = WINDOW) -> DataFrame:
@@ -136,6 +129,17 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return place_pieces(pieces.drop("ids"), lanes_for(docs))
 
 
+def _cut(encoding: Encoding, window: int, texts: pa.Array) -> pa.Array:
+    ids, bounds = encoding.encode(texts)
+    tokens = np.diff(bounds)
+    first_piece = bounds_of(-(-tokens // window))
+    text = owners(first_piece)
+    start = (np.arange(len(text)) - first_piece[text]) * window
+    cuts = np.append(bounds[text] + start, len(ids))
+    fields = {"start": start, "length": np.diff(cuts), "doc_tokens": tokens[text], "ids": binaries(ids, cuts)}
+    return struct_lists(text, len(texts), **fields)
+
+
 def _pack_lanes(lanes: int, window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     current, packer = None, None
     for batch in batches:

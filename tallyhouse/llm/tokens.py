@@ -13,14 +13,10 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tallyhouse.functions import ColumnOrName
 from tallyhouse.llm.arrays import binaries, bounds_of, bytes_of
 from tallyhouse.llm.words import Words
-from tallyhouse.llm.workers import per_block
 
 ID_TYPE = np.dtype("<u4")
 TOKEN_BLOCK_BYTES = 6 << 20
@@ -48,7 +44,10 @@ class Encoding:
         return max(self.end_id, *Tokenizer.from_str(self.definition).get_vocab().values())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, each followed by the end id, and their bounds."""
+        """The ids of all texts, each followed by the end id, and their bounds.
+
+        Null counts as empty. No special tokens are added; one that a text spells out is encoded as that token.
+        """
         ids, bounds = _encoder(self.definition).encode(texts)
         return np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 
@@ -58,15 +57,6 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"]) / name
 
 
-def token_ids(text: ColumnOrName, encoding: Encoding) -> Column:
-    """A text's ids and the end id, packed. The tokenizer adds no special tokens, and null counts as empty."""
-
-    def encode(texts: pa.Array) -> pa.Array:
-        return binaries(*encoding.encode(texts))
-
-    return per_block(encode, "binary", F.make_valid_utf8(text), block_size=TOKEN_BLOCK_BYTES)
-
-
 class _Encoder:
     """A tokenizer with a memory of the words that it has encoded."""
 
