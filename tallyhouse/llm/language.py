@@ -8,6 +8,7 @@ Corpora label documents, not words. So training splices runs of words from a bou
 documents into code-switched chains. Labelling then covers every word of every text, and shuffles nothing.
 """
 
+import json
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -91,7 +92,7 @@ def train_language_model(
     counts = dict(sorted(draws.groupBy("lang").count().take(sample_docs + 1)))
     if len(counts) > sample_docs:
         raise ValueError(f"a sample of {sample_docs} documents cannot cover all languages")
-    chosen = top_per_key(draws, ["lang"], ["draw"], sample_docs // max(len(counts), 1), "turn")
+    chosen = _least_draws(draws, counts, sample_docs // max(len(counts), 1))
     words = F.regexp_extract_all(F.make_valid_utf8("text"), F.lit(WORD), 0)
     first = F.pmod("draw", F.greatest(F.size("words") - excerpt_words + 1, F.lit(1))).cast("int") + 1
     sample = (
@@ -149,6 +150,13 @@ def _is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5).eqNullSafe(0)
 
 
+def _least_draws(draws: DataFrame, counts: dict[str, int], wanted: int) -> DataFrame:
+    """The ``wanted`` least draws of each language. Draws are uniform, so only the lowest few need sorting."""
+    shares = json.dumps({lang: (2 * wanted + 100) / count for lang, count in counts.items()})
+    is_low = F.col("draw") / 2.0**64 + 0.5 <= F.from_json(F.lit(shares), "map<string, double>")[F.col("lang")]
+    return top_per_key(draws.where(is_low), ["lang"], ["draw"], wanted, "turn")
+
+
 def _forms(words: pa.Array) -> pa.Array:
     """The words in lower case, without the ASCII punctuation around them."""
     return pc.ascii_trim(pc.utf8_lower(words), "!\"'(),.:;?[]{}")
