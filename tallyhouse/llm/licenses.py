@@ -128,7 +128,7 @@ class _Scanner:
         for place, bigram in zip(places, bigrams):
             for template in self._templates_with.get(bigram, ()):
                 hits[template].append((place, bigram))
-        candidates = (template for template, own in hits.items() if len(own) >= self._fewest[template])
+        candidates = (template for template, own in hits.items() if self._may_match(template, own))
         passages = [match for template in candidates for match in self._passages(template, hits[template])]
         taken: set[int] = set()
         for match in sorted(passages, key=lambda match: (-match.strength, match.template, match.first)):
@@ -136,6 +136,11 @@ class _Scanner:
                 taken.update(range(match.first, match.last + 1))
                 yield match
 
+    def _may_match(self, template: int, hits: list[tuple[int, int]]) -> bool:
+        """Whether the whole text shares enough bigrams with a template for any passage to."""
+        fewest, bag = self._fewest[template], self._bags[template]
+        return len(hits) >= fewest and (Counter(bigram for _, bigram in hits) & bag).total() >= fewest
+
     def _passages(self, template: int, hits: list[tuple[int, int]]) -> Iterator[_Match]:
         """From each shared bigram, the passage with the best coefficient, if that reaches the threshold."""
         bag, places = self._bags[template], np.array([place for place, _ in hits])
