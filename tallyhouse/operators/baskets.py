@@ -44,31 +44,34 @@ def top_partners(members: DataFrame, limit: int, block_size: int = BLOCK_SIZE) -
         return _best(_pair_counts(members, block_size), limit)
 
     members = lookup(members, scratch_table(with_dense_keys(wide, ["basket"], "bit", after=-1)), ["basket"])
-    masks = scratch_table(_masks(members.where(F.isnotnull("bit")), wide_count))
+    words = range(math.ceil(wide_count / 64))
+    masks = scratch_table(_masks(members.where(F.isnotnull("bit")), words))
     pairs = _pair_counts(members.where(F.isnull("bit")), block_size)
     pairs = lookup(lookup(pairs, masks, ["item"]), masks.toDF("partner", "partner_mask"), ["partner"])
-    overlap = F.coalesce(_overlap(F.col("mask"), F.col("partner_mask")), F.lit(0))
+    overlap = F.coalesce(_overlap(F.col("mask"), F.col("partner_mask"), words), F.lit(0))
     ordinary = _best(pairs.select("item", "partner", (F.col("shared") + overlap).alias("shared")), limit)
-    candidates = ordinary.drop("rank").unionByName(_partners_by_mask(masks, limit))
+    candidates = ordinary.drop("rank").unionByName(_partners_by_mask(masks, words, limit))
     return _best(candidates.groupBy("item", "partner").agg(F.max("shared").alias("shared")), limit)
 
 
-def _masks(members: DataFrame, bits: int) -> DataFrame:
+def _masks(members: DataFrame, words: range) -> DataFrame:
     """Each item's ``mask``: an array of words in which the ``bit`` of each of its baskets is set."""
-    words = members.groupBy("item", F.expr("int(bit div 64) AS word")).agg(
+    filled = members.groupBy("item", F.expr("int(bit div 64) AS word")).agg(
         F.expr("bit_or(shiftleft(1L, int(bit % 64))) AS bits")
     )
-    by_word = words.groupBy("item").agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("words"))
-    mask = F.transform(F.lit(list(range(math.ceil(bits / 64)))), lambda word: F.zeroifnull(F.col("words")[word]))
+    by_word = filled.groupBy("item").agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("words"))
+    mask = F.transform(F.lit(list(words)), lambda word: F.zeroifnull(F.col("words")[word]))
     return by_word.select("item", mask.alias("mask"))
 
 
-def _overlap(mask: Column, other: Column) -> Column:
-    common = F.zip_with(mask, other, lambda word, other_word: F.bit_count(word.bitwiseAND(other_word)))
-    return F.aggregate(common, F.lit(0), lambda total, bits: total + bits)
+def _overlap(mask: Column, other: Column, words: range) -> Column:
+    """The bits that two masks share. Halving the range keeps the expression shallow however many words it has."""
+    if len(words) == 1:
+        return F.bit_count(mask[words[0]].bitwiseAND(other[words[0]]))
+    return _overlap(mask, other, words[: len(words) // 2]) + _overlap(mask, other, words[len(words) // 2 :])
 
 
-def _partners_by_mask(masks: DataFrame, limit: int) -> DataFrame:
+def _partners_by_mask(masks: DataFrame, words: range, limit: int) -> DataFrame:
     """Each item's best partners by the wide baskets alone, worked out once per distinct mask.
 
     Items with equal masks differ only in their ids, so just the least few can be anyone's best partner.
@@ -83,10 +86,10 @@ def _partners_by_mask(masks: DataFrame, limit: int) -> DataFrame:
     )
     distinct = leaders.where(F.col("rank") == 1).select("mask", F.pmod(F.hash("mask"), lanes).alias("lane"))
     # One number holds the overlap and the place in the block, so that a plain sort finds the best.
-    scores = F.transform("block", lambda other, place: place - _overlap(F.col("mask"), other["mask"]) * 2**32)
+    scores = F.transform("block", lambda other, place: place - _overlap(F.col("mask"), other["mask"], words) * 2**32)
     best_in_blocks = (
         distinct.repartition(lanes, "lane")
-        .join(blocks, "lane")
+        .join(blocks.repartition(lanes, "lane"), "lane")
         .select("mask", F.col("block.item").alias("items"), F.slice(F.sort_array(scores), 1, limit + 1).alias("best"))
         .select("mask", F.inline(F.transform("best", _unpacked)))
     )
