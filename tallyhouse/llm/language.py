@@ -115,7 +115,7 @@ def identify_language(text: ColumnOrName, model: LanguageModel) -> Column:
     are passed over. Ties go to the language that sorts first. A text that is null or has no letter, like any
     text under a model without languages, is ``und`` with score 0 and no spans.
     """
-    block_size = 16 * BLOCK_BYTES // max(8, len(model.languages))
+    block_size = 8 * BLOCK_BYTES // max(8, len(model.languages))
     return per_block(partial(_label, model), _LABELS, F.make_valid_utf8(text), block_size=block_size)
 
 

@@ -6,7 +6,6 @@ cheaply than an array, and ``numpy.frombuffer(value, ID_TYPE)`` reads it.
 
 import os
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -17,6 +16,7 @@ from tokenizers import Tokenizer
 
 from tallyhouse.llm.arrays import binaries, bounds_of, bytes_of
 from tallyhouse.llm.words import Words
+from tallyhouse.llm.workers import kept_while_used
 
 ID_TYPE = np.dtype("<u4")
 TOKEN_BLOCK_BYTES = 6 << 20
@@ -48,7 +48,7 @@ class Encoding:
 
         Null counts as empty. No special tokens are added; one that a text spells out is encoded as that token.
         """
-        ids, bounds = _encoder(self.definition).encode(texts)
+        ids, bounds = kept_while_used(_Encoder, self.definition).encode(texts)
         return np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 
 
@@ -114,11 +114,6 @@ class _Encoder:
         return [text] if splitter is None else [word for word, _ in splitter.pre_tokenize_str(text)]
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> _Encoder:
-    return _Encoder(definition)
-
-
 def _with_leading_space(texts: pa.Array) -> Words:
     """Cut the texts before each space or line feed that follows what is certain not to be white space."""
     content, bounds = bytes_of(texts)

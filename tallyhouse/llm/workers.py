@@ -4,6 +4,7 @@ import io
 import threading
 import zipfile
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from itertools import pairwise
 from pathlib import Path
 
@@ -27,6 +28,10 @@ _LIBRARY = Path(__file__).resolve().parents[1]
 _ARCHIVE = f"{_LIBRARY.name}-library.zip"
 _SHIPPING = threading.Lock()
 
+# What this worker has built from a tokenizer file or the like, and which of that the running task has asked for.
+_KEPT: dict[tuple, object] = {}
+_ASKED_FOR: set[tuple] = set()
+
 
 def ship_library(spark: SparkSession) -> None:
     """Send this library's code to the executors, once per application, so that they needn't have it installed."""
@@ -42,6 +47,14 @@ def ship_library(spark: SparkSession) -> None:
         spark.sparkContext.addPyFile((folder / _ARCHIVE).qualified_path())
 
 
+def kept_while_used(build: Callable, source: str | bytes) -> object:
+    """``build(source)``, which a worker keeps from task to task until it has run one that didn't ask for it."""
+    if (key := (build, source)) not in _KEPT:
+        _KEPT[key] = build(source)
+    _ASKED_FOR.add(key)
+    return _KEPT[key]
+
+
 def per_block(compute: Callable, returns: str, *columns: ColumnOrName, block_size: int = BLOCK_BYTES) -> Column:
     """A column that ``compute`` makes from Arrow arrays of the given columns; a struct as a dict of its fields.
 
@@ -51,10 +64,11 @@ def per_block(compute: Callable, returns: str, *columns: ColumnOrName, block_siz
     kind = to_arrow_type(DataType.fromDDL(returns))
 
     def run(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        for batch in batches:
-            arrays = batch if isinstance(batch, tuple) else (batch,)
-            for block in blocks(lengths_of(arrays[0]), block_size):
-                yield _as_arrow(compute(*(array[block] for array in arrays)), kind)
+        with _task():
+            for batch in batches:
+                arrays = batch if isinstance(batch, tuple) else (batch,)
+                for block in blocks(lengths_of(arrays[0]), block_size):
+                    yield _as_arrow(compute(*(array[block] for array in arrays)), kind)
 
     # The mark keeps the optimiser from copying the call into each filter on its result.
     return F.arrow_udf(run, returns).asNondeterministic()(*columns)
@@ -68,7 +82,8 @@ def map_batches(
     kind = pa.struct(to_arrow_schema(DataType.fromDDL(schema)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.RecordBatch.from_struct_array(_as_arrow(columns, kind)) for columns in compute(batches))
+        with _task():
+            yield from (pa.RecordBatch.from_struct_array(_as_arrow(columns, kind)) for columns in compute(batches))
 
     return rows.mapInArrow(run, schema)
 
@@ -95,6 +110,16 @@ def blocks(lengths: np.ndarray, block_size: int) -> Iterator[slice]:
     return (slice(first, end) for first, end in pairwise([*firsts.tolist(), len(lengths)]))
 
 
+@contextmanager
+def _task() -> Iterator[None]:
+    """Spark reuses a worker for other stages, so give back at a task's end the memory that it had no use for."""
+    _ASKED_FOR.clear()
+    yield
+    for key in _KEPT.keys() - _ASKED_FOR:
+        del _KEPT[key]
+    pa.default_memory_pool().release_unused()
+
+
 def _as_arrow(values: object, kind: pa.DataType) -> pa.Array:
     if isinstance(values, Mapping):
         fields = list(kind)
