@@ -18,40 +18,55 @@ _SPACE_MARK = "▁"
 _NOT_UTF8 = 0xFF
 _PROBE = "  Ａﬁ  é\t\n"
 
+# The least first byte of a character of two, three and four bytes.
+_LEAD_BYTES = [0xC0, 0xE0, 0xF0]
+
+# SentencePiece scores an unknown character this far below its rarest piece.
+_UNKNOWN_PENALTY = 10.0
+
 
 class Pieces:
     """A model's pieces as bytes, their log-probabilities, and a trie to find them.
 
     A unigram model's scores are log-probabilities. A BPE model only ranks its pieces, so Zipf's law stands in:
-    probabilities fall with rank. The model must have byte fallback, and no piece that spans two words.
+    probabilities fall with rank. The model must have no piece that spans two words.
+
+    A character without a piece is spelled in bytes if the model has byte fallback, and is otherwise unknown.
+    Four pieces after the model's own stand for unknown characters of each length; ``ids`` has every piece's id.
     """
 
     def __init__(self, model: bytes):
         self._processor = processor = SentencePieceProcessor(model_proto=model)
         names = processor.id_to_piece(list(range(processor.vocab_size())))
-        self.of_byte = np.array([processor.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)], np.int32)
         special = (processor.is_byte, processor.is_control, processor.is_unknown, processor.is_unused)
         ordinary = {
             name.replace(_SPACE_MARK, " ").encode(): piece
             for piece, name in enumerate(names)
             if not any(is_kind(piece) for is_kind in special)
         }
-        if processor.unk_id() in self.of_byte or any(b" " in spelling.lstrip(b" ") for spelling in ordinary):
-            raise ValueError("the model needs byte fallback, and pieces that stay within a word")
+        if any(b" " in spelling.lstrip(b" ") for spelling in ordinary):
+            raise ValueError("the model's pieces must stay within a word")
         spellings = {piece: spelling for spelling, piece in ordinary.items()}
-        spellings |= {piece: bytes([byte]) for byte, piece in enumerate(self.of_byte.tolist())}
+        self._fallback = np.array([processor.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)], np.int32)
+        if processor.unk_id() in self._fallback:
+            self._fallback = len(names) + np.searchsorted(_LEAD_BYTES, np.arange(256), "right")
+        else:
+            spellings |= {piece: bytes([byte]) for byte, piece in enumerate(self._fallback.tolist())}
+        self.ids = np.array([*range(len(names)), *[processor.unk_id()] * 4], np.int32)
         self.spellings = pa.array([spellings.get(piece, b"") for piece in range(len(names))])
-        self.lengths = pc.binary_length(self.spellings).to_numpy()
+        self.lengths = np.append(pc.binary_length(self.spellings).to_numpy(), [1, 2, 3, 4])
         self.log_probs = self._log_probs(list(ordinary.values()))
         self.prefix = " " if processor.normalize("a").startswith(_SPACE_MARK) else ""
         self._is_verbatim = self._normalize(_PROBE) == self.prefix + _PROBE
 
         # Wherever a piece fits, so do the pieces that it begins with, and no others that are shorter.
-        fitting = [[piece] for piece in range(len(names))] + [[]]
+        fitting = [[piece] for piece in range(len(self.ids))] + [[]]
         states = {b"": 0}
         for spelling, piece in ordinary.items():
             heads = [spelling[:size] for size in range(len(spelling), 0, -1)]
             fitting[piece] = [ordinary[head] for head in heads if head in ordinary]
+            if spelling.decode()[0].encode() not in ordinary:
+                fitting[piece].append(self._fallback[spelling[0]])
             for head in heads:
                 states.setdefault(head, len(states))
         self._fitting = pa.array(fitting, pa.list_(pa.int32()))
@@ -73,8 +88,8 @@ class Pieces:
         return Words(binaries(content, cuts), np.searchsorted(cuts, bounds))
 
     def fitting(self, content: np.ndarray) -> pa.Array:
-        """For each byte, the pieces that start there: its byte piece if no other does."""
-        longest = np.where(content == _NOT_UTF8, len(self.lengths), self.of_byte[content])
+        """For each byte, the pieces that start there, with the fallback if its character alone is no piece."""
+        longest = np.where(content == _NOT_UTF8, len(self.lengths), self._fallback[content])
         starts, states = np.arange(len(content)), np.zeros(len(content), np.int64)
         for depth in count():
             if not len(starts):
@@ -95,6 +110,7 @@ class Pieces:
             scores = np.log(weights / weights.sum())
         log_probs = np.full(len(self.lengths), scores.min())
         log_probs[ordinary] = scores
+        log_probs[len(self.spellings) :] -= _UNKNOWN_PENALTY
         return log_probs
 
 

@@ -52,7 +52,8 @@ def sample_segmentations(
     which a model that normalises may not. A lower ``alpha`` makes the segmentations more alike in probability.
 
     The result depends only on the text, the row's ``key`` and the ``seed``, so retries and repeated rows agree; null
-    is a key like any other. A null or empty text has one segmentation, without ids.
+    is a key like any other. A null or empty text has one segmentation, without ids. A model without byte fallback
+    gives one unknown id for each character that it lacks.
     """
     if samples < 1:
         raise ValueError("samples must be at least 1")
@@ -95,7 +96,8 @@ def _sample(model: bytes, samples: int, alpha: float, texts: pa.Array, keys: pa.
         for segmentation in _search(lattice, [(edges, steps[first : end + 1]) for edges, steps in dives], random)
     ]
     text, paths, log_probs, thresholds = zip(*found)
-    ids = pa.ListArray.from_arrays(bounds_of(list(map(len, paths))), lattice.piece[np.concatenate(paths)])
+    taken = lattice.piece[np.concatenate(paths)]
+    ids = pa.ListArray.from_arrays(bounds_of(list(map(len, paths))), _pieces(model).ids[taken])
     lead = np.array(log_probs) - thresholds
     return struct_lists(
         np.array(text),

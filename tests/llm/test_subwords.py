@@ -1,3 +1,4 @@
+import struct
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -40,6 +41,22 @@ def chances(model_file, processor) -> dict[tuple, float]:
     return {ids: weight / sum(weights.values()) for ids, weight in weights.items()}
 
 
+@pytest.fixture(scope="module")
+def unigram_file(tmp_path_factory):
+    """A made-up unigram model in SentencePiece's file format. It collapses spaces and has no byte fallback."""
+
+    def field(content: bytes) -> bytes:
+        return b"\x0a" + bytes([len(content)]) + content
+
+    def piece(name: str, score: float, kind: int = 1) -> bytes:
+        return field(field(name.encode()) + b"\x15" + struct.pack("<f", score) + b"\x18" + bytes([kind]))
+
+    names = ["▁", "a", "b", "é", "▁a", "ab", "ba", "▁ab", "aba", "bé", "ßa"]
+    path = tmp_path_factory.mktemp("unigram") / "unigram.model"
+    path.write_bytes(piece("<unk>", 0, kind=2) + b"".join(piece(name, -1.3 - n / 4) for n, name in enumerate(names)))
+    return path
+
+
 def drawn(spark, model_file, rows, samples: int, seed: int = 0) -> list[list[dict]]:
     sampled = sample_segmentations("text", "doc_id", model_file, samples, ALPHA, seed)
     return [row["drawn"] for row in rows_of(texts_frame(spark, rows, "ids", "drawn").select(sampled.alias("drawn")))]
@@ -81,6 +98,21 @@ def test_a_row_depends_only_on_its_text_its_key_and_the_seed(spark, model_file):
     assert [alone] != drawn(spark, model_file, [(7, text)], 3, seed=1)
 
 
+@pytest.mark.parametrize("text", ["abab abé", "  aba   ba ", "axb ñab漢 🙂aba", "ßab aß"])
+def test_a_unigram_model_gives_the_segmentations_that_sentencepiece_lists_and_ranks(spark, unigram_file, text):
+    processor = SentencePieceProcessor(model_file=str(unigram_file))
+    (samples,) = drawn(spark, unigram_file, [(1, text)], 100)
+    best_first = processor.nbest_encode_as_ids(text, 100)
+    samples.sort(key=lambda sample: best_first.index(sample["ids"]))
+    log_probs = [sample["log_prob"] for sample in samples]
+    assert [sample["ids"] for sample in samples] == best_first and (np.diff(log_probs) < 1e-6).all()
+    scores = np.array([processor.get_score(piece) for piece in range(processor.vocab_size())])
+    scores[processor.unk_id()] = scores.min() - 10
+    weights = np.array([ALPHA * scores[ids].sum() for ids in best_first])
+    assert log_probs == pytest.approx(weights - np.logaddexp.reduce(weights))
+    assert {sample["round_trips"] for sample in samples} == {text == "abab abé"}
+
+
 def test_decoding_odd_ids(spark, model_file, processor):
     hello, lone_byte = processor.encode(" Hello  wörld\n"), processor.piece_to_id("<0xC3>")
     rows = [(hello,), ([1, *hello, None, -4, 10**6, 2],), ([lone_byte],), ([],), (None,)]
