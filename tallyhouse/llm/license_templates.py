@@ -1,6 +1,7 @@
 """The wording of common public licences and of the notices that apply them, by SPDX identifier."""
 
 from collections.abc import Iterator
+from pathlib import Path
 from typing import NamedTuple
 
 # What a licence allows, from the freest to the most restrictive.
@@ -87,6 +88,17 @@ _CREATIVE_COMMONS = [
 ]
 
 
+def read_templates(folder: str | Path) -> list[Template]:
+    """Templates from text files named ``CATEGORY/LICENSE.txt``, to add to the common ones or to replace them.
+
+    The files are read here and travel with the tasks, so executors needn't have them.
+    """
+    files = sorted(Path(folder).glob("*/*.txt"))
+    if not files or any(file.parent.name not in CATEGORIES for file in files):
+        raise ValueError(f"{folder} must hold .txt files in subfolders named {', '.join(CATEGORIES)}")
+    return [Template(file.stem, file.parent.name, file.read_text(encoding="utf-8")) for file in files]
+
+
 def _wordings(spdx_id: str, category: str, names: list[str], *texts: str) -> Iterator[Template]:
     """A licence's own texts, its SPDX tag, and the one-line notices that call it by one of its names."""
     notices = [f"{lead} {name}" for name in names for lead in ("Licensed under", "Licensed under the terms of")]

@@ -145,16 +145,26 @@ class _Scanner:
         """From each shared bigram, the passage with the best coefficient, if that reaches the threshold."""
         bag, places = self._bags[template], np.array([place for place, _ in hits])
         size, ends = bag.total(), np.searchsorted(places, places + self._most[template] - 1, "right")
-        for start in np.flatnonzero(ends - np.arange(len(hits)) >= self._fewest[template]).tolist():
-            first, unused, shared, best = hits[start][0], dict(bag), 0, (0.0, 0, 0)
-            for place, bigram in hits[start : ends[start]]:
-                if unused[bigram]:
-                    unused[bigram] -= 1
-                    shared += 1
-                    best = max(best, (2 * shared / (place - first + 1 + size), shared, place))
-            dice, shared, last = best
-            if dice >= self._min_dice:
-                yield _Match(shared * dice, dice, template, first, last)
+        starts = np.flatnonzero(ends - np.arange(len(hits)) >= self._fewest[template]).tolist()
+        if not starts:
+            return
+        counts_from = _first_starts([bigram for _, bigram in hits], bag)
+        for start in starts:
+            shared = places[start : ends[start]][counts_from[start : ends[start]] <= start]
+            scores = 2 * np.arange(1, len(shared) + 1) / (shared - shared[0] + 1 + size)
+            last = len(scores) - 1 - int(scores[::-1].argmax())
+            if (dice := float(scores[last])) >= self._min_dice:
+                yield _Match((last + 1) * dice, dice, template, int(shared[0]), int(shared[last]))
+
+
+def _first_starts(bigrams: list[int], bag: Counter) -> np.ndarray:
+    """For each bigram, the earliest start of a passage that hasn't used up the template's copies of it by then."""
+    seen, starts = defaultdict(list), []
+    for number, bigram in enumerate(bigrams):
+        earlier = seen[bigram]
+        starts.append(earlier[-bag[bigram]] + 1 if len(earlier) >= bag[bigram] else 0)
+        earlier.append(number)
+    return np.array(starts)
 
 
 def _normalised(texts: pa.Array) -> Words:

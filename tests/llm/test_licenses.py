@@ -4,7 +4,7 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from tallyhouse.llm.license_templates import COMMON_TEMPLATES, PERMISSIVE, Template
+from tallyhouse.llm.license_templates import COMMON_TEMPLATES, COPYLEFT, PERMISSIVE, Template, read_templates
 from tallyhouse.llm.licenses import document_licenses, scan_licenses
 from tests.comparing import rows_of
 from tests.llm.corpora import by_id, prose, texts_frame
@@ -65,6 +65,19 @@ def test_size_bounds_lose_no_match_that_scoring_every_passage_finds(spark):
     assert len({row["license"] for row in found.values()}) > 3
 
 
+def test_a_long_template_from_a_file_is_found_wherever_it_stands(spark, tmp_path):
+    # The licence is made up for the test.
+    wording = prose(7, 6000, vocabulary=80)
+    (tmp_path / COPYLEFT).mkdir()
+    (tmp_path / COPYLEFT / "Long-1.0.txt").write_text(wording)
+    texts = [f"{prose(1, 10)} {wording} {prose(2, 10)} {wording}", wording[: len(wording) // 2]]
+    found = by_id(scan_licenses(texts_frame(spark, enumerate(texts)), [*COMMON_TEMPLATES, *read_templates(tmp_path)]))
+    expected = [["Long-1.0", COPYLEFT, 1.0, start, start + 6000] for start in (10, 6020)]
+    assert [list(match.values()) for match in found[0]["matches"]] == expected and found[1]["matches"] == []
+    with pytest.raises(ValueError):
+        read_templates(tmp_path / COPYLEFT)
+
+
 def test_odd_rows_and_the_strictest_category(spark):
     both = "Distributed under the MIT licence.\nLicensed under CC BY-ND 3.0"
     rows = [(1, both), (1, both), (None, None), (2, "the MIT campus is under a license")]
