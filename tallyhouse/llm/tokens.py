@@ -30,15 +30,20 @@ _PROBE = " It's  a\ttest,\n\nof 12 345 \r\n(Ünï) é ́x ΟΔΟΣ 漢字 a  b
 
 @dataclass(frozen=True)
 class Encoding:
-    """A tokenizer's definition, and the id that ends each document."""
+    """A tokenizer's definition, and the id that ends each document.
+
+    A text that spells out a special token gets that token's id. With ``specials_as_text`` it is encoded like any
+    other characters, so that no document can forge an end of text.
+    """
 
     definition: str
     end_id: int
+    specials_as_text: bool = False
 
     @classmethod
-    def from_file(cls, path: str | Path, end_id: int) -> "Encoding":
+    def from_file(cls, path: str | Path, end_id: int, specials_as_text: bool = False) -> "Encoding":
         """Read the file here; its content travels with the tasks, so executors needn't have it."""
-        return cls(Path(path).read_text(encoding="utf-8"), end_id)
+        return cls(Path(path).read_text(encoding="utf-8"), end_id, specials_as_text)
 
     def greatest_id(self) -> int:
         return max(self.end_id, *Tokenizer.from_str(self.definition).get_vocab().values())
@@ -46,9 +51,10 @@ class Encoding:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and their bounds.
 
-        Null counts as empty. No special tokens are added; one that a text spells out is encoded as that token.
+        Null counts as empty. No other special tokens are added.
         """
-        ids, bounds = kept_while_used(_Encoder, self.definition).encode(texts)
+        encoder = kept_while_used(_PlainTextEncoder if self.specials_as_text else _Encoder, self.definition)
+        ids, bounds = encoder.encode(texts)
         return np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 
 
@@ -114,6 +120,14 @@ class _Encoder:
         return [text] if splitter is None else [word for word, _ in splitter.pre_tokenize_str(text)]
 
 
+class _PlainTextEncoder(_Encoder):
+    """The same for a tokenizer that doesn't look for special tokens."""
+
+    def __init__(self, definition: str):
+        super().__init__(definition)
+        self._tokenizer.encode_special_tokens = True
+
+
 def _with_leading_space(texts: pa.Array) -> Words:
     """Cut the texts before each space or line feed that follows what is certain not to be white space."""
     content, bounds = bytes_of(texts)

@@ -13,7 +13,7 @@ FRAGMENTS = [*"   \n\n\t\r\x1c\x85\xa0   　aBéΣ1.'́漢—«🙂", "'s"
 
 
 def assert_encodes_like(tokenizer: Tokenizer, passes: int) -> None:
-    encoding, chance = Encoding(tokenizer.to_str(), end_id=7), random.Random(0)
+    encoding, chance = Encoding(tokenizer.to_str(), 7, tokenizer.encode_special_tokens), random.Random(0)
     for _ in range(passes):
         texts = [*ODD_TEXTS, *("".join(chance.choices(FRAGMENTS, k=chance.randrange(25))) for _ in range(1500))]
         ids, bounds = encoding.encode(pa.array(texts))
@@ -33,6 +33,16 @@ def test_a_tokenizer_that_looks_across_words_gets_whole_texts():
     assert_encodes_like(tokenizer, passes=1)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_a_text_cannot_forge_a_special_token_when_those_count_as_text(name):
+    tokenizer = Tokenizer.from_file(str(tokenizer_file(name)))
+    tokenizer.encode_special_tokens = True
+    assert_encodes_like(tokenizer, passes=1)
+    for specials_as_text in (False, True):
+        ids, _ = Encoding.from_file(tokenizer_file(name), 7, specials_as_text).encode(pa.array(["a <|endoftext|>"]))
+        assert (tokenizer.token_to_id("<|endoftext|>") in ids) != specials_as_text
+
+
 def test_a_block_without_any_text():
     encoding = Encoding.from_file(tokenizer_file("byte_bpe_50k.json"), end_id=2)
     ids, bounds = encoding.encode(pa.array([None, ""], pa.string()))
