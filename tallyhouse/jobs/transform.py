@@ -190,9 +190,14 @@ def run_end_to_end(
 
 
 def model_inventory(warehouse: Warehouse) -> DataFrame:
-    """The models behind the mart, with the number of rows that a reader now finds in each."""
-    views = [(name, "staging", "view", warehouse.spark.table(name)) for name in ("stg_orders", "stg_customers")]
-    tables = [(name, "analytics", "table", table.read()) for name, table in analytics_tables(warehouse).items()]
+    """The models behind the mart, with the number of rows that a reader finds in each right after a rebuild.
+
+    The fact has one row per staged order, so it is counted in their place and the orders aren't staged again.
+    """
+    stored = {name: table.read() for name, table in analytics_tables(warehouse).items()}
+    staged = {"stg_orders": stored["fact_orders"], "stg_customers": warehouse.spark.table("stg_customers")}
+    views = [(name, "staging", "view", rows) for name, rows in staged.items()]
+    tables = [(name, "analytics", "table", rows) for name, rows in stored.items()]
     counts = (rows.select(*map(F.lit, labels), F.count("*")) for *labels, rows in views + tables)
     return reduce(DataFrame.union, counts).toDF("model", "layer", "materialized", "row_count")
 
