@@ -2,8 +2,9 @@
 
 Amounts are stored as doubles, whose sums depend on the order of the rows. All arithmetic is therefore
 done in whole cents, which is exact and much cheaper than decimals, and converted back for output.
-``cents`` serves totals up to 10^16, beyond which Spark's ANSI mode fails a report. The stored tables must
-survive whatever has been loaded, so they use wide decimals, up to ``MAX_AMOUNT``.
+Reports keep their cents in doubles. These add up exactly to 2^53, as far as an amount can show single cents, and
+beyond that they round instead of overflowing, so one absurd order stops no report. The stored tables use wide
+decimals, which are exact up to ``MAX_AMOUNT``.
 """
 
 from decimal import Decimal
@@ -27,13 +28,13 @@ _WIDE_INTEGER, _WIDE_AMOUNT = "decimal(32,0)", "decimal(22,2)"
 
 def cents(value: ColumnOrName) -> Column:
     """An amount with at most two decimal places, as a whole number of cents."""
-    return F.rint(column(value) * 100).cast("bigint")
+    return F.rint(column(value) * 100)
 
 
 def wide_cents(value: ColumnOrName) -> Column:
     """The same as a decimal, whose sums cannot overflow; null from ``MAX_AMOUNT`` on."""
     wide = column(value).try_cast(_WIDE_AMOUNT) * 100
-    return F.when(F.abs(value) < ORDINARY_AMOUNT, cents(value)).otherwise(wide.cast("decimal(22,0)"))
+    return F.when(F.abs(value) < ORDINARY_AMOUNT, _long_cents(value)).otherwise(wide.cast("decimal(22,0)"))
 
 
 def amount(in_cents: ColumnOrName) -> Column:
@@ -45,8 +46,8 @@ def margin_cents(
     revenue: ColumnOrName, quantity: ColumnOrName, price: ColumnOrName, cost_percent: int = COST_PERCENT
 ) -> Column:
     """Revenue less the cost of the goods, to the cent with halves away from zero; null without a price."""
-    hundredths = cents(revenue) * 100 - cents(price) * column(quantity) * cost_percent
-    return whole_quotient(hundredths + F.when(hundredths < 0, -50).otherwise(50), 100)
+    ordinary = _ordinary_margin_cents(column(revenue), column(quantity), column(price), cost_percent)
+    return F.coalesce(ordinary, F.rint(cents(revenue) - column(price) * column(quantity) * cost_percent))
 
 
 def margin(
@@ -55,9 +56,8 @@ def margin(
     """That margin as an amount, for revenues and prices of any size; null if either reaches ``MAX_AMOUNT``."""
     revenue, quantity, price = column(revenue), column(quantity), column(price)
     cost = price.try_cast(_WIDE_AMOUNT) * quantity * F.lit(Decimal(cost_percent) / 100)
-    is_ordinary = (F.abs(revenue) < ORDINARY_AMOUNT) & (F.abs(price) * (F.abs(quantity * 1.0) + 1) < ORDINARY_AMOUNT)
     wide = F.round(revenue.try_cast(_WIDE_AMOUNT) - cost, 2).cast("double")
-    return F.when(is_ordinary, amount(margin_cents(revenue, quantity, price, cost_percent))).otherwise(wide)
+    return F.coalesce(amount(_ordinary_margin_cents(revenue, quantity, price, cost_percent)), wide)
 
 
 def average_amount(total_cents: ColumnOrName, count: ColumnOrName) -> Column:
@@ -67,10 +67,24 @@ def average_amount(total_cents: ColumnOrName, count: ColumnOrName) -> Column:
 
 def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """One whole number as a percentage of another, to two places; null if the whole is 0."""
-    return amount(_nearest_quotient(column(part).cast(_WIDE_INTEGER) * 10_000, column(whole)))
+    return amount(_nearest_quotient(column(part), column(whole), times=10_000))
+
+
+def _long_cents(value: ColumnOrName) -> Column:
+    return cents(value).try_cast("bigint")
+
+
+def _ordinary_margin_cents(revenue: Column, quantity: Column, price: Column, cost_percent: int) -> Column:
+    """The margin worked out in longs; null if the revenue or the cost reaches ``ORDINARY_AMOUNT``."""
+    is_ordinary = (F.abs(revenue) < ORDINARY_AMOUNT) & (F.abs(price) * (F.abs(quantity * 1.0) + 1) < ORDINARY_AMOUNT)
+    hundredths = _long_cents(revenue) * 100 - _long_cents(price) * quantity * cost_percent
+    return F.when(is_ordinary, whole_quotient(hundredths + F.when(hundredths < 0, -50).otherwise(50), 100))
 
 
-def _nearest_quotient(dividend: Column, divisor: Column) -> Column:
-    twice, divisor = dividend.cast(_WIDE_INTEGER) * 2, F.when(divisor != 0, divisor.cast(_WIDE_INTEGER))
+def _nearest_quotient(dividend: Column, divisor: Column, times: int = 1) -> Column:
+    """Exact, with halves away from zero, wherever the numbers fit wide decimals; beyond those, as near as a double."""
+    roughly = F.rint(F.try_divide(dividend.cast("double"), divisor.cast("double")) * times)
+    twice = (dividend.try_cast(_WIDE_INTEGER) * times).try_cast(_WIDE_INTEGER) * 2
+    divisor = F.when(divisor != 0, divisor.try_cast(_WIDE_INTEGER))
     pushed = twice + F.abs(divisor) * F.when(twice < 0, -1).otherwise(1)
-    return (pushed - pushed % (divisor * 2)) / (divisor * 2)
+    return F.coalesce(((pushed - pushed % (divisor * 2)) / (divisor * 2)).cast("double"), roughly)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import sum_or_zero
-from tallyhouse.functions.money import MAX_AMOUNT, ORDINARY_AMOUNT, amount, cents
+from tallyhouse.functions.money import MAX_AMOUNT, ORDINARY_AMOUNT, amount, cents, wide_cents
 from tallyhouse.functions.times import Calendar, month_of, seconds_between
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.tallies import tally
@@ -71,15 +71,22 @@ def early_orders(orders: DataFrame, raw_customers: DataFrame, raw_products: Data
 
 
 def revenue_mismatches(orders: DataFrame) -> DataFrame:
-    """Orders whose revenue is more than a cent from price × quantity × (1 − discount), judged exactly."""
-    price, discount = F.col("unit_price").cast("decimal(18,2)"), F.col("discount_pct").cast("decimal(18,2)")
-    expected = price * F.col("quantity") * (1 - discount)
-    differs = F.abs(F.col("revenue").cast("decimal(18,2)") - expected) > F.lit(REVENUE_TOLERANCE)
-    return orders.where(differs).select("order_id", "revenue", expected.cast("double").alias("expected_revenue"))
+    """Orders whose revenue is more than a cent from price × quantity × (1 − discount), judged exactly.
+
+    An order with an amount of 10^16 or more, where a double holds no cents, is judged in doubles.
+    """
+
+    def judged(kind: str) -> tuple[Column, Column]:
+        price, discount, revenue = (F.col(name).try_cast(kind) for name in ("unit_price", "discount_pct", "revenue"))
+        expected = price * F.col("quantity") * (1 - discount)
+        return F.abs(revenue - expected) > F.lit(REVENUE_TOLERANCE), expected.cast("double")
+
+    differs, expected = map(F.coalesce, judged("decimal(18,2)"), judged("double"))
+    return orders.where(differs).select("order_id", "revenue", expected.alias("expected_revenue"))
 
 
 def outsized_amounts(orders: DataFrame, raw_products: DataFrame) -> DataFrame:
-    """Orders whose revenue or worth is too large for reports, and whether stored totals may leave it out too."""
+    """Orders whose revenue or worth would blur the cents in reports, and whether stored totals may leave it out."""
     at_own_price, at_list_price = (F.abs(price) * F.col("quantity") for price in ("unit_price", "list_price"))
     stored = F.greatest("revenue", at_list_price)
     outsized = with_products(orders, raw_products).where(F.greatest(stored, at_own_price) >= ORDINARY_AMOUNT)
@@ -91,6 +98,7 @@ def reconcile(raw_orders: DataFrame, calendar: Calendar) -> DataFrame:
     """Rows and revenue of RAW by the first rule that keeps them out of the mart, or as 'counted'.
 
     Superseded rows are all rows less the newest ones. That spares numbering every version of an order.
+    Revenue is summed as in the mart, so the difference stays exact beside a huge amount.
     """
     rules = {
         "missing_id": ~has_ids(),
@@ -101,7 +109,7 @@ def reconcile(raw_orders: DataFrame, calendar: Calendar) -> DataFrame:
     }
 
     def line(outcome: str, applies: Column, sign: int = 1) -> tuple:
-        return outcome, sign * F.count_if(applies), sign * sum_or_zero(F.when(applies, cents("revenue")))
+        return outcome, sign * F.count_if(applies), sign * sum_or_zero(F.when(applies, wide_cents("revenue")))
 
     first_rule = F.coalesce(*(F.when(applies, outcome) for outcome, applies in rules.items()))
     newest = clean_orders(newest_orders(fields_up_to(raw_orders, "order_status"))).withColumn("rule", first_rule)

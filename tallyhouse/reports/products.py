@@ -1,6 +1,6 @@
 """Which categories, products and suppliers earn the money, and which lose it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import sum_or_zero
@@ -8,7 +8,7 @@ from tallyhouse.functions.money import amount, cents, margin_cents, percent
 from tallyhouse.operators.history import join_as_of, versions_of
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.newest import top_per_key
-from tallyhouse.operators.ordered import OrderedRows, last_known, previous, running_sum
+from tallyhouse.operators.ordered import OrderedRows, running_sum
 from tallyhouse.plans.dimensions import current_products
 from tallyhouse.plans.sales import CANCELLED, RETURNED, margin_sum, order_count, read_sales, revenue_sum
 from tallyhouse.plans.staging import read_orders
@@ -24,25 +24,18 @@ CLASS_A_PERCENT, CLASS_B_PERCENT = 80, 95
 
 def category_margins(sales: DataFrame) -> DataFrame:
     """Margin per current category, ranked from the greatest; equal margins share a rank."""
-    margin = F.col("margin_cents")
-    categories = (
-        sales.groupBy("category")
-        .agg(order_count(), F.sum("quantity").alias("units_sold"), revenue_sum(), margin_sum())
-        .withColumn("descending", -margin)
-    )
-    ranked = (
-        OrderedRows.of(categories, [], ["descending"])
-        .add(place=running_sum(margin.isNotNull().cast("int")), before=previous(margin))
-        .add(margin_rank=last_known(F.when(~margin.eqNullSafe(F.col("before")), F.col("place").cast("int"))))
-    )
-    return ranked.rows.select(
+    units, has_margin = F.sum("quantity").alias("units_sold"), F.isnotnull("margin_cents")
+    categories = sales.groupBy("category").agg(order_count(), units, revenue_sum(), margin_sum())
+    # The window holds one row per category, however many sales there are.
+    rank = F.rank().over(Window.partitionBy(has_margin).orderBy(F.desc("margin_cents")))
+    return categories.select(
         "category",
         "total_orders",
         "units_sold",
         amount("revenue_cents").alias("revenue"),
         amount("margin_cents").alias("gross_margin"),
         percent("margin_cents", "revenue_cents").alias("gross_margin_pct"),
-        "margin_rank",
+        F.when(has_margin, rank).alias("margin_rank"),
     )
 
 
@@ -91,12 +84,9 @@ def abc_classes(sales: DataFrame) -> DataFrame:
     ordered = OrderedRows.of(products, [], ["descending", "product_id"])
     total = ordered.rows.agg(F.sum("revenue_cents")).scalar()
     ranked = ordered.add(revenue_rank=running_sum(F.lit(1)), so_far=running_sum("revenue_cents")).rows
-    before, whole = (F.col("so_far") - F.col("revenue_cents")).cast("decimal(22,0)"), total.cast("decimal(22,0)")
-    abc_class = (
-        F.when(before * 100 < whole * CLASS_A_PERCENT, "A")
-        .when(before * 100 < whole * CLASS_B_PERCENT, "B")
-        .otherwise("C")
-    )
+    # Quotients of whole numbers are rounded correctly, so a share exactly on a line equals it.
+    before = F.try_divide(F.col("so_far") - F.col("revenue_cents"), total)
+    abc_class = F.when(before < CLASS_A_PERCENT / 100, "A").when(before < CLASS_B_PERCENT / 100, "B").otherwise("C")
     return ranked.select(
         "product_id",
         amount("revenue_cents").alias("revenue"),

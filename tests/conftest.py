@@ -13,7 +13,7 @@ from tallyhouse.session import build_session, session_settings
 from tests.comparing import stated_rows
 from tests.plans import AS_IF_HUGE, assert_scalable
 from tests.running import Run, execute
-from tests.shop import awkward_shop, crowded_shop, read_table, write_tables
+from tests.shop import awkward_shop, crowded_shop, outsized_shop, read_table, write_tables
 
 
 def pytest_collection_modifyitems(items: list[pytest.Function]) -> None:
@@ -104,6 +104,11 @@ def crowded_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("crowded"), **crowded_shop())
 
 
+@pytest.fixture(scope="session")
+def outsized_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("outsized"), **outsized_shop())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))

@@ -117,6 +117,19 @@ def write_landing_files(data_dir: str, folder: Path) -> str:
     return str(folder)
 
 
+def outsized_shop() -> dict[str, list[dict]]:
+    """A usual order that was sent twice, and in the months after it orders whose cents fit no long."""
+    orders = [
+        order("usual"),
+        order("usual"),
+        order("huge", order_date=later(days=31), revenue=1e17),
+        order("absurd", order_date=later(days=62), revenue=1e300, product_id="P3"),
+        order("costly", order_date=later(days=93), quantity=2 * 10**9, unit_price=1e18, product_id="P2"),
+    ]
+    products = [product(), product("P2", unit_price=1e10), product("P3")]
+    return {"raw_orders": orders, "raw_products": products, "raw_customers": [customer()], "raw_web_events": [event()]}
+
+
 def awkward_shop(seed: int = 7) -> dict[str, list[dict]]:
     """Tables full of nulls, ties, copies and exact boundaries, in which one id of each kind has a third of the rows."""
     maker = _AwkwardRows(seed)
