@@ -17,13 +17,16 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
 from tallyhouse.functions import ColumnOrName
-from tallyhouse.llm.arrays import opens_run
+from tallyhouse.llm.arrays import bounds_of, opens_run
 from tallyhouse.storage.folders import Folder
 from tallyhouse.storage.scratch import scratch_folder
 
 # Working memory is some tens of times the text in a block. A text is never split between blocks.
 BLOCK_BYTES = 1 << 20
 
+# On its way to a worker a batch exists several times over, outside the heap that Spark manages.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6 << 20
+
 _LIBRARY = Path(__file__).resolve().parents[1]
 _ARCHIVE = f"{_LIBRARY.name}-library.zip"
 _SHIPPING = threading.Lock()
@@ -60,7 +63,7 @@ def per_block(compute: Callable, returns: str, *columns: ColumnOrName, block_siz
 
     The first column holds texts or arrays, and their lengths decide where blocks end.
     """
-    ship_library(SparkSession.active())
+    _prepare(SparkSession.active())
     kind = to_arrow_type(DataType.fromDDL(returns))
 
     def run(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
@@ -78,7 +81,7 @@ def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[Mapping]], schema: str
 ) -> DataFrame:
     """Turn the batches of each partition into new rows, which ``compute`` yields as dicts of columns."""
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     kind = pa.struct(to_arrow_schema(DataType.fromDDL(schema)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,11 +108,18 @@ def lengths_of(values: pa.Array) -> np.ndarray:
 
 
 def blocks(lengths: np.ndarray, block_size: int) -> Iterator[slice]:
-    """Consecutive rows whose lengths add up to at most ``block_size`` plus that of the first."""
-    firsts = np.flatnonzero(opens_run(np.cumsum(lengths) // block_size))
+    """Consecutive rows whose lengths add up to at most ``block_size`` plus that of the last."""
+    firsts = np.flatnonzero(opens_run(bounds_of(lengths)[:-1] // block_size))
     return (slice(first, end) for first, end in pairwise([*firsts.tolist(), len(lengths)]))
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ship the library, and keep the session's Arrow batches small unless their size has been chosen."""
+    ship_library(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
+
+
 @contextmanager
 def _task() -> Iterator[None]:
     """Spark reuses a worker for other stages, so give back at a task's end the memory that it had no use for."""
