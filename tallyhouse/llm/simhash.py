@@ -33,6 +33,9 @@ HASH_SEED = 42
 # A segment value with more fingerprints than this is crowded. It decides how links are found, not which.
 CROWD = 32
 
+# Rows that share an id are told apart by a hash of their text, their ``version``.
+_DOCUMENT = ["doc_id", "version"]
+_GREATEST_ID = (1 << 63) - 1
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(float)
 
 
@@ -66,14 +69,19 @@ def near_duplicate_classes(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """The row with the least ``doc_id`` of each class, with all its columns.
+    """One row of each class, with all its columns: that with the least ``doc_id``, where null is the greatest.
 
-    Of rows that share that id, the one with the least text stays, once. Rows without an id go.
+    Rows that share an id are judged each by its own text, and a hash of the text settles a tie within a class.
+    Of rows with the same id and text, any one stays. Null and blank texts are one class.
     """
-    classes = near_duplicate_classes(docs, shingle_words, max_distance)
-    firsts = classes.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    kept = docs.select("doc_id", F.struct("*").alias("row")).join(firsts, "doc_id", "left_semi")
-    return kept.groupBy("doc_id").agg(F.min_by("row", F.struct("row.text")).alias("row")).select("row.*")
+    doc_id = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_GREATEST_ID)).alias("doc_id")
+    rows = docs.select(doc_id, F.xxhash64("text").alias("version"), F.struct("*").alias("row"))
+    prints = stored(rows.select(*_DOCUMENT, fingerprint("row.text", shingle_words).alias("fingerprint")))
+    firsts = stored(_first_of_each_class(prints, max_distance))
+    # Only rows that the input repeats need their texts sorted; usually there are none, and Spark skips that scan.
+    single = rows.join(firsts.where(F.col("copies") == 1), _DOCUMENT, "left_semi")
+    repeated = rows.join(firsts.where(F.col("copies") > 1), _DOCUMENT, "left_semi")
+    return single.union(repeated.dropDuplicates(_DOCUMENT)).select("row.*")
 
 
 def fingerprint_links(prints: DataFrame, max_distance: int = MAX_DISTANCE, crowd: int = CROWD) -> DataFrame:
@@ -105,6 +113,15 @@ def simhash_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return classes.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def _first_of_each_class(prints: DataFrame, max_distance: int) -> DataFrame:
+    """The least document of each class of fingerprints, and how many ``copies`` of its row there are."""
+    documents = prints.groupBy("fingerprint", *_DOCUMENT).agg(F.count("*").alias("copies"))
+    distinct = stored(documents.groupBy("fingerprint").agg(F.min(F.struct(*_DOCUMENT, "copies")).alias("first")))
+    roots = connected_components(fingerprint_links(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
+    classes = lookup(distinct, roots, ["fingerprint"]).groupBy(F.coalesce("root", "fingerprint"))
+    return classes.agg(F.min("first").alias("first")).select("first.*")
+
+
 def _fingerprints(shingle_words: int, texts: pa.Array) -> np.ndarray:
     words = Words.of(pc.ascii_lower(texts))
     shingles = np.maximum(words.counts - shingle_words + 1, words.counts > 0)

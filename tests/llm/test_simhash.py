@@ -6,7 +6,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from tallyhouse.llm.simhash import drop_near_duplicates, fingerprint_links, simhash_classes
-from tests.comparing import rows_of
+from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import by_id, prose, split_words, texts_frame
 
 
@@ -74,5 +74,12 @@ def test_one_row_of_each_class_stays_with_its_columns(spark):
     assert kept.keys() == {3, 5, 8} and all(row in rows_of(docs) for row in kept.values())
 
 
+def test_no_class_is_lost_to_a_shared_or_missing_id(spark, as_if_huge):
+    early, late, own = f"a {prose(1, 80)}", f"z {prose(2, 80)}", prose(3, 80)
+    stay = [(1, early), (2, late), (2, own), (None, prose(4, 80)), (None, prose(5, 80))]
+    go = [(2, early), (None, late), *[(2, own)] * 300, stay[-1]]
+    assert_same_rows(drop_near_duplicates(texts_frame(spark, go + stay)), rows_of(texts_frame(spark, stay)))
+
+
 def test_no_documents(spark, no_corpus_dir):
     assert rows_of(simhash_classes(spark, no_corpus_dir)) == []
