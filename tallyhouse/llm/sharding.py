@@ -94,23 +94,18 @@ def document_shards(docs: DataFrame, target_bytes: int | None = None, shards: in
     Returns ``doc_id``, ``size`` (the text's bytes and a separator), ``text_crc32``, ``shard`` and ``slot``.
     A null text counts as empty.
     """
-    text = F.coalesce("text", F.lit(""))
-    metadata = docs.select(
-        "doc_id",
-        "lang",
-        "source",
-        (F.octet_length(text).cast("bigint") + 1).alias("size"),
-        F.crc32(text.cast("binary")).alias("text_crc32"),
-        F.xxhash64(text).alias("text_hash"),
-    )
-    placed = assign_shards(metadata, ["lang", "source", F.log("size")], target_bytes, shards, group="text_hash")
-    return placed.select("doc_id", "size", "text_crc32", "shard", "slot")
+    return _placed_documents(docs, target_bytes, shards).select("doc_id", "size", "text_crc32", "shard", "slot")
 
 
 def write_shards(docs: DataFrame, folder: str, target_bytes: int) -> None:
-    """Write the documents to a new folder as Parquet, one ``shard=`` subfolder each, in order of ``doc_id``."""
-    shards = document_shards(docs, target_bytes).groupBy("doc_id").agg(F.min("shard").alias("shard"))
-    placed = lookup(docs.drop("shard"), shards, ["doc_id"])
+    """Write the documents to a new folder as Parquet, one ``shard=`` subfolder each, in order of ``doc_id``.
+
+    Rows that share or lack an id are placed each by its own text. A column ``shard`` is replaced.
+    """
+    keys = ["doc_id", "text_hash"]
+    shards = _placed_documents(docs, target_bytes, None).groupBy(*keys).agg(F.min("shard").alias("shard"))
+    rows = docs.drop("shard").select("doc_id", F.xxhash64(_text()).alias("text_hash"), F.struct("*").alias("row"))
+    placed = lookup(rows, shards, keys).select("row.*", "shard")
     placed.repartition("shard").sortWithinPartitions("shard", "doc_id").write.parquet(folder, partitionBy="shard")
 
 
@@ -121,6 +116,22 @@ def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> Dat
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
 
 
+def _text() -> Column:
+    return F.coalesce("text", F.lit(""))
+
+
+def _placed_documents(docs: DataFrame, target_bytes: int | None, shards: int | None) -> DataFrame:
+    metadata = docs.select(
+        "doc_id",
+        "lang",
+        "source",
+        (F.octet_length(_text()).cast("bigint") + 1).alias("size"),
+        F.crc32(_text().cast("binary")).alias("text_crc32"),
+        F.xxhash64(_text()).alias("text_hash"),
+    )
+    return assign_shards(metadata, ["lang", "source", F.log("size")], target_bytes, shards, group="text_hash")
+
+
 def _coordinate(dimension: ColumnOrName, kind: object) -> Column:
     if not isinstance(kind, NumericType):
         return F.when(F.isnotnull(dimension), F.hash(dimension).cast("double"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import read_documents
 from tallyhouse.llm.sharding import assign_shards, balanced_shards, write_shards
-from tests.comparing import rows_of
+from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import by_id, prose, texts_frame
 
 
@@ -69,6 +69,14 @@ def test_written_shards_hold_every_document(spark, tmp_path):
     assert list(map(len, parts)) == [20, 20] and parts[0] | parts[1] == by_id(docs)
 
 
+def test_written_shards_stay_level_when_ids_are_shared_or_missing(spark, tmp_path):
+    docs = texts_frame(spark, [(7 if n % 4 else None, prose(n, 20)[:99]) for n in range(40)], "row", "text_hash")
+    write_shards(docs, str(tmp_path / "shards"), target_bytes=2000)
+    parts = [rows_of(spark.read.parquet(str(folder))) for folder in (tmp_path / "shards").glob("shard=*")]
+    assert list(map(len, parts)) == [20, 20]
+    assert_same_rows(docs, parts[0] + parts[1])
+
+
 def test_no_documents(spark, no_corpus_dir):
     assert rows_of(balanced_shards(spark, no_corpus_dir)) == []
 
