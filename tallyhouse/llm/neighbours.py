@@ -22,6 +22,7 @@ from tallyhouse.llm.arrays import binaries, bytes_of
 from tallyhouse.llm.corpus import read_embeddings, stored
 from tallyhouse.llm.workers import lengths_of, map_batches
 from tallyhouse.operators.newest import top_per_key
+from tallyhouse.storage.folders import Folder
 
 # Short vectors are rotated into this many dimensions, since the error falls with the root of the code's length.
 MIN_CODE_BITS = 256
@@ -33,6 +34,7 @@ CONFIDENCE = 2.5
 BLOCK_BITS = 1 << 22
 
 _QUERIES_AT_ONCE, _ROUNDING = 128, 1e-6
+_DESCRIPTION = "index.json"
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -82,9 +84,9 @@ def build_index(vectors: DataFrame, min_code_bits: int = MIN_CODE_BITS, seed: in
     """Code every row of ``vec_id`` and ``embedding``. The centre is the mean of all of them.
 
     Rows take no part if the id is null, or the vector is null, zero, or has a null or non-finite component.
-    Shorter vectors count as padded with zeros.
+    Shorter vectors count as padded with zeros, and repeated rows count once.
     """
-    vectors = _usable(vectors)
+    vectors = stored(_usable(vectors))
     components = vectors.select(F.posexplode("embedding")).groupBy("pos").agg(F.sum("col"), F.count("*"))
     totals = sorted(components.collect()) or [(0, 0.0, 0)]
     size = totals[0][2]
@@ -95,6 +97,21 @@ def build_index(vectors: DataFrame, min_code_bits: int = MIN_CODE_BITS, seed: in
     return CodeIndex(stored(map_batches(vectors, partial(_coded, quantizer), schema)), size, quantizer)
 
 
+def save_index(index: CodeIndex, folder: str) -> None:
+    """Store an index in a new folder for later applications. Its description is written last, and completes it."""
+    index.rows.write.parquet(f"{folder}/rows")
+    quantizer = {"centre": index.quantizer.centre.tolist(), "bits": index.quantizer.bits, "seed": index.quantizer.seed}
+    Folder(index.rows.sparkSession, folder).publish_json(_DESCRIPTION, {"size": index.size, **quantizer})
+
+
+def load_index(spark: SparkSession, folder: str) -> CodeIndex:
+    """The index that ``save_index`` stored in a folder."""
+    if not (saved := Folder(spark, folder).read_json(_DESCRIPTION)):
+        raise FileNotFoundError(f"{folder} holds no finished index")
+    quantizer = Quantizer(np.array(saved["centre"]), saved["bits"], saved["seed"])
+    return CodeIndex(spark.read.parquet(f"{folder}/rows"), saved["size"], quantizer)
+
+
 def search(
     index: CodeIndex, queries: DataFrame, k: int, confidence: float = CONFIDENCE, block_bits: int = BLOCK_BITS
 ) -> DataFrame:
@@ -103,7 +120,7 @@ def search(
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score`` in double precision. Ties go to the
     smaller id, and a query never finds its own id. Rows that share an id count as one, with their best score.
     """
-    queries, block_rows = _usable(queries), max(1, block_bits // index.quantizer.bits)
+    queries, block_rows = stored(_usable(queries)), max(1, block_bits // index.quantizer.bits)
     side = math.isqrt(int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     stripes, bands = (max(side, math.ceil(rows / block_rows)) for rows in (index.size, queries.count()))
     vectors = _dealt(index.rows, "stripe", stripes, "band", bands).groupBy("stripe", "band")
@@ -126,14 +143,15 @@ def nearest_neighbours(spark: SparkSession, data_dir: str, k: int = 20, query_ev
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
+    """The distinct rows that take part. No two hash alike, so no id and no vector can overfill a block."""
     is_finite = F.forall("embedding", lambda component: F.abs(component) < math.inf)
     is_usable = F.isnotnull("vec_id") & is_finite & F.exists("embedding", lambda component: component != 0)
-    return vectors.where(is_usable).select(F.col("vec_id").cast("bigint"), "embedding")
+    return vectors.where(is_usable).select(F.col("vec_id").cast("bigint"), "embedding").distinct()
 
 
 def _dealt(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
     """Hash the rows into blocks, and send each to every block of the other side."""
-    rows = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(own_blocks)).cast("int"))
+    rows = rows.withColumn(own, F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(own_blocks)).cast("int"))
     return rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))))
 
 

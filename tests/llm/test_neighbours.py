@@ -4,8 +4,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.neighbours import CONFIDENCE, Quantizer, build_index, nearest_neighbours, search
-from tests.comparing import rows_of
+from tallyhouse.llm.neighbours import (
+    CONFIDENCE,
+    Quantizer,
+    build_index,
+    load_index,
+    nearest_neighbours,
+    save_index,
+    search,
+)
+from tests.comparing import assert_same_rows, rows_of
 
 SCHEMA = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())})
 
@@ -72,6 +80,23 @@ def test_among_many_copies_the_smallest_ids_win(spark):
     assert [row.vec_id for row in sorted(found.collect())] == [0, 2, 3]
 
 
+def test_an_id_with_most_rows_counts_once_with_its_best_score_across_blocks(spark):
+    rows = [(0, [1, 0]), (1, [3, 1]), *[(2, [2, 1])] * 500, *((3, [n / 100, 1]) for n in range(401))]
+    vectors = vectors_frame(spark, rows)
+    index = build_index(vectors)
+    found = search(index, vectors.where("vec_id = 0"), 5, block_bits=256 * 50)
+    assert index.size == 404 and sorted(found.collect()) == [(0, 1, 3, 4.0), (0, 2, 1, 3.0), (0, 3, 2, 2.0)]
+
+
+def test_a_saved_index_answers_as_before(spark, tmp_path):
+    vectors = vectors_frame(spark, enumerate(np.random.default_rng(3).normal(1, size=(300, 16)).astype(np.float32)))
+    index, queries = build_index(vectors, seed=5), vectors.where("vec_id < 5")
+    with pytest.raises(FileNotFoundError):
+        load_index(spark, str(tmp_path))
+    save_index(index, str(tmp_path))
+    assert_same_rows(search(load_index(spark, str(tmp_path)), queries, 3), rows_of(search(index, queries, 3)))
+
+
 def test_no_vectors(spark):
     vectors = vectors_frame(spark, [])
     assert rows_of(search(build_index(vectors), vectors, 5)) == []
