@@ -36,6 +36,7 @@ _LETTER = r"\p{L}"
 _HASHED_FEATURES, _LONGEST_GRAM, _LONGEST_AFFIX, _LEXICON_DOCS = 1 << 16, 3, 4, 3
 _EPOCHS, _BATCH_WORDS, _MEAN_RUN_WORDS, _RUNS_PER_CHAIN = 2, 4096, 25, 4
 _WEIGHT_AND_TRANSITION_RATES = 0.2, 0.8
+_MODEL = "lang string, prior double, transitions array<double>, weights array<double>, lexicon array<string>"
 _LABELS = "lang string, score double, spans array<struct<start_word: bigint, end_word: bigint, lang: string>>"
 
 
@@ -108,6 +109,28 @@ def train_language_model(
     return replace(model, prior=np.log(list(counts.values())))
 
 
+def save_language_model(spark: SparkSession, model: LanguageModel, folder: str) -> None:
+    """Store a model in a new folder, as Parquet with a row per language, so that it can label other corpora."""
+    lexicons = [model.lexicon.filter(listed).to_pylist() for listed in model.listed.T]
+    rows = zip(model.languages, model.prior.tolist(), model.transitions.tolist(), model.weights.tolist(), lexicons)
+    spark.createDataFrame(list(rows), _MODEL).write.parquet(folder)
+
+
+def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
+    """The model that ``save_language_model`` stored in a folder."""
+    rows = sorted(spark.read.schema(_MODEL).parquet(folder).collect())
+    lexicons, size = [set(row.lexicon) for row in rows], len(rows)
+    words = sorted(set().union(*lexicons))
+    return LanguageModel(
+        languages=[row.lang for row in rows],
+        lexicon=pa.array(words, pa.string()),
+        listed=np.array([[word in own for own in lexicons] for word in words], bool).reshape(len(words), size),
+        weights=np.reshape([row.weights for row in rows], (size, _HASHED_FEATURES + size)),
+        transitions=np.reshape([row.transitions for row in rows], (size, size)),
+        prior=np.array([row.prior for row in rows]),
+    )
+
+
 def identify_language(text: ColumnOrName, model: LanguageModel) -> Column:
     """A struct of a text's ``lang``, that language's expected share of its words as ``score``, and ``spans``.
 

@@ -12,6 +12,8 @@ from tallyhouse.llm.language import (
     document_languages,
     identify_language,
     keep_identified,
+    load_language_model,
+    save_language_model,
     train_language_model,
     train_without_held_out,
 )
@@ -113,3 +115,14 @@ def test_without_labels_nothing_is_identified_and_only_letterless_texts_go(spark
 
 def test_no_documents(spark, no_corpus_dir):
     assert rows_of(document_languages(spark, no_corpus_dir)) == []
+
+
+def test_a_saved_model_labels_as_before_even_if_it_knows_no_language(spark, model, unseen, tmp_path):
+    docs = texts_frame(spark, enumerate([None, *(" ".join(words[:3]) for _, words in unseen)]))
+    for name, fitted in {"trained": model, "blank": train_language_model(docs)}.items():
+        save_language_model(spark, fitted, str(tmp_path / name))
+        before, after = (
+            by_id(docs.select("doc_id", identify_language("text", used).alias("found")))
+            for used in (fitted, load_language_model(spark, str(tmp_path / name)))
+        )
+        assert before == after
