@@ -1,13 +1,15 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before kept, and the corpus folder. All but the last
-return the columns that they were given. Null and blank texts go in the first stage, and repeated rows and rows
-without an id in the third; each operator's docstring has the details. An empty table stays empty.
+return the columns that they were given. Null and blank texts go in the first stage, and repeated rows in the
+third. A row without an id stays if no row with one is its near duplicate. Each operator's docstring has the
+details. An empty table stays empty.
 
     python corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
 """
 
 import argparse
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +23,8 @@ from tallyhouse.session import build_session
 from tallyhouse.storage.folders import Folder
 from tallyhouse.storage.scratch import scratch_folder
 
+_CORPUS_RECORD = "corpus.json"
+
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents of which at least half is in one of the languages that the corpus is labelled with."""
@@ -60,9 +64,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply the stages to a corpus folder's documents, and return the result of the last.
 
     Each stage is written as Parquet under ``output_dir``, by default a scratch folder, and read back for the next.
-    A second run with the same ``output_dir`` goes on after the last stage that was finished.
+    A second run with the same ``output_dir`` goes on after the last stage that was finished. It is refused
+    if the corpus then consists of other files, since the stored stages would not hold their documents.
     """
     output, docs = Folder(spark, output_dir or scratch_folder(spark)), read_documents(spark, sf_dir)
+    _tie_to_corpus(output, docs)
     for name, stage in STAGES:
         attempts = (output / name).names("attempt-")
         result = output / name / f"attempt-{len(attempts):04d}"
@@ -73,6 +79,14 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     return docs
 
 
+def _tie_to_corpus(output: Folder, docs: DataFrame) -> None:
+    corpus = {"files_sha256": sha256("\n".join(sorted(docs.inputFiles())).encode()).hexdigest()}
+    if (recorded := output.read_json(_CORPUS_RECORD)) is None:
+        output.publish_json(_CORPUS_RECORD, corpus)
+    elif recorded != corpus:
+        raise ValueError(f"{output.path} holds stages that were made from other files; choose a new folder")
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a corpus.")
     parser.add_argument("corpus", help="folder that holds documents.parquet")

@@ -1,3 +1,5 @@
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -41,6 +43,10 @@ def test_each_stage_acts_on_what_the_last_kept_and_a_stopped_run_resumes(spark,
     assert_same_rows(corpus_pipeline.run(spark, planted_dir, str(output)), pieces)
     assert sorted(output.rglob("*")) == written
 
+    shutil.copy(tmp_path / "documents.parquet/0.parquet", tmp_path / "documents.parquet/late.parquet")
+    with pytest.raises(ValueError, match="other files"):
+        corpus_pipeline.run(spark, planted_dir, str(output))
+
 
 def test_stages_take_repeated_rows_null_ids_and_extra_columns(spark, planted_dir):
     docs = read_documents(spark, planted_dir)
