@@ -4,7 +4,8 @@ Each window of *k* words is an edge from its first *k - 1* words to its last, so
 
 1. **Regions.** Equal windows have the same minimizer, the least hash of a few consecutive words in them. A
    window whose minimizer lies in one document only cannot be repeated. The others form the regions to walk.
-   Equal regions are one walk, so only the first enters the graph, and it is the source of the others.
+   A region equal to one in an earlier document is repeated as a whole and needs no walk. Every other region
+   enters the graph, each copy within a document too, since a document is never its own source.
 2. **Junctions.** One aggregate finds the edges at which walks meet or part: those that aren't always entered
    from the same edge and left by the same edge (Minkin, Pham and Medvedev, "TwoPaCo", 2017).
 3. **Paths.** Joining the junctions to the walks compacts these into nonbranching paths. Whoever walks one edge
@@ -51,8 +52,9 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
         raise ValueError("a window needs at least one word")
     texts = docs.where(F.isnotnull("doc_id")).select(*_document_keys(), "text")
     regions = stored(_shared_regions(texts, window))
-    first = F.min(F.struct(*_DOCUMENT, F.col("start").alias("region"), "text"))
-    walks = stored(regions.groupBy("digest").agg(first.alias("first")).select("first.*"))
+    earliest = stored(regions.groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
+    originals = regions.join(earliest, ["digest", "doc_id"], "left_semi")
+    walks = stored(originals.select(*_DOCUMENT, F.col("start").alias("region"), "text"))
     paths = stored(_nonbranching_paths(walks, window)).unionByName(regions.drop("text"))
     sources = paths.groupBy("path").agg(F.min(F.struct("doc_id", "start", "digest")).alias("source"))
     is_verified = (F.col("source.doc_id") < F.col("doc_id")) & (F.col("source.digest") == F.col("digest"))
