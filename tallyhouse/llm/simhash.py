@@ -77,8 +77,8 @@ def drop_near_duplicates(
     doc_id = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_GREATEST_ID)).alias("doc_id")
     rows = docs.select(doc_id, F.xxhash64("text").alias("version"), F.struct("*").alias("row"))
     prints = stored(rows.select(*_DOCUMENT, fingerprint("row.text", shingle_words).alias("fingerprint")))
-    firsts = stored(_first_of_each_class(prints, max_distance))
-    # Only rows that the input repeats need their texts sorted; usually there are none, and Spark skips that scan.
+    firsts = _shuffled(stored(_first_of_each_class(prints, max_distance)))
+    # Only rows that the input repeats need their texts grouped; usually there are none, and Spark skips that join.
     single = rows.join(firsts.where(F.col("copies") == 1), _DOCUMENT, "left_semi")
     repeated = rows.join(firsts.where(F.col("copies") > 1), _DOCUMENT, "left_semi")
     return single.union(repeated.dropDuplicates(_DOCUMENT)).select("row.*")
@@ -97,8 +97,8 @@ def fingerprint_links(prints: DataFrame, max_distance: int = MAX_DISTANCE, crowd
     candidates = (
         _one_bit_apart(values.withColumn("crowded", is_crowded))
         .unionByName(shared)
-        .join(members, ["segment", "value"])
-        .join(others, ["segment", "near"])
+        .join(_shuffled(members), ["segment", "value"])
+        .join(_shuffled(others), ["segment", "near"])
         .where((F.col("value") != F.col("near")) | (F.col("fingerprint") < F.col("other")))
     )
     verified = candidates.where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other"))) <= max_distance)
@@ -113,12 +113,21 @@ def simhash_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return classes.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def _shuffled(rows: DataFrame) -> DataFrame:
+    """Mark a table that grows with the corpus, so that Spark broadcasts neither side of a join to it.
+
+    Spark would judge it by the bytes of its Parquet files. A fingerprint takes a few bytes there but over a hundred
+    in a hash table, and the estimate stays the same when each row is exploded into dozens of variants.
+    """
+    return rows.hint("merge")
+
+
 def _first_of_each_class(prints: DataFrame, max_distance: int) -> DataFrame:
     """The least document of each class of fingerprints, and how many ``copies`` of its row there are."""
     documents = prints.groupBy("fingerprint", *_DOCUMENT).agg(F.count("*").alias("copies"))
     distinct = stored(documents.groupBy("fingerprint").agg(F.min(F.struct(*_DOCUMENT, "copies")).alias("first")))
     roots = connected_components(fingerprint_links(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
-    classes = lookup(distinct, roots, ["fingerprint"]).groupBy(F.coalesce("root", "fingerprint"))
+    classes = lookup(distinct, _shuffled(roots), ["fingerprint"]).groupBy(F.coalesce("root", "fingerprint"))
     return classes.agg(F.min("first").alias("first")).select("first.*")
 
 
@@ -149,7 +158,7 @@ def _one_bit_apart(values: DataFrame) -> DataFrame:
     signature, is_clear = ["variant", "wildcard", "segment"], F.col("variant") == F.col("value")
     with_zero = variants.where(is_clear).select(*signature, "crowded")
     with_one = variants.where(~is_clear).select(*signature, F.col("crowded").alias("near_crowded"))
-    matches = with_zero.join(with_one, signature).where(~(F.col("crowded") & F.col("near_crowded")))
+    matches = with_zero.join(_shuffled(with_one), signature).where(~(F.col("crowded") & F.col("near_crowded")))
     return matches.selectExpr("segment", "variant AS value", "variant | shiftleft(1L, wildcard) AS near")
 
 
@@ -160,7 +169,7 @@ def _links_in_crowds(prints: DataFrame, max_distance: int) -> DataFrame:
     other half of the other. The least fingerprint of the first kind is then close to all around that point.
     """
     hubs = _around(prints, max_distance // 2).groupBy("point").agg(F.min("fingerprint").alias("other"))
-    spokes = _around(prints, (max_distance + 1) // 2).join(hubs, "point")
+    spokes = _around(prints, (max_distance + 1) // 2).join(_shuffled(hubs), "point")
     return spokes.where(F.col("fingerprint") != F.col("other")).select("fingerprint", "other")
 
 

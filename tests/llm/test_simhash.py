@@ -5,9 +5,11 @@ import pyarrow as pa
 import pytest
 from xxhash import xxh64_intdigest
 
+from tallyhouse.llm.corpus import stored
 from tallyhouse.llm.simhash import drop_near_duplicates, fingerprint_links, simhash_classes
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import by_id, prose, split_words, texts_frame
+from tests.plans import plan_of
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -81,5 +83,16 @@ def test_no_class_is_lost_to_a_shared_or_missing_id(spark, as_if_huge):
     assert_same_rows(drop_near_duplicates(texts_frame(spark, go + stay)), rows_of(texts_frame(spark, stay)))
 
 
+def test_variants_of_a_small_file_of_fingerprints_are_not_broadcast(spark):
+    prints = stored(spark.range(1000).selectExpr("xxhash64(id) AS fingerprint"))
+    assert "Broadcast" not in plan_of(fingerprint_links(prints))
+
+
+def test_the_list_of_rows_that_stay_is_not_broadcast(spark):
+    kept = drop_near_duplicates(texts_frame(spark, [(1, prose(1, 80)), (2, prose(2, 80)), (3, prose(1, 80))]))
+    assert "Broadcast" not in plan_of(kept)
+    assert by_id(kept).keys() == {1, 2}
+
+
 def test_no_documents(spark, no_corpus_dir):
     assert rows_of(simhash_classes(spark, no_corpus_dir)) == []
