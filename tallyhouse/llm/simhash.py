@@ -59,11 +59,11 @@ def near_duplicate_classes(
     prints = stored(docs.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint")))
     distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     roots = connected_components(fingerprint_links(distinct, max_distance, crowd))
-    linked = stored(roots.withColumnRenamed("node", "fingerprint").join(distinct, "fingerprint"))
+    linked = stored(roots.withColumnRenamed("node", "fingerprint").join(_shuffled(distinct), "fingerprint"))
     least = linked.groupBy("root").agg(F.min("first_id").alias("least_id"))
-    classes = lookup(distinct, lookup(linked.drop("first_id"), least, ["root"]), ["fingerprint"])
+    classes = lookup(distinct, _shuffled(lookup(linked.drop("first_id"), _shuffled(least), ["root"])), ["fingerprint"])
     classes = stored(classes.select("fingerprint", F.coalesce("least_id", "first_id").alias("component_id")))
-    return lookup(prints, classes, ["fingerprint"])
+    return lookup(prints, _shuffled(classes), ["fingerprint"])
 
 
 def drop_near_duplicates(

@@ -6,7 +6,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from tallyhouse.llm.corpus import stored
-from tallyhouse.llm.simhash import drop_near_duplicates, fingerprint_links, simhash_classes
+from tallyhouse.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicate_classes, simhash_classes
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import by_id, prose, split_words, texts_frame
 from tests.plans import plan_of
@@ -94,5 +94,11 @@ def test_the_list_of_rows_that_stay_is_not_broadcast(spark):
     assert by_id(kept).keys() == {1, 2}
 
 
+def test_the_table_of_classes_is_not_broadcast(spark):
+    classes = near_duplicate_classes(texts_frame(spark, [(1, prose(1, 80)), (2, prose(2, 80)), (3, prose(1, 80))]))
+    assert "Broadcast" not in plan_of(classes)
+    assert {doc_id: row["component_id"] for doc_id, row in by_id(classes).items()} == {1: 1, 2: 2, 3: 1}
+
+
 def test_no_documents(spark, no_corpus_dir):
     assert rows_of(simhash_classes(spark, no_corpus_dir)) == []
